@@ -1,8 +1,6 @@
 """The data-quality rules for order events."""
 
-import operator
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,7 +20,11 @@ class Rule:
         return F.expr(self.scope)
 
     def is_broken(self) -> Column:
-        return F.expr(f"({self.scope}) AND NOT ({self.requirement})")
+        return F.expr(self.breach)
+
+    @property
+    def breach(self) -> str:
+        return f"({self.scope}) AND NOT ({self.requirement})"
 
 
 _ITEM_EVENTS = f"event_type <=> '{ITEM_ADDED}'"
@@ -45,7 +47,7 @@ TYPED_RULES = tuple(rule for rule in RULES if rule is not HAS_TIME)
 
 def is_valid(rules: tuple[Rule, ...] = RULES) -> Column:
     """Whether an event breaks no rule. Never null, so it and its negation split the rows completely."""
-    return ~reduce(operator.or_, (rule.is_broken() for rule in rules))
+    return ~F.expr(" OR ".join(rule.breach for rule in rules))
 
 
 def is_undecided() -> Column:

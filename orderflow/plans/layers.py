@@ -1,6 +1,7 @@
 """The layer jobs, one by one and chained, and the batch jobs that maintain their tables."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,7 +44,7 @@ def bronze_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all messages into an empty Bronze layer and return its events, one per message."""
     lakehouse = Lakehouse(scratch_folder(spark, "lakehouse"))
     replay = Replay.at_once(read_table(spark, data_dir, "order_messages"))
-    replay.run(lambda: lakehouse.start_bronze(ArchivedTopic(replay.arrived)))
+    replay.run(partial(lakehouse.start_bronze, ArchivedTopic(replay.arrived)))
     return lakehouse.read_bronze().select(*EVENT.names)
 
 
@@ -54,8 +55,8 @@ def bronze_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(read_table(spark, data_dir, "order_messages"), after_switch.cast("int"))
     topic = ArchivedTopic(replay.arrived)
     replay.deliver_through(0)
-    replay.catch_up(lambda: lakehouse.start_bronze(topic))
-    replay.run(lambda: lakehouse.start_bronze(topic, schema=EVENT_V2))
+    replay.catch_up(partial(lakehouse.start_bronze, topic))
+    replay.run(partial(lakehouse.start_bronze, topic, schema=EVENT_V2))
     bronze = lakehouse.read_bronze(EVENT_V2)
     return bronze.select("msg_partition", "msg_offset", "event_id", "channel", "schema_version")
 
@@ -75,7 +76,7 @@ def stream_dedup_across_batches(spark: SparkSession, data_dir: str) -> DataFrame
     lakehouse = Lakehouse(scratch_folder(spark, "lakehouse"))
     silver, quarantine, checkpoint = lakehouse.silver, lakehouse.quarantine, lakehouse.checkpoint("silver")
     replay = Replay.in_order(read_table(spark, data_dir, "bronze_events"), "batch_id")
-    replay.run(lambda: jobs.start_unique_silver(replay.stream(), silver, quarantine, checkpoint))
+    replay.run(partial(jobs.start_unique_silver, replay.stream(), silver, quarantine, checkpoint))
     return silver.read().select(*TYPED_EVENT.names)
 
 
@@ -83,7 +84,7 @@ def gold_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the Gold job on the recorded Silver micro-batches and return the sums per batch and order."""
     lakehouse = Lakehouse(scratch_folder(spark, "lakehouse"))
     replay = Replay.by_batch(read_table(spark, data_dir, "silver_events"))
-    replay.run(lambda: jobs.start_gold(replay.stream(), lakehouse.gold, lakehouse.checkpoint("gold")))
+    replay.run(partial(jobs.start_gold, replay.stream(), lakehouse.gold, lakehouse.checkpoint("gold")))
     return lakehouse.gold.read().select(*ORDER_TOTALS.names, "batch_id")
 
 
@@ -167,5 +168,5 @@ def _refined_batch_by_batch(spark: SparkSession, data_dir: str) -> Lakehouse:
     lakehouse = Lakehouse(scratch_folder(spark, "lakehouse"))
     silver, quarantine, checkpoint = lakehouse.silver, lakehouse.quarantine, lakehouse.checkpoint("silver")
     replay = Replay.by_batch(read_table(spark, data_dir, "bronze_events"))
-    replay.run(lambda: jobs.start_silver(replay.stream(), silver, quarantine, checkpoint))
+    replay.run(partial(jobs.start_silver, replay.stream(), silver, quarantine, checkpoint))
     return lakehouse

@@ -1,7 +1,7 @@
-"""The live views and stream checks, fed with stored history and restarted after every micro-batch."""
+"""The live views and stream checks, fed with stored history."""
 
-from contextlib import ExitStack
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -13,15 +13,13 @@ from orderflow.sources.tables import read_table
 from orderflow.sources.topics import ArchivedTopic
 from orderflow.streaming import views
 from orderflow.streaming.checks import QualityWatch, implausible_prices, start_price_check
-from orderflow.streaming.feed import EventFeed
+from orderflow.streaming.feed import EventFeed, FeedView
 from orderflow.streaming.late_events import LateEventRouter
 from orderflow.streaming.monitor import LagMonitor, Limits
 from orderflow.streaming.payments import PaymentMatch
 from orderflow.streaming.replay import Replay
 from orderflow.streaming.shipping import OverdueShipments
 
-_POLL_INTERVAL = "100 milliseconds"
-
 
 def stream_order_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order totals kept current straight from Silver, with each event counted once."""
@@ -55,18 +53,14 @@ def stream_payment_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_shipping_overdue(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per order for which no shipment was seen within 72 hours of its payment."""
-    folder = scratch_folder(spark, "live")
-    feed, watch = EventFeed(folder / "feed"), OverdueShipments()
-    replay = _silver_in_processing_order(spark, data_dir)
-    replay.run(lambda: feed.start(replay.stream()), lambda: watch.start(feed.stream(), folder / "view"))
-    return watch.read(folder / "view")
+    return _final_view(spark, data_dir, OverdueShipments())
 
 
 def stream_late_event_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route the recorded Silver micro-batches, and return the late rows with the cutoff that they missed."""
     router = LateEventRouter(scratch_folder(spark, "routing"))
     replay = Replay.by_batch(read_table(spark, data_dir, "silver_events"))
-    replay.run(lambda: router.start(replay.stream()))
+    replay.run(partial(router.start, replay.stream()))
     late = router.late.read()
     return late.select("event_id", "processing_timestamp", "batch_id", "order_id", "event_timestamp", "cutoff")
 
@@ -75,7 +69,7 @@ def stream_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of invalid Bronze rows per six hours of arrival, and whether it raised an alert."""
     watch = QualityWatch(scratch_folder(spark, "quality"))
     replay = Replay.in_order(read_table(spark, data_dir, "bronze_events"), "batch_id")
-    replay.run(lambda: watch.start(replay.stream(), "ingest_time"))
+    replay.run(partial(watch.start, replay.stream(), "ingest_time"))
     return watch.windows()
 
 
@@ -86,7 +80,7 @@ def stream_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
     usual = materialize(usual_prices(read_table(spark, data_dir, "silver_events")))
     bronze = read_table(spark, data_dir, "bronze_events")
     replay = Replay.in_order(bronze, "batch_id")
-    replay.run(lambda: start_price_check(replay.stream(), usual, review, folder / "checkpoint"))
+    replay.run(partial(start_price_check, replay.stream(), usual, review, folder / "checkpoint"))
     flagged = spark.read.schema(implausible_prices(bronze, usual).schema).parquet(review.uri)
     return flagged.select("batch_id", "event_id", "product_id", "unit_price", "usual_price", "verdict")
 
@@ -108,29 +102,23 @@ def stream_lag_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
             query.processAllAvailable()
         monitor.check()
 
-    with replay.sized_for_streams(), ExitStack() as cleanup:
-
-        def stopped_at_exit(query: StreamingQuery) -> StreamingQuery:
-            cleanup.callback(query.stop)
-            return query
-
-        bronze = stopped_at_exit(lakehouse.start_bronze(topic, _POLL_INTERVAL))
-        silver = stopped_at_exit(lakehouse.start_silver(_POLL_INTERVAL, unique=False))
-        gold = stopped_at_exit(lakehouse.start_gold(_POLL_INTERVAL))
-        deliver_and_check(bronze, silver, gold)
-        silver.stop()
+    start_silver = partial(lakehouse.start_silver, unique=False)
+    with (
+        replay.running(partial(lakehouse.start_bronze, topic)) as bronze,
+        replay.running(lakehouse.start_gold) as gold,
+    ):
+        with replay.running(start_silver) as silver:
+            deliver_and_check(bronze, silver, gold)
         deliver_and_check(bronze, gold)
-        silver = stopped_at_exit(lakehouse.start_silver(_POLL_INTERVAL, unique=False))
-        deliver_and_check(bronze, silver, gold)
+        with replay.running(start_silver) as silver:
+            deliver_and_check(bronze, silver, gold)
     return monitor.history()
 
 
-def _silver_in_processing_order(spark: SparkSession, data_dir: str) -> Replay:
-    return Replay.in_order(read_table(spark, data_dir, "silver_events"), "processing_timestamp")
-
-
-def _final_view(spark: SparkSession, data_dir: str, view: views.LiveView | PaymentMatch) -> DataFrame:
+def _final_view(spark: SparkSession, data_dir: str, view: FeedView) -> DataFrame:
+    """A view after all of Silver has passed in processing order, with a restart at every micro-batch."""
     folder = scratch_folder(spark, "live")
-    feed, replay = EventFeed(folder / "feed"), _silver_in_processing_order(spark, data_dir)
-    replay.run(lambda: feed.start(replay.stream()), lambda: view.start(feed.new_events(), folder / "view"))
+    feed = EventFeed(folder / "feed")
+    replay = Replay.in_order(read_table(spark, data_dir, "silver_events"), "processing_timestamp")
+    replay.run_with_restarts(partial(feed.start, replay.stream()), partial(view.start, feed.stream(), folder / "view"))
     return view.read(folder / "view")

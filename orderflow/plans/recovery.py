@@ -4,14 +4,12 @@ The jobs run unchanged. A drill only hands them a table whose storage fails once
 """
 
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from orderflow.functions.amounts import sum_amounts
 from orderflow.lakehouse import Lakehouse
@@ -23,7 +21,7 @@ from orderflow.sources.tables import read_table
 from orderflow.sources.topics import ArchivedTopic
 from orderflow.sources.versioned import VersionedTables
 from orderflow.streaming import jobs
-from orderflow.streaming.replay import Replay
+from orderflow.streaming.replay import Job, Replay
 from orderflow.warehouse import merge
 from orderflow.warehouse.loader import TABLES, Warehouse
 
@@ -35,30 +33,30 @@ class DrillFailure(RuntimeError):
 
 
 @dataclass
-class FailsBeforeAppend(BatchTable):
-    """Refuses one append: the first after ``other`` has stored a batch."""
+class FailsBeforePublishing(BatchTable):
+    """Refuses one batch: the first that ``other`` has stored."""
 
     other: BatchTable
     failed: bool = False
 
-    def append(self, rows: DataFrame, batch: Batch) -> None:
+    def publish(self, batch: Batch) -> None:
         if not self.failed and self.other.batches():
             self.failed = True
-            raise DrillFailure(f"before writing {batch}")
-        super().append(rows, batch)
+            raise DrillFailure(f"before storing {batch}")
+        super().publish(batch)
 
 
 @dataclass
-class FailsAfterAppend(BatchTable):
+class FailsAfterPublishing(BatchTable):
     """Stores its first batch and then fails, so that the stream cannot commit it."""
 
     failed: bool = False
 
-    def append(self, rows: DataFrame, batch: Batch) -> None:
-        super().append(rows, batch)
+    def publish(self, batch: Batch) -> None:
+        super().publish(batch)
         if not self.failed and self.batches():
             self.failed = True
-            raise DrillFailure(f"after writing {batch}")
+            raise DrillFailure(f"after storing {batch}")
 
 
 class FailsAtLedger(VersionedTables):
@@ -75,7 +73,7 @@ def bronze_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     lakehouse = Lakehouse(scratch_folder(spark, "drill"))
     replay = Replay.in_order(read_table(spark, data_dir, "order_messages"), "msg_time", deliveries=2)
     start = partial(lakehouse.start_bronze, ArchivedTopic(replay.arrived))
-    replay.run(start)
+    replay.run_with_restarts(start)
     replay.catch_up(start)
     return lakehouse.read_bronze().select("msg_partition", "msg_offset", "event_id", "order_id")
 
@@ -84,9 +82,9 @@ def silver_restart_between_writes(spark: SparkSession, data_dir: str) -> DataFra
     """Fail the Silver job between its two writes, restart it, and return where each event was stored."""
     lakehouse = Lakehouse(scratch_folder(spark, "drill"))
     quarantine, checkpoint = lakehouse.quarantine, lakehouse.checkpoint("silver")
-    silver = FailsBeforeAppend(lakehouse.silver.folder, SILVER, other=quarantine)
+    silver = FailsBeforePublishing(lakehouse.silver.folder, SILVER, other=quarantine)
     replay = Replay.by_batch(read_table(spark, data_dir, "bronze_events"))
-    _run_through_failure(replay, lambda: jobs.start_silver(replay.stream(), silver, quarantine, checkpoint))
+    _run_through_failure(replay, partial(jobs.start_silver, replay.stream(), silver, quarantine, checkpoint))
     accepted, rejected = (
         lakehouse.read(layer).select(F.lit(layer).alias("destination"), "batch_id", "event_id")
         for layer in ("silver", "quarantine")
@@ -97,9 +95,9 @@ def silver_restart_between_writes(spark: SparkSession, data_dir: str) -> DataFra
 def gold_restart_after_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fail the Gold job between a write and its commit, restart it, and return each stored batch's totals."""
     lakehouse = Lakehouse(scratch_folder(spark, "drill"))
-    gold = FailsAfterAppend(lakehouse.gold.folder, ORDER_TOTALS)
+    gold = FailsAfterPublishing(lakehouse.gold.folder, ORDER_TOTALS)
     replay = Replay.by_batch(read_table(spark, data_dir, "silver_events"))
-    _run_through_failure(replay, lambda: jobs.start_gold(replay.stream(), gold, lakehouse.checkpoint("gold")))
+    _run_through_failure(replay, partial(jobs.start_gold, replay.stream(), gold, lakehouse.checkpoint("gold")))
     return (
         gold.read()
         .groupBy("batch_id")
@@ -118,7 +116,7 @@ def gold_checkpoint_reset_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lakehouse, warehouse = Lakehouse(scratch_folder(spark, "drill")), restored_warehouse(spark, data_dir)
     replay = Replay.by_batch(read_table(spark, data_dir, "silver_events"))
-    replay.run(lambda: jobs.start_gold(replay.stream(), lakehouse.gold, lakehouse.checkpoint("gold")))
+    replay.run(partial(jobs.start_gold, replay.stream(), lakehouse.gold, lakehouse.checkpoint("gold")))
     for _ in range(2):
         warehouse.load_new(lakehouse.gold)
     return warehouse.totals()
@@ -136,12 +134,11 @@ def warehouse_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.totals().join(changed, "order_id", "left_semi")
 
 
-def _run_through_failure(replay: Replay, start: Callable[[], StreamingQuery]) -> None:
+def _run_through_failure(replay: Replay, start: Job) -> None:
     try:
         replay.run(start)
     except StreamingQueryException as error:
         if DrillFailure.__name__ not in str(error):
             raise
         log.info("the stream failed as planned; restarting it from its checkpoint")
-        replay.catch_up(start)
         replay.run(start)

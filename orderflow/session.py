@@ -1,8 +1,10 @@
-"""Spark settings. Library functions take the caller's session; only the command line builds one."""
+"""Working with the session. Library functions take the caller's; only the command line builds one."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Streaming state grows with the number of events and orders, so it belongs on disk, not on the heap.
@@ -30,3 +32,11 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for key in unset:
             spark.conf.unset(key)
+
+
+def run_together(spark: SparkSession, actions: Sequence[Callable[[], None]]) -> None:
+    """Run independent Spark actions side by side. A failure is raised once all of them have ended."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    for action in running:
+        action.result()

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -13,13 +14,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderflow.schemas import BATCH, schema_of
+from orderflow.session import run_together
 from orderflow.sources.folder import Folder
 from orderflow.sources.tables import empty_table
 
 # The run of batches that were recorded without one. It sorts before every other run.
 INITIAL_RUN = "0"
 
-_WRITTEN = "_WRITTEN"
+_WRITTEN = "_SUCCESS"
+_MARK_WRITTEN = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _PUBLISHED = "_PUBLISHED"
 
 
@@ -57,17 +60,26 @@ class BatchTable:
 
     def append(self, rows: DataFrame, batch: Batch) -> None:
         """Store ``rows`` as ``batch``. Repeating the call has no effect, and no rows leave no batch."""
-        attempts = self.folder / "_attempts" / batch.run_id / batch.batch_id
-        earlier = [attempts / name for name in attempts.names()]
-        current = attempts / f"{len(earlier):06d}"
-        # Written even when an earlier attempt wins: a stateful stream commits its state by being read.
-        tagged = with_batch_id(rows, batch.batch_id).select(*self.schema.names, "batch_id")
-        tagged.write.partitionBy("batch_id").parquet(current.uri)
-        (current / _WRITTEN).touch()
-        winner = next((attempt for attempt in earlier if (attempt / _WRITTEN).exists()), current)
-        for name in current.names():
+        self.write_aside(rows, batch)
+        self.publish(batch)
+
+    def write_aside(self, rows: DataFrame, batch: Batch) -> None:
+        """Make a new attempt, also after a complete one: a stateful stream commits its state by being read."""
+        attempts = self._attempts(batch)
+        attempt = attempts / f"{len(attempts.names()):06d}"
+        tagged = with_batch_id(rows, batch.batch_id).selectExpr(*self.schema.names, "batch_id")
+        tagged.write.options(**_MARK_WRITTEN).partitionBy("batch_id").parquet(attempt.uri)
+
+    def publish(self, batch: Batch) -> None:
+        """Move the first complete attempt into place, or whatever an interrupted call has left of it."""
+        attempts = self._attempts(batch)
+        complete = [attempts / name for name in attempts.names() if (attempts / name / _WRITTEN).exists()]
+        # The first attempt may be gone already. The newest still shows which folders the batch has.
+        for name in complete[-1].names():
             if name.startswith("batch_id="):
-                self._publish(winner / name, self.folder / f"run_id={batch.run_id}" / name)
+                target = self.folder / f"run_id={batch.run_id}" / name
+                _move_folder(complete[0] / name, target)
+                (target / _PUBLISHED).touch()
 
     def batches(self) -> list[Batch]:
         """The batches whose files are all in place, oldest first."""
@@ -97,11 +109,22 @@ class BatchTable:
     def _files(self, reader) -> DataFrame:
         return reader.schema(self.schema).option("recursiveFileLookup", "true").parquet(self.folder.create().uri)
 
-    def _publish(self, source: Folder, target: Folder) -> None:
-        if target.exists():
-            # An object store moves a folder file by file, so an interrupted move is finished the same way.
-            for name in set(source.names()) - set(target.names()):
-                (source / name).move_to(target / name)
-        else:
-            source.move_to(target)
-        (target / _PUBLISHED).touch()
+    def _attempts(self, batch: Batch) -> Folder:
+        return self.folder / "_attempts" / batch.run_id / batch.batch_id
+
+
+def append_to_each(batch: Batch, *outputs: tuple[BatchTable, DataFrame]) -> None:
+    """Append one batch to several tables: written side by side, then published in the order given."""
+    spark = outputs[0][0].folder.spark
+    run_together(spark, [partial(table.write_aside, rows, batch) for table, rows in outputs])
+    for table, _ in outputs:
+        table.publish(batch)
+
+
+def _move_folder(source: Folder, target: Folder) -> None:
+    if not target.exists():
+        source.move_to(target)
+        return
+    # An object store moves a folder file by file, so an interrupted move is finished the same way.
+    for name in set(source.names()) - set(target.names()):
+        (source / name).move_to(target / name)

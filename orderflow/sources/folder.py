@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import UTC, datetime
 from functools import cached_property
+from urllib.parse import SplitResult, urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -16,7 +17,9 @@ class Folder:
         self.uri = uri.rstrip("/")
 
     def __truediv__(self, name: object) -> Folder:
-        return Folder(self.spark, f"{self.uri}/{name}")
+        child = Folder(self.spark, f"{self.uri}/{name}")
+        child._file_system = self._file_system
+        return child
 
     def __repr__(self) -> str:
         return f"Folder({self.uri!r})"
@@ -34,9 +37,9 @@ class Folder:
         """The URIs of the entries that match a pattern relative to this folder."""
         return self._uris(self._file_system.globStatus((self / pattern)._path))
 
-    def encoded_uri(self) -> str:
-        """The absolute, percent-encoded URI, as it appears in Spark's ``_metadata.file_path``."""
-        return self._file_system.makeQualified(self._path).toUri().toString()
+    def qualified(self) -> SplitResult:
+        """The absolute URI in parts, with the scheme that a plain path stands for."""
+        return urlsplit(self._file_system.makeQualified(self._path).toUri().toString())
 
     def size_in_bytes(self) -> int:
         return self._file_system.getContentSummary(self._path).getLength()

@@ -5,6 +5,7 @@ leaves that one to each view, and its state is kept once however many views ther
 """
 
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,10 +41,19 @@ class EventFeed:
     def stream(self) -> DataFrame:
         return self._table.read_stream()
 
-    def new_events(self) -> DataFrame:
-        """A stream of Silver rows in which every event id comes once."""
-        return self.stream().where("is_new").select(*SILVER.names)
-
     @property
     def _table(self) -> BatchTable:
         return BatchTable(self.folder / "events", FEED)
+
+
+class FeedView(Protocol):
+    """A result that a streaming job keeps under a folder, from the rows of the feed."""
+
+    def start(self, feed: DataFrame, folder: Folder, every: str | None = None) -> StreamingQuery: ...
+
+    def read(self, folder: Folder) -> DataFrame: ...
+
+
+def new_events(feed: DataFrame) -> DataFrame:
+    """The Silver rows of the feed in which every event id comes once."""
+    return feed.where("is_new").select(*SILVER.names)

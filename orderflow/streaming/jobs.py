@@ -11,7 +11,7 @@ from orderflow.layers.gold import summarise_orders
 from orderflow.layers.silver import invalid_events, typed_and_priced, valid_events
 from orderflow.operators.dedup import first_per_key
 from orderflow.schemas import EVENT, POSITION
-from orderflow.sources.batch_table import Batch, BatchTable, with_batch_id
+from orderflow.sources.batch_table import Batch, BatchTable, append_to_each, with_batch_id
 from orderflow.sources.folder import Folder
 from orderflow.streaming import history
 from orderflow.streaming.sinks import append_to_folder, for_each_batch, read_once
@@ -37,8 +37,9 @@ def start_silver(
     """
 
     def write(rows: DataFrame, batch: Batch) -> None:
-        quarantine.append(_once_per_batch(invalid_events(rows), batch), batch)
-        silver.append(typed_and_priced(_once_per_batch(valid_events(rows), batch)), batch)
+        rejected = _once_per_batch(invalid_events(rows), batch)
+        accepted = typed_and_priced(_once_per_batch(valid_events(rows), batch))
+        append_to_each(batch, (quarantine, rejected), (silver, accepted))
 
     return for_each_batch(bronze, write, checkpoint, every)
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderflow.functions.timestamps import HOUR, micros
 from orderflow.schemas import INSTANT, LONG, SILVER, schema_of
-from orderflow.sources.batch_table import Batch, BatchTable
+from orderflow.sources.batch_table import Batch, BatchTable, append_to_each
 from orderflow.sources.folder import Folder
 from orderflow.streaming.sinks import for_each_batch
 
@@ -37,8 +37,9 @@ class LateEventRouter:
         credible = F.when(event_time <= F.col("processing_timestamp"), F.unix_micros(event_time))
         # A late row cannot be the newest, so watching the on-time rows as they are written is enough.
         seen = Observation()
-        self.on_time.append(rows.where(~is_late).observe(seen, F.max(credible).alias("newest")), batch)
-        self.late.append(rows.where(is_late).withColumn("cutoff", cutoff), batch)
+        on_time = rows.where(~is_late).observe(seen, F.max(credible).alias("newest"))
+        late = rows.where(is_late).withColumn("cutoff", cutoff)
+        append_to_each(batch, (self.on_time, on_time), (self.late, late))
         known = [time for time in (reached, seen.get["newest"]) if time is not None]
         if known:
             (self._checkpoint / "progress" / batch.batch_id / max(known)).touch()

@@ -11,6 +11,7 @@ from orderflow.functions.events import has_type
 from orderflow.functions.timestamps import HOUR, period_number, shifted
 from orderflow.schemas import INSTANT, ORDER_CREATED, PAYMENT_COMPLETED, TEXT, schema_of
 from orderflow.sources.folder import Folder
+from orderflow.streaming.feed import new_events
 from orderflow.streaming.sinks import append_to_folder
 
 MATCH = schema_of(order_id=TEXT, created_event_id=TEXT, payment_event_id=TEXT, created_at=INSTANT, paid_at=INSTANT)
@@ -26,8 +27,8 @@ class PaymentMatch:
 
     within: timedelta = HOUR
 
-    def start(self, events: DataFrame, folder: Folder, every: str | None = None) -> StreamingQuery:
-        timed = events.where(F.col("event_timestamp").isNotNull())
+    def start(self, feed: DataFrame, folder: Folder, every: str | None = None) -> StreamingQuery:
+        timed = new_events(feed).where(F.col("event_timestamp").isNotNull())
         period = period_number("event_timestamp", self.within)
         created = timed.where(has_type(ORDER_CREATED)).select(
             "order_id",

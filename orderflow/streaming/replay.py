@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import math
 from collections import deque
-from collections.abc import Callable
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,21 +15,27 @@ from pyspark.sql.streaming import StreamingQuery
 from orderflow.session import default_settings
 from orderflow.sources.scratch import scratch_folder
 
-DEFAULT_DELIVERIES = 3
 _BYTES_PER_PARTITION = 32 * 2**20
-# On a POSIX file system a rename is atomic as it is, and Spark's default starts a shell for every one.
-_PLAIN_RENAMES = {
+_MOVES_FOLDERS_ATOMICALLY = ("file", "hdfs")
+# Spark's defaults start a shell for every rename and a job for every long listing. POSIX needs neither.
+_POSIX_SETTINGS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    )
+    ),
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
 }
 
 
+class Job(Protocol):
+    """Starts a stream that runs ``every`` given interval, or until it has caught up if that is None."""
+
+    def __call__(self, *, every: str | None) -> StreamingQuery: ...
+
+
 class Replay:
     """A table cut into deliveries that land in the ``arrived`` folder one after another.
 
-    A delivery has as many files as its size needs. Jobs run only between deliveries, so each delivery is
-    exactly one micro-batch, and each micro-batch starts from what the checkpoint holds.
+    A delivery has as many files as its size needs, and is exactly one micro-batch.
     """
 
     def __init__(self, rows: DataFrame, delivery: Column):
@@ -36,8 +43,9 @@ class Replay:
         self._spark = rows.sparkSession
         self._schema = rows.schema
         folder = scratch_folder(self._spark, "replay")
-        self.arrived = (folder / "arrived").create()
+        self._scheme = folder.qualified().scheme
         self._waiting = folder / "waiting"
+        self.arrived = (folder / "arrived").create()
         rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(self._waiting.uri)
         names = (name for name in self._waiting.names() if name.startswith("delivery="))
         self._queue = deque(sorted(int(name.removeprefix("delivery=")) for name in names))
@@ -53,7 +61,7 @@ class Replay:
         return cls(rows, F.col("batch_id"))
 
     @classmethod
-    def in_order(cls, rows: DataFrame, column: str, deliveries: int = DEFAULT_DELIVERIES) -> Replay:
+    def in_order(cls, rows: DataFrame, column: str, deliveries: int = 3) -> Replay:
         """Deliveries of about equal size, in the order of a time or integer column. Ties stay together."""
         position = F.col(column).cast("long")
         shares = [number / deliveries for number in range(1, deliveries + 1)]
@@ -78,25 +86,47 @@ class Replay:
         while self._queue and self._queue[0] <= number:
             self.deliver()
 
-    def sized_for_streams(self) -> AbstractContextManager[None]:
-        """A block in which new streams get settings that suit this table, where the session has none."""
-        return default_settings(self._spark, self._settings)
+    def run(self, job: Job) -> None:
+        """Feed all that remains to a job."""
+        if self._scheme not in _MOVES_FOLDERS_ATOMICALLY:
+            # A running job could see half a delivery.
+            self.run_with_restarts(job)
+            return
+        with self.running(job) as query:
+            query.processAllAvailable()
+            while self.remaining:
+                self.deliver()
+                query.processAllAvailable()
+
+    def run_with_restarts(self, *chain: Job) -> None:
+        """Feed all that remains to a chain of jobs, which start from their checkpoints for each delivery."""
+        for _ in range(max(self.remaining, 1)):
+            self.deliver()
+            self.catch_up(*chain)
 
-    def catch_up(self, *jobs: Callable[[], StreamingQuery]) -> None:
+    def catch_up(self, *chain: Job) -> None:
         """Start each job in turn and wait until it has processed what has arrived."""
-        for start in jobs:
-            with self.sized_for_streams():
-                start().awaitTermination()
+        with self.sized_for_streams():
+            for job in chain:
+                job(every=None).awaitTermination()
+
+    @contextmanager
+    def running(self, job: Job) -> Iterator[StreamingQuery]:
+        """Keep a job running for the length of a block."""
+        with self.sized_for_streams():
+            query = job(every="0 seconds")
+            try:
+                yield query
+            finally:
+                query.stop()
 
-    def run(self, *jobs: Callable[[], StreamingQuery]) -> None:
-        """Deliver all that remains, letting the chain of jobs catch up after each delivery."""
-        for _ in range(max(self.remaining, 1)):
-            self.deliver()
-            self.catch_up(*jobs)
+    def sized_for_streams(self) -> AbstractContextManager[None]:
+        """A block in which new streams get settings that suit this table, where the session has none."""
+        return default_settings(self._spark, self._settings)
 
     def _stream_settings(self) -> dict[str, str]:
         # Adaptive execution cannot resize streaming state, so it is sized from the table up front.
         needed = math.ceil(self._waiting.size_in_bytes() / _BYTES_PER_PARTITION)
         partitions = max(needed, self._spark.sparkContext.defaultParallelism)
-        renames = _PLAIN_RENAMES if self.arrived.encoded_uri().startswith("file:") else {}
-        return {"spark.sql.shuffle.partitions": str(partitions), **renames}
+        posix = _POSIX_SETTINGS if self._scheme == "file" else {}
+        return {"spark.sql.shuffle.partitions": str(partitions), **posix}

@@ -17,9 +17,11 @@ from orderflow.functions.events import has_type, is_item, of_type
 from orderflow.functions.timestamps import MINUTE, period_number, shifted
 from orderflow.operators.ordered import top_per_group
 from orderflow.schemas import EVENT_TYPES, ITEM_ADDED, ORDER_CREATED, PAYMENT_COMPLETED, SILVER
+from orderflow.sources.batch_table import Batch
 from orderflow.sources.folder import Folder
 from orderflow.sources.tables import empty_table
 from orderflow.sources.versioned import TableSpec, VersionedTables
+from orderflow.streaming.feed import new_events
 from orderflow.streaming.sinks import for_each_batch
 
 TRENDING_PLACES = 5
@@ -34,20 +36,22 @@ class LiveView:
     aggregate: Callable[[DataFrame], DataFrame]
     present: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
-    def start(self, events: DataFrame, folder: Folder, every: str | None = None) -> StreamingQuery:
-        """Maintain the view under ``folder`` from a stream in which every event comes once."""
-        tables = self._tables(folder)
-        # Whole rows are upserted, not increments, so a repeated micro-batch changes nothing.
-        return for_each_batch(
-            self.aggregate(events), lambda rows, _: tables.commit(upsert={"rows": rows}), folder / "checkpoint", every
-        )
+    def start(self, feed: DataFrame, folder: Folder, every: str | None = None) -> StreamingQuery:
+        changes = self.aggregate(new_events(feed))
+        tables = self._tables(folder, changes)
+
+        def upsert(rows: DataFrame, _: Batch) -> None:
+            # These are whole rows, not increments, so a repeated micro-batch changes nothing.
+            tables.commit(upsert={"rows": rows})
+
+        return for_each_batch(changes, upsert, folder / "checkpoint", every)
 
     def read(self, folder: Folder) -> DataFrame:
-        return self.present(self._tables(folder).read("rows"))
+        shape = self.aggregate(empty_table(folder.spark, SILVER))
+        return self.present(self._tables(folder, shape).read("rows"))
 
-    def _tables(self, folder: Folder) -> VersionedTables:
-        schema = self.aggregate(empty_table(folder.spark, SILVER)).schema
-        return VersionedTables(folder, {"rows": TableSpec(schema, self.key)})
+    def _tables(self, folder: Folder, shape: DataFrame) -> VersionedTables:
+        return VersionedTables(folder, {"rows": TableSpec(shape.schema, self.key)})
 
 
 def _order_totals(events: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """The warehouse's stored tables and the jobs that change them."""
 
 import logging
-from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -137,6 +136,6 @@ def _extended(ledger: DataFrame, new_batches: DataFrame) -> DataFrame:
 
 def _file_path_within(folder: Folder) -> Column:
     """Each row's source file, relative to ``folder``."""
-    depth = urlsplit(folder.encoded_uri()).path.rstrip("/").count("/")
+    depth = folder.qualified().path.rstrip("/").count("/")
     scheme_and_host = r"\A[^/]*(//[^/]*)?+"
     return F.regexp_replace("_metadata.file_path", rf"{scheme_and_host}(/[^/]+){{{depth}}}/", "")
