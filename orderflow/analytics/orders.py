@@ -104,7 +104,10 @@ def open_backlog(silver: DataFrame) -> DataFrame:
         )
         .withColumn("day", period_number("processing_timestamp", DAY))
         .groupBy("order_id")
-        .agg(F.min(of_type(PAYMENT_COMPLETED, "day")).alias("opens"), F.min(of_type(ORDER_SHIPPED, "day")).alias("ships"))
+        .agg(
+            F.min(of_type(PAYMENT_COMPLETED, "day")).alias("opens"),
+            F.min(of_type(ORDER_SHIPPED, "day")).alias("ships"),
+        )
         .where(opens.isNotNull())
         .select(F.stack(F.lit(2), opens, F.lit(True), closes, F.lit(False)).alias("day", "is_opening"))
         .where(F.col("day").isNotNull())

@@ -7,7 +7,7 @@ from orderflow.functions.amounts import as_total, sum_amounts
 from orderflow.functions.events import is_item
 from orderflow.functions.timestamps import utc_date, utc_week_start
 from orderflow.operators.dedup import counted_events
-from orderflow.operators.ordered import distribution, top_per_group, with_previous, with_running_sums
+from orderflow.operators.ordered import distribution, top_per_group, with_run_numbers
 from orderflow.operators.series import over_trailing_days
 from orderflow.sources.scratch import materialize
 
@@ -43,7 +43,9 @@ def weekly_top_products(silver: DataFrame, places: int = 10) -> DataFrame:
     key = ["week_start", "product_id"]
     leaders = top_per_group(weekly, ["week_start"], [F.desc("revenue"), "product_id"], places, "sales_rank")
     standing = F.struct((-F.col("revenue")).alias("shortfall"), "product_id")
-    week_before = weekly.select(F.date_add("week_start", 7).alias("week_start"), "product_id", standing.alias("standing"))
+    week_before = weekly.select(
+        F.date_add("week_start", 7).alias("week_start"), "product_id", standing.alias("standing")
+    )
     leaders_then = week_before.join(leaders, key, "left_semi").withColumnRenamed("standing", "own")
     previous_ranks = (
         week_before.drop("product_id")
@@ -66,13 +68,9 @@ def price_history(silver: DataFrame) -> DataFrame:
     """Each product's unbroken runs of one price, as numbered periods of validity."""
     priced = is_item("product_id", "unit_price", "event_timestamp")
     items = counted_events(silver, "product_id", "event_timestamp", "event_id", "unit_price", where=priced)
-    in_time = ["event_timestamp", "event_id"]
-    changes = with_previous(items, ["product_id"], in_time, ["unit_price"]).select(
-        *items.columns, (~F.col("unit_price").eqNullSafe(F.col("previous_unit_price"))).cast("int").alias("change")
-    )
-    runs = (
-        with_running_sums(changes, ["product_id"], in_time, ["change"])
-        .groupBy("product_id", F.col("running_change").cast("int").alias("version"))
+    runs = materialize(
+        with_run_numbers(items, ["product_id"], ["event_timestamp", "event_id"], "unit_price", "version")
+        .groupBy("product_id", F.col("version").cast("int").alias("version"))
         .agg(
             F.min("unit_price").alias("unit_price"),
             F.min("event_timestamp").alias("valid_from"),

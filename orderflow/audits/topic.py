@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StructType, VariantType
+from pyspark.sql.types import StructType
 
-from orderflow.functions.json import as_sent, fitted, json_type, with_decoded
+from orderflow.functions.json import fitted, is_json, with_key_types, with_sent_fields
 from orderflow.functions.timestamps import HOUR, period_number, period_start
 from orderflow.operators.series import fill_gaps
 from orderflow.schemas import EVENT, TEXT
@@ -19,42 +19,30 @@ BURST_FACTOR = 3
 def dead_letters(messages: DataFrame, schema: StructType = EVENT) -> DataFrame:
     """The messages that parsing would blank or damage, bytes unchanged, with the first ``reason`` found."""
     value = F.col("msg_value")
-    opens_object = value.cast("string").rlike(r"\A[ \t\r\n]*\{")
-    # Each message is decoded once: objects by field, anything else only to learn whether it is JSON.
-    others = with_decoded(messages, "other", F.when(~opens_object, value), TEXT)
-    others = others.withColumnRenamed("well_formed", "is_other_json")
-    decoded = with_decoded(others, "sent", F.when(opens_object, value), as_sent(schema))
-    reason = (
-        F.when(value.isNull() | (F.length(value) == 0), "no_value")
-        .when(F.col("is_other_json"), "not_object")
-        .when(~F.col("well_formed"), "malformed")
+    reason = F.when(value.isNull() | (F.length(value) == 0), "no_value").when(
+        F.col("sent").isNull(), F.when(is_json(value), "not_object").otherwise("malformed")
     )
     for field in schema:
         if field.dataType != TEXT:
             sent = F.col("sent")[field.name]
-            lost = sent.isNotNull() & ~F.is_variant_null(sent) & fitted(sent, field.dataType).isNull()
-            reason = reason.when(lost, f"bad_{field.name}")
+            in_text = F.get_json_object(value.cast(TEXT), f"$.{field.name}").isNotNull()
+            was_sent = F.when(sent.isNull(), in_text).otherwise(~F.is_variant_null(sent))
+            reason = reason.when(was_sent & fitted(sent, field.dataType).isNull(), f"bad_{field.name}")
     # A filter on the reason would be pushed below the decoding and repeat it in every branch.
-    return decoded.select(*messages.columns, F.explode(F.array_compact(F.array(reason))).alias("reason"))
+    only_if_faulty = F.explode(F.array_compact(F.array(reason)))
+    return with_sent_fields(messages, value, schema).select(*messages.columns, only_if_faulty.alias("reason"))
 
 
 def schema_drift(messages: DataFrame, schema: StructType = EVENT) -> DataFrame:
     """Each top-level key and JSON type that senders use, when it was seen, and whether ``schema`` allows it."""
-    decoded = with_decoded(messages, "sent", F.col("msg_value"), MapType(TEXT, VariantType()))
-    keys = F.col("keys")
-    last_of_each_key = F.filter(
-        F.map_entries("sent"), lambda entry, at: ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), entry["key"])
-    )
-    entries = F.when(F.size(F.array_distinct(keys)) < F.size(keys), last_of_each_key).otherwise(F.map_entries("sent"))
     status = F.lit("unknown_field")
     for field in schema:
         allowed = ["string" if field.dataType == TEXT else "number", *(["null"] if field.nullable else [])]
         verdict = F.when(F.col("json_type").isin(allowed), "ok").otherwise("wrong_type")
         status = F.when(F.col("field_name") == field.name, verdict).otherwise(status)
     return (
-        decoded.withColumn("keys", F.map_keys("sent"))
-        .select("msg_time", F.inline(entries))
-        .groupBy(F.col("key").alias("field_name"), json_type(F.col("value")).alias("json_type"))
+        with_key_types(messages, F.col("msg_value"))
+        .groupBy(F.col("key").alias("field_name"), "json_type")
         .agg(
             F.count("*").alias("message_count"),
             F.min("msg_time").alias("first_seen"),

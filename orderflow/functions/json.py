@@ -8,46 +8,37 @@ from pyspark.sql.types import (
     DataType,
     DecimalType,
     IntegralType,
-    StructField,
+    MapType,
     StructType,
     VariantType,
 )
 
 from orderflow.schemas import TEXT, schema_of
-from orderflow.session import default_settings
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "damaged",
-}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damaged"}
 _NUMBER = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d{1,4})?\z"
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
 
-def with_decoded(rows: DataFrame, name: str, value: Column, shape: DataType) -> DataFrame:
-    """Add ``value``, decoded as ``shape``, and a ``well_formed`` flag. Undecodable bytes give null.
+def is_json(value: Column) -> Column:
+    """Whether the bytes are exactly one well-formed UTF-8 JSON value, of any type."""
+    return F.exists(F.array(_in_envelope(value, TEXT)), _is_intact)
 
-    ``from_json`` stops after the first value and ignores what follows it. Decoding the text inside an
-    envelope exposes such trailing text without a second pass.
-    """
-    text = F.try_validate_utf8(value.cast("string"))
-    enveloped = F.concat(F.lit('{"body":['), text, F.lit(',null],"closed":true}'))
-    schema = schema_of(body=ArrayType(shape), closed=BooleanType(), damaged=TEXT)
-    # A repeated key is legal JSON at any depth. Spark reads this setting when it builds the expression.
-    with default_settings(rows.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
-        parsed = rows.withColumn("envelope", F.from_json(enveloped, schema, _STRICT))
-    intact = F.expr("(envelope.damaged IS NULL AND envelope.closed AND size(envelope.body) = 2) IS TRUE")
-    decoded = {name: F.when(intact, F.get("envelope.body", 0)), "well_formed": intact}
-    return parsed.withColumns(decoded).drop("envelope")
 
+def with_sent_fields(rows: DataFrame, value: Column, schema: StructType) -> DataFrame:
+    """Add ``sent``: the fields of ``schema`` for ``fitted``, or null unless ``value`` is a JSON object.
 
-def as_sent(schema: StructType) -> StructType:
-    """The shape to decode ``schema`` with: numeric fields keep their JSON type until ``fitted``."""
-    return StructType([StructField(f.name, TEXT if f.dataType == TEXT else VariantType()) for f in schema])
+    Numeric fields are variants, which keep their JSON type and all of their digits.
+    """
+    shape = schema_of(**{field.name: TEXT if field.dataType == TEXT else VariantType() for field in schema})
+    envelope = F.col("envelope")
+    # A variant refuses an object with a repeated key, so damage alone does not prove the text malformed.
+    sent = F.when(_is_intact(envelope) | is_json(value), F.get(envelope["body"], 0))
+    return rows.withColumn("envelope", _in_envelope(value, shape)).select(*rows.columns, sent.alias("sent"))
 
 
 def fitted(sent: Column, target: DataType) -> Column:
-    """A field decoded ``as_sent``, in its declared type, or null if it does not fit.
+    """A sent field in its declared type, or null if it does not fit.
 
     An integer must be an integer literal. A decimal may be a number or a numeric string and is rounded
     half up. Text takes any value.
@@ -57,24 +48,46 @@ def fitted(sent: Column, target: DataType) -> Column:
     if isinstance(target, IntegralType):
         return F.when(F.schema_of_variant(sent) == "BIGINT", sent.try_cast(target))
     if isinstance(target, DecimalType):
-        digits = sent.try_cast("string")
+        digits = sent.try_cast(TEXT)
         return F.when(digits.rlike(_NUMBER), digits.try_cast(target))
     raise TypeError(f"event fields must be text, integers or decimals, not {target.simpleString()}")
 
 
-def json_type(variant: Column) -> Column:
-    """The JSON type of a value: string, number, boolean, object, array or null."""
-    sql_type = F.schema_of_variant(variant)
-    return (
-        F.when(sql_type == "STRING", "string")
-        .when(sql_type == "VOID", "null")
-        .when(sql_type == "BOOLEAN", "boolean")
-        .when(sql_type.startswith("OBJECT"), "object")
-        .when(sql_type.startswith("ARRAY"), "array")
+def with_key_types(rows: DataFrame, value: Column) -> DataFrame:
+    """One row per top-level ``key`` of each JSON object, with the ``json_type`` of its last value."""
+    # Decoded as text, "2" and 2 look alike. So every string, keys included, gets an s in front first.
+    marked = F.regexp_replace(F.try_validate_utf8(value.cast(TEXT)), _STRING, '"s$1"')
+    envelope, keys, initial = F.col("envelope"), F.col("keys"), F.left("text", F.lit(1))
+    json_type = (
+        F.when(initial == "s", "string")
+        .when(initial.isNull(), "null")
+        .when(initial.isin("t", "f"), "boolean")
+        .when(initial == "{", "object")
+        .when(initial == "[", "array")
         .otherwise("number")
     )
+    all_keys = F.map_keys("entries")
+    comes_again = F.array_contains(F.slice(keys, F.col("place") + 2, F.size(keys)), F.col("key"))
+    return (
+        rows.withColumn("envelope", _in_envelope(marked, MapType(TEXT, TEXT)))
+        .withColumn("entries", F.when(_is_intact(envelope), F.get(envelope["body"], 0)))
+        .withColumn("keys", F.when(F.size(F.array_distinct(all_keys)) < F.size(all_keys), all_keys))
+        .select("*", F.posexplode_outer("entries").alias("place", "key", "text"))
+        .where(F.col("key").isNotNull() & (keys.isNull() | ~comes_again))
+        .select(*rows.columns, F.substr("key", F.lit(2)).alias("key"), json_type.alias("json_type"))
+    )
 
 
 def encode_object(*columns: str) -> Column:
     """The columns as a one-line JSON object, with nulls written out."""
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+
+
+def _in_envelope(value: Column, shape: DataType) -> Column:
+    """``from_json`` ignores whatever follows the first value. An envelope exposes that in the same pass."""
+    text = F.concat(F.lit('{"body":['), F.try_validate_utf8(value.cast(TEXT)), F.lit(',null],"closed":true}'))
+    return F.from_json(text, schema_of(body=ArrayType(shape), closed=BooleanType(), damaged=TEXT), _STRICT)
+
+
+def _is_intact(envelope: Column) -> Column:
+    return (envelope["damaged"].isNull() & envelope["closed"] & (F.size(envelope["body"]) == 2)).eqNullSafe(True)

@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -13,10 +14,23 @@ from orderflow.schemas import BRONZE, EVENT, ORDER_TOTALS, POSITION, SILVER, sch
 from orderflow.sources.batch_table import BatchTable
 from orderflow.sources.folder import Folder
 from orderflow.sources.topics import Topic
-from orderflow.streaming import jobs
-from orderflow.warehouse.loader import Warehouse
+from orderflow.streaming import jobs, views
+from orderflow.streaming.checkpoint import Checkpoint
+from orderflow.streaming.feed import EventFeed, FeedView
+from orderflow.streaming.payments import PaymentMatch
+from orderflow.streaming.shipping import OverdueShipments
+from orderflow.warehouse.loader import Warehouse, read_gold_batches
 
 LAYERS = ("bronze", "silver", "quarantine", "gold", "totals", "ledger")
+LIVE_VIEWS: dict[str, FeedView] = {
+    "order_totals": views.ORDER_TOTALS,
+    "order_status": views.ORDER_STATUS,
+    "hourly_revenue": views.HOURLY_REVENUE,
+    "trending_products": views.TRENDING_PRODUCTS,
+    "customer_sessions": views.CUSTOMER_SESSIONS,
+    "payment_match": PaymentMatch(),
+    "overdue_shipments": OverdueShipments(),
+}
 
 
 @dataclass(frozen=True)
@@ -49,6 +63,10 @@ class Lakehouse:
     def warehouse(self) -> Warehouse:
         return Warehouse.at(self.root / "warehouse")
 
+    @property
+    def feed(self) -> EventFeed:
+        return EventFeed(self.root / "feed")
+
     def checkpoint(self, job: str) -> Folder:
         return self.root / "checkpoints" / job
 
@@ -56,8 +74,10 @@ class Lakehouse:
         """Bronze under an event schema. Fields that older files lack are null."""
         return self.root.spark.read.schema(schema_of(POSITION, schema)).parquet(self.bronze.create().uri)
 
-    def read(self, layer: str) -> DataFrame:
-        """One of ``LAYERS`` by name. Bronze comes with all the fields that its files hold."""
+    def read(self, name: str) -> DataFrame:
+        """One of ``LAYERS`` or ``LIVE_VIEWS``. Bronze comes with all the fields that its files hold."""
+        if name in LIVE_VIEWS:
+            return LIVE_VIEWS[name].read(self.root / "views" / name)
         readers: dict[str, Callable[[], DataFrame]] = {
             "bronze": lambda: self.root.spark.read.option("mergeSchema", "true").parquet(self.bronze.uri),
             "silver": self.silver.read,
@@ -66,7 +86,24 @@ class Lakehouse:
             "totals": self.warehouse.totals,
             "ledger": self.warehouse.ledger,
         }
-        return readers[layer]()
+        return readers[name]()
+
+    def tables(self) -> dict[str, DataFrame]:
+        """The layers as audits and reports take them: ``batch_id`` is the next job's micro-batch."""
+
+        def as_read_by(job: str, rows: DataFrame) -> DataFrame:
+            return Checkpoint.read(self.checkpoint(job)).with_source_batch(rows, "_metadata.file_path")
+
+        bronze = self.read_bronze().withColumn("ingest_time", F.col("_metadata.file_modification_time"))
+        loaded = self.warehouse.tables.snapshot()
+        return {
+            "bronze_events": as_read_by("silver", bronze).select("batch_id", "ingest_time", *EVENT.names),
+            "silver_events": as_read_by("gold", self.silver.read_files()),
+            "quarantined_events": self.quarantine.read_files(),
+            "gold_order_batches": read_gold_batches(self.gold, self.gold.batches()),
+            "order_totals": loaded.read("totals"),
+            "processed_batches": loaded.read("ledger"),
+        }
 
     def start_bronze(self, topic: Topic, every: str | None = None, schema: StructType = EVENT) -> StreamingQuery:
         return jobs.start_bronze(topic.read_stream(), self.bronze, self.checkpoint("bronze"), every, schema)
@@ -85,6 +122,13 @@ class Lakehouse:
         silver = self.silver.read_stream(**self.source_options)
         return jobs.start_gold(silver, self.gold, self.checkpoint("gold"), every)
 
+    def start_feed(self, every: str | None = None) -> StreamingQuery:
+        return self.feed.start(self.silver.read_stream(**self.source_options), every)
+
+    def start_view(self, name: str, every: str | None = None) -> StreamingQuery:
+        """Keep one of ``LIVE_VIEWS`` current from the feed."""
+        return LIVE_VIEWS[name].start(self.feed.stream(), self.root / "views" / name, every)
+
     def load(self) -> int:
         """Add the new Gold batches to the warehouse and return their number."""
         return self.warehouse.load_new(self.gold)

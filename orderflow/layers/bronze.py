@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderflow.functions.json import as_sent, fitted, with_decoded
+from orderflow.functions.json import fitted, with_sent_fields
 from orderflow.schemas import EVENT
 
 
@@ -14,6 +14,6 @@ def parse_messages(messages: DataFrame, schema: StructType = EVENT) -> DataFrame
     A value that is not a well-formed UTF-8 JSON object gives nulls throughout. A missing or unfit field
     is null by itself. Keys match exactly, the last of a repeated key counts, and others are ignored.
     """
-    decoded = with_decoded(messages, "sent", F.col("msg_value"), as_sent(schema))
+    decoded = with_sent_fields(messages, F.col("msg_value"), schema)
     fields = (fitted(F.col("sent")[field.name], field.dataType).alias(field.name) for field in schema)
     return decoded.select(*messages.columns, *fields)

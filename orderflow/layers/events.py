@@ -1,11 +1,15 @@
 """Making order events, and turning them into messages."""
 
-from pyspark.sql import Column, DataFrame
+from datetime import UTC, datetime
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.functions.json import encode_object
 from orderflow.functions.timestamps import format_iso_seconds, utc_wall_clock
 from orderflow.schemas import EVENT, EVENT_TYPES, INSTANT, INT, ITEM_ADDED, PRICE
+from orderflow.sources.tables import local_table
 from orderflow.sources.topics import Topic
 
 
@@ -40,6 +44,12 @@ def events_from_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return item_events.unionByName(stage_events, allowMissingColumns=True).select(*EVENT.names)
 
 
+def invalid_probe(spark: SparkSession, event_id: str) -> DataFrame:
+    """One item event with a negative quantity, to check that a deployment quarantines what it should."""
+    row = (event_id, ITEM_ADDED, "probe", "probe", "probe", -1, Decimal("1.00"), datetime.now(UTC).isoformat())
+    return local_table(spark, [row], EVENT)
+
+
 def publish_events(events: DataFrame, topic: Topic) -> None:
     """Send each row as one JSON message of the event fields. Invalid events go out like any other."""
     topic.publish(events.select(encode_object(*EVENT.names).alias("msg_value")))

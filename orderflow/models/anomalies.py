@@ -27,19 +27,18 @@ def anomaly_scores(silver: DataFrame) -> DataFrame:
     orders = materialize(_valid_orders(silver, traits))
     bins = {name: F.floor(BINS_PER_DOUBLING * F.log2(1 + F.coalesce(name, F.lit(0)))) for name in traits}
     surprise = _learn_surprise(orders.withColumns(bins).select(*traits))
-    surprises = F.array(
-        *(F.struct(F.get(F.lit(surprise[name]), bins[name].cast("int")).alias("nats"), F.lit(name).alias("trait")) for name in traits)
-    )
+    nats = {name: F.get(F.lit(surprise[name]), bins[name].cast("int")) for name in traits}
+    surprises = F.array(*(F.struct(nats[name].alias("nats"), F.lit(name).alias("trait")) for name in traits))
     scored = orders.withColumn("surprises", surprises).select(
         "order_id",
         "customer_id",
         "item_events",
         "total_items",
         "total_amount",
-        F.aggregate("surprises.nats", F.lit(0.0), lambda total, nats: total + nats).alias("anomaly_score"),
+        F.aggregate("surprises.nats", F.lit(0.0), lambda total, term: total + term).alias("anomaly_score"),
         F.array_max("surprises")["trait"].alias("main_reason"),
     )
-    return with_row_numbers(scored, [], [F.desc("anomaly_score"), "order_id"], "anomaly_rank")
+    return with_row_numbers(scored, [F.desc("anomaly_score"), "order_id"], "anomaly_rank")
 
 
 def _traits() -> dict[str, Column]:

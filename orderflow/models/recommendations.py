@@ -62,10 +62,11 @@ def association_rules(members: DataFrame) -> DataFrame:
 def _popular_enough(purchases: DataFrame, list_size: int) -> DataFrame:
     """For each customer, so many of the most popular products that a full list of new ones is among them."""
     buyers = purchases.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    ranking = with_row_numbers(buyers, [], [F.desc("buyers"), "product_id"], "popularity")
+    ranking = with_row_numbers(buyers, [F.desc("buyers"), "product_id"], "popularity")
     depths = purchases.groupBy("customer_id").agg((F.count("*") + list_size).alias("depth"))
     # Expanded in two steps, so that a shared account's long range is not produced by one task.
     stretches = depths.withColumn("start", F.explode(F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_ROW))))
     ranks = F.explode(F.sequence("start", F.least("depth", F.col("start") + _RANKS_PER_ROW - 1)))
     wanted = stretches.repartition("customer_id", "start").select("customer_id", ranks.alias("popularity"))
-    return wanted.join(ranking, "popularity").select(*_PURCHASE, "popularity")
+    # The optimizer does not see the expansion, and would take ``wanted`` for small enough to broadcast.
+    return wanted.join(ranking.hint("shuffle_hash"), "popularity").select(*_PURCHASE, "popularity")

@@ -43,7 +43,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     while True:
         edges = _both_ways(materialize(links.select("a", "b")))
-        nodes = edges.groupBy("node").agg(F.least(F.min("neighbour"), "node").alias("least"), F.count("*").alias("degree"))
+        least = F.least(F.min("neighbour"), "node")
+        nodes = edges.groupBy("node").agg(least.alias("least"), F.count("*").alias("degree"))
         # Done when every component is a star: a node with a lesser neighbour has no other.
         if nodes.where("least < node AND degree > 1").isEmpty():
             return nodes.select("node", F.col("least").alias("component"))

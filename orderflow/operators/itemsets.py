@@ -48,7 +48,8 @@ def frequent_pairs(members: DataFrame, min_support: int, block_size: int = BLOCK
 def with_item_supports(pairs: DataFrame, members: DataFrame) -> DataFrame:
     """Add ``support_a`` and ``support_b``, the baskets that hold each item of a pair."""
     supports = item_supports(members)
-    return pairs.join(supports.toDF("item_a", "support_a"), "item_a").join(supports.toDF("item_b", "support_b"), "item_b")
+    with_a = pairs.join(supports.toDF("item_a", "support_a"), "item_a")
+    return with_a.join(supports.toDF("item_b", "support_b"), "item_b")
 
 
 def frequent_itemsets(members: DataFrame, min_support: int, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -96,9 +97,12 @@ def _pairs_block_by_block(members: DataFrame, block_size: int) -> DataFrame:
         F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"),
         "item",
     )
-    left = meetings.toDF("basket", "block_a", "block_b", "item_a")
-    right = meetings.toDF("basket", "block_b", "block_a", "item_b")
-    return left.join(right, ["basket", "block_a", "block_b"]).where("item_a < item_b").select(*PAIR)
+    # The join yields far more than it reads, so it is kept from being broadcast or coalesced into few tasks.
+    key = ["basket", "block_a", "block_b"]
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left = meetings.toDF("basket", "block_a", "block_b", "item_a").repartition(tasks, *key)
+    right = meetings.toDF("basket", "block_b", "block_a", "item_b").repartition(tasks, *key)
+    return left.join(right.hint("merge"), key).where("item_a < item_b").select(*PAIR)
 
 
 def _meetings_sat_out(pairs: DataFrame, sat_out: DataFrame, members: DataFrame) -> DataFrame:

@@ -3,6 +3,9 @@
 A window function sorts each group in one task, and without a group the whole table. Here rows are
 range-partitioned by group and sort key into slices of even size, so a large group spans many. Windows
 run within a slice, and only what crosses a slice border is handed on.
+
+Throughout, groups must not be null and ``order`` must identify a row within its group. Aggregate ties
+first where it does not.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,73 +16,33 @@ from pyspark.sql import functions as F
 from orderflow.sources.scratch import materialize
 
 _SLICE = "_slice"
+Order = Sequence[Column | str]
 
 
-def with_running_sums(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], values: Sequence[str]
-) -> DataFrame:
-    """Add ``running_<value>``, the sum up to and including a row, and ``group_<value>``, its group's sum.
-
-    ``order`` must identify a row within its group, so aggregate ties first. Groups and values must not
-    be null.
-    """
-    sliced = _sliced(rows, [*group, *order])
-    slices_of_group = Window.partitionBy(*group)
-    earlier_slices = slices_of_group.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    # Only groups that cross a border remain: at most two rows per slice, however large the data is.
-    carried = (
-        sliced.groupBy(_SLICE, *group)
-        .agg(*(F.sum(value).alias(value) for value in values))
-        .select(
-            _SLICE,
-            *group,
-            F.count("*").over(slices_of_group).alias("_slices"),
-            *(F.sum(value).over(earlier_slices).alias(f"_before_{value}") for value in values),
-            *(F.sum(value).over(slices_of_group).alias(f"_all_{value}") for value in values),
-        )
-        .where(F.col("_slices") > 1)
-    )
-    here = Window.partitionBy(_SLICE, *group).orderBy(*order)
-    so_far = here.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = here.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    running = [
-        (F.coalesce(f"_before_{value}", F.lit(0)) + F.sum(value).over(so_far)).alias(f"running_{value}")
-        for value in values
-    ]
-    totals = [F.coalesce(f"_all_{value}", F.sum(value).over(whole)).alias(f"group_{value}") for value in values]
-    return sliced.join(F.broadcast(carried), [_SLICE, *group], "left").select(*rows.columns, *running, *totals)
+def with_running_sums(rows: DataFrame, group: Sequence[str], order: Order, values: Sequence[str]) -> DataFrame:
+    """For each never-null value, add ``running_<value>``, the sum up to this row, and ``group_<value>``."""
+    sliced, slice_count = _sliced(rows, [*group, *order])
+    by_slice = sliced.repartitionById(slice_count, _SLICE)
+    return _add_running_sums(by_slice, _carried_sums(sliced, group, values), group, order, values).drop(_SLICE)
 
 
-def with_row_numbers(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str
-) -> DataFrame:
-    """Number each group's rows from 1. ``order`` must identify a row within its group."""
-    counted = with_running_sums(rows.withColumn("one", F.lit(1)), group, order, ["one"])
+def with_row_numbers(rows: DataFrame, order: Order, name: str) -> DataFrame:
+    """Number all rows from 1."""
+    counted = with_running_sums(rows.withColumn("one", F.lit(1)), [], order, ["one"])
     return counted.select(*rows.columns, F.col("running_one").alias(name))
 
 
-def with_previous(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], columns: Sequence[str]
-) -> DataFrame:
-    """Add ``previous_<column>``, the value on the row before in the group, null on its first row.
+def with_previous(rows: DataFrame, group: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Add ``previous_<column>``: the value on the group's row before, in ascending ``order``."""
+    return _sliced_with_previous(rows, group, order, columns).drop(_SLICE)
 
-    ``order`` is ascending and must identify a row within its group.
-    """
-    sliced = _sliced(rows, [*group, *order])
-    # Every slice ends at a row that was drawn as its border, so none but the last can be empty.
-    lent = (
-        sliced.groupBy(_SLICE)
-        .agg(F.max_by(F.struct(*rows.columns), F.struct(*group, *order)).alias("last"))
-        .select("last.*", (F.col(_SLICE) + 1).alias(_SLICE), F.lit(True).alias("_lent"))
-    )
-    here = Window.partitionBy(_SLICE, *group).orderBy(*order)
-    return (
-        sliced.withColumn("_lent", F.lit(False))
-        .unionByName(lent)
-        .withColumns({f"previous_{column}": F.lag(column).over(here) for column in columns})
-        .where(~F.col("_lent"))
-        .drop(_SLICE, "_lent")
-    )
+
+def with_run_numbers(rows: DataFrame, group: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Number each group's unbroken runs of equal ``value`` from 1, in ascending ``order``."""
+    changed = ~F.col(value).eqNullSafe(F.col(f"previous_{value}"))
+    by_slice = _sliced_with_previous(rows, group, order, [value]).withColumn("changes", changed.cast("int"))
+    counted = _add_running_sums(by_slice, _carried_sums(by_slice, group, ["changes"]), group, order, ["changes"])
+    return counted.select(*rows.columns, F.col("running_changes").alias(name))
 
 
 def distribution(rows: DataFrame, group: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
@@ -114,17 +77,69 @@ def interpolated(bounds: Column) -> Column:
     return bounds["lower"] + (bounds["upper"] - bounds["lower"]) * bounds["fraction"]
 
 
-def top_per_group(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int, name: str
-) -> DataFrame:
+def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, limit: int, name: str) -> DataFrame:
     """Each group's first ``limit`` rows, numbered from 1.
 
-    Spark applies the limit in every task before the shuffle, so a large group is never gathered whole.
+    This needs no slices: Spark applies the limit in every task before the shuffle.
     """
     place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return rows.withColumn(name, place).where(F.col(name) <= limit)
 
 
-def _sliced(rows: DataFrame, sort_key: Sequence[Column | str]) -> DataFrame:
+def _sliced(rows: DataFrame, sort_key: Order) -> tuple[DataFrame, int]:
     # Borders come from a sample. Storing the result makes every later reader see the same slices.
-    return materialize(rows.repartitionByRange(*sort_key).withColumn(_SLICE, F.spark_partition_id()))
+    stored = materialize(rows.repartitionByRange(*sort_key).withColumn(_SLICE, F.spark_partition_id()))
+    return stored, max(len(stored.inputFiles()), 1)
+
+
+def _sliced_with_previous(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    sliced, slice_count = _sliced(rows, [*group, *order])
+    # Each slice lends its last row to the next. Borders are real rows, so no slice in between is empty.
+    lent = (
+        sliced.groupBy(_SLICE)
+        .agg(F.max_by(F.struct(*rows.columns), F.struct(*group, *order)).alias("last"))
+        .select("last.*", (F.col(_SLICE) + 1).alias(_SLICE), F.lit(True).alias("_lent"))
+    )
+    here = Window.partitionBy(_SLICE, *group).orderBy(*order)
+    return (
+        sliced.withColumn("_lent", F.lit(False))
+        .unionByName(lent)
+        .repartitionById(slice_count, _SLICE)
+        .withColumns({f"previous_{column}": F.lag(column).over(here) for column in columns})
+        .where(~F.col("_lent"))
+        .drop("_lent")
+    )
+
+
+def _carried_sums(sliced: DataFrame, group: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Sums over earlier slices and over all, for groups that cross a border: at most two rows per slice."""
+    slices_of_group = Window.partitionBy(*group)
+    earlier_slices = slices_of_group.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        sliced.groupBy(_SLICE, *group)
+        .agg(*(F.sum(value).alias(value) for value in values))
+        .select(
+            _SLICE,
+            *group,
+            F.count("*").over(slices_of_group).alias("_slices"),
+            *(F.sum(value).over(earlier_slices).alias(f"_before_{value}") for value in values),
+            *(F.sum(value).over(slices_of_group).alias(f"_all_{value}") for value in values),
+        )
+        .where(F.col("_slices") > 1)
+    )
+
+
+def _add_running_sums(
+    by_slice: DataFrame, carried: DataFrame, group: Sequence[str], order: Order, values: Sequence[str]
+) -> DataFrame:
+    here = Window.partitionBy(_SLICE, *group).orderBy(*order)
+    so_far = here.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = here.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sums = []
+    for value in values:
+        before = F.coalesce(f"_before_{value}", F.lit(0))
+        sums.append((before + F.sum(value).over(so_far)).alias(f"running_{value}"))
+        sums.append(F.coalesce(f"_all_{value}", F.sum(value).over(whole)).alias(f"group_{value}"))
+    return by_slice.join(F.broadcast(carried), [_SLICE, *group], "left").select(*by_slice.columns, *sums)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderflow.audits import bronze, quarantine, silver, topic, warehouse
 from orderflow.operators.bloom import BloomFilter
-from orderflow.plans.warehouse import read_gold, read_ledger
+from orderflow.plans.inputs import read_gold, read_ledger
 from orderflow.sources.scratch import scratch_folder
 from orderflow.sources.tables import read_table
 

@@ -15,11 +15,12 @@ from orderflow.layers.inspection import inspect_layer
 from orderflow.layers.silver import invalid_events, with_reasons
 from orderflow.schemas import EVENT, EVENT_V2, LONG, ORDER_TOTALS, SILVER, TEXT, TYPED_EVENT, schema_of
 from orderflow.sources.batch_table import INITIAL_RUN, Batch, BatchTable
+from orderflow.sources.folder import Folder
 from orderflow.sources.scratch import scratch_folder
-from orderflow.sources.tables import local_table, read_table
+from orderflow.sources.tables import local_table, read_table, table_path
 from orderflow.sources.topics import ArchivedTopic, JsonLinesTopic
 from orderflow.streaming import jobs
-from orderflow.streaming.replay import Replay
+from orderflow.streaming.replay import Replay, streams_sized_for
 
 log = logging.getLogger(__name__)
 
@@ -43,8 +44,7 @@ def event_json_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream all messages into an empty Bronze layer and return its events, one per message."""
     lakehouse = Lakehouse(scratch_folder(spark, "lakehouse"))
-    replay = Replay.at_once(read_table(spark, data_dir, "order_messages"))
-    replay.run(partial(lakehouse.start_bronze, ArchivedTopic(replay.arrived)))
+    lakehouse.start_bronze(_exported_topic(spark, data_dir)).awaitTermination()
     return lakehouse.read_bronze().select(*EVENT.names)
 
 
@@ -91,12 +91,9 @@ def gold_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def medallion_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the messages through Bronze, Silver and Gold into the warehouse, and return its order totals."""
     lakehouse = Lakehouse(scratch_folder(spark, "lakehouse"))
-    replay = Replay.in_order(read_table(spark, data_dir, "order_messages"), "msg_time", deliveries=2)
-    topic = ArchivedTopic(replay.arrived)
-    with replay.sized_for_streams():
-        while replay.remaining:
-            replay.deliver()
-            lakehouse.catch_up(topic)
+    topic = _exported_topic(spark, data_dir)
+    with streams_sized_for(topic.folder):
+        lakehouse.catch_up(topic)
         # Once more with nothing new, as a scheduler would.
         lakehouse.catch_up(topic)
     return lakehouse.warehouse.totals()
@@ -152,12 +149,16 @@ def layer_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and columns of Bronze, Silver and the quarantine. Types and a preview go to the log."""
     summaries = []
     for layer, table in LAYER_TABLES.items():
-        report = inspect_layer(layer, read_table(spark, data_dir, table))
+        report = inspect_layer(layer, spark.read.parquet(table_path(data_dir, table)))
         log.info("%s", report)
         summaries.append((layer, report.row_count, ",".join(report.column_types)))
     return local_table(spark, summaries, schema_of(layer=TEXT, row_count=LONG, column_names=TEXT))
 
 
+def _exported_topic(spark: SparkSession, data_dir: str) -> ArchivedTopic:
+    return ArchivedTopic(Folder(spark, table_path(data_dir, "order_messages")))
+
+
 def _published(events: DataFrame) -> DataFrame:
     topic = JsonLinesTopic(scratch_folder(events.sparkSession, "topic"))
     publish_events(events, topic)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.amounts import sum_amounts
 from orderflow.lakehouse import Lakehouse
-from orderflow.plans.warehouse import read_gold, restored_warehouse
+from orderflow.plans.inputs import read_gold, restored_warehouse
 from orderflow.schemas import ORDER_TOTALS, SILVER
 from orderflow.sources.batch_table import Batch, BatchTable
 from orderflow.sources.scratch import scratch_folder

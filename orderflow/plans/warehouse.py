@@ -4,31 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.functions.amounts import sum_amounts
-from orderflow.sources.batch_table import with_run_id
-from orderflow.sources.scratch import scratch_folder
+from orderflow.plans.inputs import empty_warehouse, read_gold, read_ledger, restored_warehouse
 from orderflow.sources.tables import read_table
 from orderflow.warehouse import merge
-from orderflow.warehouse.loader import Warehouse, export_totals
-
-
-def restored_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A scratch warehouse that starts from the exported totals and ledger."""
-    warehouse = _empty_warehouse(spark)
-    warehouse.restore(totals=read_table(spark, data_dir, "order_totals"), ledger=read_ledger(spark, data_dir))
-    return warehouse
-
-
-def read_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_run_id(read_table(spark, data_dir, "gold_order_batches"))
-
-
-def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_run_id(read_table(spark, data_dir, "processed_batches"))
+from orderflow.warehouse.loader import export_totals
 
 
 def warehouse_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all finished Gold batches into a warehouse that does not exist yet, and return its totals."""
-    warehouse = _empty_warehouse(spark)
+    warehouse = empty_warehouse(spark)
     warehouse.load(read_gold(spark, data_dir))
     return warehouse.totals()
 
@@ -43,7 +27,7 @@ def warehouse_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild totals and ledger from Gold, and return the totals with the number of amounts each lacks."""
-    warehouse = _empty_warehouse(spark)
+    warehouse = empty_warehouse(spark)
     warehouse.rebuild(read_gold(spark, data_dir))
     rebuilt = warehouse.tables.snapshot()
     return rebuilt.read("totals").join(rebuilt.read("incomplete"), "order_id", "left").fillna({"unknown_amounts": 0})
@@ -51,7 +35,7 @@ def warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staging_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace staging with the finished Gold files, and return what it holds from each file."""
-    staged = _empty_warehouse(spark).stage(read_gold(spark, data_dir))
+    staged = empty_warehouse(spark).stage(read_gold(spark, data_dir))
     return staged.groupBy("file_path").agg(
         F.count("*").alias("row_count"),
         F.min("batch_id").alias("first_batch"),
@@ -63,7 +47,7 @@ def staging_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ledger_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register all finished batches twice, and return each batch's ledger entries and whether it is new."""
-    warehouse, gold = _empty_warehouse(spark), read_gold(spark, data_dir)
+    warehouse, gold = empty_warehouse(spark), read_gold(spark, data_dir)
     warehouse.restore(ledger=read_ledger(spark, data_dir))
     known = warehouse.ledger().select("batch_id").distinct().withColumn("is_new", F.lit(False))
     for _ in range(2):
@@ -88,9 +72,5 @@ def order_totals_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_totals(read_table(spark, data_dir, "order_totals"))
 
 
-def _empty_warehouse(spark: SparkSession) -> Warehouse:
-    return Warehouse.at(scratch_folder(spark, "warehouse"))
-
-
 def _pending_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.pending_rows(merge.finished_rows(read_gold(spark, data_dir)), read_ledger(spark, data_dir))

@@ -57,6 +57,10 @@ BRONZE = schema_of(POSITION, EVENT)
 TYPED_EVENT = schema_of(EVENT, event_timestamp=INSTANT, line_amount=LINE_AMOUNT)
 SILVER = schema_of(TYPED_EVENT, processing_timestamp=INSTANT)
 
+# Exports of the two layers, which record the micro-batch in which the next job got each row.
+RECORDED_BRONZE = schema_of(schema_of(batch_id=LONG, ingest_time=INSTANT), EVENT)
+RECORDED_SILVER = schema_of(SILVER, batch_id=LONG)
+
 # Batch numbers start again at 0 with every new checkpoint, so a batch is known by its run as well.
 BATCH = schema_of(run_id=TEXT, batch_id=LONG, required=("run_id", "batch_id"))
 ORDER_TOTALS = schema_of(order_id=TEXT, customer_id=TEXT, total_items=LONG, total_amount=TOTAL_AMOUNT)

@@ -27,6 +27,9 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self.exists() and self._file_system.getFileStatus(self._path).isFile()
+
     def names(self) -> list[str]:
         """The sorted names of the entries, or none if the folder is missing."""
         if not self.exists():

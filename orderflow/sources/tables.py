@@ -19,10 +19,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from orderflow.schemas import EVENT, MESSAGE, ORDER_TOTALS, RECORDED_BRONZE, RECORDED_SILVER
+
+# Gold and the ledger may or may not have a ``run_id``, so they are read with their stored schemas.
+DECLARED_SCHEMAS = {
+    "order_messages": MESSAGE,
+    "bronze_events": RECORDED_BRONZE,
+    "silver_events": RECORDED_SILVER,
+    "quarantined_events": EVENT,
+    "order_totals": ORDER_TOTALS,
+}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of an export folder, with the schema stored in its files."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """One table of an export folder, with its declared schema if it has one."""
+    reader = spark.read.schema(DECLARED_SCHEMAS[name]) if name in DECLARED_SCHEMAS else spark.read
+    return reader.parquet(table_path(data_dir, name))
+
+
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
 
 
 def local_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:

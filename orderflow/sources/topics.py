@@ -83,7 +83,7 @@ class JsonLinesTopic:
 
 @dataclass(frozen=True)
 class ArchivedTopic:
-    """A folder of Parquet files that keep a broker's messages with their partition, offset and time."""
+    """A Parquet file or folder that keeps a broker's messages with their partition, offset and time."""
 
     folder: Folder
     options: Mapping[str, str] = field(default_factory=dict)
@@ -99,7 +99,9 @@ class ArchivedTopic:
 
     def _messages(self, reader) -> DataFrame:
         files = reader.schema(MESSAGE).options(recursiveFileLookup="true", **self.options)
-        return files.parquet(self.folder.uri)
+        # A stream takes a single file only if it is named by a pattern.
+        parent, slash, name = self.folder.uri.rpartition("/")
+        return files.parquet(f"{parent}{slash}{{{name}}}" if self.folder.is_file() else self.folder.uri)
 
 
 def open_topic(spark: SparkSession, address: str, options: Mapping[str, str] | None = None) -> Topic:

@@ -8,7 +8,7 @@ import logging
 from dataclasses import astuple, dataclass, replace
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType
 
@@ -18,6 +18,7 @@ from orderflow.schemas import INSTANT, LONG, TEXT, schema_of
 from orderflow.sources.folder import Folder
 from orderflow.sources.tables import local_table
 from orderflow.sources.topics import KafkaTopic, Topic
+from orderflow.streaming.checkpoint import Checkpoint, same_spelling
 
 log = logging.getLogger(__name__)
 
@@ -84,7 +85,8 @@ class LagMonitor:
             if status != "ok":
                 log.warning("%s stream, %s: %s", stream, status, reading)
                 alerting.append(stream)
-        local_table(self._history.spark, rows, HEALTH).hint("rebalance").write.mode("append").parquet(self._history.uri)
+        readings = local_table(self._history.spark, rows, HEALTH)
+        readings.hint("rebalance").write.mode("append").parquet(self._history.uri)
         return alerting
 
     def history(self) -> DataFrame:
@@ -95,59 +97,54 @@ class LagMonitor:
         return self.lakehouse.root / "stream_health"
 
     def _measure(self, stream: str, now: datetime) -> Reading:
-        checkpoint = self.lakehouse.checkpoint(stream)
-        last = max((int(name) for name in (checkpoint / "commits").names() if name.isdigit()), default=-1)
+        checkpoint = Checkpoint.read(self.lakehouse.checkpoint(stream))
         waiting = F.col("waiting")
         handled, backlog, oldest = (
-            self._recent_input(stream, checkpoint, last)
+            self._recent_input(stream, checkpoint)
             .agg(F.count_if(~waiting), F.count_if(waiting), F.min(F.when(waiting, F.unix_millis("arrived_at"))))
             .first()
         )
         backlog_seconds = now.timestamp() - oldest / 1000 if backlog else 0.0
-        if last < 0:
+        if checkpoint.last_batch < 0:
             return Reading(0, 0, None, None, backlog, backlog_seconds)
-        began, ended = ((checkpoint / step / last).modified_at() for step in ("offsets", "commits"))
+        began, ended = checkpoint.last_batch_times()
         pace = handled / max((ended - began).total_seconds(), 0.001)
-        return Reading(last + 1, handled, pace, (now - ended).total_seconds(), backlog, backlog_seconds)
+        silence = (now - ended).total_seconds()
+        return Reading(checkpoint.last_batch + 1, handled, pace, silence, backlog, backlog_seconds)
 
-    def _recent_input(self, stream: str, checkpoint: Folder, last: int) -> DataFrame:
+    def _recent_input(self, stream: str, checkpoint: Checkpoint) -> DataFrame:
         """``arrived_at`` and ``waiting`` for the rows of the last finished batch and all rows after it."""
         if stream == "gold":
-            return _recent_file_rows(self.lakehouse.silver.read_files(), checkpoint, last)
+            return _recent_file_rows(self.lakehouse.silver.read_files(), checkpoint)
         if stream == "silver":
-            return _recent_file_rows(self.lakehouse.read_bronze(), checkpoint, last)
+            return _recent_file_rows(self.lakehouse.read_bronze(), checkpoint)
         if isinstance(self.topic, KafkaTopic):
-            return _recent_messages(self.topic, checkpoint, last)
-        return _recent_file_rows(self.topic.read(), checkpoint, last)
-
-
-def _recent_file_rows(rows: DataFrame, checkpoint: Folder, last: int) -> DataFrame:
-    def without_scheme(uri: str) -> Column:
-        return F.regexp_replace(uri, r"\A[^/]*/+", "").alias("file")
-
-    arrivals = rows.select(
-        without_scheme("_metadata.file_path"), F.col("_metadata.file_modification_time").alias("arrived_at")
+            return _recent_messages(self.topic, checkpoint)
+        return _recent_file_rows(self.topic.read(), checkpoint)
+
+
+def _recent_file_rows(rows: DataFrame, checkpoint: Checkpoint) -> DataFrame:
+    """Files are picked from the listing, so that a check opens none of the history."""
+    listing = local_table(rows.sparkSession, zip(rows.inputFiles()), schema_of(uri=TEXT))
+    batches = checkpoint.with_source_batch(listing, "uri").where(F.col("batch_id") >= checkpoint.last_batch)
+    recent = dict(batches.select(same_spelling("uri"), "batch_id").collect())
+    waiting = [uri for uri, batch in recent.items() if batch > checkpoint.last_batch]
+    file = same_spelling("_metadata.file_path")
+    return rows.where(file.isin(list(recent))).select(
+        F.col("_metadata.file_modification_time").alias("arrived_at"), file.isin(waiting).alias("waiting")
     )
-    if last < 0:
-        return arrivals.withColumn("waiting", F.lit(True))
-    file_log = rows.sparkSession.read.schema(schema_of(path=TEXT, batchId=LONG)).option("ignoreMissingFiles", "true")
-    taken = file_log.json((checkpoint / "sources" / 0).uri).select(without_scheme("path"), "batchId").distinct()
-    batch = F.coalesce("batchId", F.lit(last + 1))
-    return arrivals.join(taken, "file", "left").where(batch >= last).withColumn("waiting", batch > last)
 
 
-def _recent_messages(topic: KafkaTopic, checkpoint: Folder, last: int) -> DataFrame:
+def _recent_messages(topic: KafkaTopic, checkpoint: Checkpoint) -> DataFrame:
     def offsets_after(batch: int) -> str:
-        if batch < 0:
-            return topic.options.get("startingOffsets", "earliest")
-        entry = topic.spark.read.text((checkpoint / "offsets" / batch).uri, wholetext=True).first().value
-        return entry.splitlines()[-1]
+        return checkpoint.offsets_after(batch) if batch >= 0 else topic.options.get("startingOffsets", "earliest")
 
     def between(start: str, end: str, waiting: bool) -> DataFrame:
         messages = replace(topic, options={**topic.options, "startingOffsets": start, "endingOffsets": end}).read()
         return messages.select(F.col("msg_time").alias("arrived_at"), F.lit(waiting).alias("waiting"))
 
-    backlog = between(offsets_after(last), "latest", waiting=True)
-    if last < 0:
+    reached = offsets_after(checkpoint.last_batch)
+    backlog = between(reached, "latest", waiting=True)
+    if checkpoint.last_batch < 0:
         return backlog
-    return backlog.unionByName(between(offsets_after(last - 1), offsets_after(last), waiting=False))
+    return backlog.unionByName(between(offsets_after(checkpoint.last_batch - 1), reached, waiting=False))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderflow.session import default_settings
+from orderflow.sources.folder import Folder
 from orderflow.sources.scratch import scratch_folder
 
 _BYTES_PER_PARTITION = 32 * 2**20
@@ -42,18 +43,12 @@ class Replay:
         """Cut ``rows`` by a never-null integer. Deliveries arrive in its ascending order."""
         self._spark = rows.sparkSession
         self._schema = rows.schema
-        folder = scratch_folder(self._spark, "replay")
-        self._scheme = folder.qualified().scheme
-        self._waiting = folder / "waiting"
-        self.arrived = (folder / "arrived").create()
+        self._folder = scratch_folder(self._spark, "replay")
+        self._waiting = self._folder / "waiting"
+        self.arrived = (self._folder / "arrived").create()
         rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(self._waiting.uri)
         names = (name for name in self._waiting.names() if name.startswith("delivery="))
         self._queue = deque(sorted(int(name.removeprefix("delivery=")) for name in names))
-        self._settings = self._stream_settings()
-
-    @classmethod
-    def at_once(cls, rows: DataFrame) -> Replay:
-        return cls(rows, F.lit(0))
 
     @classmethod
     def by_batch(cls, rows: DataFrame) -> Replay:
@@ -88,7 +83,7 @@ class Replay:
 
     def run(self, job: Job) -> None:
         """Feed all that remains to a job."""
-        if self._scheme not in _MOVES_FOLDERS_ATOMICALLY:
+        if self._folder.qualified().scheme not in _MOVES_FOLDERS_ATOMICALLY:
             # A running job could see half a delivery.
             self.run_with_restarts(job)
             return
@@ -106,27 +101,27 @@ class Replay:
 
     def catch_up(self, *chain: Job) -> None:
         """Start each job in turn and wait until it has processed what has arrived."""
-        with self.sized_for_streams():
+        with streams_sized_for(self._folder):
             for job in chain:
                 job(every=None).awaitTermination()
 
     @contextmanager
     def running(self, job: Job) -> Iterator[StreamingQuery]:
         """Keep a job running for the length of a block."""
-        with self.sized_for_streams():
+        with streams_sized_for(self._folder):
             query = job(every="0 seconds")
             try:
                 yield query
             finally:
                 query.stop()
 
-    def sized_for_streams(self) -> AbstractContextManager[None]:
-        """A block in which new streams get settings that suit this table, where the session has none."""
-        return default_settings(self._spark, self._settings)
 
-    def _stream_settings(self) -> dict[str, str]:
-        # Adaptive execution cannot resize streaming state, so it is sized from the table up front.
-        needed = math.ceil(self._waiting.size_in_bytes() / _BYTES_PER_PARTITION)
-        partitions = max(needed, self._spark.sparkContext.defaultParallelism)
-        posix = _POSIX_SETTINGS if self._scheme == "file" else {}
-        return {"spark.sql.shuffle.partitions": str(partitions), **posix}
+def streams_sized_for(table: Folder) -> AbstractContextManager[None]:
+    """A block in which streams get settings that suit a stored table, where the session has none.
+
+    Adaptive execution cannot resize streaming state, so its partitions are chosen from the table's size.
+    """
+    needed = math.ceil(table.size_in_bytes() / _BYTES_PER_PARTITION)
+    partitions = max(needed, table.spark.sparkContext.defaultParallelism)
+    posix = _POSIX_SETTINGS if table.qualified().scheme == "file" else {}
+    return default_settings(table.spark, {"spark.sql.shuffle.partitions": str(partitions), **posix})

@@ -1,6 +1,7 @@
 """The warehouse's stored tables and the jobs that change them."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -91,7 +92,7 @@ class Warehouse:
             self.create_if_missing()
             log.info("no new batches")
             return 0
-        return self.load(gold.read(waiting).withColumn("file_path", _file_path_within(gold.folder)))
+        return self.load(read_gold_batches(gold, waiting))
 
     def register(self, gold: DataFrame) -> int:
         """Record finished batches in the ledger without merging them, and return how many were absent."""
@@ -116,6 +117,13 @@ class Warehouse:
         )
 
 
+def read_gold_batches(gold: BatchTable, batches: Sequence[Batch]) -> DataFrame:
+    """Rows to load from the given batches of the Gold job's table."""
+    if not batches:
+        return empty_table(gold.folder.spark, STAGING)
+    return gold.read(batches).withColumn("file_path", _file_path_within(gold.folder))
+
+
 def read_gold_files(folder: Folder) -> DataFrame:
     """Rows to load from a plain folder of Gold files that hold ``batch_id`` as a column."""
     reader = folder.spark.read.schema(schema_of(ORDER_TOTALS, batch_id=LONG))
@@ -125,7 +133,7 @@ def read_gold_files(folder: Folder) -> DataFrame:
 
 def export_totals(totals: DataFrame) -> DataFrame:
     """All totals in ascending order of id, numbered from 1."""
-    numbered = with_row_numbers(totals, [], ["order_id"], "row_no")
+    numbered = with_row_numbers(totals, ["order_id"], "row_no")
     return numbered.select("row_no", *ORDER_TOTALS.names).orderBy("order_id")
 
 

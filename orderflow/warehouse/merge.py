@@ -88,7 +88,7 @@ def merge_queue(pending: DataFrame) -> DataFrame:
     sizes = pending.groupBy(*BATCH.names).agg(
         F.count("*").alias("row_count"), F.count_distinct("order_id").alias("order_count")
     )
-    queue = with_row_numbers(sizes, [], BATCH.names, "merge_order")
+    queue = with_row_numbers(sizes, BATCH.names, "merge_order")
     return queue.select(*BATCH.names, "merge_order", "row_count", "order_count")
 
 

@@ -18,8 +18,8 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """Same columns, types and rows, in any order. Only doubles may differ, by rounding."""
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
+    """Require the same columns, types and rows, in any order, and return the number of rows."""
     with connect(data_dir) as connection:
         expected = pa.table(connection.sql(sql).arrow())
     actual = result.toArrow()
@@ -27,6 +27,7 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
         assert got == wanted or all(map(_close, got, wanted)), f"{got} is not {wanted}"
+    return actual.num_rows
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
