@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from orderflow.functions.events import is_item
 from orderflow.operators.graph import connected_components, page_rank
 from orderflow.operators.itemsets import PAIR, frequent_itemsets, frequent_pairs, with_item_supports
+from orderflow.operators.lookup import look_up
 from orderflow.sources.scratch import materialize
 
 
@@ -50,7 +51,7 @@ def product_families(silver: DataFrame, min_orders: int = 2, min_overlap: Fracti
     pairs = with_item_supports(frequent_pairs(members, min_orders), members)
     strong = pairs.where(both * min_overlap.denominator >= either * min_overlap.numerator)
     linked = connected_components(strong.select(*PAIR).toDF("a", "b")).toDF("product_id", "family_id")
-    sized = linked.join(linked.groupBy("family_id").agg(F.count("*").alias("family_size")), "family_id")
+    sized = look_up(linked, linked.groupBy("family_id").agg(F.count("*").alias("family_size")), ["family_id"])
     products = members.select(F.col("item").alias("product_id")).distinct()
     return products.join(sized, "product_id", "left").select(
         "product_id",

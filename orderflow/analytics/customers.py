@@ -7,6 +7,7 @@ from orderflow.functions.amounts import sum_amounts_or_zero
 from orderflow.functions.events import has_type, is_item
 from orderflow.functions.timestamps import utc_date, utc_week_start
 from orderflow.operators.dedup import counted_events
+from orderflow.operators.lookup import look_up
 from orderflow.operators.ordered import with_running_sums
 from orderflow.operators.series import over_trailing_days
 from orderflow.schemas import ORDER_CREATED, TOTAL_AMOUNT
@@ -32,7 +33,7 @@ def value_ranking(totals: DataFrame) -> DataFrame:
         (F.col("running_tied") - F.col("tied") + 1).alias("spend_rank"),
         F.try_divide(F.col("running_revenue").cast("double"), "group_revenue").alias("cumulative_share"),
     )
-    return customers.join(ranks, "spend").select(*customers.columns, "spend_rank", "cumulative_share")
+    return look_up(customers, ranks, ["spend"]).select(*customers.columns, "spend_rank", "cumulative_share")
 
 
 def rfm_scores(silver: DataFrame) -> DataFrame:

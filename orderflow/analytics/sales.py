@@ -7,6 +7,7 @@ from orderflow.functions.amounts import as_total, sum_amounts
 from orderflow.functions.events import is_item
 from orderflow.functions.timestamps import utc_date, utc_week_start
 from orderflow.operators.dedup import counted_events
+from orderflow.operators.lookup import look_up
 from orderflow.operators.ordered import distribution, top_per_group, with_run_numbers
 from orderflow.operators.series import over_trailing_days
 from orderflow.sources.scratch import materialize
@@ -48,8 +49,7 @@ def weekly_top_products(silver: DataFrame, places: int = 10) -> DataFrame:
     )
     leaders_then = week_before.join(leaders, key, "left_semi").withColumnRenamed("standing", "own")
     previous_ranks = (
-        week_before.drop("product_id")
-        .join(leaders_then, "week_start")
+        look_up(week_before.drop("product_id"), leaders_then, ["week_start"])
         .where(F.col("standing") <= F.col("own"))
         .groupBy(*key)
         .agg(F.count("*").cast("int").alias("previous_rank"))
@@ -58,10 +58,10 @@ def weekly_top_products(silver: DataFrame, places: int = 10) -> DataFrame:
 
 
 def usual_prices(silver: DataFrame) -> DataFrame:
-    """Each product's median positive price. Of two middle values the lower is taken, so it is a real price."""
+    """Each product's median positive price, the lower of two middle ones, and the ``count`` of its prices."""
     priced = silver.where(is_item("product_id") & (F.col("unit_price") > 0))
     medians = distribution(priced, ["product_id"], "unit_price", {"median": 50})
-    return medians.select("product_id", F.col("median.lower").alias("usual_price"))
+    return medians.select("product_id", F.col("median.lower").alias("usual_price"), "count")
 
 
 def price_history(silver: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderflow.functions.amounts import sum_or_zero
 from orderflow.functions.quality import RULES, is_undecided, is_valid
 from orderflow.operators.bloom import BloomFilter
+from orderflow.operators.lookup import look_up
 from orderflow.schemas import EVENT, LONG, TEXT, schema_of
 from orderflow.sources.tables import local_table
 
@@ -86,7 +87,7 @@ def duplicate_events(bronze: DataFrame) -> DataFrame:
     # The repeated ids are found from the id column alone, so that the distinct counts see only their rows.
     repeated = bronze.groupBy("event_id").count().where(F.col("count") > 1)
     return (
-        bronze.join(repeated, "event_id", "left_semi")
+        look_up(bronze, repeated, ["event_id"], "left_semi")
         .groupBy("event_id")
         .agg(
             F.count("*").alias("copies"),

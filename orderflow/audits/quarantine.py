@@ -8,17 +8,19 @@ from orderflow.functions.events import is_item, of_type
 from orderflow.functions.quality import broken_rules
 from orderflow.layers.silver import unseen_in
 from orderflow.operators.dedup import counted_events
+from orderflow.operators.lookup import look_up
 from orderflow.operators.ordered import top_per_group
 from orderflow.schemas import ITEM_ADDED
 
 
 def order_impact(quarantined: DataFrame, silver: DataFrame) -> DataFrame:
     """Orders with events that are in the quarantine and never reached Silver, next to what did."""
-    stuck = unseen_in(
-        quarantined.dropna(subset=["event_id", "order_id"])
+    identified = quarantined.dropna(subset=["event_id", "order_id"])
+    stuck_ids = unseen_in(identified.select("event_id").distinct(), silver)
+    stuck = (
+        look_up(identified, stuck_ids, ["event_id"], "left_semi")
         .groupBy("order_id", "event_id")
-        .agg(F.bool_or(is_item()).alias("is_item")),
-        silver,
+        .agg(F.bool_or(is_item()).alias("is_item"))
     )
     accepted = counted_events(silver, "order_id", "event_type", "line_amount")
     return (

@@ -9,6 +9,7 @@ from orderflow.functions.amounts import sum_amounts, sum_amounts_or_zero, sum_or
 from orderflow.functions.events import has_type, is_item, of_type
 from orderflow.functions.timestamps import DAY, HOUR, MINUTE, micros, micros_between, shifted, utc_date
 from orderflow.operators.dedup import counted_events
+from orderflow.operators.lookup import look_up
 from orderflow.operators.ordered import with_previous
 from orderflow.schemas import EVENT_TYPES, ITEM_ADDED
 from orderflow.sources.scratch import materialize
@@ -38,14 +39,14 @@ def event_delays(silver: DataFrame) -> DataFrame:
 
 def order_id_collisions(silver: DataFrame) -> DataFrame:
     """Each customer's part of the orders whose items belong to more than one customer."""
-    parts = (
+    parts = materialize(
         counted_events(silver, "order_id", "customer_id", "line_amount", where=is_item())
         .groupBy("order_id", "customer_id")
         .agg(F.count("*").alias("item_events"), sum_amounts("line_amount").alias("amount"))
-        .transform(materialize)
     )
     shared = parts.groupBy("order_id").agg(F.count("*").alias("customer_count")).where("customer_count > 1")
-    return parts.join(shared, "order_id").select("order_id", "customer_id", "customer_count", "item_events", "amount")
+    collisions = look_up(parts, shared, ["order_id"])
+    return collisions.select("order_id", "customer_id", "customer_count", "item_events", "amount")
 
 
 def lifecycle_violations(silver: DataFrame) -> DataFrame:

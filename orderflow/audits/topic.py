@@ -9,7 +9,7 @@ from orderflow.functions.timestamps import HOUR, period_number, period_start
 from orderflow.operators.series import fill_gaps
 from orderflow.schemas import EVENT, TEXT
 
-OFFSETS_PER_BLOCK = 2**20
+OFFSETS_PER_BLOCK = 2**16
 BASELINE_DAYS = 7
 MIN_BASELINE = 5
 OUTAGE_FACTOR = 4

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions.amounts import sum_amounts_or_zero, sum_or_zero
+from orderflow.operators.lookup import look_up
 from orderflow.schemas import BATCH, ORDER_TOTALS
 from orderflow.warehouse import merge
 
@@ -30,7 +31,7 @@ def replayed_batches(gold: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def drifted_orders(gold: DataFrame, totals: DataFrame, ledger: DataFrame) -> DataFrame:
     """Orders whose stored totals are not the sum of the Gold batches that the ledger lists."""
-    merged = merge.finished_rows(gold).join(ledger, BATCH.names, "left_semi")
+    merged = look_up(merge.finished_rows(gold), ledger, BATCH.names, "left_semi")
     expected = _side(merge.add_up(merge.batch_sums(merged)), "expected")
     status = (
         F.when(F.col("stored").isNull(), "not_in_target")

@@ -10,6 +10,7 @@ from orderflow.functions.timestamps import utc_date
 from orderflow.layers.gold import summarise_orders
 from orderflow.layers.silver import invalid_events, refine, unseen_in
 from orderflow.operators.dedup import first_per_key
+from orderflow.operators.lookup import look_up
 from orderflow.schemas import EVENT, ITEM_ADDED, ORDER_TOTALS
 from orderflow.sources.batch_table import Batch, BatchTable, new_run_id
 from orderflow.sources.folder import Folder
@@ -75,16 +76,13 @@ def repair_events(quarantined: DataFrame, silver: DataFrame) -> DataFrame:
     """
     without_customer = quarantined.where(F.col("customer_id").isNull()).select("order_id").distinct()
     owners = (
-        silver.join(without_customer, "order_id", "left_semi")
-        .groupBy("order_id", "customer_id")
-        .count()
-        .groupBy("order_id")
-        .agg(F.min("customer_id").alias("owner"), F.count("*").alias("customers"))
-        .where(F.col("customers") == 1)
+        silver.groupBy("order_id")
+        .agg(F.min("customer_id").alias("owner"), F.max("customer_id").alias("greatest"))
+        .where(F.col("owner") == F.col("greatest"))
+        .join(without_customer, "order_id", "left_semi")
     )
     return (
-        quarantined.select(*EVENT.names, F.struct(*EVENT.names).alias("original"))
-        .join(owners, "order_id", "left")
+        look_up(quarantined.withColumn("original", F.struct(*EVENT.names)), owners, ["order_id"], "left")
         .withColumns(
             {"event_type": F.lower(F.trim("event_type")), "customer_id": F.coalesce("customer_id", "owner")}
         )

@@ -7,8 +7,9 @@ from orderflow.analytics.sales import usual_prices
 from orderflow.functions.amounts import sum_amounts
 from orderflow.functions.events import has_type, is_item, of_type
 from orderflow.functions.quality import TYPED_RULES, is_valid
-from orderflow.functions.timestamps import HOUR, micros, micros_between
+from orderflow.functions.timestamps import DAY, micros, micros_between
 from orderflow.operators.dedup import counted_events
+from orderflow.operators.lookup import look_up
 from orderflow.operators.ordered import with_row_numbers
 from orderflow.schemas import ITEM_ADDED, PAYMENT_COMPLETED
 from orderflow.sources.scratch import materialize
@@ -20,52 +21,51 @@ BINS_PER_DOUBLING = 2
 def anomaly_scores(silver: DataFrame) -> DataFrame:
     """Every order whose events are all valid, with its ``anomaly_score``, rank and most unusual trait.
 
-    Normal is learned as a histogram of each trait on a logarithmic scale (Goldstein and Dengel, 2012).
-    An order's score is the surprise, in nats, of landing in its bins, and the rarest bin is the reason.
+    Normal is learned as the distribution of each trait over all orders (Li et al., "ECOD", 2022). A
+    trait's surprise is the negative logarithm of the share of orders that are at least as extreme. The
+    score is the length of the vector of surprises, so that one glaring trait outranks several mild ones.
     """
     traits = _traits()
     orders = materialize(_valid_orders(silver, traits))
-    bins = {name: F.floor(BINS_PER_DOUBLING * F.log2(1 + F.coalesce(name, F.lit(0)))) for name in traits}
-    surprise = _learn_surprise(orders.withColumns(bins).select(*traits))
-    nats = {name: F.get(F.lit(surprise[name]), bins[name].cast("int")) for name in traits}
-    surprises = F.array(*(F.struct(nats[name].alias("nats"), F.lit(name).alias("trait")) for name in traits))
-    scored = orders.withColumn("surprises", surprises).select(
+    bins = {name: F.floor(BINS_PER_DOUBLING * F.log2(1 + F.greatest(name, F.lit(0)))).cast("int") for name in traits}
+    learned = _learn_surprise(orders.withColumns(bins).select(*traits))
+    surprises = {name: F.get(F.lit(learned[name]), bins[name]) for name in traits}
+    labelled = (F.struct(value.alias("surprise"), F.lit(name).alias("trait")) for name, value in surprises.items())
+    scored = orders.select(
         "order_id",
         "customer_id",
         "item_events",
-        "total_items",
         "total_amount",
-        F.aggregate("surprises.nats", F.lit(0.0), lambda total, term: total + term).alias("anomaly_score"),
-        F.array_max("surprises")["trait"].alias("main_reason"),
+        F.sqrt(sum(value**2 for value in surprises.values())).alias("anomaly_score"),
+        F.greatest(*labelled)["trait"].alias("main_reason"),
     )
     return with_row_numbers(scored, [F.desc("anomaly_score"), "order_id"], "anomaly_rank")
 
 
 def _traits() -> dict[str, Column]:
-    """Aggregates over an order's events. None is negative."""
-    price_ratio = F.when(is_item(), F.col("unit_price").cast("double") / F.col("usual_price"))
-    item_time = of_type(ITEM_ADDED, "processing_timestamp")
+    """Aggregates over an order's events, in each of which more is more suspicious."""
+    price_ratio = of_type(ITEM_ADDED, "price_ratio")
     return {
         "item_events": F.count_if(is_item()),
-        "total_items": F.sum(of_type(ITEM_ADDED, "quantity")),
-        "total_amount": sum_amounts(F.abs(of_type(ITEM_ADDED, "line_amount"))),
+        "largest_quantity": F.max(of_type(ITEM_ADDED, "quantity")),
+        "total_amount": sum_amounts(of_type(ITEM_ADDED, "line_amount")),
+        "overflowed_lines": F.count_if(is_item() & F.col("line_amount").isNull()),
         "price_off_usual": F.max(F.greatest(price_ratio, F.try_divide(F.lit(1), price_ratio))),
         "payments": F.count_if(has_type(PAYMENT_COMPLETED)),
         "mixed_customers": (F.min("customer_id") != F.max("customer_id")).cast("int"),
-        "hours_adding_items": micros_between(F.min(item_time), F.max(item_time)) / micros(HOUR),
-        "hours_clock_is_off": F.max(F.abs(micros_between("event_timestamp", "processing_timestamp"))) / micros(HOUR),
+        "days_clock_is_off": F.max("days_off"),
     }
 
 
 def _valid_orders(silver: DataFrame, traits: dict[str, Column]) -> DataFrame:
-    columns = ["order_id", "customer_id", "event_type", "product_id", "quantity", "unit_price", "line_amount"]
-    events = counted_events(
-        silver.withColumn("valid", is_valid(TYPED_RULES)), *columns, "event_timestamp", "processing_timestamp", "valid"
-    )
-    # Only items are joined: all other events have a null product, and would meet in one partition.
-    priced = events.where(is_item()).join(usual_prices(silver), "product_id", "left")
+    measures = {
+        "valid": is_valid(TYPED_RULES),
+        "price_ratio": F.col("unit_price").cast("double") / F.col("usual_price"),
+        "days_off": F.abs(micros_between("event_timestamp", "processing_timestamp")) / micros(DAY),
+    }
+    measured = look_up(silver, usual_prices(silver), ["product_id"], "left").withColumns(measures)
     return (
-        priced.unionByName(events.where(~is_item()), allowMissingColumns=True)
+        counted_events(measured, "order_id", "customer_id", "event_type", "quantity", "line_amount", *measures)
         .groupBy("order_id")
         .agg(
             F.min("customer_id").alias("customer_id"),
@@ -77,9 +77,10 @@ def _valid_orders(silver: DataFrame, traits: dict[str, Column]) -> DataFrame:
 
 
 def _learn_surprise(binned: DataFrame) -> dict[str, list[float]]:
-    """Per column, the negative logarithm of each bin's share of the rows, listed by bin number."""
-    share = F.col("count") / F.sum("count").over(Window.partitionBy("trait"))
+    """Per column, the surprise of each bin, listed by bin number."""
+    trait_bins = Window.partitionBy("trait")
+    tail_share = F.sum("count").over(trait_bins.orderBy(F.desc("bin"))) / F.sum("count").over(trait_bins)
     histogram = binned.unpivot([], binned.columns, "trait", "bin").groupBy("trait", "bin").count()
-    nats = {(trait, at): value for trait, at, value in histogram.select("trait", "bin", -F.log(share)).collect()}
-    bin_numbers = range(max((at for _, at in nats), default=0) + 1)
-    return {trait: [nats.get((trait, at), 0.0) for at in bin_numbers] for trait in binned.columns}
+    found = {(trait, at): value for trait, at, value in histogram.select("trait", "bin", -F.log(tail_share)).collect()}
+    bin_numbers = range(max((at for _, at in found), default=0) + 1)
+    return {trait: [found.get((trait, at), 0.0) for at in bin_numbers] for trait in binned.columns}

@@ -10,6 +10,7 @@ from orderflow.functions.events import is_item, of_type
 from orderflow.functions.timestamps import DAY, HOUR, micros, micros_between
 from orderflow.models.fitting import cutoff_before_end, fit_mean, one_hot, shrunk_mean
 from orderflow.operators.dedup import counted_events
+from orderflow.operators.lookup import look_up
 from orderflow.schemas import PAYMENT_COMPLETED
 from orderflow.sources.scratch import materialize
 
@@ -31,9 +32,8 @@ def delivery_predictions(silver: DataFrame, held_out: timedelta = 28 * DAY) -> D
     )
     orders = materialize(_delivered_orders(events, cutoff))
     usual_handling, usual_transit = (hours or 0.0 for hours in orders.agg(F.avg("handling"), F.avg("transit")).first())
-    baskets = (
-        events.where(is_item("product_id"))
-        .join(orders.select("order_id", "paid_at", "handling"), "order_id")
+    baskets = materialize(
+        look_up(events.where(is_item("product_id")), orders.select("order_id", "paid_at", "handling"), ["order_id"])
         .where("event_timestamp IS NULL OR event_timestamp <= paid_at")
         .select("order_id", "product_id", "handling")
         .distinct()
@@ -88,4 +88,4 @@ def _with_expected(rows: DataFrame, key: str, leg: str, usual: float) -> DataFra
     others_total = F.col("total") - F.coalesce(leg, F.lit(0))
     others = F.col("count") - F.col(leg).isNotNull().cast("int")
     expected = shrunk_mean(others_total, others, usual, prior_weight=1)
-    return rows.join(records, key).select(*rows.columns, expected.alias(f"expected_{leg}"))
+    return look_up(rows, records, [key]).select(*rows.columns, expected.alias(f"expected_{leg}"))

@@ -9,6 +9,7 @@ from orderflow.functions.events import has_type, of_type
 from orderflow.functions.timestamps import DAY, HOUR, period_number, shifted
 from orderflow.models.fitting import cutoff_before_end, fit_probability, one_hot, shrunk_mean
 from orderflow.operators.dedup import counted_events
+from orderflow.operators.lookup import look_up
 from orderflow.schemas import ITEM_ADDED, ORDER_CREATED, PAYMENT_COMPLETED
 from orderflow.sources.scratch import materialize
 
@@ -37,12 +38,12 @@ def payment_risks(silver: DataFrame, held_out: timedelta = 28 * DAY, scored: tim
     base_rate = settled.agg(F.avg(unpaid)).first()[0] or 0.0
     records = settled.groupBy("customer_id").agg(F.count("*").alias("orders"), F.sum(unpaid).alias("unpaid_orders"))
     # An example must not see its own outcome in its customer's record.
-    examples = settled.join(records, "customer_id").withColumns(
+    examples = look_up(settled, records, ["customer_id"]).withColumns(
         {"orders": F.col("orders") - 1, "unpaid_orders": F.col("unpaid_orders") - unpaid}
     )
     risk = fit_probability(examples, _features(base_rate), F.col("unpaid"))
     new_orders = _orders(events).where((started > cutoff) & (started <= shifted(cutoff, scored)))
-    return new_orders.join(records, "customer_id", "left").select("order_id", "unpaid", risk.alias("risk"))
+    return look_up(new_orders, records, ["customer_id"], "left").select("order_id", "unpaid", risk.alias("risk"))
 
 
 def _orders(events: DataFrame) -> DataFrame:

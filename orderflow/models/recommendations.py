@@ -10,6 +10,7 @@ from orderflow.functions.events import is_item
 from orderflow.functions.timestamps import DAY
 from orderflow.models.fitting import cutoff_before_end
 from orderflow.operators.itemsets import frequent_pairs
+from orderflow.operators.lookup import look_up
 from orderflow.operators.ordered import top_per_group, with_row_numbers
 from orderflow.sources.scratch import materialize
 
@@ -28,9 +29,8 @@ def recommend_products(silver: DataFrame, list_size: int = 10, held_out: timedel
     """
     known = silver.where(F.col("processing_timestamp") <= cutoff_before_end(silver, held_out))
     purchases = materialize(known.where(is_item("product_id")).groupBy(*_PURCHASE).agg(F.count("*").alias("times")))
-    voted = (
-        purchases.join(association_rules(basket_members(known)), "product_id")
-        .select("customer_id", F.col("suggests").alias("product_id"), (F.sqrt("times") * F.col("weight")).alias("vote"))
+    voted = look_up(purchases, association_rules(basket_members(known)), ["product_id"]).select(
+        "customer_id", F.col("suggests").alias("product_id"), (F.sqrt("times") * F.col("weight")).alias("vote")
     )
     bought = purchases.select(*_PURCHASE, F.lit(True).alias("bought"))
     candidates = (
@@ -55,7 +55,7 @@ def association_rules(members: DataFrame) -> DataFrame:
     ends = F.stack(F.lit(2), "item_a", "item_b", "item_b", "item_a").alias("product_id", "suggests")
     links = materialize(frequent_pairs(members, MIN_SHARED_BASKETS)).select(ends, "support")
     totals = links.groupBy("product_id").agg(F.sum("support").alias("total"))
-    weighted = links.join(totals, "product_id").withColumn("weight", F.col("support") / F.col("total"))
+    weighted = look_up(links, totals, ["product_id"]).withColumn("weight", F.col("support") / F.col("total"))
     return weighted.where(F.col("weight") >= MIN_RULE_WEIGHT).select("product_id", "suggests", "weight")
 
 
@@ -68,5 +68,4 @@ def _popular_enough(purchases: DataFrame, list_size: int) -> DataFrame:
     stretches = depths.withColumn("start", F.explode(F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_ROW))))
     ranks = F.explode(F.sequence("start", F.least("depth", F.col("start") + _RANKS_PER_ROW - 1)))
     wanted = stretches.repartition("customer_id", "start").select("customer_id", ranks.alias("popularity"))
-    # The optimizer does not see the expansion, and would take ``wanted`` for small enough to broadcast.
-    return wanted.join(ranking.hint("shuffle_hash"), "popularity").select(*_PURCHASE, "popularity")
+    return look_up(wanted, ranking, ["popularity"]).select(*_PURCHASE, "popularity")

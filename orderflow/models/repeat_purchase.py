@@ -22,11 +22,10 @@ def repeat_purchase_probabilities(silver: DataFrame, horizon: timedelta = 21 * D
     orders = materialize(counted_events(silver, "customer_id", "processing_timestamp", where=has_type(ORDER_CREATED)))
     known = orders.where(F.col("processing_timestamp") <= cutoff)
     # Rates rather than totals, because the history is one horizon longer when scoring than when learning.
-    features = [
-        F.log(F.col("past_orders") / (F.col("days_known") + horizon.days)),
-        F.log1p("recent_orders"),
-        F.log1p("days_silent"),
-    ]
+    order_rate = F.col("past_orders") / (F.col("days_known") + horizon.days)
+    rate_while_active = F.col("past_orders") / (F.col("days_known") - F.col("days_silent") + horizon.days)
+    orders_missed = F.col("days_silent") * rate_while_active
+    features = [F.log(order_rate), F.log1p("recent_orders"), orders_missed]
     examples = _customers_as_of(known, shifted(cutoff, -horizon), horizon)
     probability = fit_probability(examples, features, F.col("reordered"))
     customers = _customers_as_of(orders, cutoff, horizon)

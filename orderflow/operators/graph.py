@@ -6,32 +6,42 @@ Neighbours are only ever aggregated or joined, never listed, so a node may have
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderflow.operators.lookup import look_up
 from orderflow.sources.scratch import materialize
 
 # Iterations in one plan share a single shuffle of the edges. Between plans the scores are stored.
 ITERATIONS_PER_PLAN = 5
 
 
-def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
-    """Each linked ``node`` with its ``degree`` and its PageRank ``score`` under the links' ``weight``."""
+def page_rank(
+    links: DataFrame, iterations: int = 20, damping: float = 0.85, edges_per_shard: int = 100_000
+) -> DataFrame:
+    """Each linked ``node`` with its ``degree`` and its PageRank ``score`` under the links' ``weight``.
+
+    A hub's edges are dealt into shards that each get a copy of its score, so no join key is hot.
+    """
     edges = _both_ways(materialize(links))
-    nodes = materialize(edges.groupBy("node").agg(F.count("*").alias("degree"), F.sum("weight").alias("strength")))
+    about_node = (F.count("*").alias("degree"), F.sum("weight").alias("strength"))
+    nodes = materialize(edges.groupBy("node").agg(*about_node))
     node_count = max(nodes.count(), 1)
+    shards = F.ceil(F.col("degree") / edges_per_shard)
+    hubs = nodes.select(F.col("node").alias("neighbour"), shards.alias("shards")).where("shards > 1")
+    shard = F.pmod(F.xxhash64("node"), F.coalesce("shards", F.lit(1)))
+    sharded = look_up(edges, hubs, ["neighbour"], "left").withColumn("shard", shard)
+    new_score = (1 - damping) / node_count + damping * F.sum(F.col("flow") * F.col("weight"))
+
     scores = nodes.withColumn("score", F.lit(1 / node_count))
     for iteration in range(iterations):
         if iteration and iteration % ITERATIONS_PER_PLAN == 0:
             scores = materialize(scores)
-        outflow = scores.select(F.col("node").alias("neighbour"), (F.col("score") / F.col("strength")).alias("flow"))
-        # Links go both ways, so the incoming ones also give a node's degree and strength without a join.
-        scores = (
-            edges.join(outflow, "neighbour")
-            .groupBy("node")
-            .agg(
-                F.count("*").alias("degree"),
-                F.sum("weight").alias("strength"),
-                ((1 - damping) / node_count + damping * F.sum(F.col("flow") * F.col("weight"))).alias("score"),
-            )
+        outflow = scores.select(
+            F.col("node").alias("neighbour"),
+            F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard"),
+            (F.col("score") / F.col("strength")).alias("flow"),
         )
+        # Links go both ways, so the incoming ones also give a node's degree and strength without a join.
+        inflow = sharded.join(outflow, ["neighbour", "shard"])
+        scores = inflow.groupBy("node").agg(*about_node, new_score.alias("score"))
     return scores.select("node", "degree", "score")
 
 
@@ -48,14 +58,14 @@ def connected_components(links: DataFrame) -> DataFrame:
         # Done when every component is a star: a node with a lesser neighbour has no other.
         if nodes.where("least < node AND degree > 1").isEmpty():
             return nodes.select("node", F.col("least").alias("component"))
-        large_stars = edges.where("neighbour > node").join(nodes, "node").select("neighbour", "least")
-        links = _small_stars(large_stars.toDF("node", "lesser"))
+        large_stars = look_up(edges.where("neighbour > node"), nodes, ["node"]).select("neighbour", "least")
+        links = _small_stars(materialize(large_stars.toDF("node", "lesser")))
 
 
 def _small_stars(downward: DataFrame) -> DataFrame:
     """Link each node and all of its lesser neighbours to the least of them."""
     least = downward.groupBy("node").agg(F.min("lesser").alias("least"))
-    relinked = downward.join(least, "node").where("lesser > least").select("lesser", "least")
+    relinked = look_up(downward, least, ["node"]).where("lesser > least").select("lesser", "least")
     return relinked.union(least).distinct().toDF("a", "b")
 
 

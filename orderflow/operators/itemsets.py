@@ -9,10 +9,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderflow.operators.lookup import look_up
 from orderflow.operators.ordered import top_per_group
 from orderflow.sources.scratch import materialize
 
 BLOCK_SIZE = 256
+# Any number gives exact counts. More absences spare pairs in large baskets, but cost a lookup per candidate.
+MAX_BASKETS_SAT_OUT = 8
+MEMBER = ["basket", "item"]
 PAIR = ["item_a", "item_b"]
 
 
@@ -25,31 +29,33 @@ def frequent_pairs(members: DataFrame, min_support: int, block_size: int = BLOCK
 
     Pairs are formed only among a bounded number of items, ``block_size``. Larger baskets, such as a
     standing order that holds the whole catalogue, go through a prefix filter (Chaudhuri, Ganti and
-    Kaushik, 2006): every item sits out its ``min_support - 1`` largest baskets. A frequent pair still
-    meets in its smallest common basket, and the baskets sat out are then looked up for it alone.
+    Kaushik, 2006): every item sits out its largest baskets, but fewer than ``min_support``. A frequent
+    pair still meets in its smallest common basket, and the baskets sat out are looked up for it alone.
     """
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    large = sizes.where(F.col("size") > block_size)
+    large = members.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > block_size)
     if large.isEmpty():
-        return _counted(_pairs_in_small_baskets(members)).where(F.col("support") >= min_support)
+        return _counted(_pairs_in_small_baskets(members), at_least=min_support)
 
-    in_large = materialize(members.join(large, "basket"))
-    largest_first = [F.desc("size"), "basket"]
-    sat_out = top_per_group(in_large, ["item"], largest_first, min_support - 1, "place").select("basket", "item")
+    large = materialize(large)
     frequent_items = item_supports(members).where(F.col("support") >= min_support)
-    taking_part = in_large.join(sat_out, ["basket", "item"], "left_anti").join(frequent_items, "item", "left_semi")
-    met = _pairs_in_small_baskets(members.join(large, "basket", "left_anti"))
-    candidates = materialize(_counted(met.unionByName(_pairs_block_by_block(taking_part, block_size))))
-    looked_up = _counted(_meetings_sat_out(candidates, sat_out, in_large))
-    supports = candidates.unionByName(looked_up).groupBy(*PAIR).agg(F.sum("support").alias("support"))
+    in_large = materialize(look_up(look_up(members, large, ["basket"]), frequent_items, ["item"], "left_semi"))
+    absences = min(min_support - 1, MAX_BASKETS_SAT_OUT)
+    largest = top_per_group(in_large, ["item"], [F.desc("size"), "basket"], absences, "place")
+    sat_out = materialize(largest.select(*MEMBER))
+    met_in_small = _pairs_in_small_baskets(look_up(members, large, ["basket"], "left_anti"))
+    met_in_large = _pairs_block_by_block(materialize(in_large.join(sat_out, MEMBER, "left_anti")), block_size)
+    # Both items rank the baskets alike, so a pair misses no more meetings than one of them has absences.
+    candidates = materialize(_counted(met_in_small.unionByName(met_in_large), at_least=min_support - absences))
+    missed = _meetings_sat_out(candidates, sat_out, in_large).select(*PAIR, F.lit(1).alias("support"))
+    supports = candidates.unionByName(missed).groupBy(*PAIR).agg(F.sum("support").alias("support"))
     return supports.where(F.col("support") >= min_support)
 
 
 def with_item_supports(pairs: DataFrame, members: DataFrame) -> DataFrame:
     """Add ``support_a`` and ``support_b``, the baskets that hold each item of a pair."""
-    supports = item_supports(members)
-    with_a = pairs.join(supports.toDF("item_a", "support_a"), "item_a")
-    return with_a.join(supports.toDF("item_b", "support_b"), "item_b")
+    supports = materialize(item_supports(members))
+    with_a = look_up(pairs, supports.toDF("item_a", "support_a"), ["item_a"])
+    return look_up(with_a, supports.toDF("item_b", "support_b"), ["item_b"])
 
 
 def frequent_itemsets(members: DataFrame, min_support: int, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -75,8 +81,8 @@ def frequent_itemsets(members: DataFrame, min_support: int, block_size: int = BL
         holders = candidate_holders
 
 
-def _counted(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy(*PAIR).agg(F.count("*").alias("support"))
+def _counted(pairs: DataFrame, at_least: int) -> DataFrame:
+    return pairs.groupBy(*PAIR).agg(F.count("*").alias("support")).where(F.col("support") >= at_least)
 
 
 def _pairs_in_small_baskets(members: DataFrame) -> DataFrame:
@@ -91,7 +97,7 @@ def _pairs_in_small_baskets(members: DataFrame) -> DataFrame:
 def _pairs_block_by_block(members: DataFrame, block_size: int) -> DataFrame:
     """Cut each basket into blocks by hash, and let every two blocks meet under a join key of their own."""
     block_counts = members.groupBy("basket").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    meetings = members.join(block_counts, "basket").select(
+    meetings = look_up(members, block_counts, ["basket"]).select(
         "basket",
         F.pmod(F.xxhash64("item"), F.col("blocks")).alias("own"),
         F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"),

@@ -8,11 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderflow.analytics.sales import usual_prices
 from orderflow.lakehouse import Lakehouse
+from orderflow.schemas import PRICE, RECORDED_BRONZE, TEXT, schema_of
 from orderflow.sources.scratch import materialize, scratch_folder
 from orderflow.sources.tables import read_table
 from orderflow.sources.topics import ArchivedTopic
 from orderflow.streaming import views
-from orderflow.streaming.checks import QualityWatch, implausible_prices, start_price_check
+from orderflow.streaming.checks import QualityWatch, start_price_check
 from orderflow.streaming.feed import EventFeed, FeedView
 from orderflow.streaming.late_events import LateEventRouter
 from orderflow.streaming.monitor import LagMonitor, Limits
@@ -69,7 +70,7 @@ def stream_quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of invalid Bronze rows per six hours of arrival, and whether it raised an alert."""
     watch = QualityWatch(scratch_folder(spark, "quality"))
     replay = Replay.in_order(read_table(spark, data_dir, "bronze_events"), "batch_id")
-    replay.run(partial(watch.start, replay.stream(), "ingest_time"))
+    replay.run_with_restart(partial(watch.start, replay.stream(), "ingest_time"))
     return watch.windows()
 
 
@@ -78,10 +79,9 @@ def stream_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "prices")
     review = folder / "review"
     usual = materialize(usual_prices(read_table(spark, data_dir, "silver_events")))
-    bronze = read_table(spark, data_dir, "bronze_events")
-    replay = Replay.in_order(bronze, "batch_id")
+    replay = Replay.in_order(read_table(spark, data_dir, "bronze_events"), "batch_id")
     replay.run(partial(start_price_check, replay.stream(), usual, review, folder / "checkpoint"))
-    flagged = spark.read.schema(implausible_prices(bronze, usual).schema).parquet(review.uri)
+    flagged = spark.read.schema(schema_of(RECORDED_BRONZE, usual_price=PRICE, verdict=TEXT)).parquet(review.uri)
     return flagged.select("batch_id", "event_id", "product_id", "unit_price", "usual_price", "verdict")
 
 
@@ -120,5 +120,5 @@ def _final_view(spark: SparkSession, data_dir: str, view: FeedView) -> DataFrame
     folder = scratch_folder(spark, "live")
     feed = EventFeed(folder / "feed")
     replay = Replay.in_order(read_table(spark, data_dir, "silver_events"), "processing_timestamp")
-    replay.run_with_restarts(partial(feed.start, replay.stream()), partial(view.start, feed.stream(), folder / "view"))
+    replay.run_with_restart(partial(feed.start, replay.stream()), partial(view.start, feed.stream(), folder / "view"))
     return view.read(folder / "view")

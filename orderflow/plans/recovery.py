@@ -73,7 +73,7 @@ def bronze_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     lakehouse = Lakehouse(scratch_folder(spark, "drill"))
     replay = Replay.in_order(read_table(spark, data_dir, "order_messages"), "msg_time", deliveries=2)
     start = partial(lakehouse.start_bronze, ArchivedTopic(replay.arrived))
-    replay.run_with_restarts(start)
+    replay.run_with_restart(start)
     replay.catch_up(start)
     return lakehouse.read_bronze().select("msg_partition", "msg_offset", "event_id", "order_id")
 

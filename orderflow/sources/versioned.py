@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderflow.schemas import LONG, schema_of
+from orderflow.session import run_together
 from orderflow.sources.folder import Folder
 from orderflow.sources.tables import empty_table
 
@@ -91,14 +93,14 @@ class VersionedTables:
         # A number that a failed commit left behind is not used again, so its folders stay invisible.
         used = [version for name in self.tables for version, _ in self.written(name)]
         version = max([*used, *base.commits], default=0) + 1
+        parts = {name: ("full", rows) for name, rows in (replace or {}).items()}
         for name, rows in (upsert or {}).items():
             _, deltas = base.parts(name)
             if len(deltas) < self.max_deltas:
-                self._write(name, version, "delta", rows)
+                parts[name] = ("delta", rows)
             else:
-                self._write(name, version, "full", overlay(base.read(name), rows, self.tables[name].key))
-        for name, rows in (replace or {}).items():
-            self._write(name, version, "full", rows)
+                parts[name] = ("full", overlay(base.read(name), rows, self.tables[name].key))
+        run_together(self.folder.spark, [partial(self._write, name, version, *part) for name, part in parts.items()])
         if self.snapshot().commits != base.commits:
             raise ConcurrentCommitError(f"{self.folder.uri} changed while version {version} was written")
         (self.folder / "_commits" / f"{version:012d}").touch()

@@ -9,6 +9,7 @@ from pyspark.sql.types import BooleanType, DoubleType
 
 from orderflow.functions.events import is_item
 from orderflow.functions.quality import is_valid
+from orderflow.operators.lookup import look_up
 from orderflow.schemas import INSTANT, LONG, schema_of
 from orderflow.sources.batch_table import Batch
 from orderflow.sources.folder import Folder
@@ -69,12 +70,9 @@ def implausible_prices(bronze: DataFrame, usual: DataFrame) -> DataFrame:
         .when(price > usual_price * IMPLAUSIBLE_PRICE_FACTOR, "too_high")
         .when(price * IMPLAUSIBLE_PRICE_FACTOR < usual_price, "too_low")
     )
-    return (
-        bronze.where(is_item("product_id") & (price > 0))
-        .join(usual, "product_id", "left")
-        .withColumn("verdict", verdict)
-        .where(F.col("verdict").isNotNull())
-    )
+    items = bronze.where(is_item("product_id") & (price > 0))
+    compared = look_up(items, usual.drop("count"), ["product_id"], "left", key_counts=usual)
+    return compared.withColumn("verdict", verdict).where(F.col("verdict").isNotNull())
 
 
 def start_price_check(

@@ -51,9 +51,10 @@ def start_unique_silver(
 
     def write(rows: DataFrame, batch: Batch) -> None:
         with read_once(rows):
-            quarantine.append(_once_per_batch(invalid_events(history.event_rows(rows)), batch), batch)
-            unseen = history.arrivals(rows, tracked=is_valid()).where("is_new")
-            silver.append(typed_and_priced(unseen).drop("batch_id"), batch)
+            # A recorded batch number has ordered the copies; they are stored under this job's own.
+            rejected = _once_per_batch(invalid_events(history.event_rows(rows)), batch).drop("batch_id")
+            unseen = history.arrivals(rows, tracked=is_valid()).where("is_new").drop("batch_id")
+            append_to_each(batch, (quarantine, rejected), (silver, typed_and_priced(unseen)))
 
     return for_each_batch(history.with_history(bronze, tracked=is_valid()), write, checkpoint, every)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections import deque
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -81,23 +81,29 @@ class Replay:
         while self._queue and self._queue[0] <= number:
             self.deliver()
 
-    def run(self, job: Job) -> None:
-        """Feed all that remains to a job."""
+    def run(self, *chain: Job) -> None:
+        """Feed all that remains to a chain of jobs, of which the first reads the deliveries."""
         if self._folder.qualified().scheme not in _MOVES_FOLDERS_ATOMICALLY:
-            # A running job could see half a delivery.
-            self.run_with_restarts(job)
+            # A running job could see half a delivery, so the jobs run only between deliveries.
+            self.catch_up(*chain)
+            while self.remaining:
+                self.deliver()
+                self.catch_up(*chain)
             return
-        with self.running(job) as query:
-            query.processAllAvailable()
+        with ExitStack() as jobs:
+            first, *downstream = (jobs.enter_context(self.running(job)) for job in chain)
+            first.processAllAvailable()
             while self.remaining:
                 self.deliver()
+                first.processAllAvailable()
+            for query in downstream:
                 query.processAllAvailable()
 
-    def run_with_restarts(self, *chain: Job) -> None:
-        """Feed all that remains to a chain of jobs, which start from their checkpoints for each delivery."""
-        for _ in range(max(self.remaining, 1)):
-            self.deliver()
-            self.catch_up(*chain)
+    def run_with_restart(self, *chain: Job) -> None:
+        """Like ``run``, but the jobs stop after the first delivery and resume from their checkpoints."""
+        self.deliver()
+        self.catch_up(*chain)
+        self.run(*chain)
 
     def catch_up(self, *chain: Job) -> None:
         """Start each job in turn and wait until it has processed what has arrived."""

@@ -30,7 +30,8 @@ def for_each_batch(
 def read_once(batch: DataFrame) -> Iterator[DataFrame]:
     """Keep a micro-batch for several uses, so that its source and state are read only once."""
     try:
-        yield batch.persist()
+        batch.persist().count()
+        yield batch
     finally:
         batch.unpersist()
 

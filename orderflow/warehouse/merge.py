@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.functions.amounts import as_total, strict_sum, sum_amounts
+from orderflow.operators.lookup import look_up
 from orderflow.operators.ordered import with_row_numbers
 from orderflow.schemas import BATCH, ORDER_TOTALS
 
@@ -23,7 +24,7 @@ def finished_rows(gold: DataFrame) -> DataFrame:
 
 def pending_rows(gold: DataFrame, ledger: DataFrame) -> DataFrame:
     """The rows of batches that the ledger lacks, whether their numbers are high or low."""
-    return gold.join(ledger, BATCH.names, "left_anti")
+    return look_up(gold, ledger, BATCH.names, "left_anti")
 
 
 def pending_batches(gold: DataFrame, ledger: DataFrame) -> DataFrame:

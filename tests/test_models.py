@@ -160,7 +160,7 @@ def test_planted_anomalies_rank_first_with_their_reason(spark):
     ranked = anomaly_scores(table(spark, SILVER, *normal, *planted))
     assert values(ranked, "anomaly_rank") == list(range(1, 203))
     assert values(ranked.where("anomaly_rank <= 2"), "order_id", "main_reason") == [
-        ("bulk", "total_items"),
+        ("bulk", "largest_quantity"),
         ("dear", "price_off_usual"),
     ]
 

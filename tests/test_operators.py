@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderflow.audits.topic import offset_gaps
-from orderflow.operators import ordered
+from orderflow.operators import lookup, ordered
 from orderflow.operators.graph import connected_components, page_rank
 from orderflow.operators.itemsets import frequent_itemsets, frequent_pairs
 from orderflow.schemas import LONG, MESSAGE, TEXT, schema_of
@@ -79,6 +79,16 @@ def test_percentiles_are_exact(rows):
         assert figures == pytest.approx([np.mean(series), *np.percentile(series, [50, 95])])
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_equals_the_plain_join_and_never_gathers_a_hot_key(spark, monkeypatch, how):
+    monkeypatch.setattr(lookup, "HOT_KEYS", 1)
+    key = "CASE WHEN id % 2 = 0 THEN 7 WHEN id % 4 = 1 THEN NULL ELSE id END AS key"
+    events, facts = spark.range(0, 800, numPartitions=8).selectExpr(key), spark.range(400).selectExpr("id key", "-id")
+    joined = lookup.look_up(events, facts, ["key"], how)
+    assert values(joined) == values(events.join(facts, "key", how))
+    assert max(Counter(values(joined.select(F.spark_partition_id()))).values()) < 150
+
+
 def test_offset_holes_are_found_inside_and_between_blocks(spark):
     messages = local_table(spark, [(START, 0, offset, None) for offset in (-5, 2, 3, 4, 6, 7, 17, 20)], MESSAGE)
     holes = values(offset_gaps(messages, offsets_per_block=4), "first_missing", "last_missing")
@@ -118,5 +128,6 @@ def test_page_rank_equals_power_iteration(spark):
         weights[a, b] = weights[b, a] = weight
     for _ in range(7):
         scores = 0.15 / 6 + 0.85 * weights @ (scores / weights.sum(axis=0))
-    ranked = page_rank(local_table(spark, links, schema_of(a=LONG, b=LONG, weight=LONG)), iterations=7)
+    graph = local_table(spark, links, schema_of(a=LONG, b=LONG, weight=LONG))
+    ranked = page_rank(graph, iterations=7, edges_per_shard=2)
     assert [score for _, score in values(ranked, "node", "score")] == pytest.approx(scores)
