@@ -6,7 +6,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderflow.lakehouse import LAYERS, LIVE_VIEWS, Lakehouse
+from orderflow.audits import topic as topic_audits
+from orderflow.lakehouse import LIVE_VIEWS, STORED_TABLES, Lakehouse
+from orderflow.layers import maintenance
 from orderflow.layers.events import events_from_orders, invalid_probe, publish_events
 from orderflow.layers.inspection import copy_verified, inspect_layer
 from orderflow.plans.catalog import available_plans
@@ -19,6 +21,11 @@ from orderflow.streaming.monitor import LagMonitor
 from orderflow.warehouse.loader import export_totals, read_gold_batches, read_gold_files
 
 Command = Callable[[SparkSession, Namespace], int | None]
+WATCHES = {
+    "quality_alerts": Lakehouse.start_quality_watch,
+    "price_review": Lakehouse.start_price_check,
+    "late_events": Lakehouse.start_late_routing,
+}
 
 
 def bronze(spark: SparkSession, args: Namespace) -> None:
@@ -67,6 +74,11 @@ def view(spark: SparkSession, args: Namespace) -> None:
     _lakehouse(spark, args).start_view(args.name, args.every).awaitTermination()
 
 
+def watch(spark: SparkSession, args: Namespace) -> None:
+    """Watch the layers for bursts of invalid events, implausible prices or late events."""
+    WATCHES[args.name](_lakehouse(spark, args), args.every).awaitTermination()
+
+
 def monitor(spark: SparkSession, args: Namespace) -> int:
     """Check the three streams once. The exit status is 1 if any of them raises an alert."""
     return int(bool(LagMonitor(_lakehouse(spark, args), _topic(spark, args)).check()))
@@ -83,8 +95,36 @@ def totals(spark: SparkSession, args: Namespace) -> None:
 
 
 def copy(spark: SparkSession, args: Namespace) -> None:
-    """Copy a layer to another location and prove that it reads back unchanged."""
-    copy_verified(_lakehouse(spark, args).read(args.name), Folder(spark, args.target), args.mode)
+    """Copy a layer to a new folder and prove that it reads back unchanged."""
+    copy_verified(_lakehouse(spark, args).read(args.name), Folder(spark, args.target))
+
+
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite Silver to a new folder, by event date and without repeats."""
+    maintenance.compact_silver(_lakehouse(spark, args).read("silver"), Folder(spark, args.target))
+
+
+def recompute(spark: SparkSession, args: Namespace) -> None:
+    """Compute all order totals straight from Bronze, as a new version under the target."""
+    maintenance.backfill_summary(_lakehouse(spark, args).read_bronze(), Folder(spark, args.target))
+
+
+def merge(spark: SparkSession, args: Namespace) -> None:
+    """Add those events of a Parquet table to Silver that it has never seen."""
+    lakehouse = _lakehouse(spark, args)
+    maintenance.merge_new_events(spark.read.parquet(args.events), lakehouse.silver, lakehouse.quarantine)
+
+
+def reprocess(spark: SparkSession, args: Namespace) -> None:
+    """Hand repairable quarantined events to the Silver job, and store the others in a folder."""
+    lakehouse = _lakehouse(spark, args)
+    quarantined, accepted = lakehouse.read("quarantine"), lakehouse.read("silver")
+    maintenance.reprocess_quarantine(quarantined, accepted, lakehouse.released, Folder(spark, args.remaining))
+
+
+def dead_letters(spark: SparkSession, args: Namespace) -> None:
+    """Write the topic's faulty messages, with the reason, to a new folder."""
+    topic_audits.dead_letters(_topic(spark, args).read()).write.parquet(args.target)
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
@@ -146,12 +186,16 @@ def build_parser() -> ArgumentParser:
     add(rebuild, root)
     add(feed, root, schedule)
     add(view, root, schedule, name=list(LIVE_VIEWS))
+    add(watch, root, schedule, name=list(WATCHES))
     add(monitor, root, topic)
-    add(inspect, root, name=[*LAYERS, *LIVE_VIEWS])
+    add(inspect, root, name=[*STORED_TABLES, *LIVE_VIEWS])
     add(totals, root, output)
-    add(copy, root, name=LAYERS, target=None).add_argument(
-        "--mode", choices=["errorifexists", "overwrite"], default="errorifexists", help="Spark's save mode"
-    )
+    add(copy, root, name=list(STORED_TABLES), target=None)
+    add(compact, root, target=None)
+    add(recompute, root, target=None)
+    add(merge, root, events=None)
+    add(reprocess, root, remaining=None)
+    add(dead_letters, topic, target=None)
     add(export, root, topic, data_dir=None)
     add(backfill, topic, orders=None, lines=None)
     add(publish, topic, events=None)

@@ -10,18 +10,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from orderflow.analytics.sales import usual_prices
 from orderflow.schemas import BRONZE, EVENT, ORDER_TOTALS, POSITION, SILVER, schema_of
 from orderflow.sources.batch_table import BatchTable
 from orderflow.sources.folder import Folder
+from orderflow.sources.scratch import materialize
 from orderflow.sources.topics import Topic
 from orderflow.streaming import jobs, views
 from orderflow.streaming.checkpoint import Checkpoint
+from orderflow.streaming.checks import PRICE_VERDICT, QualityWatch, start_price_check
 from orderflow.streaming.feed import EventFeed, FeedView
+from orderflow.streaming.late_events import LateEventRouter
 from orderflow.streaming.payments import PaymentMatch
 from orderflow.streaming.shipping import OverdueShipments
 from orderflow.warehouse.loader import Warehouse, read_gold_batches
 
-LAYERS = ("bronze", "silver", "quarantine", "gold", "totals", "ledger")
+_FLAGGED_BRONZE = schema_of(BRONZE, PRICE_VERDICT)
+STORED_TABLES: dict[str, Callable[[Lakehouse], DataFrame]] = {
+    "bronze": lambda shop: shop.root.spark.read.option("mergeSchema", "true").parquet(shop.bronze.uri),
+    "silver": lambda shop: shop.silver.read(),
+    "quarantine": lambda shop: shop.quarantine.read(),
+    "gold": lambda shop: shop.gold.read(),
+    "totals": lambda shop: shop.warehouse.totals(),
+    "ledger": lambda shop: shop.warehouse.ledger(),
+    "quality_alerts": lambda shop: shop.quality_watch.alerts(),
+    "price_review": lambda shop: shop.root.spark.read.schema(_FLAGGED_BRONZE).parquet(shop.price_review.uri),
+    "late_events": lambda shop: shop.late_router.late.read(),
+}
 LIVE_VIEWS: dict[str, FeedView] = {
     "order_totals": views.ORDER_TOTALS,
     "order_status": views.ORDER_STATUS,
@@ -55,6 +70,11 @@ class Lakehouse:
     def quarantine(self) -> BatchTable:
         return BatchTable(self.root / "quarantine", EVENT)
 
+    @property
+    def released(self) -> BatchTable:
+        """Repaired events on their way from the quarantine back to the Silver job."""
+        return BatchTable(self.root / "released", EVENT)
+
     @property
     def gold(self) -> BatchTable:
         return BatchTable(self.root / "gold", ORDER_TOTALS)
@@ -67,6 +87,18 @@ class Lakehouse:
     def feed(self) -> EventFeed:
         return EventFeed(self.root / "feed")
 
+    @property
+    def quality_watch(self) -> QualityWatch:
+        return QualityWatch(self.root / "quality")
+
+    @property
+    def late_router(self) -> LateEventRouter:
+        return LateEventRouter(self.root / "routed")
+
+    @property
+    def price_review(self) -> Folder:
+        return self.root / "price_review"
+
     def checkpoint(self, job: str) -> Folder:
         return self.root / "checkpoints" / job
 
@@ -75,18 +107,10 @@ class Lakehouse:
         return self.root.spark.read.schema(schema_of(POSITION, schema)).parquet(self.bronze.create().uri)
 
     def read(self, name: str) -> DataFrame:
-        """One of ``LAYERS`` or ``LIVE_VIEWS``. Bronze comes with all the fields that its files hold."""
+        """One of ``STORED_TABLES`` or ``LIVE_VIEWS``. Bronze comes with all the fields that its files hold."""
         if name in LIVE_VIEWS:
             return LIVE_VIEWS[name].read(self.root / "views" / name)
-        readers: dict[str, Callable[[], DataFrame]] = {
-            "bronze": lambda: self.root.spark.read.option("mergeSchema", "true").parquet(self.bronze.uri),
-            "silver": self.silver.read,
-            "quarantine": self.quarantine.read,
-            "gold": self.gold.read,
-            "totals": self.warehouse.totals,
-            "ledger": self.warehouse.ledger,
-        }
-        return readers[name]()
+        return STORED_TABLES[name](self)
 
     def tables(self) -> dict[str, DataFrame]:
         """The layers as audits and reports take them: ``batch_id`` is the next job's micro-batch."""
@@ -109,14 +133,13 @@ class Lakehouse:
         return jobs.start_bronze(topic.read_stream(), self.bronze, self.checkpoint("bronze"), every, schema)
 
     def start_silver(self, every: str | None = None, unique: bool = True) -> StreamingQuery:
-        """Refine Bronze, storing each event once for all time if ``unique`` and else once per micro-batch.
+        """Refine Bronze and released events: each once for all time if ``unique``, else once per micro-batch.
 
         A checkpoint belongs to the choice that it was started with.
         """
-        reader = self.root.spark.readStream.schema(BRONZE).options(**self.source_options)
         start = jobs.start_unique_silver if unique else jobs.start_silver
-        bronze = reader.parquet(self.bronze.create().uri)
-        return start(bronze, self.silver, self.quarantine, self.checkpoint("silver"), every)
+        events = self._bronze_stream().unionByName(self.released.read_stream(), allowMissingColumns=True)
+        return start(events, self.silver, self.quarantine, self.checkpoint("silver"), every)
 
     def start_gold(self, every: str | None = None) -> StreamingQuery:
         silver = self.silver.read_stream(**self.source_options)
@@ -129,6 +152,17 @@ class Lakehouse:
         """Keep one of ``LIVE_VIEWS`` current from the feed."""
         return LIVE_VIEWS[name].start(self.feed.stream(), self.root / "views" / name, every)
 
+    def start_quality_watch(self, every: str | None = None) -> StreamingQuery:
+        return self.quality_watch.start(self._bronze_stream(), "msg_time", every)
+
+    def start_price_check(self, every: str | None = None) -> StreamingQuery:
+        """Check new Bronze rows against the prices that Silver holds at the start."""
+        usual = materialize(usual_prices(self.silver.read()))
+        return start_price_check(self._bronze_stream(), usual, self.price_review, self.checkpoint("prices"), every)
+
+    def start_late_routing(self, every: str | None = None) -> StreamingQuery:
+        return self.late_router.start(self.silver.read_stream(**self.source_options), every)
+
     def load(self) -> int:
         """Add the new Gold batches to the warehouse and return their number."""
         return self.warehouse.load_new(self.gold)
@@ -139,3 +173,7 @@ class Lakehouse:
         self.start_silver(unique=unique).awaitTermination()
         self.start_gold().awaitTermination()
         return self.load()
+
+    def _bronze_stream(self) -> DataFrame:
+        reader = self.root.spark.readStream.schema(BRONZE).options(**self.source_options)
+        return reader.parquet(self.bronze.create().uri)

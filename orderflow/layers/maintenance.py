@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.amounts import sum_amounts_or_zero
 from orderflow.functions.events import of_type
-from orderflow.functions.quality import is_valid
+from orderflow.functions.quality import is_undecided, is_valid
 from orderflow.functions.timestamps import utc_date
 from orderflow.layers.gold import summarise_orders
 from orderflow.layers.silver import invalid_events, refine, unseen_in
@@ -18,6 +18,17 @@ from orderflow.sources.scratch import materialize
 from orderflow.sources.versioned import TableSpec, VersionedTables
 
 
+def split_by_quality(bronze: DataFrame, target: Folder) -> DataFrame:
+    """Write every row, in one pass and without a shuffle, to the new folder ``target/verdict=<verdict>``.
+
+    Rows whose only fault is a null type are kept apart as ``undecided``, between ``valid`` and ``invalid``.
+    """
+    verdict = F.when(is_valid(), "valid").when(is_undecided(), "undecided").otherwise("invalid")
+    judged = bronze.withColumn("verdict", verdict)
+    judged.write.partitionBy("verdict").parquet(target.uri)
+    return target.spark.read.schema(judged.schema).parquet(target.uri)
+
+
 def backfill_summary(bronze: DataFrame, target: Folder) -> VersionedTables:
     """Recompute all order totals from Bronze, counting each event once.
 

@@ -12,7 +12,7 @@ from orderflow.layers.bronze import parse_messages
 from orderflow.layers.events import events_from_orders, publish_events
 from orderflow.layers.gold import summarise_orders
 from orderflow.layers.inspection import inspect_layer
-from orderflow.layers.silver import invalid_events, with_reasons
+from orderflow.layers.silver import invalid_events, refine, with_reasons
 from orderflow.schemas import EVENT, EVENT_V2, LONG, ORDER_TOTALS, SILVER, TEXT, TYPED_EVENT, schema_of
 from orderflow.sources.batch_table import INITIAL_RUN, Batch, BatchTable
 from orderflow.sources.folder import Folder
@@ -104,6 +104,17 @@ def order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarise_orders(read_table(spark, data_dir, "silver_events"))
 
 
+def bronze_quality_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sort all of Bronze into valid, invalid and undecided folders, and return each row with its verdict."""
+    bronze = read_table(spark, data_dir, "bronze_events").select("batch_id", *EVENT.names)
+    return maintenance.split_by_quality(bronze, scratch_folder(spark, "split") / "events")
+
+
+def silver_refine_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What Silver would hold if it were recomputed from all of Bronze at once, with each event in it once."""
+    return refine(read_table(spark, data_dir, "bronze_events")).select(*TYPED_EVENT.names)
+
+
 def order_summary_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute all order totals from Bronze in one batch run, and return the stored summary."""
     bronze = read_table(spark, data_dir, "bronze_events")

@@ -8,12 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderflow.analytics.sales import usual_prices
 from orderflow.lakehouse import Lakehouse
-from orderflow.schemas import PRICE, RECORDED_BRONZE, TEXT, schema_of
+from orderflow.schemas import RECORDED_BRONZE, schema_of
 from orderflow.sources.scratch import materialize, scratch_folder
 from orderflow.sources.tables import read_table
 from orderflow.sources.topics import ArchivedTopic
 from orderflow.streaming import views
-from orderflow.streaming.checks import QualityWatch, start_price_check
+from orderflow.streaming.checks import PRICE_VERDICT, QualityWatch, start_price_check
 from orderflow.streaming.feed import EventFeed, FeedView
 from orderflow.streaming.late_events import LateEventRouter
 from orderflow.streaming.monitor import LagMonitor, Limits
@@ -81,7 +81,7 @@ def stream_price_check(spark: SparkSession, data_dir: str) -> DataFrame:
     usual = materialize(usual_prices(read_table(spark, data_dir, "silver_events")))
     replay = Replay.in_order(read_table(spark, data_dir, "bronze_events"), "batch_id")
     replay.run(partial(start_price_check, replay.stream(), usual, review, folder / "checkpoint"))
-    flagged = spark.read.schema(schema_of(RECORDED_BRONZE, usual_price=PRICE, verdict=TEXT)).parquet(review.uri)
+    flagged = spark.read.schema(schema_of(RECORDED_BRONZE, PRICE_VERDICT)).parquet(review.uri)
     return flagged.select("batch_id", "event_id", "product_id", "unit_price", "usual_price", "verdict")
 
 
@@ -116,7 +116,7 @@ def stream_lag_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _final_view(spark: SparkSession, data_dir: str, view: FeedView) -> DataFrame:
-    """A view after all of Silver has passed in processing order, with a restart at every micro-batch."""
+    """A view after all of Silver has passed in processing order, with one restart on the way."""
     folder = scratch_folder(spark, "live")
     feed = EventFeed(folder / "feed")
     replay = Replay.in_order(read_table(spark, data_dir, "silver_events"), "processing_timestamp")

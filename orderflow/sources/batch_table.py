@@ -81,21 +81,27 @@ class BatchTable:
                 _move_folder(complete[0] / name, target)
                 (target / _PUBLISHED).touch()
 
-    def batches(self) -> list[Batch]:
-        """The batches whose files are all in place, oldest first."""
-        markers = (uri.split("/") for uri in self.folder.glob(f"run_id=*/batch_id=*/{_PUBLISHED}"))
+    def listed(self) -> list[Batch]:
+        """All batches, oldest first, complete or not. This takes one listing per run, not one per batch."""
+        folders = (uri.split("/") for uri in self.folder.glob("run_id=*/batch_id=*"))
         return sorted(
-            Batch(run.removeprefix("run_id="), int(number.removeprefix("batch_id=")))
-            for *_, run, number, _ in markers
+            Batch(run.removeprefix("run_id="), int(number.removeprefix("batch_id="))) for *_, run, number in folders
         )
 
+    def is_complete(self, batch: Batch) -> bool:
+        return (self._place(batch) / _PUBLISHED).exists()
+
+    def batches(self) -> list[Batch]:
+        """The batches whose files are all in place, oldest first."""
+        return list(filter(self.is_complete, self.listed()))
+
     def read(self, batches: Sequence[Batch] | None = None) -> DataFrame:
         """The rows of the given batches, or of all complete ones, with ``run_id`` and ``batch_id``."""
         chosen = self.batches() if batches is None else batches
         schema = schema_of(self.schema, BATCH)
         if not chosen:
             return empty_table(self.folder.spark, schema)
-        folders = [f"{self.folder.uri}/run_id={run}/batch_id={number}" for run, number in chosen]
+        folders = [self._place(batch).uri for batch in chosen]
         return self.folder.spark.read.schema(schema).option("basePath", self.folder.uri).parquet(*folders)
 
     def read_stream(self, **options: str) -> DataFrame:
@@ -109,6 +115,9 @@ class BatchTable:
     def _files(self, reader) -> DataFrame:
         return reader.schema(self.schema).option("recursiveFileLookup", "true").parquet(self.folder.create().uri)
 
+    def _place(self, batch: Batch) -> Folder:
+        return self.folder / f"run_id={batch.run_id}" / f"batch_id={batch.batch_id}"
+
     def _attempts(self, batch: Batch) -> Folder:
         return self.folder / "_attempts" / batch.run_id / batch.batch_id
 

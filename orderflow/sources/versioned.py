@@ -103,7 +103,7 @@ class VersionedTables:
         run_together(self.folder.spark, [partial(self._write, name, version, *part) for name, part in parts.items()])
         if self.snapshot().commits != base.commits:
             raise ConcurrentCommitError(f"{self.folder.uri} changed while version {version} was written")
-        (self.folder / "_commits" / f"{version:012d}").touch()
+        self._marker(version).touch()
 
     def written(self, name: str) -> list[tuple[int, str]]:
         """Version and URI of every folder of a table, committed or not, oldest first."""
@@ -111,15 +111,17 @@ class VersionedTables:
         return [(int(part.partition(".")[0]), (table / part).uri) for part in table.names()]
 
     def superseded(self) -> list[str]:
-        """Folders that no new reader needs. Removing them is left to the storage's retention policy."""
+        """Folders and markers that no new reader needs. Removing them is left to a retention policy."""
         current = self.snapshot()
         needed = {uri for name in self.tables for uris in current.parts(name) for uri in uris}
-        return [
-            uri
-            for name in self.tables
-            for version, uri in self.written(name)
-            if version < max(current.commits, default=0) and uri not in needed
-        ]
+        folders = [part for name in self.tables for part in self.written(name)]
+        unused_commits = current.commits - {version for version, uri in folders if uri in needed}
+        markers = [(version, self._marker(version).uri) for version in sorted(unused_commits)]
+        newest = max(current.commits, default=0)
+        return [uri for version, uri in folders + markers if version < newest and uri not in needed]
+
+    def _marker(self, version: int) -> Folder:
+        return self.folder / "_commits" / f"{version:012d}"
 
     def _write(self, name: str, version: int, kind: str, rows: DataFrame) -> None:
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.tables[name].schema))

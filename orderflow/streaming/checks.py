@@ -10,7 +10,7 @@ from pyspark.sql.types import BooleanType, DoubleType
 from orderflow.functions.events import is_item
 from orderflow.functions.quality import is_valid
 from orderflow.operators.lookup import look_up
-from orderflow.schemas import INSTANT, LONG, schema_of
+from orderflow.schemas import INSTANT, LONG, PRICE, TEXT, schema_of
 from orderflow.sources.batch_table import Batch
 from orderflow.sources.folder import Folder
 from orderflow.sources.versioned import TableSpec, VersionedTables, overlay
@@ -19,6 +19,7 @@ from orderflow.streaming.sinks import append_to_folder, for_each_batch, read_onc
 QUALITY_WINDOW = schema_of(
     window_start=INSTANT, row_count=LONG, invalid_rows=LONG, invalid_rate=DoubleType(), alert=BooleanType()
 )
+PRICE_VERDICT = schema_of(usual_price=PRICE, verdict=TEXT)
 IMPLAUSIBLE_PRICE_FACTOR = 5
 
 

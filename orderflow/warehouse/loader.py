@@ -85,9 +85,10 @@ class Warehouse:
 
     def load_new(self, gold: BatchTable) -> int:
         """Load from the Gold job's table, opening only complete batches that the ledger lacks."""
-        listed = local_table(gold.folder.spark, gold.batches(), BATCH)
+        listed = local_table(gold.folder.spark, gold.listed(), BATCH)
         # One row per waiting micro-batch: a part of the folder listing, not of the data.
-        waiting = [Batch(*row) for row in merge.pending_rows(listed, self.ledger()).collect()]
+        unknown = map(Batch._make, merge.pending_rows(listed, self.ledger()).collect())
+        waiting = list(filter(gold.is_complete, unknown))
         if not waiting:
             self.create_if_missing()
             log.info("no new batches")

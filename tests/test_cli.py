@@ -33,6 +33,24 @@ def test_messages_reach_the_warehouse_once_and_can_be_audited(spark, folder, lak
     assert values(audit, "event_id", "copies", "batch_count", "versions") == [("e1", 3, 2, 2)]
 
 
+def test_a_repaired_event_reaches_silver_and_the_checks(spark, folder, lakehouse):
+    root, topic = ["--root", folder.uri], ["--topic", f"jsonl:{folder.uri}/topic"]
+    send(folder / "topic", event(), event("e2", customer_id=None), event("dear", unit_price=425), "{made up")
+    main(["bronze", *root, *topic])
+    for command in (["silver", "--per-batch"], ["reprocess", (folder / "rest").uri], ["silver", "--per-batch"]):
+        main([*command, *root])
+    assert values(lakehouse.read("silver"), "event_id") == ["dear", "e1", "e2"]
+
+    for name, findings in {"quality_alerts": 0, "price_review": 1, "late_events": 0}.items():
+        main(["watch", *root, name])
+        assert lakehouse.read(name).count() == findings
+
+    main(["merge", *root, lakehouse.bronze.uri])
+    for command, rows in ((["compact", *root], 3), (["copy", *root, "silver"], 3), (["dead_letters", *topic], 1)):
+        main([*command, (folder / command[0]).uri])
+        assert spark.read.parquet((folder / command[0]).uri).count() == rows
+
+
 def test_an_unknown_layer_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["inspect", "--root", "somewhere", "platinum"])

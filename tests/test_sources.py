@@ -63,7 +63,7 @@ def test_upserts_leave_one_row_per_key_and_are_folded_into_a_full_copy(tables, p
     assert tables.superseded() == []
     tables.commit(upsert={"a": pairs(x=4)})
     assert values(tables.read("a")) == [("x", 4), ("y", 2), ("z", None)]
-    assert len(tables.superseded()) == 3
+    assert [Path(uri).name.lstrip("0") for uri in tables.superseded()] == ["1.full", "2.delta", "3.delta", "2", "3"]
     assert values(original.read("a")) == [("x", 1), ("y", 1)]
     assert values(tables.read("b")) == [("kept", 1)]
 
