@@ -48,9 +48,14 @@ def verify_copy(source: DataFrame, copy: DataFrame) -> None:
     """Fail unless both have the same columns and types, and every row equally often."""
     if source.dtypes != copy.dtypes:
         raise CopyMismatchError(f"the copy has columns {copy.dtypes}, the source {source.dtypes}")
-    # One signed count finds both missing and surplus rows in a single shuffle.
-    signed = source.withColumn("_surplus", F.lit(-1)).unionByName(copy.withColumn("_surplus", F.lit(1)))
-    balance = signed.groupBy(*source.columns).agg(F.sum("_surplus").alias("_surplus"))
-    differing = balance.where(F.col("_surplus") != 0).count()
-    if differing:
-        raise CopyMismatchError(f"{differing} distinct rows differ between the source and the copy")
+    expected, found = _checksum(source), _checksum(copy)
+    if found != expected:
+        raise CopyMismatchError(f"the rows differ: the copy has {found}, the source {expected}")
+
+
+def _checksum(rows: DataFrame) -> Row:
+    """The row count and two sums of 64-bit row hashes. Sums ignore order, so no row is shuffled."""
+    # The hash skips nulls, so without the flags a value could move to an empty neighbour unnoticed.
+    content = [part for column in rows.columns for part in (F.isnull(column), column)]
+    sums = (F.sum(F.xxhash64(F.lit(seed), *content).cast("decimal(38,0)")).alias(f"sum_{seed}") for seed in (1, 2))
+    return rows.agg(F.count("*").alias("rows"), *sums).first()

@@ -27,9 +27,14 @@ def with_running_sums(rows: DataFrame, group: Sequence[str], order: Order, value
 
 
 def with_row_numbers(rows: DataFrame, order: Order, name: str) -> DataFrame:
-    """Number all rows from 1."""
-    counted = with_running_sums(rows.withColumn("one", F.lit(1)), [], order, ["one"])
-    return counted.select(*rows.columns, F.col("running_one").alias(name))
+    """Number all rows from 1, with a single shuffle."""
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    # These ids are consecutive within a slice, so one offset per slice turns them into row numbers.
+    stored = materialize(in_order.withColumns({_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}))
+    last_number = F.sum(F.count("*")).over(Window.orderBy(_SLICE))
+    offsets = stored.groupBy(_SLICE).agg((last_number - F.max(name)).alias("_offset"))
+    numbered = stored.join(F.broadcast(offsets), _SLICE)
+    return numbered.select(*rows.columns, (F.col(name) + F.col("_offset")).alias(name))
 
 
 def with_previous(rows: DataFrame, group: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:

@@ -19,7 +19,14 @@ DISK_STATE_STORE = {
 
 def build_session(job: str) -> SparkSession:
     """A session for one job. Master, connectors and credentials come from ``spark-submit``."""
-    return SparkSession.builder.appName(f"orderflow-{job}").getOrCreate()
+    spark = SparkSession.builder.appName(f"orderflow-{job}").getOrCreate()
+    if runs_locally(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def runs_locally(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @contextmanager

@@ -126,7 +126,7 @@ class VersionedTables:
     def _write(self, name: str, version: int, kind: str, rows: DataFrame) -> None:
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.tables[name].schema))
         if kind == "delta":
-            typed = typed.withColumn("_version", F.lit(version).cast(LONG))
+            typed = typed.withColumn("_version", F.lit(version).cast(LONG)).hint("rebalance")
         typed.write.parquet((self.folder / name / f"{version:012d}.{kind}").uri)
 
 

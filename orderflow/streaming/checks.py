@@ -59,7 +59,7 @@ class QualityWatch:
 
     def _store(self, changed: DataFrame, _: Batch) -> None:
         with read_once(changed):
-            alerts = overlay(self.alerts(), changed, ["window_start"]).where("alert")
+            alerts = overlay(self.alerts(), changed, ["window_start"]).where("alert").hint("rebalance")
             self._tables.commit(upsert={"windows": changed}, replace={"alerts": alerts})
 
 

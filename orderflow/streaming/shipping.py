@@ -57,6 +57,5 @@ def _raise_alerts(changed_orders: DataFrame, tables: VersionedTables) -> None:
         paid = overlay(before.read("waiting"), changed_orders.where("paid_seen IS NOT NULL"), ["order_id"])
         at_risk = paid.where("shipped_seen IS NULL OR shipped_seen > deadline")
         is_due = F.unix_micros("deadline") < now
-        tables.commit(
-            upsert={"alerts": at_risk.where(is_due)}, replace={"waiting": at_risk.where(~is_due)}, based_on=before
-        )
+        waiting = at_risk.where(~is_due).hint("rebalance")
+        tables.commit(upsert={"alerts": at_risk.where(is_due)}, replace={"waiting": waiting}, based_on=before)

@@ -10,6 +10,8 @@ from orderflow.session import DISK_STATE_STORE, default_settings
 from orderflow.sources.batch_table import Batch, new_run_id
 from orderflow.sources.folder import Folder
 
+_ADAPTIVE_EXECUTION = "spark.sql.adaptive.enabled"
+
 
 def append_to_folder(stream: DataFrame, target: Folder, checkpoint: Folder, every: str | None) -> StreamingQuery:
     """Append a stream to a Parquet folder through Spark's file sink, which writes each row once."""
@@ -21,9 +23,20 @@ def for_each_batch(
 ) -> StreamingQuery:
     """Hand each micro-batch's new or changed rows to ``write``, which must be safe to repeat."""
     run_id = _run_id(checkpoint)
-    writer = stream.writeStream.outputMode("update")
-    writer = writer.foreachBatch(lambda rows, number: write(rows, Batch(run_id, number)))
-    return _start(writer, checkpoint, every)
+    adaptive = checkpoint.spark.conf.get(_ADAPTIVE_EXECUTION)
+
+    def write_adaptively(rows: DataFrame, number: int) -> None:
+        # A stateful stream turns adaptive execution off in its private session, which would leave a small
+        # file per state partition and batch. Its own operators are planned by now, so ``write`` may have it.
+        settings = rows.sparkSession.conf
+        of_stream = settings.get(_ADAPTIVE_EXECUTION)
+        settings.set(_ADAPTIVE_EXECUTION, adaptive)
+        try:
+            write(rows, Batch(run_id, number))
+        finally:
+            settings.set(_ADAPTIVE_EXECUTION, of_stream)
+
+    return _start(stream.writeStream.outputMode("update").foreachBatch(write_adaptively), checkpoint, every)
 
 
 @contextmanager

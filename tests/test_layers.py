@@ -118,7 +118,9 @@ def test_a_copy_replaces_earlier_content_only_on_request(spark, folder):
 
 
 def test_a_copy_with_other_rows_or_types_is_refused(spark):
-    rows = table(spark, EVENT, event(), event())
-    for damaged in (rows.distinct(), rows.withColumn("quantity", F.col("quantity").cast("long"))):
+    rows = table(spark, EVENT, event(product_id=None), event(product_id=None))
+    swapped = rows.withColumns({"customer_id": F.col("product_id"), "product_id": F.col("customer_id")})
+    retyped = rows.withColumn("quantity", F.col("quantity").cast("long"))
+    for damaged in (rows.distinct(), rows.fillna(""), swapped, retyped):
         with pytest.raises(CopyMismatchError):
             verify_copy(rows, damaged)

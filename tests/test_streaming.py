@@ -39,6 +39,13 @@ def test_a_side_without_rows_gets_no_batch(folder, lakehouse):
     assert values(quarantine.read(), "batch_id") == [batch.batch_id for batch in quarantine.batches()] == [1, 2]
 
 
+def test_a_small_batch_of_the_stateful_job_is_one_file(folder, lakehouse):
+    bronze, silver = BatchTable(folder / "input", EVENT), lakehouse.silver
+    append(bronze, *(event(f"e{number}") for number in range(50)))
+    jobs.start_unique_silver(bronze.read_stream(), silver, lakehouse.quarantine, folder / "state").awaitTermination()
+    assert len(silver.read().inputFiles()) == 1
+
+
 def test_gold_writes_nothing_for_a_batch_without_items(lakehouse):
     append(lakehouse.silver, silver_event(event_type=ORDER_SHIPPED))
     lakehouse.start_gold().awaitTermination()
