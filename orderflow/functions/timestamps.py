@@ -16,20 +16,22 @@ _TO_SECONDS = rf"{_TO_MINUTES}:\d\d(\.\d+)?"
 _OFFSET = r"(Z|[+-]\d\d(:?\d\d)?)"
 
 
-def parse_iso_timestamp(text: Column | str) -> Column:
+def parse_iso_timestamp(column: str) -> Column:
     """Read ISO 8601 text as an instant, in UTC if it has no offset. Anything else gives null.
 
     The shape is checked first, because a bare cast also accepts ``"12:30"`` as a time of today.
     """
-    text = F.trim(text)
-    complete = (
-        F.when(text.rlike(rf"{_TO_SECONDS}{_OFFSET}\z"), text)
-        .when(text.rlike(rf"{_TO_SECONDS}\z"), F.concat(text, F.lit("Z")))
-        .when(text.rlike(rf"{_TO_MINUTES}{_OFFSET}\z"), F.regexp_replace(text, _TO_MINUTES, "$0:00"))
-        .when(text.rlike(rf"{_TO_MINUTES}\z"), F.concat(text, F.lit(":00Z")))
-        .when(text.rlike(rf"{_DATE}\z"), F.concat(text, F.lit("T00:00:00Z")))
-    )
-    return complete.try_cast("timestamp")
+    text = f"trim(`{column}`)"
+    with_seconds_and_offset = rf"""
+        CASE
+            WHEN {text} RLIKE r'{_TO_SECONDS}{_OFFSET}\z' THEN {text}
+            WHEN {text} RLIKE r'{_TO_SECONDS}\z' THEN {text} || 'Z'
+            WHEN {text} RLIKE r'{_TO_MINUTES}{_OFFSET}\z' THEN regexp_replace({text}, r'{_TO_MINUTES}', '$0:00')
+            WHEN {text} RLIKE r'{_TO_MINUTES}\z' THEN {text} || ':00Z'
+            WHEN {text} RLIKE r'{_DATE}\z' THEN {text} || 'T00:00:00Z'
+        END
+    """
+    return F.expr(with_seconds_and_offset).try_cast("timestamp")
 
 
 def format_iso_seconds(wall_clock: Column) -> Column:

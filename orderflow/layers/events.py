@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.json import encode_object
 from orderflow.functions.timestamps import format_iso_seconds, utc_wall_clock
+from orderflow.operators.lookup import look_up
 from orderflow.schemas import EVENT, EVENT_TYPES, INSTANT, INT, ITEM_ADDED, PRICE
 from orderflow.sources.tables import local_table
 from orderflow.sources.topics import Topic
@@ -33,8 +34,9 @@ def events_from_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
         .withColumn("event_type", F.explode(stages))
         .withColumn("event_id", _identifier("L", "o_orderkey", "event_type"))
     )
-    item_events = lines.join(orders, F.col("l_orderkey") == F.col("o_orderkey")).select(
-        _identifier("I", "l_orderkey", "l_linenumber", "l_partkey", "l_suppkey").alias("event_id"),
+    headers = orders.select("o_orderkey", "o_custkey", "o_orderdate")
+    item_events = look_up(lines.withColumnRenamed("l_orderkey", "o_orderkey"), headers, ["o_orderkey"]).select(
+        _identifier("I", "o_orderkey", "l_linenumber", "l_partkey", "l_suppkey").alias("event_id"),
         F.lit(ITEM_ADDED).alias("event_type"),
         *about_order,
         _identifier("PROD", "l_partkey").alias("product_id"),

@@ -42,7 +42,7 @@ def payment_risks(silver: DataFrame, held_out: timedelta = 28 * DAY, scored: tim
         {"orders": F.col("orders") - 1, "unpaid_orders": F.col("unpaid_orders") - unpaid}
     )
     risk = fit_probability(examples, _features(base_rate), F.col("unpaid"))
-    new_orders = _orders(events).where((started > cutoff) & (started <= shifted(cutoff, scored)))
+    new_orders = materialize(_orders(events).where((started > cutoff) & (started <= shifted(cutoff, scored))))
     return look_up(new_orders, records, ["customer_id"], "left").select("order_id", "unpaid", risk.alias("risk"))
 
 

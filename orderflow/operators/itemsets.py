@@ -54,7 +54,7 @@ def frequent_pairs(members: DataFrame, min_support: int, block_size: int = BLOCK
 def with_item_supports(pairs: DataFrame, members: DataFrame) -> DataFrame:
     """Add ``support_a`` and ``support_b``, the baskets that hold each item of a pair."""
     supports = materialize(item_supports(members))
-    with_a = look_up(pairs, supports.toDF("item_a", "support_a"), ["item_a"])
+    with_a = look_up(materialize(pairs), supports.toDF("item_a", "support_a"), ["item_a"])
     return look_up(with_a, supports.toDF("item_b", "support_b"), ["item_b"])
 
 
@@ -115,8 +115,8 @@ def _meetings_sat_out(pairs: DataFrame, sat_out: DataFrame, members: DataFrame)
     """One row per pair and basket that holds both items and that at least one of them sat out."""
 
     def found(absent: str, other: str) -> DataFrame:
-        to_check = pairs.join(sat_out.withColumnRenamed("item", absent), absent)
-        held = to_check.join(members.withColumnRenamed("item", other), ["basket", other], "left_semi")
+        to_check = look_up(pairs, sat_out.withColumnRenamed("item", absent), [absent])
+        held = look_up(to_check, members.withColumnRenamed("item", other), ["basket", other], "left_semi")
         return held.select(*PAIR, "basket")
 
     return found("item_a", "item_b").unionByName(found("item_b", "item_a")).distinct()
@@ -141,7 +141,7 @@ def _candidates(level: DataFrame, pairs: DataFrame) -> DataFrame:
 def _holders(sets: DataFrame, stem_holders: DataFrame, members: DataFrame) -> DataFrame:
     """The baskets that hold each set, from those that hold all of it but its last item."""
     return (
-        stem_holders.join(_split_off_last(sets, "item"), "items")
-        .join(members, ["basket", "item"], "left_semi")
+        look_up(stem_holders, _split_off_last(sets, "item"), ["items"])
+        .join(members, MEMBER, "left_semi")
         .select("basket", F.array_append("items", F.col("item")).alias("items"))
     )

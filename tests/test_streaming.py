@@ -1,21 +1,24 @@
 """Real streams over files: what each job stores, also after failures and restarts."""
 
+import json
 from dataclasses import replace
 from datetime import timedelta
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from orderflow.lakehouse import Lakehouse
 from orderflow.plans.recovery import FailsAfterPublishing, FailsBeforePublishing
 from orderflow.schemas import EVENT, ORDER_SHIPPED, ORDER_TOTALS, PAYMENT_COMPLETED, SILVER
 from orderflow.sources.batch_table import Batch, BatchTable
-from orderflow.sources.topics import JsonLinesTopic
-from orderflow.streaming import jobs
+from orderflow.sources.folder import Folder
+from orderflow.sources.topics import JsonLinesTopic, KafkaTopic
+from orderflow.streaming import history, jobs, replay
 from orderflow.streaming.checks import QualityWatch
 from orderflow.streaming.late_events import LateEventRouter
 from orderflow.streaming.monitor import LagMonitor, Limits, Reading
-from orderflow.streaming.replay import Replay
 from orderflow.streaming.sinks import for_each_batch
 from tests.rows import at, event, send, silver_event, table, values
 
@@ -74,6 +77,30 @@ def test_a_stream_that_reads_silver_does_not_see_a_repeated_batch_again(folder,
     assert values(lakehouse.read("gold"), "total_items") == [3]
 
 
+def test_recomputing_a_micro_batch_does_not_make_its_events_look_old(folder):
+    events, found = BatchTable(folder / "input", EVENT), []
+
+    def compute_twice(rows, _) -> None:
+        found.extend(values(history.arrivals(rows).where("is_new"), "event_id") for _ in range(2))
+
+    for rows in ([event(), event()], [event(), event("e2")]):
+        append(events, *rows)
+        stream = history.with_history(events.read_stream())
+        for_each_batch(stream, compute_twice, folder / "checkpoint", None).awaitTermination()
+    assert found == [["e1"], ["e1"], ["e2"], ["e2"]]
+
+
+def test_everything_works_under_a_uri_with_another_scheme_and_a_host(spark, tmp_path):
+    mount = "fs.viewfs.mounttable.bucket.link./shop"
+    spark.sparkContext._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    root = Folder(spark, "viewfs://bucket/shop")
+    lakehouse, topic = Lakehouse(root), JsonLinesTopic(root / "topic")
+    send(Folder(spark, str(tmp_path / "topic")), event(), event("e2"), event(None))
+    assert [lakehouse.catch_up(topic, unique=False) for _ in range(2)] == [1, 0]
+    assert values(lakehouse.read("totals"), "total_items") == [6]
+    assert LagMonitor(lakehouse, topic, Limits(stall_after=timedelta(0))).check() == []
+
+
 def test_a_restart_keeps_the_run_and_a_new_checkpoint_starts_another(folder, lakehouse):
     append(lakehouse.silver, silver_event())
     gold = FailsAfterPublishing(lakehouse.gold.folder, ORDER_TOTALS)
@@ -129,10 +156,16 @@ def test_a_quality_alert_is_stored_once_and_withdrawn_when_the_window_recovers(f
     assert alerts_after(*[silver_event()] * 34) == []
 
 
-def test_a_delivery_of_many_files_is_one_micro_batch(spark, folder):
-    replay = Replay.by_batch(spark.range(0, 30, numPartitions=4).selectExpr("id", "id % 3 * 5 AS batch_id"))
+@pytest.mark.parametrize("atomic_schemes", [("file",), ()])
+def test_a_delivery_of_many_files_is_one_micro_batch(spark, folder, monkeypatch, atomic_schemes):
+    monkeypatch.setattr(replay, "_MOVES_FOLDERS_ATOMICALLY", atomic_schemes)
+    recording = replay.Replay.by_batch(spark.range(0, 30, numPartitions=4).selectExpr("id", "id % 3 * 5 AS batch_id"))
     seen = []
-    replay.run(partial(for_each_batch, replay.stream(), lambda rows, _: seen.append(values(rows, "batch_id")), folder))
+
+    def record(rows, _) -> None:
+        seen.append(values(rows, "batch_id"))
+
+    recording.run(partial(for_each_batch, recording.stream(), record, folder))
     assert seen == [[0] * 10, [5] * 10, [10] * 10]
 
 
@@ -150,6 +183,29 @@ def test_the_monitor_reports_what_each_stream_has_left_waiting(folder, lakehouse
     ]
 
 
+class TenMessageBroker(KafkaTopic):
+    """Stands in for a broker whose only partition holds the offsets 0 to 9."""
+
+    def read(self):
+        def offset(text: str) -> int:
+            return {"earliest": 0, "latest": 10}[text] if text.isalpha() else json.loads(text)[self.name]["0"]
+
+        bounds = (offset(self.options[option]) for option in ("startingOffsets", "endingOffsets"))
+        return self.spark.range(*bounds).selectExpr("timestamp_seconds(id) AS msg_time")
+
+
+def test_a_brokers_backlog_starts_at_the_last_committed_offset(spark, lakehouse):
+    # A made-up checkpoint in which the third batch was planned but not committed.
+    offsets, commits = (Path((lakehouse.checkpoint("bronze") / log).create().uri) for log in ("offsets", "commits"))
+    for batch, reached in enumerate([4, 7, 9]):
+        (offsets / str(batch)).write_text("v1\n{}\n" + json.dumps({"orders": {"0": reached}}))
+    for batch in (0, 1):
+        (commits / str(batch)).touch()
+    monitor = LagMonitor(lakehouse, TenMessageBroker(spark, "nowhere:9092", "orders"))
+    monitor.check()
+    assert values(monitor.history(), "stream", "last_batch_rows", "backlog_rows")[0] == ("bronze", 3, 3)
+
+
 @pytest.mark.parametrize(
     ("changes", "status"),
     [
