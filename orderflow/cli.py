@@ -36,7 +36,7 @@ def bronze(spark: SparkSession, args: Namespace) -> None:
 
 def silver(spark: SparkSession, args: Namespace) -> None:
     """Validate Bronze into Silver and the quarantine."""
-    _lakehouse(spark, args).start_silver(args.every, unique=not args.per_batch).awaitTermination()
+    _lakehouse(spark, args).start_silver(args.every, not args.per_batch, args.keep_unidentified).awaitTermination()
 
 
 def gold(spark: SparkSession, args: Namespace) -> None:
@@ -179,7 +179,9 @@ def build_parser() -> ArgumentParser:
     add(bronze, root, topic, schedule).add_argument(
         "--wide-schema", action="store_true", help="also keep channel and schema_version"
     )
-    add(silver, root, schedule, repeats)
+    add(silver, root, schedule, repeats).add_argument(
+        "--keep-unidentified", action="store_true", help="quarantine every row without an id, not one per batch"
+    )
     add(gold, root, schedule)
     add(load, root).add_argument("--gold-files", help="load a plain folder of Gold files instead of the Gold layer")
     add(run, root, topic, repeats)

@@ -132,14 +132,19 @@ class Lakehouse:
     def start_bronze(self, topic: Topic, every: str | None = None, schema: StructType = EVENT) -> StreamingQuery:
         return jobs.start_bronze(topic.read_stream(), self.bronze, self.checkpoint("bronze"), every, schema)
 
-    def start_silver(self, every: str | None = None, unique: bool = True) -> StreamingQuery:
-        """Refine Bronze and released events: each once for all time if ``unique``, else once per micro-batch.
-
-        A checkpoint belongs to the choice that it was started with.
-        """
-        start = jobs.start_unique_silver if unique else jobs.start_silver
-        events = self._bronze_stream().unionByName(self.released.read_stream(), allowMissingColumns=True)
-        return start(events, self.silver, self.quarantine, self.checkpoint("silver"), every)
+    def start_silver(
+        self, every: str | None = None, unique: bool = True, keep_unidentified: bool = False
+    ) -> StreamingQuery:
+        """Refine Bronze and the released events. The options are those of ``jobs.start_silver``."""
+        return jobs.start_silver(
+            self._bronze_stream().unionByName(self.released.read_stream(), allowMissingColumns=True),
+            self.silver,
+            self.quarantine,
+            self.checkpoint("silver"),
+            every,
+            unique=unique,
+            keep_unidentified=keep_unidentified,
+        )
 
     def start_gold(self, every: str | None = None) -> StreamingQuery:
         silver = self.silver.read_stream(**self.source_options)

@@ -76,7 +76,7 @@ def stream_dedup_across_batches(spark: SparkSession, data_dir: str) -> DataFrame
     lakehouse = Lakehouse(scratch_folder(spark, "lakehouse"))
     silver, quarantine, checkpoint = lakehouse.silver, lakehouse.quarantine, lakehouse.checkpoint("silver")
     replay = Replay.in_order(read_table(spark, data_dir, "bronze_events"), "batch_id")
-    replay.run_with_restart(partial(jobs.start_unique_silver, replay.stream(), silver, quarantine, checkpoint))
+    replay.run_with_restart(partial(jobs.start_silver, replay.stream(), silver, quarantine, checkpoint, unique=True))
     return silver.read().select(*TYPED_EVENT.names)
 
 

@@ -47,7 +47,8 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.servers, **defaults, **self.options}
 
     def _messages(self, reader) -> DataFrame:
-        settings = self._settings(subscribe=self.name, startingOffsets="earliest")
+        # Without a size limit, each of the topic's few partitions would be read and parsed by one task.
+        settings = self._settings(subscribe=self.name, startingOffsets="earliest", maxRecordsPerPartition="1000000")
         records = reader.format("kafka").options(**settings).load()
         return records.select("timestamp", "partition", "offset", "value").toDF(*MESSAGE.names)
 

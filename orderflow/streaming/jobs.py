@@ -1,6 +1,7 @@
 """The three layer jobs. Each has its own checkpoint and meets the next only through stored files."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -16,6 +17,8 @@ from orderflow.sources.folder import Folder
 from orderflow.streaming import history
 from orderflow.streaming.sinks import append_to_folder, for_each_batch, read_once
 
+_EVENT_IN_BATCH = ["batch_id", "event_id"]
+
 
 def start_bronze(
     messages: DataFrame, bronze: Folder, checkpoint: Folder, every: str | None = None, schema: StructType = EVENT
@@ -29,39 +32,41 @@ def start_bronze(
 
 
 def start_silver(
-    bronze: DataFrame, silver: BatchTable, quarantine: BatchTable, checkpoint: Folder, every: str | None = None
+    bronze: DataFrame,
+    silver: BatchTable,
+    quarantine: BatchTable,
+    checkpoint: Folder,
+    every: str | None = None,
+    *,
+    unique: bool = False,
+    keep_unidentified: bool = False,
 ) -> StreamingQuery:
-    """Split each micro-batch between Silver and the quarantine, without the repeats inside the batch.
+    """Split each micro-batch between Silver and the quarantine, with one row per event id on each side.
 
-    This keeps no state, so an event that is sent again in a later batch is stored again.
+    An event that is sent again in a later batch is stored again, unless ``unique`` is set, which costs
+    state per event id and cannot be changed under an existing checkpoint. A batch's rows without an id
+    count as one event, unless ``keep_unidentified`` is set.
     """
 
-    def write(rows: DataFrame, batch: Batch) -> None:
-        rejected = _once_per_batch(invalid_events(rows), batch)
-        accepted = typed_and_priced(_once_per_batch(valid_events(rows), batch))
-        append_to_each(batch, (quarantine, rejected), (silver, accepted))
-
-    return for_each_batch(bronze, write, checkpoint, every)
+    def store(batch: Batch, rows: DataFrame, accepted: DataFrame) -> None:
+        invalid = with_batch_id(invalid_events(rows), batch.batch_id)
+        exempt = F.col("event_id").isNull() & keep_unidentified
+        rejected = first_per_key(invalid.where(~exempt), _EVENT_IN_BATCH).unionByName(invalid.where(exempt))
+        append_to_each(batch, (quarantine, rejected), (silver, typed_and_priced(accepted)))
 
+    def write_first_of_batch(rows: DataFrame, batch: Batch) -> None:
+        store(batch, rows, first_per_key(with_batch_id(valid_events(rows), batch.batch_id), _EVENT_IN_BATCH))
 
-def start_unique_silver(
-    bronze: DataFrame, silver: BatchTable, quarantine: BatchTable, checkpoint: Folder, every: str | None = None
-) -> StreamingQuery:
-    """Like ``start_silver``, but store each event once for all time, at the price of state per event id."""
-
-    def write(rows: DataFrame, batch: Batch) -> None:
+    def write_first_ever(rows: DataFrame, batch: Batch) -> None:
         with read_once(rows):
-            # A recorded batch number has ordered the copies; they are stored under this job's own.
-            rejected = _once_per_batch(invalid_events(history.event_rows(rows)), batch).drop("batch_id")
-            unseen = history.arrivals(rows, tracked=is_valid()).where("is_new").drop("batch_id")
-            append_to_each(batch, (quarantine, rejected), (silver, typed_and_priced(unseen)))
+            store(batch, history.event_rows(rows), history.arrivals(rows, tracked=is_valid()).where("is_new"))
 
-    return for_each_batch(history.with_history(bronze, tracked=is_valid()), write, checkpoint, every)
+    if unique:
+        return for_each_batch(history.with_history(bronze, tracked=is_valid()), write_first_ever, checkpoint, every)
+    return for_each_batch(bronze, write_first_of_batch, checkpoint, every)
 
 
-def start_gold(
-    silver: DataFrame, gold: BatchTable, checkpoint: Folder, every: str | None = None
-) -> StreamingQuery:
+def start_gold(silver: DataFrame, gold: BatchTable, checkpoint: Folder, every: str | None = None) -> StreamingQuery:
     """Append each micro-batch's sums per order to Gold. An order that spans batches has a row in each."""
 
     def write(rows: DataFrame, batch: Batch) -> None:
@@ -71,7 +76,3 @@ def start_gold(
     items = silver.where(is_item())
     items = items.drop("event_id", "product_id", "unit_price", "event_timestamp", "processing_timestamp")
     return for_each_batch(items, write, checkpoint, every)
-
-
-def _once_per_batch(events: DataFrame, batch: Batch) -> DataFrame:
-    return first_per_key(with_batch_id(events, batch.batch_id), ["batch_id", "event_id"])

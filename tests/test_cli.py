@@ -51,6 +51,23 @@ def test_a_repaired_event_reaches_silver_and_the_checks(spark, folder, lakehouse
         assert spark.read.parquet((folder / command[0]).uri).count() == rows
 
 
+def test_stored_orders_are_published_and_summed_three_ways(spark, folder, lakehouse):
+    root, topic = ["--root", folder.uri], ["--topic", f"jsonl:{folder.uri}/topic"]
+    orders, lines = (folder / "orders").uri, (folder / "lines").uri
+    spark.sql("SELECT 7 o_orderkey, 1 o_custkey, TIMESTAMP'2025-03-09 02:30:00.9Z' o_orderdate").write.parquet(orders)
+    line = "7 l_orderkey, 1 l_linenumber, 5 l_partkey, 6 l_suppkey, 2.9D l_quantity, 1.005D l_extendedprice"
+    spark.sql(f"SELECT {line}").write.parquet(lines)
+    main(["backfill", *topic, orders, lines])
+    main(["bronze", *root, *topic])
+    main(["publish", *topic, lakehouse.bronze.uri])
+    for command in (["run", *topic], ["feed"], ["view", "order_totals"], ["recompute", (folder / "again").uri]):
+        main([*command, *root])
+    assert values(lakehouse.read("bronze"), "event_timestamp") == ["2025-03-09T02:30:00+00:00"] * 10
+    recomputed = spark.read.parquet((folder / "again" / "summary" / "*").uri)
+    for totals in (lakehouse.read("totals"), lakehouse.read("order_totals").drop("updated_at"), recomputed):
+        assert values(totals) == [("ORD-7", "CUST-1", 2, Decimal("2.02"))]
+
+
 def test_an_unknown_layer_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["inspect", "--root", "somewhere", "platinum"])

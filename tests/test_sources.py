@@ -110,6 +110,7 @@ def test_a_broker_is_read_from_its_earliest_offset(spark):
         "kafka.bootstrap.servers": "one:9092,two:9092",
         "subscribe": "orders",
         "startingOffsets": "earliest",
+        "maxRecordsPerPartition": "1000000",
         "minPartitions": "64",
     }
     assert values(messages, *MESSAGE.names) == [(START, 3, 17, b"{}")]

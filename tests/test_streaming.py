@@ -45,10 +45,17 @@ def test_a_side_without_rows_gets_no_batch(folder, lakehouse):
 def test_a_small_batch_of_the_stateful_job_is_one_file(folder, lakehouse):
     bronze, silver = BatchTable(folder / "input", EVENT), lakehouse.silver
     append(bronze, *(event(f"e{number}") for number in range(50)))
-    jobs.start_unique_silver(bronze.read_stream(), silver, lakehouse.quarantine, folder / "state").awaitTermination()
+    checkpoint = folder / "checkpoint"
+    jobs.start_silver(bronze.read_stream(), silver, lakehouse.quarantine, checkpoint, unique=True).awaitTermination()
     assert len(silver.read().inputFiles()) == 1
 
 
+def test_rows_without_an_id_can_all_be_kept(lakehouse):
+    append(lakehouse.released, event(None), event(None, order_id="o2"), event(quantity=0), event(quantity=0))
+    lakehouse.start_silver(unique=False, keep_unidentified=True).awaitTermination()
+    assert values(lakehouse.read("quarantine"), "event_id") == [None, None, "e1"]
+
+
 def test_gold_writes_nothing_for_a_batch_without_items(lakehouse):
     append(lakehouse.silver, silver_event(event_type=ORDER_SHIPPED))
     lakehouse.start_gold().awaitTermination()
@@ -56,12 +63,13 @@ def test_gold_writes_nothing_for_a_batch_without_items(lakehouse):
     assert lakehouse.load() == 0
 
 
-@pytest.mark.parametrize("start_silver", [jobs.start_silver, jobs.start_unique_silver])
-def test_silver_recovers_from_a_failure_between_its_two_tables(folder, lakehouse, start_silver):
+@pytest.mark.parametrize("unique", [False, True])
+def test_silver_recovers_from_a_failure_between_its_two_tables(folder, lakehouse, unique):
     bronze, quarantine = BatchTable(folder / "input", EVENT), lakehouse.quarantine
     silver = FailsBeforePublishing(lakehouse.silver.folder, SILVER, other=quarantine)
     append(bronze, event(), event("bad", quantity=0))
-    fail_and_restart(lambda: start_silver(bronze.read_stream(), silver, quarantine, folder / "checkpoint"))
+    checkpoint = folder / "checkpoint"
+    fail_and_restart(partial(jobs.start_silver, bronze.read_stream(), silver, quarantine, checkpoint, unique=unique))
     assert (values(silver.read(), "event_id"), values(quarantine.read(), "event_id")) == (["e1"], ["bad"])
 
 
