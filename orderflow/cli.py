@@ -159,6 +159,7 @@ def build_parser() -> ArgumentParser:
     root, topic, schedule, repeats, output = (ArgumentParser(add_help=False) for _ in range(5))
     settings = {"action": "append", "default": [], "type": _setting, "metavar": "KEY=VALUE"}
     root.add_argument("--root", required=True, help="path or URI under which all layers are kept")
+    root.add_argument("--location", **settings, help="keep one folder elsewhere, such as warehouse=<uri>")
     root.add_argument("--source-option", **settings, help="for the file streams between the layers")
     topic.add_argument("--topic", required=True, help="kafka:<servers>/<name>, jsonl:<folder> or archive:<folder>")
     topic.add_argument("--topic-option", **settings, help="for the topic's connector")
@@ -219,7 +220,7 @@ def _setting(text: str) -> tuple[str, str]:
 
 
 def _lakehouse(spark: SparkSession, args: Namespace) -> Lakehouse:
-    return Lakehouse(Folder(spark, args.root), dict(args.source_option))
+    return Lakehouse(Folder(spark, args.root), dict(args.source_option), dict(args.location))
 
 
 def _topic(spark: SparkSession, args: Namespace) -> Topic:

@@ -53,54 +53,56 @@ class Lakehouse:
     """The standard layout. ``root`` is a local path or any URI that Spark can write to.
 
     ``source_options`` go to the file streams between the layers, for example ``maxBytesPerTrigger``.
+    ``locations`` moves single folders of the layout, such as ``gold`` or ``checkpoints``, to other URIs.
     """
 
     root: Folder
     source_options: Mapping[str, str] = field(default_factory=dict)
+    locations: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def bronze(self) -> Folder:
-        return self.root / "bronze"
+        return self._place("bronze")
 
     @property
     def silver(self) -> BatchTable:
-        return BatchTable(self.root / "silver", SILVER)
+        return BatchTable(self._place("silver"), SILVER)
 
     @property
     def quarantine(self) -> BatchTable:
-        return BatchTable(self.root / "quarantine", EVENT)
+        return BatchTable(self._place("quarantine"), EVENT)
 
     @property
     def released(self) -> BatchTable:
         """Repaired events on their way from the quarantine back to the Silver job."""
-        return BatchTable(self.root / "released", EVENT)
+        return BatchTable(self._place("released"), EVENT)
 
     @property
     def gold(self) -> BatchTable:
-        return BatchTable(self.root / "gold", ORDER_TOTALS)
+        return BatchTable(self._place("gold"), ORDER_TOTALS)
 
     @property
     def warehouse(self) -> Warehouse:
-        return Warehouse.at(self.root / "warehouse")
+        return Warehouse.at(self._place("warehouse"))
 
     @property
     def feed(self) -> EventFeed:
-        return EventFeed(self.root / "feed")
+        return EventFeed(self._place("feed"))
 
     @property
     def quality_watch(self) -> QualityWatch:
-        return QualityWatch(self.root / "quality")
+        return QualityWatch(self._place("quality"))
 
     @property
     def late_router(self) -> LateEventRouter:
-        return LateEventRouter(self.root / "routed")
+        return LateEventRouter(self._place("routed"))
 
     @property
     def price_review(self) -> Folder:
-        return self.root / "price_review"
+        return self._place("price_review")
 
     def checkpoint(self, job: str) -> Folder:
-        return self.root / "checkpoints" / job
+        return self._place("checkpoints") / job
 
     def read_bronze(self, schema: StructType = EVENT) -> DataFrame:
         """Bronze under an event schema. Fields that older files lack are null."""
@@ -109,7 +111,7 @@ class Lakehouse:
     def read(self, name: str) -> DataFrame:
         """One of ``STORED_TABLES`` or ``LIVE_VIEWS``. Bronze comes with all the fields that its files hold."""
         if name in LIVE_VIEWS:
-            return LIVE_VIEWS[name].read(self.root / "views" / name)
+            return LIVE_VIEWS[name].read(self._place("views") / name)
         return STORED_TABLES[name](self)
 
     def tables(self) -> dict[str, DataFrame]:
@@ -155,7 +157,7 @@ class Lakehouse:
 
     def start_view(self, name: str, every: str | None = None) -> StreamingQuery:
         """Keep one of ``LIVE_VIEWS`` current from the feed."""
-        return LIVE_VIEWS[name].start(self.feed.stream(), self.root / "views" / name, every)
+        return LIVE_VIEWS[name].start(self.feed.stream(), self._place("views") / name, every)
 
     def start_quality_watch(self, every: str | None = None) -> StreamingQuery:
         return self.quality_watch.start(self._bronze_stream(), "msg_time", every)
@@ -179,6 +181,9 @@ class Lakehouse:
         self.start_gold().awaitTermination()
         return self.load()
 
+    def _place(self, name: str) -> Folder:
+        return Folder(self.root.spark, self.locations[name]) if name in self.locations else self.root / name
+
     def _bronze_stream(self) -> DataFrame:
         reader = self.root.spark.readStream.schema(BRONZE).options(**self.source_options)
         return reader.parquet(self.bronze.create().uri)

@@ -112,7 +112,7 @@ def stream_lag_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
         deliver_and_check(bronze, gold)
         with replay.running(start_silver) as silver:
             deliver_and_check(bronze, silver, gold)
-    return monitor.history()
+    return monitor.history().orderBy("checked_at")
 
 
 def _final_view(spark: SparkSession, data_dir: str, view: FeedView) -> DataFrame:

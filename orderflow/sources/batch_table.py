@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -18,6 +19,8 @@ from orderflow.session import run_together
 from orderflow.sources.folder import Folder
 from orderflow.sources.tables import empty_table
 
+log = logging.getLogger(__name__)
+
 # The run of batches that were recorded without one. It sorts before every other run.
 INITIAL_RUN = "0"
 
@@ -80,6 +83,7 @@ class BatchTable:
                 target = self.folder / f"run_id={batch.run_id}" / name
                 _move_folder(complete[0] / name, target)
                 (target / _PUBLISHED).touch()
+                log.info("stored %s", target.uri)
 
     def listed(self) -> list[Batch]:
         """All batches, oldest first, complete or not. This takes one listing per run, not one per batch."""

@@ -29,7 +29,10 @@ class PaymentMatch:
 
     def start(self, feed: DataFrame, folder: Folder, every: str | None = None) -> StreamingQuery:
         timed = new_events(feed).where(F.col("event_timestamp").isNotNull())
-        period = period_number("event_timestamp", self.within)
+        # Periods are longer than the wait, so that few payments have to be kept under two of them.
+        length = 4 * self.within
+        period = period_number("event_timestamp", length)
+        period_of_earliest_order = period_number(shifted("event_timestamp", -self.within), length)
         created = timed.where(has_type(ORDER_CREATED)).select(
             "order_id",
             F.col("event_id").alias("created_event_id"),
@@ -40,7 +43,7 @@ class PaymentMatch:
             "order_id",
             F.col("event_id").alias("payment_event_id"),
             F.col("event_timestamp").alias("paid_at"),
-            F.explode(F.array(period - 1, period)).alias("period"),
+            F.explode(F.sequence(period_of_earliest_order, period)).alias("period"),
         )
         # With the period in the key, a much-used order id spreads over tasks and meets only nearby events.
         matches = created.join(payments, ["order_id", "period"]).where(

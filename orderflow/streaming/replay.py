@@ -17,6 +17,8 @@ from orderflow.sources.folder import Folder
 from orderflow.sources.scratch import scratch_folder
 
 _BYTES_PER_PARTITION = 32 * 2**20
+# Small row groups let several tasks share a delivery that is only one file.
+_ROW_GROUP_BYTES = 4 * 2**20
 _MOVES_FOLDERS_ATOMICALLY = ("file", "hdfs")
 # Spark's defaults start a shell for every rename and a job for every long listing. POSIX needs neither.
 _POSIX_SETTINGS = {
@@ -46,7 +48,8 @@ class Replay:
         self._folder = scratch_folder(self._spark, "replay")
         self._waiting = self._folder / "waiting"
         self.arrived = (self._folder / "arrived").create()
-        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(self._waiting.uri)
+        writer = rows.withColumn("delivery", delivery).write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.partitionBy("delivery").parquet(self._waiting.uri)
         names = (name for name in self._waiting.names() if name.startswith("delivery="))
         self._queue = deque(sorted(int(name.removeprefix("delivery=")) for name in names))
 

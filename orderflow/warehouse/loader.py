@@ -127,6 +127,8 @@ def read_gold_batches(gold: BatchTable, batches: Sequence[Batch]) -> DataFrame:
 
 def read_gold_files(folder: Folder) -> DataFrame:
     """Rows to load from a plain folder of Gold files that hold ``batch_id`` as a column."""
+    if not folder.exists():
+        return empty_table(folder.spark, STAGING)
     reader = folder.spark.read.schema(schema_of(ORDER_TOTALS, batch_id=LONG))
     rows = reader.options(recursiveFileLookup="true", pathGlobFilter="*.parquet").parquet(folder.uri)
     return rows.withColumn("file_path", _file_path_within(folder))

@@ -1,8 +1,10 @@
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from orderflow.cli import main
+from orderflow.lakehouse import Lakehouse
 from tests.rows import event, send, values
 
 
@@ -68,6 +70,19 @@ def test_stored_orders_are_published_and_summed_three_ways(spark, folder, lakeho
         assert values(totals) == [("ORD-7", "CUST-1", 2, Decimal("2.02"))]
 
 
+def test_bronze_can_live_elsewhere_and_gain_fields_without_a_rewrite(folder):
+    elsewhere = (folder / "elsewhere").uri
+    lakehouse = Lakehouse(folder, locations={"bronze": elsewhere})
+    command = ["bronze", "--root", folder.uri, "--location", f"bronze={elsewhere}", "--topic", f"jsonl:{folder.uri}/in"]
+    send(folder / "in", event(channel="web"))
+    main(command)
+    old_files = {file: file.stat().st_mtime_ns for file in Path(elsewhere).glob("*.parquet")}
+    send(folder / "in", event("e2", channel="app"))
+    main([*command, "--wide-schema"])
+    assert values(lakehouse.read("bronze"), "event_id", "channel") == [("e1", None), ("e2", "app")]
+    assert old_files and old_files == {file: file.stat().st_mtime_ns for file in old_files}
+
+
 def test_an_unknown_layer_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["inspect", "--root", "somewhere", "platinum"])

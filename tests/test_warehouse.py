@@ -70,6 +70,7 @@ def test_staging_is_replaced_and_requires_a_batch(warehouse, gold):
 
 
 def test_a_plain_gold_folder_is_loaded_without_its_unfinished_files(folder, warehouse, gold):
+    assert warehouse.load(read_gold_files(folder / "_gold")) == 0
     for place in ("done", "done/_temporary/0", "_staging"):
         gold({}).drop("file_path").write.parquet((folder / "_gold" / place).uri)
     assert warehouse.load(read_gold_files(folder / "_gold")) == 1
