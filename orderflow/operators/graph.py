@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.operators.lookup import look_up
-from orderflow.sources.scratch import materialize
+from orderflow.sources.scratch import materialize, release
 
 # Iterations in one plan share a single shuffle of the edges. Between plans the scores are stored.
 ITERATIONS_PER_PLAN = 5
@@ -30,10 +30,12 @@ def page_rank(
     sharded = look_up(edges, hubs, ["neighbour"], "left").withColumn("shard", shard)
     new_score = (1 - damping) / node_count + damping * F.sum(F.col("flow") * F.col("weight"))
 
-    scores = nodes.withColumn("score", F.lit(1 / node_count))
+    scores = stored = nodes.withColumn("score", F.lit(1 / node_count))
     for iteration in range(iterations):
         if iteration and iteration % ITERATIONS_PER_PLAN == 0:
             scores = materialize(scores)
+            release(stored)
+            stored = scores
         outflow = scores.select(
             F.col("node").alias("neighbour"),
             F.explode(F.sequence(F.lit(0), shards - 1)).alias("shard"),
@@ -51,22 +53,34 @@ def connected_components(links: DataFrame) -> DataFrame:
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce
     and Beyond" (2014). A chain collapses in a logarithmic number of steps, not one step per link.
     """
+    links = materialize(links.select("a", "b"))
     while True:
-        edges = _both_ways(materialize(links.select("a", "b")))
-        least = F.least(F.min("neighbour"), "node")
-        nodes = edges.groupBy("node").agg(least.alias("least"), F.count("*").alias("degree"))
+        edges = _both_ways(links)
+        nodes = _least_neighbours(edges)
         # Done when every component is a star: a node with a lesser neighbour has no other.
-        if nodes.where("least < node AND degree > 1").isEmpty():
+        if nodes.where("least < node AND count > 1").isEmpty():
+            release(links)
             return nodes.select("node", F.col("least").alias("component"))
-        large_stars = look_up(edges.where("neighbour > node"), nodes, ["node"]).select("neighbour", "least")
-        links = _small_stars(materialize(large_stars.toDF("node", "lesser")))
+        large_stars = look_up(edges.where("neighbour > node"), nodes, ["node"], key_counts=nodes)
+        downward = materialize(large_stars.select("neighbour", "least").toDF("node", "neighbour"))
+        release(links, nodes)
+        links = _small_stars(downward)
+        release(downward)
+
+
+def _least_neighbours(edges: DataFrame) -> DataFrame:
+    least = F.least(F.min("neighbour"), "node")
+    return materialize(edges.groupBy("node").agg(least.alias("least"), F.count("*").alias("count")))
 
 
 def _small_stars(downward: DataFrame) -> DataFrame:
     """Link each node and all of its lesser neighbours to the least of them."""
-    least = downward.groupBy("node").agg(F.min("lesser").alias("least"))
-    relinked = look_up(downward, least, ["node"]).where("lesser > least").select("lesser", "least")
-    return relinked.union(least).distinct().toDF("a", "b")
+    nodes = _least_neighbours(downward)
+    relinked = look_up(downward, nodes, ["node"], key_counts=nodes).where("neighbour > least")
+    stars = relinked.select("neighbour", "least").union(nodes.select("node", "least"))
+    links = materialize(stars.distinct().toDF("a", "b"))
+    release(nodes)
+    return links
 
 
 def _both_ways(links: DataFrame) -> DataFrame:

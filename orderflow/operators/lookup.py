@@ -6,37 +6,59 @@ the common case of joining rows back to their own aggregate. So hot keys are han
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.sources.scratch import materialize
+from orderflow.sources.scratch import is_materialized, materialize
 
-# With so many keys set apart, no other key holds more than a thousandth of the rows.
-HOT_KEYS = 1000
+# With so many keys salted, no other key holds more than a ten-thousandth of the rows.
+HOT_KEYS = 10_000
+ROWS_PER_SALT = 1000
 
 
 def look_up(
     rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner", key_counts: DataFrame | None = None
 ) -> DataFrame:
-    """``rows.join(table, key, how)`` for a ``table`` with a bounded number of rows per key.
+    """``rows.join(table, key, how)`` as a broadcast if the size of ``table`` allows, else as a salted join.
 
-    A table that is small enough is broadcast. Beyond that, only its rows for the commonest keys are, and
-    the other keys are shuffled; ``rows`` is then read three times, so it should be stored. ``how`` is an
-    inner or any left join. For a stream, ``key_counts`` must tell the usual ``count`` of each key.
+    ``how`` is an inner or any left join. ``key_counts`` tells about how many of ``rows`` each key has, as
+    ``count``. Without it the key columns of ``rows`` are read a second time, which a stream cannot be.
     """
-    key = list(key)
-    if not _fits_broadcast(table):
+    if not _fits_broadcast(table) and not is_materialized(table):
         table = materialize(table)
     if _fits_broadcast(table):
-        return rows.join(F.broadcast(table), key, how)
-
-    counts = rows.groupBy(*key).count() if key_counts is None else key_counts
-    hot = F.broadcast(materialize(counts.orderBy(F.desc("count")).limit(HOT_KEYS).select(*key)))
-    flagged = rows.join(hot.withColumn("_hot", F.lit(True)), key, "left")
-    # Null keys match nothing, but a shuffle would still send them all to one task.
-    is_hot = F.col("_hot").isNotNull() | F.array_contains(F.array(*map(F.isnull, key)), True)
-    hot_rows = flagged.where(is_hot).join(F.broadcast(table.join(hot, key, "left_semi")), key, how)
-    return hot_rows.unionByName(flagged.where(~is_hot).join(table, key, how)).drop("_hot")
+        return rows.join(F.broadcast(table), list(key), how)
+    return salted_join(rows, table, key, how, rows.groupBy(*key).count() if key_counts is None else key_counts)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], how: str, key_counts: DataFrame, by: Column | None = None
+) -> DataFrame:
+    """A shuffle join that deals the rows of each hot key to several tasks, with a copy of its ``table`` rows.
+
+    Each side is read once. Rows are dealt ``by`` a whole number, by default that of their partition. Only
+    the hashes of at most ``HOT_KEYS`` keys are broadcast, and wrong counts cost balance but never a row.
+    """
+    spark, key = rows.sparkSession, list(key)
+    # Hashed as text, so that an int and a long that join also hash alike.
+    key_hash = F.xxhash64(*(F.col(name).cast("string") for name in key))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(4 * tasks))
+    commonest = key_counts.where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count")).limit(HOT_KEYS)
+    hot = commonest.select(key_hash.alias("_key_hash"), salts.alias("_salts")).toArrow()
+    if not hot.num_rows:
+        return rows.join(table, key, how)
+
+    hot_keys = F.broadcast(spark.createDataFrame(hot))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        flagged = side.withColumn("_key_hash", key_hash).join(hot_keys, "_key_hash", "left")
+        return flagged.withColumn("_salt", salt).drop("_key_hash", "_salts")
+
+    own_salts = F.coalesce("_salts", F.lit(1))
+    dealt = with_salt(rows, F.pmod(F.spark_partition_id() if by is None else by, own_salts))
+    copied = with_salt(table, F.explode(F.sequence(F.lit(0), own_salts - 1)))
+    return dealt.join(copied, [*key, "_salt"], how).drop("_salt")
 
 
 def _fits_broadcast(table: DataFrame) -> bool:

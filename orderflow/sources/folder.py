@@ -71,6 +71,11 @@ class Folder:
         self._file_system.deleteOnExit(self.create()._path)
         return self
 
+    def remove_temporary(self) -> None:
+        """Remove this folder now, provided that this application made it with ``create_temporary``."""
+        if self._file_system.cancelDeleteOnExit(self._path):
+            self._file_system.delete(self._path, True)
+
     @cached_property
     def _path(self):
         return self._java("org.apache.hadoop.fs.Path")(self.uri)

@@ -2,12 +2,18 @@
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderflow.session import runs_locally
+from orderflow.session import default_settings, runs_locally
 from orderflow.sources.folder import Folder
 
+# Once rows are stored, nothing reads the shuffle files behind them again.
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_folder_of: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
+
 
 def scratch_folder(spark: SparkSession, label: str) -> Folder:
     """A new, empty folder under ``spark.checkpoint.dir``. It is removed when the application ends."""
@@ -20,17 +26,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, lets each later reader prune columns, and gives the optimizer the true size
     to decide between broadcasting and shuffling.
     """
-    table = scratch_folder(rows.sparkSession, "table")
-    rows.write.mode("append").parquet(table.uri)
-    return rows.sparkSession.read.schema(rows.schema).parquet(table.uri)
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "table")
+    with default_settings(spark, _DROP_SHUFFLE_FILES):
+        rows.write.mode("append").parquet(folder.uri)
+    table = spark.read.schema(rows.schema).parquet(folder.uri)
+    _folder_of[table] = folder
+    return table
+
+
+def is_materialized(table: DataFrame) -> bool:
+    return table in _folder_of
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove results of ``materialize`` that nothing will read again. Any other DataFrame is left alone."""
+    for table in tables:
+        if folder := _folder_of.pop(table, None):
+            folder.remove_temporary()
 
 
 def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
     if not runs_locally(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="orderflow-"))
-    return context.getCheckpointDir()
+    return f"file://{tempfile.gettempdir()}"
