@@ -25,9 +25,7 @@ def dead_letters(messages: DataFrame, schema: StructType = EVENT) -> DataFrame:
     for field in schema:
         if field.dataType != TEXT:
             sent = F.col("sent")[field.name]
-            in_text = F.get_json_object(value.cast(TEXT), f"$.{field.name}").isNotNull()
-            was_sent = F.when(sent.isNull(), in_text).otherwise(~F.is_variant_null(sent))
-            reason = reason.when(was_sent & fitted(sent, field.dataType).isNull(), f"bad_{field.name}")
+            reason = reason.when(sent.isNotNull() & fitted(sent, field.dataType).isNull(), f"bad_{field.name}")
     # A filter on the reason would be pushed below the decoding and repeat it in every branch.
     only_if_faulty = F.explode(F.array_compact(F.array(reason)))
     return with_sent_fields(messages, value, schema).select(*messages.columns, only_if_faulty.alias("reason"))

@@ -1,23 +1,22 @@
-"""Strict JSON decoding and encoding for message values."""
+"""Strict JSON decoding and encoding for message values.
+
+Spark's parser reads numbers through doubles, and decoded as text ``"2"`` and ``2`` look alike. So a message is
+marked first: the string ``"abc"`` becomes ``"|abc"``, keys included, and the number ``1.50`` becomes ``"1.50|"``.
+Every field is then read as text, with its JSON type and all of its digits.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    DataType,
-    DecimalType,
-    IntegralType,
-    MapType,
-    StructType,
-    VariantType,
-)
+from pyspark.sql.types import ArrayType, BooleanType, DataType, DecimalType, IntegralType, MapType, StructType
 
 from orderflow.schemas import TEXT, schema_of
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damaged"}
-_NUMBER = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d{1,4})?\z"
-_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_NUMERIC_TEXT = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d{1,4})?\z"
+_IN_STRING = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+# A number in the place of a key is left as it is, so that the message stays malformed.
+_STRING_OR_NUMBER = rf'"({_IN_STRING})"|(-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*+:)'
+_MARKED_STRING_OR_NUMBER = rf'(")\|({_IN_STRING}")|"([^"|]++)\|"'
 
 
 def is_json(value: Column) -> Column:
@@ -26,40 +25,36 @@ def is_json(value: Column) -> Column:
 
 
 def with_sent_fields(rows: DataFrame, value: Column, schema: StructType) -> DataFrame:
-    """Add ``sent``: the fields of ``schema`` for ``fitted``, or null unless ``value`` is a JSON object.
-
-    Numeric fields are variants, which keep their JSON type and all of their digits.
-    """
-    shape = schema_of(**{field.name: TEXT if field.dataType == TEXT else VariantType() for field in schema})
+    """Add ``sent``: the marked fields of ``schema`` for ``fitted``, or null unless ``value`` is a JSON object."""
+    marked, plain = (schema_of(**{mark + name: TEXT for name in schema.names}) for mark in ("|", ""))
     envelope = F.col("envelope")
-    # A variant refuses an object with a repeated key, so damage alone does not prove the text malformed.
-    sent = F.when(_is_intact(envelope) | is_json(value), F.get(envelope["body"], 0))
-    return rows.withColumn("envelope", _in_envelope(value, shape)).select(*rows.columns, sent.alias("sent"))
+    sent = F.when(_is_intact(envelope), F.get(envelope["body"], 0).cast(plain))
+    return rows.withColumn("envelope", _in_envelope(value, marked)).select(*rows.columns, sent.alias("sent"))
 
 
 def fitted(sent: Column, target: DataType) -> Column:
     """A sent field in its declared type, or null if it does not fit.
 
     An integer must be an integer literal. A decimal may be a number or a numeric string and is rounded
-    half up. Text takes any value.
+    half up. Text takes any value, and has a number exactly as it was written.
     """
+    is_string = sent.startswith("|")
+    number = F.when(~is_string & sent.endswith("|"), F.substring_index(sent, "|", 1))
+    scalar = F.when(is_string, F.substr(sent, F.lit(2))).otherwise(number)
     if target == TEXT:
-        return sent
+        return F.coalesce(scalar, F.regexp_replace(sent, _MARKED_STRING_OR_NUMBER, "$1$2$3"))
     if isinstance(target, IntegralType):
-        return F.when(F.schema_of_variant(sent) == "BIGINT", sent.try_cast(target))
+        return F.when(number.rlike(r"\A-?\d+\z"), number.try_cast(target))
     if isinstance(target, DecimalType):
-        digits = sent.try_cast(TEXT)
-        return F.when(digits.rlike(_NUMBER), digits.try_cast(target))
+        return F.when(scalar.rlike(_NUMERIC_TEXT), scalar.try_cast(target))
     raise TypeError(f"event fields must be text, integers or decimals, not {target.simpleString()}")
 
 
 def with_key_types(rows: DataFrame, value: Column) -> DataFrame:
     """One row per top-level ``key`` of each JSON object, with the ``json_type`` of its last value."""
-    # Decoded as text, "2" and 2 look alike. So every string, keys included, gets an s in front first.
-    marked = F.regexp_replace(F.try_validate_utf8(value.cast(TEXT)), _STRING, '"s$1"')
     envelope, keys, initial = F.col("envelope"), F.col("keys"), F.left("text", F.lit(1))
     json_type = (
-        F.when(initial == "s", "string")
+        F.when(initial == "|", "string")
         .when(initial.isNull(), "null")
         .when(initial.isin("t", "f"), "boolean")
         .when(initial == "{", "object")
@@ -69,7 +64,7 @@ def with_key_types(rows: DataFrame, value: Column) -> DataFrame:
     all_keys = F.map_keys("entries")
     comes_again = F.array_contains(F.slice(keys, F.col("place") + 2, F.size(keys)), F.col("key"))
     return (
-        rows.withColumn("envelope", _in_envelope(marked, MapType(TEXT, TEXT)))
+        rows.withColumn("envelope", _in_envelope(value, MapType(TEXT, TEXT)))
         .withColumn("entries", F.when(_is_intact(envelope), F.get(envelope["body"], 0)))
         .withColumn("keys", F.when(F.size(F.array_distinct(all_keys)) < F.size(all_keys), all_keys))
         .select("*", F.posexplode_outer("entries").alias("place", "key", "text"))
@@ -84,8 +79,12 @@ def encode_object(*columns: str) -> Column:
 
 
 def _in_envelope(value: Column, shape: DataType) -> Column:
-    """``from_json`` ignores whatever follows the first value. An envelope exposes that in the same pass."""
-    text = F.concat(F.lit('{"body":['), F.try_validate_utf8(value.cast(TEXT)), F.lit(',null],"closed":true}'))
+    """``from_json`` ignores whatever follows the first value. An envelope exposes that in the same pass.
+
+    Its keys are the only ones without a mark, so no message can close the envelope itself.
+    """
+    marked = F.regexp_replace(F.try_validate_utf8(value.cast(TEXT)), _STRING_OR_NUMBER, '"$2|$1"')
+    text = F.concat(F.lit('{"body":['), marked, F.lit(',null],"closed":true}'))
     return F.from_json(text, schema_of(body=ArrayType(shape), closed=BooleanType(), damaged=TEXT), _STRICT)
 
 

@@ -23,6 +23,9 @@ MALFORMED = [
     b'{"event_id": "e1"},{"event_id": "e2"}',
     b'{"event_id": "e1"},{"event_id": "e2"}]}',
     b'{"event_id": "e1"}]',
+    b'{"event_id":"e1"},null],"closed":true} junk',
+    b'{"event_id": "e1", 12: 3}',
+    b'{"event_id": "e1", "quantity": 1.}',
     b"{'event_id': 'e1'}",
     b'{"event_id": "e1", "unit_price": NaN}',
     b'{"event_id": "e1", "quantity": 01}',
@@ -60,6 +63,10 @@ def test_a_value_that_is_no_json_object_gives_a_row_of_nulls(spark):
         ("quantity", {'1, "quantity": 5': 5, '1, "quantity": "x"': None, '{"k": 1, "k": 2}': None, "true": None}),
         ("unit_price", {"10.555": Decimal("10.56"), "-0.005": Decimal("-0.01"), '"3.5"': Decimal("3.50"), "1e2": 100}),
         ("unit_price", {"99999999.995": None, '"1,5"': None, '""': None, '"NaN"': None, "1e400": None, "[1]": None}),
+        ("quantity", {'5, "quantity": {"k": 1, "k": 2}': None, '5, "quantity": null': None, '"5|"': None}),
+        ("unit_price", {'{"a": {"k": 1, "k": 2}, "event_id": "inner"}': None, "0." + "9" * 60: 1}),
+        ("order_id", {number: number for number in ("1748246400.123", "12345678.5", "1e400", "-0." + "1" * 40)}),
+        ("order_id", {'"|"': "|", '""': "", '["1|", 1.50, {"|": "\\""}]': '["1|",1.50,{"|":"\\""}]'}),
         ("order_id", {"17": "17", "false": "false", '[1, {"b": 2, "a": null}]': '[1,{"b":2,"a":null}]', '" x"': " x"}),
     ],
 )
@@ -77,8 +84,10 @@ def test_dead_letters_keep_the_bytes_and_name_the_first_fault(spark):
         **dict.fromkeys(NOT_OBJECTS, "not_object"),
         b'{"quantity": 2.5, "unit_price": "x"}': "bad_quantity",
         b'{"quantity": -1, "unit_price": "x"}': "bad_unit_price",
+        b'{"quantity":5,"quantity":{"k":1,"k":2}}': "bad_quantity",
+        b'{"event_id":"e","unit_price":{"a":{"k":1,"k":2},"order_id":"inner"},"customer_id":"c"}': "bad_unit_price",
     }
-    sound = [b"{}", b' {"quantity": null, "unit_price": null, "extra": 1}\n']
+    sound = [b"{}", b' {"quantity": null, "unit_price": null, "extra": 1}\n', b'{"customer_id": 1e400}']
     assert dict(values(dead_letters(messages(spark, [*reasons, *sound])), "msg_value", "reason")) == reasons
 
 
