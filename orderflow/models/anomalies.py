@@ -60,12 +60,16 @@ def _traits() -> dict[str, Column]:
 def _valid_orders(silver: DataFrame, traits: dict[str, Column]) -> DataFrame:
     measures = {
         "valid": is_valid(TYPED_RULES),
-        "price_ratio": F.col("unit_price").cast("double") / F.col("usual_price"),
+        "product_id": of_type(ITEM_ADDED, "product_id"),
         "days_off": F.abs(micros_between("event_timestamp", "processing_timestamp")) / micros(DAY),
     }
-    measured = look_up(silver, usual_prices(silver), ["product_id"], "left").withColumns(measures)
+    columns = ["order_id", "customer_id", "event_type", "quantity", "unit_price", "line_amount", *measures]
+    events = materialize(counted_events(silver.withColumns(measures), *columns))
+    usual = materialize(usual_prices(silver))
+    items = look_up(events.where("product_id IS NOT NULL"), usual, ["product_id"], "left", key_counts=usual)
     return (
-        counted_events(measured, "order_id", "customer_id", "event_type", "quantity", "line_amount", *measures)
+        items.withColumn("price_ratio", F.col("unit_price").cast("double") / F.col("usual_price"))
+        .unionByName(events.where("product_id IS NULL"), allowMissingColumns=True)
         .groupBy("order_id")
         .agg(
             F.min("customer_id").alias("customer_id"),

@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 from orderflow.functions.timestamps import micros
 from orderflow.sources.scratch import materialize
 
-# With fewer examples than this a model would only fit noise, so the mean is predicted.
-MIN_EXAMPLES = 30
 RIDGE_PENALTY = 0.01
 
 
@@ -24,19 +22,25 @@ def cutoff_before_end(silver: DataFrame, held_out: timedelta) -> Column:
 
 
 def fit_probability(examples: DataFrame, features: Sequence[Column], outcome: Column) -> Column:
-    """Logistic regression: the probability of ``outcome`` as an expression of the never-null features."""
+    """Logistic regression: the probability of ``outcome`` as an expression of the never-null features.
+
+    Without examples of both outcomes there is no fit, and the probability is the smoothed share.
+    """
     training, count, total = _training_set(examples, features, outcome)
-    if count < MIN_EXAMPLES or total in (0, count):
+    if total in (0, count):
         return F.lit((total + 1) / (count + 2))
     model = LogisticRegression(regParam=RIDGE_PENALTY, tol=1e-4, family="binomial").fit(training)
     return 1 / (1 + F.exp(-_linear_form(model, features)))
 
 
 def fit_mean(examples: DataFrame, features: Sequence[Column], target: Column, default: float) -> Column:
-    """Ridge regression: the expected ``target`` as an expression of the never-null features."""
-    training, count, total = _training_set(examples, features, target)
-    if count < MIN_EXAMPLES:
-        return F.lit(total / count if count else default)
+    """Ridge regression: the expected ``target`` as an expression of the never-null features.
+
+    Without any example there is no fit, and the result is ``default``.
+    """
+    training, count, _ = _training_set(examples, features, target)
+    if not count:
+        return F.lit(default)
     return _linear_form(LinearRegression(regParam=RIDGE_PENALTY, solver="normal").fit(training), features)
 
 

@@ -10,13 +10,11 @@ from orderflow.functions.events import is_item
 from orderflow.functions.timestamps import DAY
 from orderflow.models.fitting import cutoff_before_end
 from orderflow.operators.itemsets import frequent_pairs
-from orderflow.operators.lookup import look_up
+from orderflow.operators.lookup import join_many_to_many, look_up
 from orderflow.operators.ordered import top_per_group, with_row_numbers
 from orderflow.sources.scratch import materialize
 
 MIN_SHARED_BASKETS = 2
-# A rule must account for this part of what is bought with a product; weaker ones are chance meetings.
-MIN_RULE_WEIGHT = 0.01
 _RANKS_PER_ROW = 10_000
 _PURCHASE = ["customer_id", "product_id"]
 
@@ -29,7 +27,8 @@ def recommend_products(silver: DataFrame, list_size: int = 10, held_out: timedel
     """
     known = silver.where(F.col("processing_timestamp") <= cutoff_before_end(silver, held_out))
     purchases = materialize(known.where(is_item("product_id")).groupBy(*_PURCHASE).agg(F.count("*").alias("times")))
-    voted = look_up(purchases, association_rules(basket_members(known)), ["product_id"]).select(
+    rules = materialize(association_rules(basket_members(known)))
+    voted = join_many_to_many(purchases, rules, ["product_id"]).select(
         "customer_id", F.col("suggests").alias("product_id"), (F.sqrt("times") * F.col("weight")).alias("vote")
     )
     bought = purchases.select(*_PURCHASE, F.lit(True).alias("bought"))
@@ -56,7 +55,7 @@ def association_rules(members: DataFrame) -> DataFrame:
     links = materialize(frequent_pairs(members, MIN_SHARED_BASKETS)).select(ends, "support")
     totals = links.groupBy("product_id").agg(F.sum("support").alias("total"))
     weighted = look_up(links, totals, ["product_id"]).withColumn("weight", F.col("support") / F.col("total"))
-    return weighted.where(F.col("weight") >= MIN_RULE_WEIGHT).select("product_id", "suggests", "weight")
+    return weighted.select("product_id", "suggests", "weight")
 
 
 def _popular_enough(purchases: DataFrame, list_size: int) -> DataFrame:

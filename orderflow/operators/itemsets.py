@@ -9,9 +9,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.operators.lookup import look_up
+from orderflow.operators.lookup import join_many_to_many, look_up
 from orderflow.operators.ordered import top_per_group
-from orderflow.sources.scratch import materialize
+from orderflow.sources.scratch import materialize, release
 
 BLOCK_SIZE = 256
 # Any number gives exact counts. More absences spare pairs in large baskets, but cost a lookup per candidate.
@@ -72,13 +72,16 @@ def frequent_itemsets(members: DataFrame, min_support: int, block_size: int = BL
     singles = members.select("basket", F.array("item").alias("items"))
     holders = _holders(level, singles, members)
     while True:
-        candidate_holders = materialize(_holders(_candidates(level, levels[0]), holders, members))
-        supports = candidate_holders.groupBy("items").agg(F.count("*").alias("support"))
-        level = supports.where(F.col("support") >= min_support)
+        candidates = materialize(_candidates(level, levels[0]))
+        candidate_holders = materialize(_holders(candidates, holders, members))
+        release(candidates, holders)
+        holders = candidate_holders
+        supports = holders.groupBy("items").agg(F.count("*").alias("support"))
+        level = materialize(supports.where(F.col("support") >= min_support))
         if level.isEmpty():
+            release(holders, level)
             return reduce(DataFrame.unionByName, levels).withColumn("items", F.sort_array("items"))
         levels.append(level)
-        holders = candidate_holders
 
 
 def _counted(pairs: DataFrame, at_least: int) -> DataFrame:
@@ -131,8 +134,7 @@ def _candidates(level: DataFrame, pairs: DataFrame) -> DataFrame:
     """``stem + x + y`` wherever ``stem + x``, ``stem + y`` and the pair ``x, y`` are all frequent."""
     steps = pairs.select(F.col("items")[0].alias("x"), F.col("items")[1].alias("y"))
     return (
-        _split_off_last(level, "x")
-        .join(steps, "x")
+        join_many_to_many(_split_off_last(level, "x"), steps, ["x"])
         .join(_split_off_last(level, "y"), ["items", "y"], "left_semi")
         .select(F.concat("items", F.array("x", "y")).alias("items"))
     )

@@ -9,11 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderflow.session import estimated_bytes
 from orderflow.sources.scratch import is_materialized, materialize
 
 # With so many keys salted, no other key holds more than a ten-thousandth of the rows.
 HOT_KEYS = 10_000
 ROWS_PER_SALT = 1000
+# Salts reach tasks by hash, so it takes several per task to fill them evenly.
+_SALTS_PER_TASK = 16
 
 
 def look_up(
@@ -31,6 +34,14 @@ def look_up(
     return salted_join(rows, table, key, how, rows.groupBy(*key).count() if key_counts is None else key_counts)
 
 
+def join_many_to_many(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """An inner join of two stored tables that both have many rows per key, split by what each key yields."""
+    own, partners = (side.groupBy(*key).count() for side in (rows, table))
+    sizes = own.join(partners.withColumnRenamed("count", "partners"), list(key))
+    yields = sizes.withColumn("count", F.col("count").cast("double") * F.col("partners"))
+    return salted_join(rows, table, key, "inner", yields, by=F.xxhash64(*rows.columns))
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, key: Sequence[str], how: str, key_counts: DataFrame, by: Column | None = None
 ) -> DataFrame:
@@ -43,7 +54,7 @@ def salted_join(
     # Hashed as text, so that an int and a long that join also hash alike.
     key_hash = F.xxhash64(*(F.col(name).cast("string") for name in key))
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(4 * tasks))
+    salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(_SALTS_PER_TASK * tasks))
     commonest = key_counts.where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count")).limit(HOT_KEYS)
     hot = commonest.select(key_hash.alias("_key_hash"), salts.alias("_salts")).toArrow()
     if not hot.num_rows:
@@ -62,6 +73,5 @@ def salted_join(
 
 
 def _fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate, which is exact only for a stored table, is within the session's limit."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return estimated_bytes(table) <= limit

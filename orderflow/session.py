@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Streaming state grows with the number of events and orders, so it belongs on disk, not on the heap.
 DISK_STATE_STORE = {
@@ -29,6 +29,11 @@ def runs_locally(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate, which is exact only for a stored table and far too high after a join."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those of ``settings`` that the caller has not chosen."""

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from orderflow.models.anomalies import anomaly_scores
 from orderflow.models.delivery_time import delivery_predictions
 from orderflow.models.demand import demand_forecast
+from orderflow.models.fitting import fit_mean, fit_probability
 from orderflow.models.payment_risk import payment_risks
+from orderflow.models.recommendations import association_rules
 from orderflow.models.repeat_purchase import repeat_purchase_probabilities
 from orderflow.plans import models
 from orderflow.schemas import ITEM_ADDED, ORDER_CREATED, ORDER_DELIVERED, ORDER_SHIPPED, PAYMENT_COMPLETED, SILVER
@@ -118,6 +120,20 @@ def test_recommendations(spark, history):
         assert hits >= 1.25 * popular_hits
 
 
+def test_a_product_with_many_equal_partners_keeps_all_its_rules(spark):
+    members = spark.range(202).selectExpr("id AS basket", "explode(array('hub', 'p' || id % 101)) AS item")
+    assert values(association_rules(members).where("product_id = 'hub'"), "weight") == pytest.approx([1 / 101] * 101)
+
+
+@pytest.mark.parametrize("count", [1, 2, 29])
+def test_few_examples_are_fitted_too(spark, count):
+    examples, x = spark.range(count), F.col("id")
+    chance, mean = fit_probability(examples, [x], x >= count / 2), fit_mean(examples, [x], 2 * x + 1, default=0)
+    _, chances, means = zip(*values(examples.select(x, chance.alias("chance"), mean.alias("mean"))), strict=True)
+    assert means == pytest.approx(range(1, 2 * count, 2), abs=0.1)
+    assert count == 1 or chances[0] < 0.5 < chances[-1]
+
+
 def test_segments(spark, history):
     result = run(models.customer_segments, spark, history, "customer_id")
     totals = pd.read_parquet(f"{history.data_dir}/order_totals.parquet").dropna()

@@ -83,7 +83,7 @@ def test_percentiles_are_exact(rows):
 def test_a_lookup_equals_the_plain_join_and_never_gathers_a_hot_key(spark, monkeypatch, how):
     monkeypatch.setattr(lookup, "ROWS_PER_SALT", 5)
     key = "CASE WHEN id % 2 = 0 THEN 7 WHEN id % 4 = 1 THEN NULL ELSE id END AS key"
-    events, facts = spark.range(0, 800, numPartitions=32).selectExpr(key), spark.range(400).selectExpr("id key", "-id")
+    events, facts = spark.range(0, 800, numPartitions=100).selectExpr(key), spark.range(400).selectExpr("id key", "-id")
     joined = lookup.look_up(events, facts, ["key"], how)
     assert values(joined) == values(events.join(facts, "key", how))
     assert max(Counter(values(joined.select(F.spark_partition_id()))).values()) < 150
