@@ -1,18 +1,30 @@
 """Orders through their life cycle."""
 
 import operator
-from itertools import accumulate
+from itertools import accumulate, zip_longest
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from orderflow.functions.amounts import as_total, sum_amounts
 from orderflow.functions.events import has_type, of_type
 from orderflow.functions.timestamps import DAY, micros_between, period_number, utc_date, utc_week_start
 from orderflow.operators.dedup import counted_events
-from orderflow.operators.ordered import distribution, interpolated, with_running_sums
+from orderflow.operators.ordered import distribution, interpolated
 from orderflow.operators.series import fill_gaps
-from orderflow.schemas import ITEM_ADDED, ORDER_CREATED, ORDER_DELIVERED, ORDER_SHIPPED, PAYMENT_COMPLETED
+from orderflow.schemas import (
+    INT,
+    ITEM_ADDED,
+    LONG,
+    ORDER_CREATED,
+    ORDER_DELIVERED,
+    ORDER_SHIPPED,
+    PAYMENT_COMPLETED,
+    TEXT,
+    TOTAL_AMOUNT,
+    schema_of,
+)
+from orderflow.sources.tables import local_table
 
 STAGE_TIMES = {
     "created_at": ORDER_CREATED,
@@ -27,6 +39,9 @@ LEGS = {
     "transit": ("shipped_at", "delivered_at"),
 }
 PERCENTILES = (1, 25, 50, 75, 90, 95, 99)
+# A double has fifteen reliable digits, two of which go to the cents.
+_EXACT_IN_CENTS = 10**13
+_QUANTILE = schema_of(measure=TEXT, percentile=INT, value_count=LONG, estimate=TOTAL_AMOUNT)
 
 
 def stage_times() -> list[Column]:
@@ -114,32 +129,35 @@ def open_backlog(silver: DataFrame) -> DataFrame:
         .groupBy("day")
         .agg(F.count_if("is_opening").alias("opened"), F.count_if(~F.col("is_opening")).alias("closed"))
     )
-    return with_running_sums(fill_gaps(movements, "day"), [], ["day"], ["opened", "closed"]).select(
+    # One row per day, so a single window is small.
+    return fill_gaps(movements, "day").select(
         F.date_from_unix_date(F.col("day").cast("int")).alias("report_date"),
         "opened",
         "closed",
-        (F.col("running_opened") - F.col("running_closed")).alias("open_at_end"),
+        F.sum(F.col("opened") - F.col("closed")).over(Window.orderBy("day")).alias("open_at_end"),
     )
 
 
 def value_quantiles(totals: DataFrame, rank_error: float = 0.0005) -> DataFrame:
-    """Estimated percentiles of order amount and order size, from one pass with sketches of bounded size."""
+    """Estimated percentiles of order amount and order size, from one pass with sketches of bounded size.
 
-    def summary(measure: str) -> Column:
-        shares = [percentile / 100 for percentile in PERCENTILES]
-        return F.struct(
-            F.lit(measure).alias("measure"),
-            F.count(measure).alias("value_count"),
-            as_total(F.min(measure)).alias("least"),
-            as_total(F.max(measure)).alias("greatest"),
-            F.percentile_approx(F.col(measure).cast("double"), shares, round(1 / rank_error)).alias("estimates"),
-        )
+    Every estimate is a stored value. Sketches hold doubles, which cannot tell the cents of very large values
+    apart, so a measure with such a percentile is ranked exactly.
+    """
+    shares = [percentile / 100 for percentile in PERCENTILES]
 
-    # The sketch holds doubles, whose rounding could put a very large estimate outside the true range.
-    estimate = F.least(F.greatest(as_total(F.get("estimates", "place")), "least"), "greatest")
-    return (
-        totals.agg(F.array(summary("total_amount"), summary("total_items")).alias("summaries"))
-        .select(F.inline("summaries"))
-        .select("*", F.posexplode(F.lit(list(PERCENTILES))).alias("place", "percentile"))
-        .select("measure", "percentile", "value_count", estimate.alias("estimate"))
-    )
+    def summary(measure: str) -> Column:
+        estimates = F.percentile_approx(F.col(measure).cast("double"), shares, round(1 / rank_error))
+        return F.struct(F.count(measure), F.transform(estimates, as_total)).alias(measure)
+
+    def exact(measure: str) -> Row:
+        percents = {f"p{percentile}": percentile for percentile in PERCENTILES}
+        ranked = distribution(totals.select(as_total(F.col(measure)).alias("value")).dropna(), [], "value", percents)
+        return ranked.select(*(F.col(name)["lower"] for name in percents)).first()
+
+    rows, summaries = [], totals.agg(summary("total_amount"), summary("total_items")).first()
+    for measure, (count, estimates) in summaries.asDict().items():
+        if count and any(estimate is None or abs(estimate) >= _EXACT_IN_CENTS for estimate in estimates):
+            estimates = exact(measure)
+        rows += [(measure, percentile, count, value) for percentile, value in zip_longest(PERCENTILES, estimates or [])]
+    return local_table(totals.sparkSession, rows, _QUANTILE)

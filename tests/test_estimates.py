@@ -2,11 +2,13 @@
 
 from collections import Counter, defaultdict
 from datetime import timedelta
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from orderflow.analytics.orders import value_quantiles
 from orderflow.operators.bloom import BloomFilter
 from orderflow.plans import analytics, audits
 from tests.rows import values
@@ -45,6 +47,12 @@ def test_quantiles_are_within_half_a_percent_in_rank(spark, data_dir):
         assert sum(value <= estimate for value in known) >= (percentile - 0.5) / 100 * count - 1
 
 
+def test_quantiles_of_amounts_beyond_a_double_keep_their_cents(spark):
+    amount = "cast(if(id < 2, id * 2e15, 0) AS decimal(22, 2)) + if(id < 2, 0, 1000000000000000.01) AS total_amount"
+    estimates = value_quantiles(spark.range(1000).selectExpr(amount, "id AS total_items"))
+    assert set(values(estimates.where("measure = 'total_amount'"), "estimate")) == {Decimal("1000000000000000.01")}
+
+
 def test_the_screen_misses_no_known_id_and_flags_few_others(spark, data_dir):
     known = set(stored(data_dir, "silver_events", "event_id"))
     incoming = Counter(event_id for event_id in stored(data_dir, "bronze_events", "event_id") if event_id is not None)
