@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.functions.amounts import sum_or_zero
+from orderflow.functions.json import encode_object
 from orderflow.functions.quality import RULES, is_undecided, is_valid
 from orderflow.operators.bloom import BloomFilter
-from orderflow.operators.lookup import look_up
 from orderflow.schemas import EVENT, LONG, TEXT, schema_of
 from orderflow.sources.tables import local_table
 
@@ -83,11 +83,10 @@ def column_profile(bronze: DataFrame) -> DataFrame:
 
 def duplicate_events(bronze: DataFrame) -> DataFrame:
     """Event ids that arrive more than once, with how many batches and different contents their copies have."""
-    content = F.struct(*(name for name in EVENT.names if name != "event_id"))
-    # The repeated ids are found from the id column alone, so that the distinct counts see only their rows.
-    repeated = bronze.groupBy("event_id").count().where(F.col("count") > 1)
+    # Contents are compared by their SHA-256, so that one scan is enough and no wide row is shuffled.
+    content = F.unhex(F.sha2(encode_object(*EVENT.names), 256))
     return (
-        look_up(bronze, repeated, ["event_id"], "left_semi")
+        bronze.where(F.col("event_id").isNotNull())
         .groupBy("event_id")
         .agg(
             F.count("*").alias("copies"),
@@ -96,6 +95,27 @@ def duplicate_events(bronze: DataFrame) -> DataFrame:
             F.min("ingest_time").alias("first_ingest"),
             F.max("ingest_time").alias("last_ingest"),
         )
+        .where(F.col("copies") > 1)
+    )
+
+
+def collapsed_rows(bronze: DataFrame) -> DataFrame:
+    """Per batch, the different invalid rows that the quarantine loses by keeping one per event id.
+
+    Valid rows are blanked before the shuffle, where they shrink to one row that keeps their batch in the report.
+    """
+    versions = bronze.groupBy("batch_id", F.when(~is_valid(), F.struct(*EVENT.names)).alias("invalid")).count()
+    is_invalid, has_id = F.col("invalid").isNotNull(), F.col("event_id").isNotNull()
+    per_id = versions.groupBy("batch_id", F.col("invalid.event_id").alias("event_id")).agg(
+        F.sum(F.when(is_invalid, F.col("count"))).alias("copies"), F.count_if(is_invalid).alias("versions")
+    )
+    lost = F.greatest(F.col("versions") - 1, F.lit(0))
+    return per_id.groupBy("batch_id").agg(
+        sum_or_zero("copies").alias("invalid_rows"),
+        F.sum("versions").alias("distinct_rows"),
+        F.count("copies").alias("kept_rows"),
+        sum_or_zero(F.when(~has_id, lost)).alias("lost_null_id"),
+        sum_or_zero(F.when(has_id, lost)).alias("lost_shared_id"),
     )
 
 

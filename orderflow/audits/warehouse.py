@@ -7,6 +7,7 @@ from orderflow.functions.amounts import sum_amounts_or_zero, sum_or_zero
 from orderflow.operators.lookup import look_up
 from orderflow.schemas import BATCH, ORDER_TOTALS
 from orderflow.warehouse import merge
+from orderflow.warehouse.totals import TOTALS
 
 
 def replayed_batches(gold: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -32,7 +33,7 @@ def replayed_batches(gold: DataFrame, ledger: DataFrame) -> DataFrame:
 def drifted_orders(gold: DataFrame, totals: DataFrame, ledger: DataFrame) -> DataFrame:
     """Orders whose stored totals are not the sum of the Gold batches that the ledger lists."""
     merged = look_up(merge.finished_rows(gold), ledger, BATCH.names, "left_semi")
-    expected = _side(merge.add_up(merge.batch_sums(merged)), "expected")
+    expected = _side(TOTALS.increments(merged), "expected")
     status = (
         F.when(F.col("stored").isNull(), "not_in_target")
         .when(F.col("expected").isNull(), "not_in_gold")

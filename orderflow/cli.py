@@ -10,7 +10,7 @@ from orderflow.audits import topic as topic_audits
 from orderflow.lakehouse import LIVE_VIEWS, STORED_TABLES, Lakehouse
 from orderflow.layers import maintenance
 from orderflow.layers.events import events_from_orders, invalid_probe, publish_events
-from orderflow.layers.inspection import copy_verified, inspect_layer
+from orderflow.layers.inspection import DECLARED_SCHEMAS, check_schema, copy_verified, inspect_layer
 from orderflow.plans.catalog import available_plans
 from orderflow.schemas import EVENT, EVENT_V2
 from orderflow.session import build_session
@@ -86,7 +86,23 @@ def monitor(spark: SparkSession, args: Namespace) -> int:
 
 def inspect(spark: SparkSession, args: Namespace) -> None:
     """Print the size, schema and first rows of a layer or live view."""
-    print(inspect_layer(args.name, _lakehouse(spark, args).read(args.name)))
+    print(inspect_layer(args.name, _lakehouse(spark, args).read_as_stored(args.name)))
+
+
+def schema(spark: SparkSession, args: Namespace) -> None:
+    """Compare the columns that a layer's files have with those that the jobs declare."""
+    _deliver(check_schema(args.name, _lakehouse(spark, args).read_as_stored(args.name)), args)
+
+
+def sql_names(spark: SparkSession, args: Namespace) -> None:
+    """Make the totals and the ledger readable in SQL, as views in a namespace of the catalog."""
+    _lakehouse(spark, args).warehouse.name_in_sql(args.namespace)
+
+
+def superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the warehouse's old versions, which a retention policy may remove."""
+    for uri in _lakehouse(spark, args).warehouse.tables.superseded():
+        print(uri)
 
 
 def totals(spark: SparkSession, args: Namespace) -> None:
@@ -192,6 +208,9 @@ def build_parser() -> ArgumentParser:
     add(watch, root, schedule, name=list(WATCHES))
     add(monitor, root, topic)
     add(inspect, root, name=[*STORED_TABLES, *LIVE_VIEWS])
+    add(schema, root, output, name=list(DECLARED_SCHEMAS))
+    add(sql_names, root, namespace=None)
+    add(superseded, root)
     add(totals, root, output)
     add(copy, root, name=list(STORED_TABLES), target=None)
     add(compact, root, target=None)

@@ -25,8 +25,3 @@ def sum_amounts_or_zero(amount: Column | str) -> Column:
 
 def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
-
-
-def strict_sum(value: Column | str) -> Column:
-    """A sum that is null if any term is, like a chain of additions."""
-    return F.when(F.count(value) == F.count("*"), F.sum(value))

@@ -11,9 +11,10 @@ DAY = timedelta(days=1)
 
 # The parts of an ISO 8601 timestamp.
 _DATE = r"\A\d{4}-\d\d-\d\d"
-_TO_MINUTES = rf"{_DATE}[T ]\d\d:\d\d"
-_TO_SECONDS = rf"{_TO_MINUTES}:\d\d(\.\d+)?"
+_TO_SECONDS = rf"{_DATE}[T ]\d\d:\d\d:\d\d(\.\d+)?"
 _OFFSET = r"(Z|[+-]\d\d(:?\d\d)?)"
+# Every other form with a time: without separators, with a decimal comma, or only to the hour or minute.
+_ANY_FORM = rf"\A(\d{{4}})-?(\d\d)-?(\d\d)[T ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?{_OFFSET}?\z"
 
 
 def parse_iso_timestamp(column: str) -> Column:
@@ -22,12 +23,13 @@ def parse_iso_timestamp(column: str) -> Column:
     The shape is checked first, because a bare cast also accepts ``"12:30"`` as a time of today.
     """
     text = f"trim(`{column}`)"
+    with_gaps = rf"regexp_replace({text}, r'{_ANY_FORM}', r'$1-$2-$3T$4:$5:$6.$7\0$8')"
+    spelled_out = f"regexp_replace({with_gaps}, ':(?=[:.])', ':00')"
     with_seconds_and_offset = rf"""
         CASE
             WHEN {text} RLIKE r'{_TO_SECONDS}{_OFFSET}\z' THEN {text}
             WHEN {text} RLIKE r'{_TO_SECONDS}\z' THEN {text} || 'Z'
-            WHEN {text} RLIKE r'{_TO_MINUTES}{_OFFSET}\z' THEN regexp_replace({text}, r'{_TO_MINUTES}', '$0:00')
-            WHEN {text} RLIKE r'{_TO_MINUTES}\z' THEN {text} || ':00Z'
+            WHEN {text} RLIKE r'{_ANY_FORM}' THEN regexp_replace({spelled_out}, r'\.\d+\z', '$0Z')
             WHEN {text} RLIKE r'{_DATE}\z' THEN {text} || 'T00:00:00Z'
         END
     """

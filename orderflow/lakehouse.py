@@ -11,10 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from orderflow.analytics.sales import usual_prices
-from orderflow.schemas import BRONZE, EVENT, ORDER_TOTALS, POSITION, SILVER, schema_of
+from orderflow.schemas import BRONZE, CORRECTION, EVENT, ORDER_TOTALS, POSITION, SILVER, schema_of
 from orderflow.sources.batch_table import BatchTable
 from orderflow.sources.folder import Folder
 from orderflow.sources.scratch import materialize
+from orderflow.sources.tables import read_as_stored
 from orderflow.sources.topics import Topic
 from orderflow.streaming import jobs, views
 from orderflow.streaming.checkpoint import Checkpoint
@@ -27,9 +28,10 @@ from orderflow.warehouse.loader import Warehouse, read_gold_batches
 
 _FLAGGED_BRONZE = schema_of(BRONZE, PRICE_VERDICT)
 STORED_TABLES: dict[str, Callable[[Lakehouse], DataFrame]] = {
-    "bronze": lambda shop: shop.root.spark.read.option("mergeSchema", "true").parquet(shop.bronze.uri),
+    "bronze": lambda shop: read_as_stored(shop.root.spark, shop.bronze.uri),
     "silver": lambda shop: shop.silver.read(),
     "quarantine": lambda shop: shop.quarantine.read(),
+    "corrections": lambda shop: shop.corrections.read(),
     "gold": lambda shop: shop.gold.read(),
     "totals": lambda shop: shop.warehouse.totals(),
     "ledger": lambda shop: shop.warehouse.ledger(),
@@ -77,13 +79,18 @@ class Lakehouse:
         """Repaired events on their way from the quarantine back to the Silver job."""
         return BatchTable(self._place("released"), EVENT)
 
+    @property
+    def corrections(self) -> BatchTable:
+        """What Gold has to add because an event's first copy arrived after Silver had stored another."""
+        return BatchTable(self._place("corrections"), CORRECTION)
+
     @property
     def gold(self) -> BatchTable:
         return BatchTable(self._place("gold"), ORDER_TOTALS)
 
     @property
     def warehouse(self) -> Warehouse:
-        return Warehouse.at(self._place("warehouse"))
+        return Warehouse.at(self._place("warehouse"), netting=True)
 
     @property
     def feed(self) -> EventFeed:
@@ -114,6 +121,11 @@ class Lakehouse:
             return LIVE_VIEWS[name].read(self._place("views") / name)
         return STORED_TABLES[name](self)
 
+    def read_as_stored(self, name: str) -> DataFrame:
+        """As ``read``, but Silver and the quarantine too come with the schema of their files, to show drift."""
+        layers = {"silver": self.silver, "quarantine": self.quarantine}
+        return layers[name].read_as_stored() if name in layers else self.read(name)
+
     def tables(self) -> dict[str, DataFrame]:
         """The layers as audits and reports take them: ``batch_id`` is the next job's micro-batch."""
 
@@ -146,11 +158,13 @@ class Lakehouse:
             every,
             unique=unique,
             keep_unidentified=keep_unidentified,
+            corrections=self.corrections,
         )
 
     def start_gold(self, every: str | None = None) -> StreamingQuery:
         silver = self.silver.read_stream(**self.source_options)
-        return jobs.start_gold(silver, self.gold, self.checkpoint("gold"), every)
+        corrected = silver.unionByName(self.corrections.read_stream(), allowMissingColumns=True)
+        return jobs.start_gold(corrected, self.gold, self.checkpoint("gold"), every)
 
     def start_feed(self, every: str | None = None) -> StreamingQuery:
         return self.feed.start(self.silver.read_stream(**self.source_options), every)

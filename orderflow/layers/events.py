@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from orderflow.functions.json import encode_object
 from orderflow.functions.timestamps import format_iso_seconds, utc_wall_clock
-from orderflow.operators.lookup import look_up
 from orderflow.schemas import EVENT, EVENT_TYPES, INSTANT, INT, ITEM_ADDED, PRICE
 from orderflow.sources.tables import local_table
 from orderflow.sources.topics import Topic
@@ -35,7 +34,8 @@ def events_from_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
         .withColumn("event_id", _identifier("L", "o_orderkey", "event_type"))
     )
     headers = orders.select("o_orderkey", "o_custkey", "o_orderdate")
-    item_events = look_up(lines.withColumnRenamed("l_orderkey", "o_orderkey"), headers, ["o_orderkey"]).select(
+    # Both sides come straight from their scans, so adaptive execution can split an order with very many lines.
+    item_events = lines.withColumnRenamed("l_orderkey", "o_orderkey").join(headers, "o_orderkey").select(
         _identifier("I", "o_orderkey", "l_linenumber", "l_partkey", "l_suppkey").alias("event_id"),
         F.lit(ITEM_ADDED).alias("event_type"),
         *about_order,

@@ -11,13 +11,18 @@ def summarise_orders(silver: DataFrame, *within: str) -> DataFrame:
     """Sum the item events of each order, separately for each value of the ``within`` columns.
 
     Every row counts, repeats included. Where an order id was used by several customers, the least is
-    reported, so that the result does not depend on the order of the rows.
+    reported, so that the result does not depend on the order of the rows. If the rows include corrections,
+    an order with a reversal takes the customer of its newest row, which nothing has reversed.
     """
+    customer = F.min("customer_id")
+    if "is_reversal" in silver.columns:
+        newest = F.max(F.struct("processing_timestamp", "customer_id"))["customer_id"]
+        customer = F.when(F.bool_or("is_reversal"), newest).otherwise(customer)
     return (
         silver.where(is_item())
         .groupBy("order_id", *within)
         .agg(
-            F.min("customer_id").alias("customer_id"),
+            customer.alias("customer_id"),
             F.sum("quantity").alias("total_items"),
             sum_amounts("line_amount").alias("total_amount"),
         )

@@ -5,9 +5,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from orderflow.schemas import EVENT, LONG, SILVER, TEXT, schema_of
 from orderflow.sources.folder import Folder
+from orderflow.sources.tables import local_table
 
 PREVIEW_ROWS = 20
+DECLARED_SCHEMAS = {"bronze": EVENT, "silver": SILVER, "quarantine": EVENT}
+_COLUMN_CHECK = schema_of(
+    layer=TEXT, column_name=TEXT, stored_type=TEXT, declared_type=TEXT, status=TEXT, value_count=LONG
+)
 
 
 class CopyMismatchError(RuntimeError):
@@ -33,6 +39,27 @@ def inspect_layer(layer: str, rows: DataFrame) -> LayerReport:
     return LayerReport(layer, rows.count(), dict(rows.dtypes), rows.take(PREVIEW_ROWS))
 
 
+def check_schema(layer: str, stored: DataFrame) -> DataFrame:
+    """Each column that a layer stores or declares: ``ok``, ``retyped``, ``missing`` or ``undeclared``.
+
+    Names compare exactly. ``value_count`` is the number of stored values that are not null.
+    """
+    found, declared = dict(stored.dtypes), {f.name: f.dataType.simpleString() for f in DECLARED_SCHEMAS[layer]}
+    counts = stored.agg(*(F.count(stored[at]) for at in range(len(found)))).first()
+    value_counts = dict(zip(found, counts, strict=True))
+
+    def status(name: str) -> str:
+        if name in found and name in declared:
+            return "ok" if found[name] == declared[name] else "retyped"
+        return "undeclared" if name in found else "missing"
+
+    rows = [
+        (layer, name, found.get(name), declared.get(name), status(name), value_counts.get(name, 0))
+        for name in found | declared
+    ]
+    return local_table(stored.sparkSession, rows, _COLUMN_CHECK)
+
+
 def copy_verified(source: DataFrame, target: Folder, mode: str = "errorifexists") -> DataFrame:
     """Write ``source`` as Parquet, check that it reads back unchanged, and return the copy.
 

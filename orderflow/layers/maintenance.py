@@ -12,7 +12,7 @@ from orderflow.layers.silver import invalid_events, refine, unseen_in
 from orderflow.operators.dedup import first_per_key
 from orderflow.operators.lookup import look_up
 from orderflow.schemas import EVENT, ITEM_ADDED, ORDER_TOTALS
-from orderflow.sources.batch_table import Batch, BatchTable, new_run_id
+from orderflow.sources.batch_table import MERGE_RUN, Batch, BatchTable, new_run_id
 from orderflow.sources.folder import Folder
 from orderflow.sources.scratch import materialize
 from orderflow.sources.versioned import TableSpec, VersionedTables
@@ -42,11 +42,12 @@ def backfill_summary(bronze: DataFrame, target: Folder) -> VersionedTables:
 def merge_new_events(bronze: DataFrame, silver: BatchTable, quarantine: BatchTable) -> None:
     """Append the valid events that Silver has never seen, and the invalid rows that the quarantine lacks.
 
-    Stored rows are never touched, and merging the same rows again adds nothing to either table.
+    Stored rows are never touched, and merging the same rows again adds nothing to either table. The Silver
+    job, which should not run meanwhile, learns of the merged events and does not store them again.
     """
-    batch = Batch(new_run_id(), 0)
-    invalid = invalid_events(bronze).select(*EVENT.names).distinct()
-    quarantine.append(invalid.subtract(quarantine.read().select(*EVENT.names).distinct()), batch)
+    batch = Batch(new_run_id() + MERGE_RUN, 0)
+    invalid = invalid_events(bronze).select(*EVENT.names)
+    quarantine.append(invalid.exceptAll(quarantine.read().select(*EVENT.names)), batch)
     silver.append(unseen_in(refine(bronze), silver.read()).select(*silver.schema.names), batch)
 
 

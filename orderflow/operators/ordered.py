@@ -9,13 +9,16 @@ first where it does not.
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from orderflow.sources.scratch import materialize
 
 _SLICE = "_slice"
+_SAMPLES_PER_SLICE = 50
 Order = Sequence[Column | str]
 
 
@@ -37,6 +40,28 @@ def with_row_numbers(rows: DataFrame, order: Order, name: str) -> DataFrame:
     return numbered.select(*rows.columns, (F.col(name) + F.col("_offset")).alias(name))
 
 
+def sorted_and_numbered(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """All rows in ascending order of the unique ``key``, numbered from 1, with one shuffle and no stored copy.
+
+    The slices' borders and sizes are found from the key column beforehand, so ``rows`` should be stored.
+    """
+    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sample = rows.select(key).orderBy(F.xxhash64(key)).limit(slices * _SAMPLES_PER_SLICE)
+    borders = sample.agg(F.sort_array(F.collect_list(key))).first()[0][_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]
+    listed = F.lit(borders).cast(ArrayType(rows.schema[key].dataType))
+    steps = F.lit([1 << power for power in range(len(borders).bit_length(), -1, -1)])
+
+    def search(passed: Column, step: Column) -> Column:
+        return F.when(F.get(listed, passed + step - 1) <= F.col(key), passed + step).otherwise(passed)
+
+    sliced = rows.withColumn(_SLICE, F.aggregate(steps, F.lit(0), search))
+    sizes = dict(sliced.groupBy(_SLICE).count().collect())
+    rows_before = F.lit([0, *accumulate(sizes.get(number, 0) for number in range(len(borders)))]).cast("array<long>")
+    number = rows_before[F.col(_SLICE)] + F.row_number().over(Window.partitionBy(_SLICE).orderBy(key))
+    numbered = sliced.repartitionById(len(borders) + 1, _SLICE).withColumn(name, number)
+    return numbered.sortWithinPartitions(_SLICE, key).drop(_SLICE)
+
+
 def with_previous(rows: DataFrame, group: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Add ``previous_<column>``: the value on the group's row before, in ascending ``order``."""
     return _sliced_with_previous(rows, group, order, columns).drop(_SLICE)

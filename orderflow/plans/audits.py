@@ -58,6 +58,11 @@ def duplicate_event_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze.duplicate_events(read_table(spark, data_dir, "bronze_events"))
 
 
+def quarantine_collapsed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch, the different invalid rows that are lost because rows with one id, or none, count as one."""
+    return bronze.collapsed_rows(read_table(spark, data_dir, "bronze_events"))
+
+
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events, orders, customers and products that hold at least 0.25% of Bronze."""
     return bronze.heavy_keys(read_table(spark, data_dir, "bronze_events"))

@@ -1,7 +1,7 @@
 """The layer jobs, one by one and chained, and the batch jobs that maintain their tables."""
 
 import logging
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +11,13 @@ from orderflow.layers import maintenance
 from orderflow.layers.bronze import parse_messages
 from orderflow.layers.events import events_from_orders, publish_events
 from orderflow.layers.gold import summarise_orders
-from orderflow.layers.inspection import inspect_layer
+from orderflow.layers.inspection import check_schema, copy_verified, inspect_layer
 from orderflow.layers.silver import invalid_events, refine, with_reasons
 from orderflow.schemas import EVENT, EVENT_V2, LONG, ORDER_TOTALS, SILVER, TEXT, TYPED_EVENT, schema_of
 from orderflow.sources.batch_table import INITIAL_RUN, Batch, BatchTable
 from orderflow.sources.folder import Folder
 from orderflow.sources.scratch import scratch_folder
-from orderflow.sources.tables import local_table, read_table, table_path
+from orderflow.sources.tables import local_table, read_as_stored, read_table, table_path
 from orderflow.sources.topics import ArchivedTopic, JsonLinesTopic
 from orderflow.streaming import jobs
 from orderflow.streaming.replay import Replay, streams_sized_for
@@ -89,13 +89,17 @@ def gold_summary_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def medallion_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the messages through Bronze, Silver and Gold into the warehouse, and return its order totals."""
+    """Take the messages through Bronze, Silver and Gold into the warehouse, and return its order totals.
+
+    They arrive in two micro-batches that are cut by offset, which need not follow the time of sending.
+    """
     lakehouse = Lakehouse(scratch_folder(spark, "lakehouse"))
-    topic = _exported_topic(spark, data_dir)
-    with streams_sized_for(topic.folder):
-        lakehouse.catch_up(topic)
-        # Once more with nothing new, as a scheduler would.
-        lakehouse.catch_up(topic)
+    replay = Replay.in_order(read_table(spark, data_dir, "order_messages"), "msg_offset", deliveries=2)
+    with streams_sized_for(_exported_topic(spark, data_dir).folder):
+        # The last turn finds nothing new, as a scheduler's often would.
+        for _ in range(replay.remaining + 1):
+            replay.deliver()
+            lakehouse.catch_up(ArchivedTopic(replay.arrived))
     return lakehouse.warehouse.totals()
 
 
@@ -159,13 +163,30 @@ def quarantine_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and columns of Bronze, Silver and the quarantine. Types and a preview go to the log."""
     summaries = []
-    for layer, table in LAYER_TABLES.items():
-        report = inspect_layer(layer, spark.read.parquet(table_path(data_dir, table)))
+    for layer, rows in _stored_layers(spark, data_dir).items():
+        report = inspect_layer(layer, rows)
         log.info("%s", report)
         summaries.append((layer, report.row_count, ",".join(report.column_types)))
     return local_table(spark, summaries, schema_of(layer=TEXT, row_count=LONG, column_names=TEXT))
 
 
+def layer_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the files of Bronze, Silver and the quarantine depart from the columns that the jobs declare."""
+    checks = (check_schema(layer, rows) for layer, rows in _stored_layers(spark, data_dir).items())
+    return reduce(DataFrame.union, checks)
+
+
+def storage_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the quarantine and then Silver to one location, each verified, and return what it holds in the end."""
+    target = scratch_folder(spark, "roundtrip") / "copy"
+    copy_verified(read_table(spark, data_dir, "quarantined_events"), target)
+    return copy_verified(read_table(spark, data_dir, "silver_events"), target, mode="overwrite")
+
+
+def _stored_layers(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {layer: read_as_stored(spark, table_path(data_dir, table)) for layer, table in LAYER_TABLES.items()}
+
+
 def _exported_topic(spark: SparkSession, data_dir: str) -> ArchivedTopic:
     return ArchivedTopic(Folder(spark, table_path(data_dir, "order_messages")))
 

@@ -62,10 +62,10 @@ class FailsAfterPublishing(BatchTable):
 class FailsAtLedger(VersionedTables):
     """Writes the merged totals, but not the ledger that records them."""
 
-    def _write(self, name: str, version: int, kind: str, rows: DataFrame) -> None:
+    def _write(self, name: str, version: int, kind: str, rows: DataFrame, buckets: int) -> None:
         if name == "ledger":
             raise DrillFailure("between a merge and its ledger entry")
-        super()._write(name, version, kind, rows)
+        super()._write(name, version, kind, rows, buckets)
 
 
 def bronze_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,19 @@
 """Loading, rebuilding and reading the warehouse."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.functions.amounts import sum_amounts
 from orderflow.plans.inputs import empty_warehouse, read_gold, read_ledger, restored_warehouse
+from orderflow.schemas import BATCH, ORDER_TOTALS
+from orderflow.sources.batch_table import Batch, BatchTable
+from orderflow.sources.scratch import materialize, scratch_folder
 from orderflow.sources.tables import read_table
 from orderflow.warehouse import merge
 from orderflow.warehouse.loader import export_totals
+from orderflow.warehouse.totals import TOTALS_VIEW
 
 
 def warehouse_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +31,41 @@ def warehouse_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.totals()
 
 
+def warehouse_repeated_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let the pending batches reach Gold one by one, load after each, and return the totals.
+
+    The log tells each load's batch, orders and duration. None of them depends on the size of the totals.
+    """
+    warehouse, gold = restored_warehouse(spark, data_dir), BatchTable(scratch_folder(spark, "gold"), ORDER_TOTALS)
+    # Sorted, so that picking out one batch skips the row groups of all others.
+    pending = materialize(_pending_rows(spark, data_dir).orderBy(*BATCH.names))
+    for run_id, batch_id in sorted(pending.select(*BATCH.names).distinct().collect()):
+        own = (F.col("run_id") == run_id) & (F.col("batch_id") == batch_id)
+        gold.append(pending.where(own), Batch(run_id, batch_id))
+        warehouse.load_new(gold)
+    warehouse.load_new(gold)
+    return warehouse.totals()
+
+
+def warehouse_sql_access(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the warehouse in a scratch namespace, and return what plain SQL reads there before and after a load."""
+    warehouse, namespace = restored_warehouse(spark, data_dir), f"orderflow_{uuid.uuid4().hex}"
+
+    def read_by_name(reading: str) -> DataFrame:
+        return spark.sql(f"SELECT '{reading}' AS reading, * FROM {namespace}.{TOTALS_VIEW}")
+
+    spark.sql(f"CREATE NAMESPACE {namespace} LOCATION {{place}}", place=scratch_folder(spark, "namespace").uri)
+    try:
+        for _ in range(2):
+            warehouse.name_in_sql(namespace)
+        before = read_by_name("before")
+        warehouse.load(read_gold(spark, data_dir))
+        # A query is bound to its files when it is made, so both readings outlive the names.
+        return before.union(read_by_name("after"))
+    finally:
+        spark.sql(f"DROP NAMESPACE {namespace} CASCADE")
+
+
 def warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild totals and ledger from Gold, and return the totals with the number of amounts each lacks."""
     warehouse = empty_warehouse(spark)

@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     BinaryType,
+    BooleanType,
     DataType,
     DecimalType,
     IntegerType,
@@ -56,6 +57,7 @@ BRONZE = schema_of(POSITION, EVENT)
 
 TYPED_EVENT = schema_of(EVENT, event_timestamp=INSTANT, line_amount=LINE_AMOUNT)
 SILVER = schema_of(TYPED_EVENT, processing_timestamp=INSTANT)
+CORRECTION = schema_of(SILVER, is_reversal=BooleanType())
 
 # Exports of the two layers, which record the micro-batch in which the next job got each row.
 RECORDED_BRONZE = schema_of(schema_of(batch_id=LONG, ingest_time=INSTANT), EVENT)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import partial
 from typing import NamedTuple
@@ -17,16 +17,18 @@ from pyspark.sql.types import StructType
 from orderflow.schemas import BATCH, schema_of
 from orderflow.session import run_together
 from orderflow.sources.folder import Folder
-from orderflow.sources.tables import empty_table
+from orderflow.sources.tables import empty_table, read_as_stored
 
 log = logging.getLogger(__name__)
 
 # The run of batches that were recorded without one. It sorts before every other run.
 INITIAL_RUN = "0"
+# Ends the id of a run that added rows past the stream which usually writes the table.
+MERGE_RUN = "-merge"
 
 _WRITTEN = "_SUCCESS"
 _MARK_WRITTEN = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-_PUBLISHED = "_PUBLISHED"
+_PUBLISHED = "_published"
 
 
 class Batch(NamedTuple):
@@ -55,49 +57,47 @@ class BatchTable:
 
     ``foreachBatch`` repeats a micro-batch after a failure. Appending it again would double its rows, and
     overwriting it would rename its files, which a stream reading this folder takes for new data. So a
-    batch is written aside, and only the first complete attempt is ever moved into place.
+    batch is written aside, and only the first complete attempt is ever moved into place. A marker in
+    ``_published`` then says that all of its files are there.
     """
 
     folder: Folder
     schema: StructType
+    _own_attempts: dict[Batch, list[Folder]] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def append(self, rows: DataFrame, batch: Batch) -> None:
-        """Store ``rows`` as ``batch``. Repeating the call has no effect, and no rows leave no batch."""
+        """Store ``rows`` as ``batch``. Repeating the call has no effect, and no rows leave nothing behind."""
         self.write_aside(rows, batch)
         self.publish(batch)
 
     def write_aside(self, rows: DataFrame, batch: Batch) -> None:
         """Make a new attempt, also after a complete one: a stateful stream commits its state by being read."""
-        attempts = self._attempts(batch)
-        attempt = attempts / f"{len(attempts.names()):06d}"
+        number = max((int(earlier.uri.rpartition("@")[2]) + 1 for earlier in self._attempts(batch)), default=0)
+        attempt = self.folder / f"_attempt-{_name(batch)}@{number:06d}"
         tagged = with_batch_id(rows, batch.batch_id).selectExpr(*self.schema.names, "batch_id")
         tagged.write.options(**_MARK_WRITTEN).partitionBy("batch_id").parquet(attempt.uri)
+        self._own_attempts.setdefault(batch, []).append(attempt)
 
     def publish(self, batch: Batch) -> None:
         """Move the first complete attempt into place, or whatever an interrupted call has left of it."""
-        attempts = self._attempts(batch)
-        complete = [attempts / name for name in attempts.names() if (attempts / name / _WRITTEN).exists()]
-        # The first attempt may be gone already. The newest still shows which folders the batch has.
-        for name in complete[-1].names():
-            if name.startswith("batch_id="):
-                target = self.folder / f"run_id={batch.run_id}" / name
-                _move_folder(complete[0] / name, target)
-                (target / _PUBLISHED).touch()
-                log.info("stored %s", target.uri)
-
-    def listed(self) -> list[Batch]:
-        """All batches, oldest first, complete or not. This takes one listing per run, not one per batch."""
-        folders = (uri.split("/") for uri in self.folder.glob("run_id=*/batch_id=*"))
-        return sorted(
-            Batch(run.removeprefix("run_id="), int(number.removeprefix("batch_id="))) for *_, run, number in folders
-        )
-
-    def is_complete(self, batch: Batch) -> bool:
-        return (self._place(batch) / _PUBLISHED).exists()
+        listed = [(attempt, attempt.names()) for attempt in self._attempts(batch)]
+        complete = [(attempt, names) for attempt, names in listed if _WRITTEN in names]
+        # Folders of the first attempt may be in place already. The newest still shows which ones the batch has.
+        (first, _), (_, names) = complete[0], complete[-1]
+        for name in (name for name in names if name.startswith("batch_id=")):
+            part = Batch(batch.run_id, int(name.removeprefix("batch_id=")))
+            marker = self.folder / _PUBLISHED / _name(part)
+            if not marker.exists():
+                _move_folder(first / name, self._place(part))
+                marker.touch()
+                log.info("stored %s", self._place(part).uri)
+        for attempt in self._own_attempts.pop(batch, []):
+            attempt.remove_own()
 
     def batches(self) -> list[Batch]:
-        """The batches whose files are all in place, oldest first."""
-        return list(filter(self.is_complete, self.listed()))
+        """The batches whose files are all in place, oldest first, from a single listing."""
+        markers = (name.rpartition("@") for name in (self.folder / _PUBLISHED).names())
+        return sorted(Batch(run_id, int(number)) for run_id, _, number in markers)
 
     def read(self, batches: Sequence[Batch] | None = None) -> DataFrame:
         """The rows of the given batches, or of all complete ones, with ``run_id`` and ``batch_id``."""
@@ -108,22 +108,31 @@ class BatchTable:
         folders = [self._place(batch).uri for batch in chosen]
         return self.folder.spark.read.schema(schema).option("basePath", self.folder.uri).parquet(*folders)
 
+    def read_as_stored(self) -> DataFrame:
+        """All complete batches with the columns and types that their files have, whatever is declared."""
+        folders = [self._place(batch).uri for batch in self.batches()]
+        return read_as_stored(self.folder.spark, *folders) if folders else empty_table(self.folder.spark, self.schema)
+
     def read_stream(self, **options: str) -> DataFrame:
         """The rows as a stream, with the declared schema. ``options`` go to Spark's file source."""
-        return self._files(self.folder.spark.readStream.options(**options))
+        return self._files(self.folder.spark.readStream.options(**options), self.folder.create())
+
+    def read_merged_stream(self) -> DataFrame:
+        """As ``read_stream``, but only the rows of merge runs."""
+        return self._files(self.folder.spark.readStream, self.folder.create() / f"run_id=*{MERGE_RUN}")
 
     def read_files(self) -> DataFrame:
         """What a stream can see now: every file in place, also of a batch that is still being moved."""
-        return self._files(self.folder.spark.read)
+        return self._files(self.folder.spark.read, self.folder.create())
 
-    def _files(self, reader) -> DataFrame:
-        return reader.schema(self.schema).option("recursiveFileLookup", "true").parquet(self.folder.create().uri)
+    def _files(self, reader, place: Folder) -> DataFrame:
+        return reader.schema(self.schema).option("recursiveFileLookup", "true").parquet(place.uri)
 
     def _place(self, batch: Batch) -> Folder:
         return self.folder / f"run_id={batch.run_id}" / f"batch_id={batch.batch_id}"
 
-    def _attempts(self, batch: Batch) -> Folder:
-        return self.folder / "_attempts" / batch.run_id / batch.batch_id
+    def _attempts(self, batch: Batch) -> list[Folder]:
+        return [self.folder / name for name in self.folder.names() if name.startswith(f"_attempt-{_name(batch)}@")]
 
 
 def append_to_each(batch: Batch, *outputs: tuple[BatchTable, DataFrame]) -> None:
@@ -134,6 +143,10 @@ def append_to_each(batch: Batch, *outputs: tuple[BatchTable, DataFrame]) -> None
         table.publish(batch)
 
 
+def _name(batch: Batch) -> str:
+    return f"{batch.run_id}@{batch.batch_id}"
+
+
 def _move_folder(source: Folder, target: Folder) -> None:
     if not target.exists():
         source.move_to(target)

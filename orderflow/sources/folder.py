@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from datetime import UTC, datetime
 from functools import cached_property
 from urllib.parse import SplitResult, urlsplit
@@ -44,6 +45,15 @@ class Folder:
         """The absolute URI in parts, with the scheme that a plain path stands for."""
         return urlsplit(self._file_system.makeQualified(self._path).toUri().toString())
 
+    def absolute(self) -> Folder:
+        """The same location with its scheme and whole path, which mean the same to any other process."""
+        return Folder(self.spark, self._file_system.makeQualified(self._path).toString())
+
+    def read_text(self) -> str:
+        """The content of a small file."""
+        with closing(self._file_system.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
     def size_in_bytes(self) -> int:
         return self._file_system.getContentSummary(self._path).getLength()
 
@@ -74,7 +84,11 @@ class Folder:
     def remove_temporary(self) -> None:
         """Remove this folder now, provided that this application made it with ``create_temporary``."""
         if self._file_system.cancelDeleteOnExit(self._path):
-            self._file_system.delete(self._path, True)
+            self.remove_own()
+
+    def remove_own(self) -> None:
+        """Remove a folder that the caller has itself named and written during this run."""
+        self._file_system.delete(self._path, True)
 
     @cached_property
     def _path(self):

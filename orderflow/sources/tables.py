@@ -37,6 +37,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def read_as_stored(spark: SparkSession, *paths: str) -> DataFrame:
+    """Parquet files with every column that any of them has, in its stored type. Types that clash are an error."""
+    return spark.read.option("mergeSchema", "true").parquet(*paths)
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 

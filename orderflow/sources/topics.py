@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from orderflow.schemas import INT, LONG, MESSAGE
 from orderflow.sources.folder import Folder
+from orderflow.sources.scratch import scratch_folder
 
 
 class Topic(Protocol):
@@ -43,6 +45,15 @@ class KafkaTopic:
         writer = messages.select(F.col("msg_value").alias("value")).write
         writer.format("kafka").options(**self._settings(topic=self.name)).save()
 
+    def latest_offsets(self) -> str:
+        """Where each partition ends now, as JSON. A stream that starts there tells that without reading."""
+        probe = replace(self, options={**self.options, "startingOffsets": "latest"}).read_stream()
+        checkpoint = scratch_folder(self.spark, "offsets")
+        query = probe.writeStream.trigger(availableNow=True).start(format="noop", checkpointLocation=checkpoint.uri)
+        query.awaitTermination()
+        checkpoint.remove_temporary()
+        return json.dumps(json.loads(query.lastProgress.json)["sources"][0]["endOffset"])
+
     def _settings(self, **defaults: str) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **defaults, **self.options}
 

@@ -16,10 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderflow.schemas import LONG, schema_of
-from orderflow.session import run_together
+from orderflow.session import estimated_bytes, run_together
+from orderflow.sources.bucketed import bucket_count, buckets_for, read_bucketed, write_bucketed
 from orderflow.sources.folder import Folder
 from orderflow.sources.tables import empty_table
 
+# A table is written in full again only when its deltas have reached this share of its size.
+REWRITE_AT_SHARE = 0.25
+
 
 class ConcurrentCommitError(RuntimeError):
     """Another writer committed since the snapshot that the changes were computed from."""
@@ -27,10 +31,23 @@ class ConcurrentCommitError(RuntimeError):
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's columns and, if it takes upserts, the never-null columns that identify a row."""
+    """A table's columns and, if it takes upserts, the never-null columns that identify a row.
+
+    The full copies of a ``bucketed`` table are laid out by that key, so changes meet them without a shuffle.
+    """
 
     schema: StructType
     key: Sequence[str] = ()
+    bucketed: bool = False
+
+    def fold(self, changes: DataFrame) -> DataFrame:
+        """One change per key that has the effect of all of its changes in the order of their ``_version``."""
+        values = [column for column in self.schema.names if column not in self.key]
+        latest = F.max_by(F.struct(*values), "_version").alias("latest")
+        return changes.groupBy(*self.key).agg(latest).select(*self.key, "latest.*")
+
+    def apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        return overlay(rows, changes, self.key)
 
 
 @dataclass(frozen=True)
@@ -42,26 +59,21 @@ class Snapshot:
 
     def read(self, name: str) -> DataFrame:
         """The table's current rows, one per key. A table that was never written is empty."""
-        spark, spec = self.store.folder.spark, self.store.tables[name]
-        full, deltas = self.parts(name)
-        rows = spark.read.schema(spec.schema).parquet(*full) if full else empty_table(spark, spec.schema)
+        spec, (full, deltas) = self.store.tables[name], self.parts(name)
+        rows = self.store.read_full(name, full)
         if not deltas:
             return rows
-        changes = spark.read.schema(schema_of(spec.schema, _version=LONG)).parquet(*deltas)
-        if len(deltas) > 1:
-            values = [column for column in spec.schema.names if column not in spec.key]
-            latest = F.max_by(F.struct(*values), "_version").alias("latest")
-            changes = changes.groupBy(*spec.key).agg(latest).select(*spec.key, "latest.*")
-        return overlay(rows, changes, spec.key)
+        changes = self.store.read_deltas(name, deltas)
+        return spec.apply(rows, spec.fold(changes) if len(deltas) > 1 else changes)
 
     def parts(self, name: str) -> tuple[list[str], list[str]]:
         """The folders that make up a table: its last full copy, if any, and the deltas since."""
         full, deltas = [], []
-        for version, uri in self.store.written(name):
-            if version in self.commits and uri.endswith(".full"):
+        for uri in (uri for version, uri in self.store.written(name) if version in self.commits):
+            if uri.endswith(".full"):
                 full, deltas = [uri], []
-            elif version in self.commits:
-                deltas.append(uri)
+            else:
+                deltas = [uri] if uri.endswith(".folded") else [*deltas, uri]
         return full, deltas
 
 
@@ -69,7 +81,8 @@ class Snapshot:
 class VersionedTables:
     """A group of tables with one writer at a time and any number of readers.
 
-    After ``max_deltas`` upserts a table is written in full again, which bounds the work of reading it.
+    After ``max_deltas`` upserts the deltas are folded into one, or into a new full copy once they are large.
+    That bounds the work of reading a table, and keeps that of writing it in proportion to the changes.
     """
 
     folder: Folder
@@ -93,18 +106,22 @@ class VersionedTables:
         # A number that a failed commit left behind is not used again, so its folders stay invisible.
         used = [version for name in self.tables for version, _ in self.written(name)]
         version = max([*used, *base.commits], default=0) + 1
-        parts = {name: ("full", rows) for name, rows in (replace or {}).items()}
-        for name, rows in (upsert or {}).items():
-            _, deltas = base.parts(name)
-            if len(deltas) < self.max_deltas:
-                parts[name] = ("delta", rows)
-            else:
-                parts[name] = ("full", overlay(base.read(name), rows, self.tables[name].key))
+        parts = {name: self._full_copy(name, rows) for name, rows in (replace or {}).items()}
+        parts |= {name: self._change(name, rows, version, *base.parts(name)) for name, rows in (upsert or {}).items()}
         run_together(self.folder.spark, [partial(self._write, name, version, *part) for name, part in parts.items()])
         if self.snapshot().commits != base.commits:
             raise ConcurrentCommitError(f"{self.folder.uri} changed while version {version} was written")
         self._marker(version).touch()
 
+    def read_full(self, name: str, full: list[str]) -> DataFrame:
+        spark, spec = self.folder.spark, self.tables[name]
+        if full and spec.bucketed:
+            return read_bucketed(Folder(spark, *full), spec.schema, spec.key)
+        return spark.read.schema(spec.schema).parquet(*full) if full else empty_table(spark, spec.schema)
+
+    def read_deltas(self, name: str, deltas: list[str]) -> DataFrame:
+        return self.folder.spark.read.schema(schema_of(self.tables[name].schema, _version=LONG)).parquet(*deltas)
+
     def written(self, name: str) -> list[tuple[int, str]]:
         """Version and URI of every folder of a table, committed or not, oldest first."""
         table = self.folder / name
@@ -123,11 +140,38 @@ class VersionedTables:
     def _marker(self, version: int) -> Folder:
         return self.folder / "_commits" / f"{version:012d}"
 
-    def _write(self, name: str, version: int, kind: str, rows: DataFrame) -> None:
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.tables[name].schema))
-        if kind == "delta":
+    def _full_copy(self, name: str, rows: DataFrame) -> tuple[str, DataFrame, int]:
+        """What to write: the kind of folder, its rows and its number of buckets, if any."""
+        spec = self.tables[name]
+        buckets = buckets_for(estimated_bytes(rows)) if spec.bucketed else 0
+        return "full", rows.repartition(buckets, *spec.key) if buckets else rows, buckets
+
+    def _change(
+        self, name: str, rows: DataFrame, version: int, full: list[str], deltas: list[str]
+    ) -> tuple[str, DataFrame, int]:
+        if len(deltas) < self.max_deltas:
+            return "delta", rows, 0
+        spark, spec = self.folder.spark, self.tables[name]
+        newest = rows.select(*spec.schema.names, F.lit(version).alias("_version"))
+        changes = spec.fold(newest.unionByName(self.read_deltas(name, deltas)))
+        size, changed = (sum(Folder(spark, uri).size_in_bytes() for uri in uris) for uris in (full, deltas))
+        if changed < REWRITE_AT_SHARE * size:
+            return "folded", changes, 0
+        merged = spec.apply(self.read_full(name, full), changes)
+        buckets = buckets_for(size + changed) if spec.bucketed else 0
+        if buckets and not (full and buckets == bucket_count(Folder(spark, *full))):
+            merged = merged.repartition(buckets, *spec.key)
+        return "full", merged, buckets
+
+    def _write(self, name: str, version: int, kind: str, rows: DataFrame, buckets: int) -> None:
+        spec, target = self.tables[name], self.folder / name / f"{version:012d}.{kind}"
+        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in spec.schema))
+        if kind != "full":
             typed = typed.withColumn("_version", F.lit(version).cast(LONG)).hint("rebalance")
-        typed.write.parquet((self.folder / name / f"{version:012d}.{kind}").uri)
+        if buckets:
+            write_bucketed(typed, target, spec.key, buckets)
+        else:
+            typed.write.parquet(target.uri)
 
 
 def overlay(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:

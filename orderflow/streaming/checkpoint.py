@@ -9,10 +9,16 @@ from pyspark.sql import functions as F
 from orderflow.schemas import LONG, TEXT, schema_of
 from orderflow.sources.folder import Folder
 
+# An entry of the offset log has a line for its version and one for its settings, then one for each source.
+_LINES_BEFORE_SOURCES = 2
+
 
 @dataclass(frozen=True)
 class Checkpoint:
-    """A checkpoint as of ``last_batch``, its newest finished micro-batch, which is -1 before the first."""
+    """A checkpoint as of ``last_batch``, its newest finished micro-batch, which is -1 before the first.
+
+    Sources are numbered from 0 in the order in which the stream names them.
+    """
 
     folder: Folder
     last_batch: int
@@ -26,23 +32,49 @@ class Checkpoint:
         planned, committed = (self.folder / log / self.last_batch for log in ("offsets", "commits"))
         return planned.modified_at(), committed.modified_at()
 
-    def offsets_after(self, batch: int) -> str:
-        """Where the only source stood at the end of a batch, in that source's own JSON form."""
-        entry = self.folder.spark.read.text((self.folder / "offsets" / batch).uri, wholetext=True)
-        return entry.first().value.splitlines()[-1]
+    def offsets_after(self, batch: int, source: int = 0) -> str | None:
+        """Where a source stood at the end of a recent batch, in its own JSON form, if it had begun by then."""
+        lines = (self.folder / "offsets" / batch).read_text().splitlines() if batch >= 0 else []
+        offsets = dict(enumerate(lines[_LINES_BEFORE_SOURCES:])).get(source, "-")
+        return None if offsets == "-" else offsets
+
+    def with_log_offset(self, rows: DataFrame, file_uri: str, source: int = 0) -> DataFrame:
+        """Add ``log_offset``: a file source's own number for the listing that found each row's file, or null."""
+        log = self.folder / "sources" / source
+        if not log.exists():
+            return rows.withColumn("log_offset", F.lit(None).cast(LONG))
+        reader = log.spark.read.schema(schema_of(path=TEXT, batchId=LONG)).option("ignoreMissingFiles", "true")
+        found = reader.json(log.uri).select(_same_spelling("path"), "batchId").distinct().toDF("_file", "log_offset")
+        joined = rows.withColumn("_file", _same_spelling(file_uri)).join(found, "_file", "left")
+        return joined.select(*rows.columns, "log_offset")
 
     def with_source_batch(self, rows: DataFrame, file_uri: str) -> DataFrame:
-        """Add the ``batch_id`` that took each row's file from a file source, or else the next one."""
+        """Add the ``batch_id`` that took each row's file from the first source, or else the next one.
+
+        A source does not count the batches in which only others had news, so its numbers are translated
+        through the offset log. Spark keeps the last hundred entries of that; older batches are counted back.
+        """
         upcoming = F.lit(self.last_batch + 1).cast(LONG)
         if self.last_batch < 0:
             return rows.withColumn("batch_id", upcoming)
-        reader = self.folder.spark.read.schema(schema_of(path=TEXT, batchId=LONG)).option("ignoreMissingFiles", "true")
-        taken = reader.json((self.folder / "sources" / 0).uri).distinct()
-        own = rows.withColumn("_file", same_spelling(file_uri))
-        joined = own.join(taken, F.col("_file") == same_spelling("path"), "left")
-        return joined.select(*rows.columns, F.coalesce("batchId", upcoming).alias("batch_id"))
+        reader = self.folder.spark.read.option("ignoreMissingFiles", "true")
+        offsets = F.get_json_object(F.split("value", "\n")[_LINES_BEFORE_SOURCES], "$.logOffset").cast(LONG)
+        first_to_reach = dict(
+            reader.text((self.folder / "offsets").uri, wholetext=True)
+            .select(offsets.alias("log_offset"), F.col("_metadata.file_name").try_cast(LONG).alias("batch_id"))
+            .dropna()
+            .groupBy("log_offset")
+            .min("batch_id")
+            .collect()
+        )
+        oldest, offset = min(first_to_reach, default=0), F.col("log_offset")
+        batch_id = F.when(offset < oldest, offset - oldest + first_to_reach.get(oldest, 0))
+        for reached, batch in sorted(first_to_reach.items()):
+            batch_id = batch_id.when(offset <= reached, batch)
+        numbered = self.with_log_offset(rows, file_uri)
+        return numbered.select(*rows.columns, batch_id.otherwise(upcoming).alias("batch_id"))
 
 
-def same_spelling(uri: str) -> Column:
+def _same_spelling(uri: str) -> Column:
     """Spark writes a URI without a host with one slash in some places and with three in others."""
     return F.replace(uri, F.lit(":///"), F.lit(":/"))

@@ -1,41 +1,43 @@
 """Recognising events that a stream has seen before, however long ago.
 
 Spark's streaming ``dropDuplicates`` keeps an arbitrary copy within a micro-batch and sends all copies of
-an id to one task. Here the state is only a count per id, which is pre-aggregated like any other. An id
-is new if all of its copies so far lie in the current micro-batch.
+an id to one task. Here the state is only a few aggregates per id, which are reduced before the shuffle like
+any others. An id is new if all of its copies so far lie in the current micro-batch.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_COPIES = "_copies_so_far"
+SO_FAR = "_so_far"
 
 
-def with_history(stream: DataFrame, tracked: Column | None = None) -> DataFrame:
-    """The stream's rows, plus in each micro-batch one counter row per event id among the ``tracked`` rows.
+def with_history(stream: DataFrame, *remembered: Column, tracked: Column | None = None) -> DataFrame:
+    """The stream's rows, plus in each micro-batch one summary row per event id among the ``tracked`` rows.
 
-    Write it in update mode, and take each micro-batch apart with ``event_rows`` and ``arrivals``.
+    A summary has the id's ``copies`` and the ``remembered`` aggregates over all micro-batches. Write the result
+    in update mode, and take each micro-batch apart with ``event_rows`` and ``arrivals``.
     """
     counted = stream if tracked is None else stream.where(tracked)
-    counters = counted.groupBy("event_id").agg(F.count("*").alias(_COPIES))
-    return stream.unionByName(counters, allowMissingColumns=True)
+    summaries = counted.groupBy("event_id").agg(F.struct(F.count("*").alias("copies"), *remembered).alias(SO_FAR))
+    return stream.unionByName(summaries, allowMissingColumns=True)
 
 
 def event_rows(batch: DataFrame) -> DataFrame:
-    """The micro-batch as it arrived, without the counter rows."""
-    return batch.where(F.col(_COPIES).isNull()).drop(_COPIES)
+    """The micro-batch as it arrived, without the summary rows."""
+    return batch.where(F.col(SO_FAR).isNull()).drop(SO_FAR)
 
 
 def arrivals(batch: DataFrame, *extras: Column, tracked: Column | None = None) -> DataFrame:
-    """Each tracked id's first row in the micro-batch, with ``is_new`` if no earlier batch held the id.
+    """Each tracked id's first row in the micro-batch, its summary, and ``is_new`` if no earlier batch held it.
 
     Rows are ordered by all columns, left to right. ``extras`` are further aggregates over an id's rows.
     """
-    is_event = F.col(_COPIES).isNull()
+    is_event = F.col(SO_FAR).isNull()
     rows = batch if tracked is None else batch.where(~is_event | tracked)
     per_id = rows.groupBy("event_id").agg(
-        F.min(F.when(is_event, F.struct(*batch.drop("event_id", _COPIES).columns))).alias("first"),
-        (F.count_if(is_event) == F.max(_COPIES)).alias("is_new"),
+        F.min(F.when(is_event, F.struct(*batch.drop("event_id", SO_FAR).columns))).alias("first"),
+        F.max(SO_FAR).alias(SO_FAR),
+        (F.count_if(is_event) == F.max(SO_FAR)["copies"]).alias("is_new"),
         *extras,
     )
     return per_id.select("*", "first.*").drop("first")

@@ -1,19 +1,22 @@
 """The three layer jobs. Each has its own checkpoint and meets the next only through stored files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from orderflow.functions.events import is_item
+from orderflow.functions.json import encode_object
 from orderflow.functions.quality import is_valid
 from orderflow.layers.bronze import parse_messages
+from orderflow.layers.corrections import corrections_for
 from orderflow.layers.gold import summarise_orders
 from orderflow.layers.silver import invalid_events, typed_and_priced, valid_events
 from orderflow.operators.dedup import first_per_key
-from orderflow.schemas import EVENT, POSITION
+from orderflow.schemas import CORRECTION, EVENT, POSITION, SILVER
 from orderflow.sources.batch_table import Batch, BatchTable, append_to_each, with_batch_id
 from orderflow.sources.folder import Folder
+from orderflow.sources.scratch import release
 from orderflow.streaming import history
 from orderflow.streaming.sinks import append_to_folder, for_each_batch, read_once
 
@@ -40,39 +43,87 @@ def start_silver(
     *,
     unique: bool = False,
     keep_unidentified: bool = False,
+    corrections: BatchTable | None = None,
 ) -> StreamingQuery:
     """Split each micro-batch between Silver and the quarantine, with one row per event id on each side.
 
     An event that is sent again in a later batch is stored again, unless ``unique`` is set, which costs
     state per event id and cannot be changed under an existing checkpoint. A batch's rows without an id
-    count as one event, unless ``keep_unidentified`` is set.
+    count as one event, unless ``keep_unidentified`` is set. With ``unique`` and ``corrections``, the copy
+    that was sent first counts even if it arrives last.
     """
 
     def store(batch: Batch, rows: DataFrame, accepted: DataFrame) -> None:
         invalid = with_batch_id(invalid_events(rows), batch.batch_id)
         exempt = F.col("event_id").isNull() & keep_unidentified
         rejected = first_per_key(invalid.where(~exempt), _EVENT_IN_BATCH).unionByName(invalid.where(exempt))
-        append_to_each(batch, (quarantine, rejected), (silver, typed_and_priced(accepted)))
+        append_to_each(batch, (quarantine, rejected), (silver, accepted))
 
     def write_first_of_batch(rows: DataFrame, batch: Batch) -> None:
-        store(batch, rows, first_per_key(with_batch_id(valid_events(rows), batch.batch_id), _EVENT_IN_BATCH))
+        with read_once(rows, eagerly=False):
+            first = first_per_key(with_batch_id(valid_events(rows), batch.batch_id), _EVENT_IN_BATCH)
+            store(batch, rows, typed_and_priced(first))
+
+    if not unique:
+        return for_each_batch(bronze, write_first_of_batch, checkpoint, every)
+
+    # Events that were merged into Silver pass through once, only so that the state knows their ids.
+    merged = silver.read_merged_stream().select("event_id", F.lit(True).alias("merged"))
+    events = bronze.unionByName(merged, allowMissingColumns=True).withColumn("arrived_at", F.current_timestamp())
+    is_sent = F.col("merged").isNull()
+    tracked = is_valid() | ~is_sent
 
     def write_first_ever(rows: DataFrame, batch: Batch) -> None:
-        with read_once(rows):
-            store(batch, history.event_rows(rows), history.arrivals(rows, tracked=is_valid()).where("is_new"))
+        with read_once(rows, eagerly=False):
+            # This one action also reads the micro-batch, and so advances the state, ahead of the writes.
+            disputed = rows.agg(F.bool_or(_is_disputed() if corrections else F.lit(False))).first()[0]
+            first = typed_and_priced(history.arrivals(rows, tracked=tracked).where(is_sent), F.col("arrived_at"))
+            store(batch, history.event_rows(rows).where(is_sent), first.where("is_new"))
+            if disputed:
+                _correct(first.where(_is_disputed()), silver, corrections, batch)
 
-    if unique:
-        return for_each_batch(history.with_history(bronze, tracked=is_valid()), write_first_ever, checkpoint, every)
-    return for_each_batch(bronze, write_first_of_batch, checkpoint, every)
+    remembered = _about_copies() if corrections else []
+    stream = history.with_history(events, *remembered, tracked=tracked)
+    return for_each_batch(stream, write_first_ever, checkpoint, every)
 
 
 def start_gold(silver: DataFrame, gold: BatchTable, checkpoint: Folder, every: str | None = None) -> StreamingQuery:
-    """Append each micro-batch's sums per order to Gold. An order that spans batches has a row in each."""
+    """Append each micro-batch's sums per order to Gold. An order that spans batches has a row in each.
+
+    ``silver`` may include corrections, whose sums can be negative.
+    """
 
     def write(rows: DataFrame, batch: Batch) -> None:
         gold.append(summarise_orders(with_batch_id(rows, batch.batch_id), "batch_id"), batch)
 
     # Nothing inside ``foreachBatch`` is pushed down to the scan, so rows and columns are narrowed here.
-    items = silver.where(is_item())
-    items = items.drop("event_id", "product_id", "unit_price", "event_timestamp", "processing_timestamp")
+    items = silver.where(is_item()).drop("event_id", "product_id", "unit_price", "event_timestamp")
+    if "is_reversal" not in items.columns:
+        items = items.drop("processing_timestamp")
     return for_each_batch(items, write, checkpoint, every)
+
+
+def _about_copies() -> list[Column]:
+    """What the state keeps per event id to notice that the wrong copy has been stored."""
+    content = F.xxhash64(encode_object(*EVENT.names))
+    return [
+        F.min(F.struct(*POSITION.names, "arrived_at"))["arrived_at"].alias("first_sent_seen"),
+        F.min("arrived_at").alias("first_seen"),
+        F.max("arrived_at").alias("last_seen"),
+        (F.min(content) != F.max(content)).alias("copies_differ"),
+    ]
+
+
+def _is_disputed() -> Column:
+    """Whether a known id's copies differ, and the one that was sent first has only just arrived."""
+    so_far = F.col(history.SO_FAR)
+    is_known = so_far["first_seen"] < so_far["last_seen"]
+    return is_known & so_far["copies_differ"] & (so_far["first_sent_seen"] == so_far["last_seen"])
+
+
+def _correct(earlier_copies: DataFrame, silver: BatchTable, corrections: BatchTable, batch: Batch) -> None:
+    before = corrections.read([other for other in corrections.batches() if other != batch])
+    stored = silver.read().unionByName(before, allowMissingColumns=True).select(*CORRECTION.names)
+    signed = corrections_for(earlier_copies.select(*SILVER.names, f"{history.SO_FAR}.first_seen"), stored)
+    corrections.append(signed, batch)
+    release(signed)

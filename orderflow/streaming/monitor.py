@@ -4,21 +4,24 @@ The monitor compares each stream's checkpoint with its input. It needs nothing f
 process, so it can run anywhere and also notices a job that has died.
 """
 
+import json
 import logging
 from dataclasses import astuple, dataclass, replace
 from datetime import UTC, datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType
 
+from orderflow.functions.amounts import sum_or_zero
 from orderflow.functions.timestamps import MINUTE
 from orderflow.lakehouse import Lakehouse
 from orderflow.schemas import INSTANT, LONG, TEXT, schema_of
 from orderflow.sources.folder import Folder
 from orderflow.sources.tables import local_table
 from orderflow.sources.topics import KafkaTopic, Topic
-from orderflow.streaming.checkpoint import Checkpoint, same_spelling
+from orderflow.streaming.checkpoint import Checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +39,14 @@ HEALTH = schema_of(
 )
 
 
+class Progress(NamedTuple):
+    """One source of a stream: its rows in the last batch, those that wait, and since when in Unix milliseconds."""
+
+    handled: int = 0
+    waiting: int = 0
+    waiting_since: int | None = None
+
+
 @dataclass(frozen=True)
 class Reading:
     """One stream at one moment. The figures about its last batch are None until it has finished one."""
@@ -98,13 +109,10 @@ class LagMonitor:
 
     def _measure(self, stream: str, now: datetime) -> Reading:
         checkpoint = Checkpoint.read(self.lakehouse.checkpoint(stream))
-        waiting = F.col("waiting")
-        handled, backlog, oldest = (
-            self._recent_input(stream, checkpoint)
-            .agg(F.count_if(~waiting), F.count_if(waiting), F.min(F.when(waiting, F.unix_millis("arrived_at"))))
-            .first()
-        )
-        backlog_seconds = now.timestamp() - oldest / 1000 if backlog else 0.0
+        sources = self._progress(stream, checkpoint)
+        handled, backlog = sum(source.handled for source in sources), sum(source.waiting for source in sources)
+        ages = (now.timestamp() - source.waiting_since / 1000 for source in sources if source.waiting_since is not None)
+        backlog_seconds = max(ages, default=0.0)
         if checkpoint.last_batch < 0:
             return Reading(0, 0, None, None, backlog, backlog_seconds)
         began, ended = checkpoint.last_batch_times()
@@ -112,39 +120,62 @@ class LagMonitor:
         silence = (now - ended).total_seconds()
         return Reading(checkpoint.last_batch + 1, handled, pace, silence, backlog, backlog_seconds)
 
-    def _recent_input(self, stream: str, checkpoint: Checkpoint) -> DataFrame:
-        """``arrived_at`` and ``waiting`` for the rows of the last finished batch and all rows after it."""
+    def _progress(self, stream: str, checkpoint: Checkpoint) -> list[Progress]:
+        """The progress of each source of a stream, in the order in which the lakehouse wires them."""
+        shop = self.lakehouse
         if stream == "gold":
-            return _recent_file_rows(self.lakehouse.silver.read_files(), checkpoint)
-        if stream == "silver":
-            return _recent_file_rows(self.lakehouse.read_bronze(), checkpoint)
-        if isinstance(self.topic, KafkaTopic):
-            return _recent_messages(self.topic, checkpoint)
-        return _recent_file_rows(self.topic.read(), checkpoint)
-
-
-def _recent_file_rows(rows: DataFrame, checkpoint: Checkpoint) -> DataFrame:
-    """Files are picked from the listing, so that a check opens none of the history."""
-    listing = local_table(rows.sparkSession, zip(rows.inputFiles()), schema_of(uri=TEXT))
-    batches = checkpoint.with_source_batch(listing, "uri").where(F.col("batch_id") >= checkpoint.last_batch)
-    recent = dict(batches.select(same_spelling("uri"), "batch_id").collect())
-    waiting = [uri for uri, batch in recent.items() if batch > checkpoint.last_batch]
-    file = same_spelling("_metadata.file_path")
-    return rows.where(file.isin(list(recent))).select(
-        F.col("_metadata.file_modification_time").alias("arrived_at"), file.isin(waiting).alias("waiting")
-    )
-
-
-def _recent_messages(topic: KafkaTopic, checkpoint: Checkpoint) -> DataFrame:
-    def offsets_after(batch: int) -> str:
-        return checkpoint.offsets_after(batch) if batch >= 0 else topic.options.get("startingOffsets", "earliest")
-
-    def between(start: str, end: str, waiting: bool) -> DataFrame:
-        messages = replace(topic, options={**topic.options, "startingOffsets": start, "endingOffsets": end}).read()
-        return messages.select(F.col("msg_time").alias("arrived_at"), F.lit(waiting).alias("waiting"))
-
-    reached = offsets_after(checkpoint.last_batch)
-    backlog = between(reached, "latest", waiting=True)
-    if checkpoint.last_batch < 0:
-        return backlog
-    return backlog.unionByName(between(offsets_after(checkpoint.last_batch - 1), reached, waiting=False))
+            sources = [(table.folder, table.read_files()) for table in (shop.silver, shop.corrections)]
+        elif stream == "silver":
+            sources = [(shop.bronze, shop.read_bronze()), (shop.released.folder, shop.released.read_files())]
+        elif isinstance(self.topic, KafkaTopic):
+            return [_broker_progress(self.topic, checkpoint)]
+        else:
+            sources = [(self.topic.folder, self.topic.read())]
+        return [_file_progress(folder, rows, checkpoint, number) for number, (folder, rows) in enumerate(sources)]
+
+
+def _file_progress(folder: Folder, rows: DataFrame, checkpoint: Checkpoint, source: int) -> Progress:
+    """Spark matches the listing with the source's log, and then counts rows in the recent files only."""
+    if not folder.size_in_bytes():
+        return Progress()
+    ends = (checkpoint.offsets_after(checkpoint.last_batch - back, source) for back in (1, 0))
+    before, reached = (json.loads(offsets)["logOffset"] if offsets else -1 for offsets in ends)
+    offset, arrived_at = F.coalesce("log_offset", F.lit(reached + 1)), F.col("_metadata.file_modification_time")
+    about_file = (F.col("_metadata.file_path").alias("file"), F.unix_millis(arrived_at).alias("arrived"))
+
+    def recent(files: DataFrame) -> DataFrame:
+        return checkpoint.with_log_offset(files, "file", source).where(offset > before)
+
+    listing = folder.spark.read.load(folder.uri, format="binaryFile", recursiveFileLookup=True).select(*about_file)
+    since = recent(listing).agg(F.min("arrived")).first()[0]
+    if since is None:
+        return Progress()
+    sizes = rows.where(arrived_at >= F.timestamp_millis(F.lit(since))).groupBy(*about_file).count()
+    waits = offset > reached
+    counts = (sum_or_zero(F.when(condition, F.col("count"))) for condition in (~waits, waits))
+    return Progress(*recent(sizes).agg(*counts, F.min(F.when(waits, F.col("arrived")))).first())
+
+
+def _broker_progress(topic: KafkaTopic, checkpoint: Checkpoint) -> Progress:
+    """Offsets are subtracted, and only each partition's oldest waiting message is read.
+
+    Before the first commit the checkpoint has no offsets, so then the backlog has to be counted.
+    """
+
+    def between(start: str | None, end: str) -> tuple[int, int | None]:
+        bounds = {"startingOffsets": start or topic.options.get("startingOffsets", "earliest"), "endingOffsets": end}
+        messages = replace(topic, options={**topic.options, **bounds}).read()
+        return messages.agg(F.count("*"), F.min(F.unix_millis("msg_time"))).first()
+
+    def by_partition(offsets: str) -> dict[str, int]:
+        return json.loads(offsets)[topic.name]
+
+    before, reached = (checkpoint.offsets_after(checkpoint.last_batch - back) for back in (1, 0))
+    if not reached:
+        return Progress(0, *between(None, "latest"))
+    latest = by_partition(topic.latest_offsets())
+    done = dict.fromkeys(latest, 0) | by_partition(reached)
+    handled = sum(done.values()) - sum(by_partition(before).values()) if before else between(None, reached)[0]
+    one_further = {partition: min(done[partition] + 1, end) for partition, end in latest.items()}
+    _, since = between(json.dumps({topic.name: done}), json.dumps({topic.name: one_further}))
+    return Progress(handled, sum(latest.values()) - sum(done.values()), since)

@@ -9,13 +9,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderflow.functions.events import of_type
 from orderflow.functions.timestamps import HOUR, shifted
-from orderflow.schemas import INSTANT, ORDER_SHIPPED, PAYMENT_COMPLETED, TEXT, schema_of
+from orderflow.schemas import INSTANT, LONG, ORDER_SHIPPED, PAYMENT_COMPLETED, TEXT, schema_of
 from orderflow.sources.folder import Folder
+from orderflow.sources.tables import local_table
 from orderflow.sources.versioned import TableSpec, VersionedTables, overlay
 from orderflow.streaming.sinks import for_each_batch, read_once
 
 ALERT = schema_of(order_id=TEXT, paid_seen=INSTANT, deadline=INSTANT, shipped_seen=INSTANT)
-_TABLES = {"alerts": TableSpec(ALERT, key=["order_id"]), "waiting": TableSpec(ALERT)}
+_CLOCK = schema_of(now=LONG)
+_TABLES = {"alerts": TableSpec(ALERT, key=["order_id"]), "waiting": TableSpec(ALERT), "clock": TableSpec(_CLOCK)}
+_NOT_SHIPPED_IN_TIME = "shipped_seen IS NULL OR shipped_seen > deadline"
 
 
 @dataclass(frozen=True)
@@ -24,7 +27,8 @@ class OverdueShipments:
 
     The clock is the newest processing time in the feed, since senders' clocks are unreliable. Paid orders
     wait in a table until they ship or fall due, so an order is reported even if it never gets another
-    event, and a micro-batch revisits only those. A shipment that comes after the alert is added to it.
+    event, and a micro-batch revisits only those. A shipment that comes after the alert is added to it,
+    or withdraws it if it was in time, so the feed's files may arrive in any order.
     """
 
     within: timedelta = 72 * HOUR
@@ -45,17 +49,23 @@ class OverdueShipments:
         return for_each_batch(orders, lambda rows, _: _raise_alerts(rows, tables), folder / "checkpoint", every)
 
     def read(self, folder: Folder) -> DataFrame:
-        return VersionedTables(folder, _TABLES).read("alerts")
+        return VersionedTables(folder, _TABLES).read("alerts").where(_NOT_SHIPPED_IN_TIME)
 
 
 def _raise_alerts(changed_orders: DataFrame, tables: VersionedTables) -> None:
-    with read_once(changed_orders):
-        now = changed_orders.agg(F.max(F.unix_micros("last_processed"))).first()[0]
+    with read_once(changed_orders, eagerly=False):
+        before = tables.snapshot()
+        times = before.read("clock").union(changed_orders.select(F.unix_micros("last_processed")))
+        now = times.agg(F.max("now")).first()[0]
         if now is None:
             return
-        before = tables.snapshot()
         paid = overlay(before.read("waiting"), changed_orders.where("paid_seen IS NOT NULL"), ["order_id"])
-        at_risk = paid.where("shipped_seen IS NULL OR shipped_seen > deadline")
-        is_due = F.unix_micros("deadline") < now
-        waiting = at_risk.where(~is_due).hint("rebalance")
-        tables.commit(upsert={"alerts": at_risk.where(is_due)}, replace={"waiting": waiting}, based_on=before)
+        at_risk, is_due = paid.where(_NOT_SHIPPED_IN_TIME), F.unix_micros("deadline") < now
+        in_time = paid.where("shipped_seen <= deadline").where(is_due)
+        withdrawn = in_time.join(before.read("alerts"), "order_id", "left_semi")
+        clock = local_table(tables.folder.spark, [(now,)], _CLOCK).coalesce(1)
+        tables.commit(
+            upsert={"alerts": at_risk.where(is_due).unionByName(withdrawn)},
+            replace={"waiting": at_risk.where(~is_due).hint("rebalance"), "clock": clock},
+            based_on=before,
+        )

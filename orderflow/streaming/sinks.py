@@ -40,10 +40,15 @@ def for_each_batch(
 
 
 @contextmanager
-def read_once(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a micro-batch for several uses, so that its source and state are read only once."""
+def read_once(batch: DataFrame, eagerly: bool = True) -> Iterator[DataFrame]:
+    """Keep a micro-batch for several uses, so that its source and state are read only once.
+
+    Unless it is read ``eagerly``, the first use reads it, which for a stateful stream must then see all rows.
+    """
     try:
-        batch.persist().count()
+        batch.persist()
+        if eagerly:
+            batch.count()
         yield batch
     finally:
         batch.unpersist()

@@ -1,24 +1,27 @@
 """The warehouse's stored tables and the jobs that change them."""
 
 import logging
+import time
 from collections.abc import Sequence
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from orderflow.operators.ordered import with_row_numbers
+from orderflow.operators.ordered import sorted_and_numbered
 from orderflow.schemas import BATCH, LONG, ORDER_TOTALS, STAGING, TEXT, schema_of
 from orderflow.sources.batch_table import Batch, BatchTable, with_run_id
 from orderflow.sources.folder import Folder
-from orderflow.sources.scratch import materialize
+from orderflow.sources.scratch import materialize, release
 from orderflow.sources.tables import empty_table, local_table
 from orderflow.sources.versioned import TableSpec, VersionedTables
 from orderflow.warehouse import merge
+from orderflow.warehouse.totals import TOTALS, RunningTotals, show_in_catalog
 
 log = logging.getLogger(__name__)
 
 TABLES = {
-    "totals": TableSpec(ORDER_TOTALS, key=["order_id"]),
+    "totals": TOTALS,
     "ledger": TableSpec(BATCH),
     "staging": TableSpec(STAGING),
     # Orders whose amount the last rebuild could only sum in part.
@@ -37,8 +40,9 @@ class Warehouse:
         self.tables = tables
 
     @classmethod
-    def at(cls, folder: Folder) -> "Warehouse":
-        return cls(VersionedTables(folder, TABLES))
+    def at(cls, folder: Folder, netting: bool = False) -> "Warehouse":
+        """The warehouse in a folder. ``netting``, see ``RunningTotals``, must be the same whenever it is opened."""
+        return cls(VersionedTables(folder, TABLES | {"totals": replace(TOTALS, netting=netting)}))
 
     def totals(self) -> DataFrame:
         return self.tables.read("totals")
@@ -57,6 +61,13 @@ class Warehouse:
     def restore(self, **exports: DataFrame) -> None:
         """Replace the named tables with exported rows, for example ``totals`` and ``ledger``."""
         self.tables.commit(replace={name: with_run_id(rows) for name, rows in exports.items()})
+        self._refresh_names()
+
+    def name_in_sql(self, namespace: str) -> None:
+        """Make totals and ledger readable by name in the session's catalog. Every later load keeps that current."""
+        self.create_if_missing()
+        show_in_catalog(self.tables.snapshot(), namespace)
+        (self._namespaces / namespace).touch()
 
     def stage(self, gold: DataFrame) -> DataFrame:
         """Replace staging with the rows of finished Gold files. A row without a batch fails the job."""
@@ -67,33 +78,31 @@ class Warehouse:
 
     def load(self, gold: DataFrame) -> int:
         """Stage Gold rows, add the batches that the ledger lacks to the totals, and return their number."""
+        started = time.perf_counter()
         self.create_if_missing()
         staged = self.stage(gold)
         before = self.tables.snapshot()
         ledger = before.read("ledger")
         new_batches = merge.pending_batches(staged, ledger)
-        count = new_batches.count()
+        count, newest = new_batches.agg(F.count("*"), F.max("batch_id")).first()
         if not count:
-            log.info("no new batches")
-            return 0
-        changed = merge.changed_totals(before.read("totals"), merge.pending_rows(staged, ledger))
+            return self._nothing_new()
+        increments, merged = self._totals.increments(merge.pending_rows(staged, ledger)), Observation()
+        increments = increments.observe(merged, F.count("*").alias("orders"))
         self.tables.commit(
-            upsert={"totals": changed}, replace={"ledger": _extended(ledger, new_batches)}, based_on=before
+            upsert={"totals": increments}, replace={"ledger": _extended(ledger, new_batches)}, based_on=before
         )
-        log.info("merged %d batches", count)
+        self._refresh_names()
+        orders, seconds = merged.get["orders"], time.perf_counter() - started
+        log.info("merged %d batches, up to number %d, into %d orders in %.1f s", count, newest, orders, seconds)
         return count
 
     def load_new(self, gold: BatchTable) -> int:
         """Load from the Gold job's table, opening only complete batches that the ledger lacks."""
-        listed = local_table(gold.folder.spark, gold.listed(), BATCH)
+        listed = local_table(gold.folder.spark, gold.batches(), BATCH)
         # One row per waiting micro-batch: a part of the folder listing, not of the data.
-        unknown = map(Batch._make, merge.pending_rows(listed, self.ledger()).collect())
-        waiting = list(filter(gold.is_complete, unknown))
-        if not waiting:
-            self.create_if_missing()
-            log.info("no new batches")
-            return 0
-        return self.load(read_gold_batches(gold, waiting))
+        waiting = list(map(Batch._make, merge.pending_rows(listed, self.ledger()).collect()))
+        return self.load(read_gold_batches(gold, waiting)) if waiting else self._nothing_new()
 
     def register(self, gold: DataFrame) -> int:
         """Record finished batches in the ledger without merging them, and return how many were absent."""
@@ -103,12 +112,16 @@ class Warehouse:
         count = absent.count()
         if count:
             self.tables.commit(replace={"ledger": _extended(ledger, absent)}, based_on=before)
+        self._refresh_names()
         return count
 
     def rebuild(self, gold: DataFrame) -> None:
         """Replace totals and ledger with what the finished Gold files say, counting replayed rows once."""
         finished = with_run_id(merge.finished_rows(gold))
-        totals = materialize(merge.rebuilt_totals(finished))
+        totals = merge.rebuilt_totals(finished)
+        if self._totals.netting:
+            totals = totals.where("total_items != 0").withColumn("total_amount", F.nullifzero("total_amount"))
+        totals = materialize(totals)
         self.tables.commit(
             replace={
                 "totals": totals,
@@ -116,6 +129,27 @@ class Warehouse:
                 "ledger": finished.select(*BATCH.names).distinct(),
             }
         )
+        release(totals)
+        self._refresh_names()
+
+    @property
+    def _totals(self) -> RunningTotals:
+        return self.tables.tables["totals"]
+
+    @property
+    def _namespaces(self) -> Folder:
+        return self.tables.folder / "_namespaces"
+
+    def _nothing_new(self) -> int:
+        self.create_if_missing()
+        # The last load may have failed between its commit and this step.
+        self._refresh_names()
+        log.info("no new batches")
+        return 0
+
+    def _refresh_names(self) -> None:
+        for namespace in self._namespaces.names():
+            show_in_catalog(self.tables.snapshot(), namespace)
 
 
 def read_gold_batches(gold: BatchTable, batches: Sequence[Batch]) -> DataFrame:
@@ -136,8 +170,7 @@ def read_gold_files(folder: Folder) -> DataFrame:
 
 def export_totals(totals: DataFrame) -> DataFrame:
     """All totals in ascending order of id, numbered from 1."""
-    numbered = with_row_numbers(totals, ["order_id"], "row_no")
-    return numbered.select("row_no", *ORDER_TOTALS.names).orderBy("order_id")
+    return sorted_and_numbered(totals, "order_id", "row_no").select("row_no", *ORDER_TOTALS.names)
 
 
 def _extended(ledger: DataFrame, new_batches: DataFrame) -> DataFrame:

@@ -6,9 +6,8 @@ Gold rows and ledger entries carry ``run_id`` and ``batch_id``, which together g
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderflow.functions.amounts import as_total, strict_sum, sum_amounts
+from orderflow.functions.amounts import as_total, sum_amounts
 from orderflow.operators.lookup import look_up
-from orderflow.operators.ordered import with_row_numbers
 from orderflow.schemas import BATCH, ORDER_TOTALS
 
 
@@ -40,24 +39,6 @@ def batch_sums(gold: DataFrame) -> DataFrame:
     )
 
 
-def add_up(terms: DataFrame) -> DataFrame:
-    """Total each order's batch sums as if they were merged one by one, oldest first.
-
-    An unknown term makes the total unknown for good, and the newest batch names the customer. A term
-    without a batch is an opening balance.
-    """
-    return terms.groupBy("order_id").agg(
-        F.max_by("customer_id", F.struct(*BATCH.names)).alias("customer_id"),
-        strict_sum("total_items").alias("total_items"),
-        as_total(strict_sum("total_amount")).alias("total_amount"),
-    )
-
-
-def changed_totals(totals: DataFrame, pending: DataFrame) -> DataFrame:
-    """The new totals of the orders that the pending rows touch, for all batches in one pass."""
-    return add_up(_with_opening_balances(totals, pending))
-
-
 def merge_changes(totals: DataFrame, pending: DataFrame) -> DataFrame:
     """What each pending batch does to each of its orders, with the totals before and after.
 
@@ -89,7 +70,8 @@ def merge_queue(pending: DataFrame) -> DataFrame:
     sizes = pending.groupBy(*BATCH.names).agg(
         F.count("*").alias("row_count"), F.count_distinct("order_id").alias("order_count")
     )
-    queue = with_row_numbers(sizes, BATCH.names, "merge_order")
+    # One row per batch, so a single window is small.
+    queue = sizes.withColumn("merge_order", F.row_number().over(Window.orderBy(*BATCH.names)).cast("long"))
     return queue.select(*BATCH.names, "merge_order", "row_count", "order_count")
 
 

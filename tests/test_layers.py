@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from orderflow.layers import maintenance
 from orderflow.layers.gold import summarise_orders
-from orderflow.layers.inspection import CopyMismatchError, copy_verified, inspect_layer, verify_copy
+from orderflow.layers.inspection import CopyMismatchError, check_schema, copy_verified, inspect_layer, verify_copy
 from orderflow.layers.silver import invalid_events, refine, valid_events, with_reasons
 from orderflow.schemas import EVENT, ORDER_CREATED, PAYMENT_COMPLETED, SILVER
-from orderflow.sources.batch_table import BatchTable
+from orderflow.sources.batch_table import Batch, BatchTable
 from orderflow.streaming import jobs
 from tests.rows import START, at, event, silver_event, table, values
 
@@ -49,8 +49,10 @@ def test_only_iso_times_are_read_and_no_offset_means_utc(spark):
     moment = datetime(2025, 3, 9, 2, 30, tzinfo=UTC)
     readable = ["2025-03-09T02:30:00", " 2025-03-09 02:30:00.0000001Z ", "2025-03-09T08:00:00+05:30"]
     short = ["2025-03-09T02:30", "2025-03-09T04:30+0200", "2025-03-08T19:30:00-07"]
+    short += ["2025-03-09T02:30:00,000Z", "20250309T023000Z", "20250309T0230", "2025-03-09T08+05:30"]
     unreadable = ["", "n/a", "12:30", "2025", "09/03/2025 02:30", "1741487400000", "2025-02-30T00:00:00Z"]
-    expected = dict.fromkeys(readable + short, moment) | dict.fromkeys(unreadable) | {"2025-03-03": START}
+    expected = dict.fromkeys(readable + short, moment) | dict.fromkeys(unreadable)
+    expected |= {"2025-03-03": START, "2025-03-03T02": at(hours=2), "2025-03-03T00:00:00,25": at(seconds=0.25)}
     events = table(spark, EVENT, *(event(text, event_timestamp=text) for text in expected))
     assert dict(values(refine(events), "event_id", "event_timestamp")) == expected
 
@@ -75,11 +77,11 @@ def test_a_second_backfill_replaces_the_first(spark, folder):
 
 
 def test_merging_twice_doubles_neither_silver_nor_the_quarantine(spark, lakehouse):
-    bronze = table(spark, EVENT, event(), event(None), dict.fromkeys(EVENT.names))
+    bronze = table(spark, EVENT, event(), event(None), event(None), dict.fromkeys(EVENT.names))
     for _ in range(2):
         maintenance.merge_new_events(bronze, lakehouse.silver, lakehouse.quarantine)
     assert values(lakehouse.read("silver"), "event_id") == ["e1"]
-    assert values(lakehouse.read("quarantine"), "order_id") == [None, "o1"]
+    assert values(lakehouse.read("quarantine"), "order_id") == [None, "o1", "o1"]
 
 
 def test_reprocessing_releases_an_event_once_for_the_silver_job(spark, folder, lakehouse):
@@ -109,6 +111,19 @@ def test_inspection_shows_size_types_and_twenty_uncut_rows(spark):
     assert "p" * 500 in str(report)
 
 
+def test_a_layer_is_checked_with_the_schema_of_its_files(spark, lakehouse):
+    rows = table(spark, SILVER, silver_event()).withColumnRenamed("product_id", "sku")
+    drifted = rows.withColumn("quantity", F.col("quantity").cast("long"))
+    BatchTable(lakehouse.silver.folder, drifted.schema).append(drifted, Batch("run", 0))
+    departures = check_schema("silver", lakehouse.read_as_stored("silver")).where("status != 'ok'")
+    assert values(departures.drop("layer")) == [
+        ("product_id", None, "string", "missing", 0),
+        ("quantity", "bigint", "int", "retyped", 1),
+        ("sku", "string", None, "undeclared", 1),
+    ]
+    assert set(values(check_schema("quarantine", lakehouse.read_as_stored("quarantine")), "status")) == {"ok"}
+
+
 def test_a_copy_replaces_earlier_content_only_on_request(spark, folder):
     rows = table(spark, SILVER, silver_event(), silver_event(), silver_event("", product_id=None))
     copy_verified(spark.range(3), folder)

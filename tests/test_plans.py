@@ -1,12 +1,16 @@
 """Every plan against its SQL statement, and the shape of the physical plans."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from orderflow.plans.catalog import available_plans
 from orderflow.plans.statements import statement, statement_names
 from orderflow.sources.tables import read_table
 from orderflow.sources.topics import ArchivedTopic
 from orderflow.streaming.replay import Replay
+from tests.awkward_tables import write_awkward_tables
 from tests.comparison import assert_matches_sql
 
 PLANS = available_plans()
@@ -18,6 +22,15 @@ DAILY_JOBS = [
     "warehouse_incremental_load",
     "medallion_end_to_end",
 ]
+_RUNS_STREAMS = ("stream", "restart", "evolution", "end_to_end", "checkpoint_reset")
+BATCH_PLANS = [name for name in PLANS if not any(part in name for part in _RUNS_STREAMS)]
+
+
+def failures(check, names: list[str]) -> dict[str, BaseException]:
+    """Run a check for several plans side by side, as each one leaves most cores idle."""
+    with ThreadPoolExecutor(4) as pool:
+        runs = {name: pool.submit(check, name) for name in names}
+    return {name: run.exception() for name, run in runs.items() if run.exception()}
 
 
 @pytest.mark.parametrize("name", statement_names())
@@ -36,8 +49,46 @@ def test_job_matches_its_sql_on_sample_data(spark, samples, name):
     assert_matches_sql(PLANS[name](spark, data_dir), statement(name), data_dir)
 
 
+def test_batch_plans_match_their_sql_when_every_join_is_shuffled(spark, awkward, as_if_large):
+    def check(name: str) -> None:
+        assert_matches_sql(PLANS[name](spark, awkward), statement(name), awkward)
+
+    assert failures(check, [name for name in statement_names() if name in BATCH_PLANS]) == {}
+
+
+def test_batch_plans_run_on_empty_tables(spark, tmp_path):
+    def check(name: str) -> None:
+        result = PLANS[name](spark, empty)
+        if name in statement_names():
+            assert_matches_sql(result, statement(name), empty)
+        else:
+            result.collect()
+
+    empty = write_awkward_tables(tmp_path, with_rows=False)
+    assert failures(check, BATCH_PLANS) == {}
+
+
+@pytest.mark.parametrize(("name", "column"), [("order_event_replay", "l_orderkey"), ("duplicate_event_audit", "event_id")])
+def test_the_large_table_is_scanned_once(spark, awkward, as_if_large, capsys, name, column):
+    PLANS[name](spark, awkward).explain("formatted")
+    scans = [line for line in capsys.readouterr().out.splitlines() if line.startswith("ReadSchema")]
+    assert sum(column in scan for scan in scans) == 1
+
+
+def test_anomaly_scores_scan_silver_only_for_events_and_prices(spark, awkward, as_if_large, monkeypatch):
+    def counting(writer, *args, write=DataFrameWriter.parquet, **options) -> None:
+        scans.append(writer._df._jdf.queryExecution().optimizedPlan().toString().count("Relation [event_id"))
+        write(writer, *args, **options)
+
+    scans = []
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting)
+    result = PLANS["order_anomaly_scores"](spark, awkward)
+    assert sum(scans) == 2 and not any("silver_events" in file for file in result.inputFiles())
+
+
 def test_totals_do_not_depend_on_how_the_messages_are_cut(spark, awkward, lakehouse):
-    replay = Replay.in_order(read_table(spark, awkward, "order_messages"), "msg_time", deliveries=2)
+    newest_first = read_table(spark, awkward, "order_messages").selectExpr("*", "-unix_micros(msg_time) AS age")
+    replay = Replay.in_order(newest_first, "age", deliveries=2)
     while replay.remaining:
         replay.deliver()
         assert lakehouse.catch_up(ArchivedTopic(replay.arrived)) == 1

@@ -6,7 +6,7 @@ import pytest
 from orderflow.schemas import LONG, MESSAGE, TEXT, schema_of
 from orderflow.session import default_settings
 from orderflow.sources.batch_table import Batch, BatchTable
-from orderflow.sources.scratch import scratch_folder
+from orderflow.sources.scratch import materialize, release, scratch_folder
 from orderflow.sources.tables import local_table
 from orderflow.sources.topics import KafkaTopic, open_topic
 from orderflow.sources.versioned import ConcurrentCommitError, TableSpec, VersionedTables
@@ -38,6 +38,7 @@ def test_a_repeated_batch_keeps_its_first_rows_and_file_names(folder, pairs):
 def test_empty_and_unpublished_batches_are_invisible(folder, pairs):
     table = BatchTable(folder, PAIRS)
     table.append(pairs(), FIRST)
+    assert folder.names() == []
     table.write_aside(pairs(x=1), Batch("run", 1))
     assert table.batches() == values(table.read()) == values(table.read_files()) == []
 
@@ -47,7 +48,7 @@ def test_a_move_that_broke_off_is_hidden_and_then_finished(folder, pairs):
     rows = pairs(x=1, y=2).repartitionByRange(2, "key")
     table.write_aside(rows, FIRST)
     target = Path((folder / "run_id=run" / "batch_id=0").create().uri)
-    moved, _ = Path(folder.uri).glob("_attempts/**/*.parquet")
+    moved, _ = Path(folder.uri).glob("_attempt-*/**/*.parquet")
     moved.rename(target / moved.name)
     assert table.batches() == []
     table.append(rows, FIRST)
@@ -84,6 +85,15 @@ def test_a_commit_from_a_stale_snapshot_is_refused(tables, pairs):
     assert values(tables.read("a")) == [("x", 1)]
 
 
+def test_only_scratch_tables_are_released(spark, folder):
+    spark.range(3).write.parquet(folder.uri)
+    given = spark.read.parquet(folder.uri)
+    scratch = materialize(given)
+    [file, *_] = scratch.inputFiles()
+    release(given, scratch)
+    assert folder.exists() and not Path(file.removeprefix("file://")).exists()
+
+
 def test_a_cluster_must_name_its_shared_scratch_folder():
     cluster = MagicMock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from orderflow.lakehouse import Lakehouse
+from orderflow.plans.live import stream_lag_monitor
 from orderflow.plans.recovery import FailsAfterPublishing, FailsBeforePublishing
 from orderflow.schemas import EVENT, ORDER_SHIPPED, ORDER_TOTALS, PAYMENT_COMPLETED, SILVER
 from orderflow.sources.batch_table import Batch, BatchTable
@@ -17,8 +18,10 @@ from orderflow.sources.folder import Folder
 from orderflow.sources.topics import JsonLinesTopic, KafkaTopic
 from orderflow.streaming import history, jobs, replay
 from orderflow.streaming.checks import QualityWatch
+from orderflow.streaming.feed import FEED
 from orderflow.streaming.late_events import LateEventRouter
 from orderflow.streaming.monitor import LagMonitor, Limits, Reading
+from orderflow.streaming.shipping import OverdueShipments
 from orderflow.streaming.sinks import for_each_batch
 from tests.rows import at, event, send, silver_event, table, values
 
@@ -152,6 +155,21 @@ def test_an_alert_needs_no_further_event_of_its_order_and_is_stored_once(lakehou
     assert alerts_after(shipment) == [("o1", at(days=5))]
 
 
+def test_a_feed_batch_that_arrives_in_two_parts_leaves_the_right_alerts(folder):
+    def fed(order_id: str, event_type: str, hours: int) -> dict:
+        times = dict.fromkeys(["processing_timestamp", "last_processed"], at(hours=hours))
+        return silver_event(order_id=order_id, event_type=event_type, is_new=True, **times)
+
+    def alerts_after(*rows: dict) -> list:
+        append(feed, *rows)
+        view.start(feed.read_stream(), folder / "view").awaitTermination()
+        return values(view.read(folder / "view"), "order_id")
+
+    feed, view = BatchTable(folder / "feed", FEED), OverdueShipments()
+    assert alerts_after(fed("prompt", PAYMENT_COMPLETED, 0), fed("newest", PAYMENT_COMPLETED, 100)) == ["prompt"]
+    assert alerts_after(fed("prompt", ORDER_SHIPPED, 1), fed("forgotten", PAYMENT_COMPLETED, 2)) == ["forgotten"]
+
+
 def test_a_quality_alert_is_stored_once_and_withdrawn_when_the_window_recovers(folder, lakehouse):
     def alerts_after(*rows: dict) -> list:
         append(lakehouse.silver, *rows)
@@ -191,15 +209,43 @@ def test_the_monitor_reports_what_each_stream_has_left_waiting(folder, lakehouse
     ]
 
 
+def test_the_monitor_and_the_export_follow_silver_through_a_batch_of_only_released_events(folder, lakehouse):
+    topic = JsonLinesTopic(folder / "topic")
+    for arrive in (
+        partial(send, topic.folder, event()),
+        partial(append, lakehouse.released, event("repaired")),
+        partial(send, topic.folder, event("e2"), event("e3"), event("e4")),
+    ):
+        arrive()
+        lakehouse.start_bronze(topic).awaitTermination()
+        lakehouse.start_silver(unique=False).awaitTermination()
+    append(lakehouse.released, event("waits"), event("waits too"))
+    monitor = LagMonitor(lakehouse, topic)
+    monitor.check()
+    [silver] = monitor.history().where("stream = 'silver'").collect()
+    assert (silver.batches_done, silver.last_batch_rows, silver.backlog_rows) == (3, 3, 2) and silver.rows_per_second > 0
+    assert values(lakehouse.tables()["bronze_events"], "batch_id") == [0, 2, 2, 2]
+
+
+def test_the_monitor_plan_sees_the_stall_and_the_recovery(spark, samples):
+    readings = stream_lag_monitor(spark, str(samples / "sf0.001")).collect()
+    assert [row.status for row in readings if row.stream == "silver"] == ["ok", "stalled", "ok"]
+    assert [row.backlog_rows for row in readings if row.alert] == [readings[3].last_batch_rows]
+
+
 class TenMessageBroker(KafkaTopic):
     """Stands in for a broker whose only partition holds the offsets 0 to 9."""
 
+    def latest_offsets(self) -> str:
+        return json.dumps({self.name: {"0": 10}})
+
     def read(self):
         def offset(text: str) -> int:
             return {"earliest": 0, "latest": 10}[text] if text.isalpha() else json.loads(text)[self.name]["0"]
 
-        bounds = (offset(self.options[option]) for option in ("startingOffsets", "endingOffsets"))
-        return self.spark.range(*bounds).selectExpr("timestamp_seconds(id) AS msg_time")
+        start, end = (offset(self.options[option]) for option in ("startingOffsets", "endingOffsets"))
+        assert end - start <= 1, "only the oldest waiting message is needed"
+        return self.spark.range(start, end).selectExpr("timestamp_seconds(id) AS msg_time")
 
 
 def test_a_brokers_backlog_starts_at_the_last_committed_offset(spark, lakehouse):

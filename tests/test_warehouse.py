@@ -1,10 +1,13 @@
+import re
 from decimal import Decimal
 
 import pytest
 
 from orderflow.plans.recovery import DrillFailure, FailsAtLedger
 from orderflow.schemas import LONG, ORDER_TOTALS, TEXT, schema_of
+from orderflow.sources import bucketed
 from orderflow.sources.tables import local_table
+from orderflow.sources.versioned import VersionedTables
 from orderflow.warehouse.loader import TABLES, Warehouse, export_totals, read_gold_files
 from tests.rows import table, values
 
@@ -45,6 +48,47 @@ def test_loading_batches_one_by_one_equals_loading_them_together(folder, warehou
     assert values(warehouse.ledger(), "batch_id") == [0, 1, 2]
 
 
+def test_many_small_loads_cross_compactions_and_equal_one_large_load(spark, folder, warehouse, gold, monkeypatch):
+    monkeypatch.setattr(bucketed, "BYTES_PER_BUCKET", 30_000)
+    opening = spark.range(1000).selectExpr("'o' || id", "md5('' || id)", "1", "1").toDF(*ORDER_TOTALS.names)
+    batches = [[{"batch_id": number, "order_id": f"o{order}"} for order in (1, 999 + number)] for number in range(7)]
+    batches[3].append({"batch_id": 3, "order_id": "o2", "total_amount": None})
+    batches[5] += [{"batch_id": 5, "order_id": f"o{order}", "customer_id": str(7**order)[-30:]} for order in range(900)]
+    stepwise = Warehouse(VersionedTables(folder / "stepwise", TABLES, max_deltas=2))
+    for target, loads in ((stepwise, batches), (warehouse, [sum(batches, [])])):
+        target.restore(totals=opening)
+        for rows in loads:
+            target.load(gold(*rows))
+    kinds = [uri.rpartition(".")[2] for _, uri in stepwise.tables.written("totals")]
+    assert kinds == ["full", "delta", "delta", "folded", "delta", "folded", "delta", "full"]
+    assert values(stepwise.totals()) == values(warehouse.totals())
+
+
+def test_a_load_does_not_open_the_totals_and_a_reader_does_not_shuffle_them(warehouse, gold, monkeypatch, as_if_large):
+    warehouse.restore(totals=gold({}, {"order_id": "o2"}))
+    with monkeypatch.context() as patched:
+        patched.delattr("orderflow.sources.versioned.read_bucketed")
+        warehouse.load(gold({}))
+    plan = warehouse.totals()._jdf.queryExecution().executedPlan().toString()
+    assert re.findall("Exchange|Bucketed: true", plan) == ["Bucketed: true", "Exchange"]
+
+
+def test_sql_names_show_every_finished_load_and_no_other(spark, folder, warehouse, gold):
+    def by_name() -> tuple:
+        session = spark.newSession()
+        totals = session.sql("SELECT total_items FROM shop.order_summary")
+        return values(totals), values(session.sql("SELECT batch_id FROM shop.order_summary_processed_batches"))
+
+    for _ in range(2):
+        warehouse.name_in_sql("shop")
+    assert by_name() == ([], [])
+    for batch in (0, 1):
+        Warehouse.at(warehouse.tables.folder).load(gold({"batch_id": batch}))
+    with pytest.raises(DrillFailure):
+        Warehouse(FailsAtLedger(warehouse.tables.folder, TABLES)).load(gold({"batch_id": 2}))
+    assert by_name() == ([2], [0, 1])
+
+
 def test_a_failed_load_shows_neither_its_totals_nor_its_ledger_entry(warehouse, gold):
     warehouse.load(gold({}))
     with pytest.raises(DrillFailure):
@@ -82,3 +126,11 @@ def test_totals_are_delivered_in_code_point_order(spark, as_if_large):
     ids = ["", "ORD-10", "ORD-9", "ord-1", "Ａ", "\U0001f600"]
     totals = local_table(spark, [(order, "c1", 1, None) for order in reversed(ids)], ORDER_TOTALS)
     assert [(row.row_no, row.order_id) for row in export_totals(totals).collect()] == list(enumerate(ids, 1))
+
+
+def test_many_totals_are_delivered_in_order_with_one_shuffle_and_one_sort(spark, as_if_large):
+    exported = export_totals(spark.range(3000).selectExpr("'o' || id", "'c'", "1", "1").toDF(*ORDER_TOTALS.names))
+    plan = exported._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"Exchange|Sort\b", plan) == ["Sort", "Exchange"]
+    expected = list(enumerate(sorted(f"o{number}" for number in range(3000)), 1))
+    assert [(row.row_no, row.order_id) for row in exported.collect()] == expected
