@@ -64,8 +64,13 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row of each component, that with the smallest ``doc_id``, even if that row is repeated."""
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    marked, finding = attach(docs, materialize(groups.where("representative").select(*KEY).distinct()))
-    return marked.where(F.col(finding).isNotNull()).dropDuplicates([finding]).drop(finding)
+    in_company = materialize(groups.where("component_size > 1").groupBy(*KEY, "representative").count())
+    marked, finding = attach(docs, in_company)
+    kept = marked.where(F.coalesce(F.col(finding)["representative"], F.lit(True)))
+    if not in_company.where("representative AND count > 1").isEmpty():
+        is_repeated = (F.col(finding)["count"] > 1).eqNullSafe(True)
+        kept = kept.where(~is_repeated).union(kept.where(is_repeated).dropDuplicates([finding]))
+    return kept.drop(finding)
 
 
 def fingerprint_of_text(shingle_words: int = SHINGLE_WORDS) -> Column:

@@ -56,7 +56,7 @@ ODD_DOCUMENTS = [
     (3, " \t\r\n\x0b\x0c \n", "en", "b", 8),
     (4, prose(4, 70), "en", "a", None),
     (4, prose(4, 70), "en", "a", None),
-    (5, prose(4, 70).upper(), None, "c", 1),
+    (5, prose(4, 70).title(), None, "c", 1),
     (6, prose(6, 30), "en", None, 1),
     (6, prose(4, 70), "en", "d", 1),
     (None, prose(6, 30), "en", "e", 1),

@@ -51,7 +51,7 @@ def test_merging_gives_the_sorted_strings_and_their_common_prefixes(sizes):
 
 def test_a_repeat_counts_from_fifty_bytes_and_never_across_documents(spark):
     passage = prose(1, 30).encode("ascii", "ignore").decode()
-    rows = [(1, passage[:60]), (2, passage[60:]), (3, f"<{passage[:49]}>"), (4, f"<{passage[:50]}>"), (5, passage[30:90])]
+    rows = list(enumerate([passage[:60], passage[60:], f"({passage[:49]})", f"<{passage[:50]}>", passage[30:90]], 1))
     removed = {doc_id: spans for doc_id, _, spans, _ in outcome(remove_repeated_substrings(documents(spark, rows)))}
     assert removed == {1: [], 2: [], 3: [], 4: [[1, 51]], 5: []}
 
