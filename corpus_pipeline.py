@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from orderflow.llm.boilerplate import remove_boilerplate
 from orderflow.llm.decontamination import decontaminate
 from orderflow.llm.language import filter_by_language, learn_profiles
-from orderflow.llm.plans import packing_manifest
+from orderflow.llm.packing import cut_into_pieces, pack_pieces
+from orderflow.llm.plans import END_OF_DOCUMENT, TOKENIZER_FILE
 from orderflow.llm.simhash import drop_near_duplicates
+from orderflow.llm.tokenization import read_tokenizer
 from orderflow.sources.scratch import materialize, release
 from orderflow.sources.tables import read_table
 
@@ -50,8 +52,11 @@ def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token of every row in a sequence of 4096, and return one row per piece. A null text is empty."""
-    return packing_manifest(docs)
+    """Place every token of every row in a sequence of 4096. A null text is empty.
+
+    The result has one row per piece, with its token ``ids`` and its place, as ``assemble_sequences`` takes it.
+    """
+    return pack_pieces(cut_into_pieces(docs, read_tokenizer(TOKENIZER_FILE), END_OF_DOCUMENT))
 
 
 STAGES = [
