@@ -65,7 +65,7 @@ def find_contamination(
 def decontaminate(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """The rows of ``docs`` that quote nothing from ``benchmark``, unchanged. An empty benchmark keeps all."""
     affected = find_contamination(docs, benchmark, window_words).where("contaminated").select(*KEY)
-    marked, finding = attach(docs, materialize(affected))
+    marked, finding = attach(docs, materialize(affected), rare=True)
     return marked.where(F.col(finding).isNull()).drop(finding)
 
 

@@ -43,15 +43,16 @@ def with_fields(docs: DataFrame, result: Column) -> DataFrame:
     return extended.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
-def attach(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]:
+def attach(docs: DataFrame, findings: DataFrame, rare: bool = False) -> tuple[DataFrame, str]:
     """``docs`` with a struct of their ``findings``, or null, in a working column, and that column's name.
 
-    ``findings`` has at most one row per ``KEY``. If it is stored and small, the texts are not shuffled.
+    ``findings`` is a stored table with at most one row per ``KEY``. It grows with the corpus and is therefore
+    joined by a shuffle. Only ``rare`` findings may be broadcast, if their stored size is within Spark's limit.
     """
     name, key = spare_name(docs, "finding"), [spare_name(docs, f"key_{column}") for column in KEY]
     keyed = findings.select(sortable_id(), "checksum", F.struct(*findings.columns)).toDF(*key, name)
-    joined = docs.withColumns(dict(zip(key, [sortable_id(), checksum()], strict=True))).join(keyed, key, "left")
-    return joined.drop(*key), name
+    with_key = docs.withColumns(dict(zip(key, [sortable_id(), checksum()], strict=True)))
+    return with_key.join(keyed if rare else keyed.hint("merge"), key, "left").drop(*key), name
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
