@@ -7,7 +7,8 @@ WITH counted AS (
 )
 SELECT
     order_id, min(customer_id) AS customer_id, sum(quantity)::BIGINT AS total_items,
-    sum(TRY_CAST(quantity * unit_price::DECIMAL(24, 2) AS DECIMAL(12, 2)))::DECIMAL(22, 2) AS total_amount
+    sum(TRY_CAST(quantity * unit_price::DECIMAL(24, 2) AS DECIMAL(12, 2)))::DECIMAL(22, 2) AS total_amount,
+    list(DISTINCT customer_id) AS customers
 FROM counted
 WHERE event_type = 'order_item_added'
 GROUP BY order_id

@@ -5,13 +5,16 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from orderflow.layers.events import events_from_orders
 from orderflow.plans.catalog import available_plans
 from orderflow.plans.statements import statement, statement_names
-from orderflow.sources.tables import read_table
+from orderflow.sources.folder import Folder
+from orderflow.sources.tables import read_table, table_path
 from orderflow.sources.topics import ArchivedTopic
 from orderflow.streaming.replay import Replay
 from tests.awkward_tables import write_awkward_tables
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, connect
+from tests.rows import values
 
 PLANS = available_plans()
 DAILY_JOBS = [
@@ -20,8 +23,8 @@ DAILY_JOBS = [
     "silver_refine_stream",
     "order_summary",
     "warehouse_incremental_load",
-    "medallion_end_to_end",
 ]
+MESSAGE_TOTALS = statement("shared/message_totals")
 _RUNS_STREAMS = ("stream", "restart", "evolution", "end_to_end", "checkpoint_reset")
 BATCH_PLANS = [name for name in PLANS if not any(part in name for part in _RUNS_STREAMS)]
 
@@ -68,11 +71,11 @@ def test_batch_plans_run_on_empty_tables(spark, tmp_path):
     assert failures(check, BATCH_PLANS) == {}
 
 
-@pytest.mark.parametrize(("name", "column"), [("order_event_replay", "l_orderkey"), ("duplicate_event_audit", "event_id")])
-def test_the_large_table_is_scanned_once(spark, awkward, as_if_large, capsys, name, column):
-    PLANS[name](spark, awkward).explain("formatted")
+def test_the_backfill_and_the_audit_of_repeats_scan_their_large_table_once(spark, awkward, as_if_large, capsys):
+    events_from_orders(*(read_table(spark, awkward, name) for name in ("orders", "lineitem"))).explain("formatted")
+    PLANS["duplicate_event_audit"](spark, awkward).explain("formatted")
     scans = [line for line in capsys.readouterr().out.splitlines() if line.startswith("ReadSchema")]
-    assert sum(column in scan for scan in scans) == 1
+    assert [sum(column in scan for scan in scans) for column in ("l_orderkey", "event_id")] == [1, 1]
 
 
 def test_anomaly_scores_scan_silver_only_for_events_and_prices(spark, awkward, as_if_large, monkeypatch):
@@ -86,14 +89,33 @@ def test_anomaly_scores_scan_silver_only_for_events_and_prices(spark, awkward, a
     assert sum(scans) == 2 and not any("silver_events" in file for file in result.inputFiles())
 
 
+def assert_totals_of_the_messages(totals, data_dir: str) -> None:
+    """An order with several customers is listed under one from its newest batch, so that may be any of them."""
+    sums = f"SELECT * EXCLUDE (customer_id, customers) FROM ({MESSAGE_TOTALS})"
+    assert assert_matches_sql(totals.drop("customer_id"), sums, data_dir) > 0
+    with connect(data_dir) as connection:
+        allowed = connection.sql(f"SELECT order_id, unnest(customers) FROM ({MESSAGE_TOTALS})").fetchall()
+    assert set(values(totals, "order_id", "customer_id")) <= set(allowed)
+
+
+def test_the_chain_gives_the_totals_of_the_messages(spark, awkward, samples):
+    for data_dir in (awkward, str(samples / "sf0.001")):
+        assert_totals_of_the_messages(PLANS["medallion_end_to_end"](spark, data_dir), data_dir)
+
+
+def test_in_one_micro_batch_the_chain_names_the_least_customer(spark, awkward, lakehouse):
+    lakehouse.catch_up(ArchivedTopic(Folder(spark, table_path(awkward, "order_messages"))))
+    assert_matches_sql(lakehouse.read("totals"), f"SELECT * EXCLUDE (customers) FROM ({MESSAGE_TOTALS})", awkward)
+
+
 def test_totals_do_not_depend_on_how_the_messages_are_cut(spark, awkward, lakehouse):
     newest_first = read_table(spark, awkward, "order_messages").selectExpr("*", "-unix_micros(msg_time) AS age")
     replay = Replay.in_order(newest_first, "age", deliveries=2)
     while replay.remaining:
         replay.deliver()
         assert lakehouse.catch_up(ArchivedTopic(replay.arrived)) == 1
-    sums = f"SELECT * EXCLUDE (customer_id) FROM ({statement('medallion_end_to_end')})"
-    assert_matches_sql(lakehouse.read("totals").drop("customer_id"), sums, awkward)
+    assert not lakehouse.read("corrections").isEmpty()
+    assert_totals_of_the_messages(lakehouse.read("totals"), awkward)
 
 
 def test_order_summary_reads_only_what_it_needs_and_shuffles_once(spark, awkward, capsys):
