@@ -70,7 +70,7 @@ def find_repeated_spans(
     buckets = 2 * total_bytes / (layout.reach + 2) / settings.run_size / settings.passes
     levels = max(1, math.ceil(math.log(max(buckets, 1), settings.fan_out)))
     fan_out = max(1, math.ceil(buckets ** (1 / levels)))
-    sort = _MergeSort(layout, settings, levels, fan_out, _hot_seeds(texts, layout, settings.run_size // 4))
+    sort = MergeSort(layout, settings, levels, fan_out, _hot_seeds(texts, layout, settings.run_size // 4))
 
     found = [materialize(_merged_per_document(sort.repeats(texts, turn))) for turn in range(settings.passes)]
     spans = materialize(_merged_per_document(reduce(DataFrame.union, found).select(*KEY, F.inline("spans"))))
@@ -79,7 +79,7 @@ def find_repeated_spans(
 
 
 @dataclass(frozen=True)
-class _MergeSort:
+class MergeSort:
     """A butterfly of ``fan_out ** levels`` buckets. Each level fixes one more digit of a suffix's bucket."""
 
     layout: SuffixLayout
@@ -91,7 +91,8 @@ class _MergeSort:
     def repeats(self, texts: DataFrame, turn: int) -> DataFrame:
         """One row per repeated span that the suffixes of this turn reveal."""
         buckets = self.fan_out**self.levels
-        messages = texts.mapInArrow(partial(self._sort_runs, turn), _MESSAGE)
+        # Sorted, so that a task which is run again after a failure cuts the same runs and sends the same messages.
+        messages = texts.sortWithinPartitions(*KEY).mapInArrow(partial(self._sort_runs, turn), _MESSAGE)
         for level in range(1, self.levels):
             messages = messages.repartitionById(buckets, "bucket").mapInArrow(partial(self._relay, level), _MESSAGE)
         arrived = messages.repartitionById(buckets, "bucket")
@@ -118,18 +119,23 @@ class _MergeSort:
         yield pa.record_batch({name: pa.array(spans[name]) for name in SPAN.names})
 
     def _send(self, run: Run, level: int) -> Iterator[pa.RecordBatch]:
-        """One message per bucket: its part of the run, and the spans of the copies that were taken out of it.
+        """Send each bucket its part of the run, without the copies.
 
-        Those spans travel with the run, so a bucket learns the same from a task that is run again after a
-        failure, even if that task then cuts its runs elsewhere.
+        The spans of those need not meet anything. They go to an arbitrary bucket, because that of a common
+        passage would otherwise get one for each time it occurs.
         """
-        undecided = self.fan_out ** (self.levels - 1 - level)
-        targets = (self.layout.routes(run.strings) >> 32).astype(np.int64) % self.fan_out**self.levels
+        is_copy, all_buckets = self.layout.later_copies(run), self.fan_out**self.levels
+        settled = self.layout.whole_spans(run.strings[is_copy])
+        if len(settled):
+            yield _message(zlib.crc32(settled[:1].tobytes()) % all_buckets, [], settled)
+
+        undecided, going = self.fan_out ** (self.levels - 1 - level), np.flatnonzero(~is_copy)
+        targets = (self.layout.routes(run.strings)[going] >> 32).astype(np.int64) % all_buckets
         buckets = targets - targets % undecided + TaskContext.get().partitionId() % undecided
-        is_copy, by_bucket = self.layout.later_copies(run), np.argsort(buckets, kind="stable")
-        for rows in np.split(by_bucket, np.flatnonzero(np.diff(buckets[by_bucket])) + 1):
-            coded = front_code(run_of(run.strings[rows[~is_copy[rows]]]), self.layout.text_width)
-            yield _message(buckets[rows[0]], coded, self.layout.whole_spans(run.strings[rows[is_copy[rows]]]))
+        by_bucket = np.argsort(buckets, kind="stable")
+        for part in np.split(by_bucket, np.flatnonzero(np.diff(buckets[by_bucket])) + 1):
+            coded = front_code(run_of(run.strings[going[part]]), self.layout.text_width)
+            yield _message(buckets[part[0]], coded, settled[:0])
 
     def _receive(self, messages: Iterator[pa.RecordBatch]) -> tuple[Run | None, np.ndarray]:
         runs, settled = [], [np.empty(0, SPAN)]

@@ -6,11 +6,13 @@ from collections import Counter
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from orderflow.llm.plans import substring_removal
 from orderflow.llm.sparse_suffixes import SuffixLayout
 from orderflow.llm.string_runs import front_code, front_decode, merge_runs, run_of, sort_order
-from orderflow.llm.substring_dedup import SortSettings, remove_repeated_substrings
+from orderflow.llm.substring_dedup import MergeSort, SortSettings, remove_repeated_substrings
+from orderflow.session import default_settings
 from tests.llm.corpus import ODD_DOCUMENTS, assert_passes_through, documents, id_order, in_any_order, prose
 
 
@@ -86,6 +88,15 @@ def test_the_windows_of_a_hot_seed_are_spread_over_many_buckets():
     assert crowded and max(texts_per_route(crowded).values()) <= 20
 
 
+def test_no_task_gathers_the_copies_of_a_common_passage(spark):
+    passage = F.lit(prose(1, 30)[:52].encode()).alias("text")
+    texts = spark.range(0, 4000, numPartitions=4).select(F.col("id").alias("doc_id"), F.lit(0).alias("checksum"), passage)
+    sort = MergeSort(SuffixLayout(50), SortSettings(run_size=1, passes=1), levels=1, fan_out=12, hot_seeds=np.uint64([]))
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "40"}):
+        per_task = Counter(sort.repeats(texts, turn=0).select(F.spark_partition_id()).collect())
+    assert max(per_task.values()) < per_task.total() / 5
+
+
 def test_odd_documents_equal_brute_force(odd_docs):
     result = remove_repeated_substrings(odd_docs)
     assert outcome(result) == brute_force(ODD_DOCUMENTS)
