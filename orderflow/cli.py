@@ -18,7 +18,7 @@ from orderflow.sources.folder import Folder
 from orderflow.sources.tables import table_path
 from orderflow.sources.topics import Topic, open_topic
 from orderflow.streaming.monitor import LagMonitor
-from orderflow.warehouse.loader import export_totals, read_gold_batches, read_gold_files
+from orderflow.warehouse.loader import export_totals, read_gold_files
 
 Command = Callable[[SparkSession, Namespace], int | None]
 WATCHES = {
@@ -61,7 +61,19 @@ def run(spark: SparkSession, args: Namespace) -> None:
 def rebuild(spark: SparkSession, args: Namespace) -> None:
     """Replace the warehouse's totals and ledger with what Gold says."""
     lakehouse = _lakehouse(spark, args)
-    lakehouse.warehouse.rebuild(read_gold_batches(lakehouse.gold, lakehouse.gold.batches()))
+    lakehouse.warehouse.rebuild(lakehouse.all_gold())
+
+
+def import_gold(spark: SparkSession, args: Namespace) -> None:
+    """Take in a Parquet table of Gold rows with their file paths from another writer, and load it."""
+    lakehouse = _lakehouse(spark, args)
+    lakehouse.gold_files.add(spark.read.parquet(args.rows))
+    _report_load(lakehouse.warehouse.load(lakehouse.gold_files.gold()))
+
+
+def clean_gold(spark: SparkSession, args: Namespace) -> None:
+    """Move what the warehouse has merged from Gold to an archive."""
+    _lakehouse(spark, args).clean_gold()
 
 
 def feed(spark: SparkSession, args: Namespace) -> None:
@@ -203,6 +215,8 @@ def build_parser() -> ArgumentParser:
     add(load, root).add_argument("--gold-files", help="load a plain folder of Gold files instead of the Gold layer")
     add(run, root, topic, repeats)
     add(rebuild, root)
+    add(import_gold, root, rows=None)
+    add(clean_gold, root)
     add(feed, root, schedule)
     add(view, root, schedule, name=list(LIVE_VIEWS))
     add(watch, root, schedule, name=list(WATCHES))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from orderflow.streaming.feed import EventFeed, FeedView
 from orderflow.streaming.late_events import LateEventRouter
 from orderflow.streaming.payments import PaymentMatch
 from orderflow.streaming.shipping import OverdueShipments
+from orderflow.warehouse.cleanup import GoldFiles, archive_merged_batches
 from orderflow.warehouse.loader import Warehouse, read_gold_batches
 
 _FLAGGED_BRONZE = schema_of(BRONZE, PRICE_VERDICT)
@@ -88,6 +90,15 @@ class Lakehouse:
     def gold(self) -> BatchTable:
         return BatchTable(self._place("gold"), ORDER_TOTALS)
 
+    @property
+    def gold_archive(self) -> BatchTable:
+        """Gold batches that were merged long ago. Only a rebuild or an export reads them."""
+        return BatchTable(self._place("gold_archive"), ORDER_TOTALS)
+
+    @property
+    def gold_files(self) -> GoldFiles:
+        return GoldFiles(self._place("gold_files"))
+
     @property
     def warehouse(self) -> Warehouse:
         return Warehouse.at(self._place("warehouse"), netting=True)
@@ -126,6 +137,11 @@ class Lakehouse:
         layers = {"silver": self.silver, "quarantine": self.quarantine}
         return layers[name].read_as_stored() if name in layers else self.read(name)
 
+    def all_gold(self) -> DataFrame:
+        """Every Gold row with its ``file_path``, whether it is still in Gold or in an archive."""
+        own = [read_gold_batches(table, table.batches()) for table in (self.gold, self.gold_archive)]
+        return reduce(DataFrame.unionByName, [*own, self.gold_files.gold(), self.gold_files.archive()])
+
     def tables(self) -> dict[str, DataFrame]:
         """The layers as audits and reports take them: ``batch_id`` is the next job's micro-batch."""
 
@@ -138,7 +154,7 @@ class Lakehouse:
             "bronze_events": as_read_by("silver", bronze).select("batch_id", "ingest_time", *EVENT.names),
             "silver_events": as_read_by("gold", self.silver.read_files()),
             "quarantined_events": self.quarantine.read_files(),
-            "gold_order_batches": read_gold_batches(self.gold, self.gold.batches()),
+            "gold_order_batches": self.all_gold(),
             "order_totals": loaded.read("totals"),
             "processed_batches": loaded.read("ledger"),
         }
@@ -188,6 +204,12 @@ class Lakehouse:
         """Add the new Gold batches to the warehouse and return their number."""
         return self.warehouse.load_new(self.gold)
 
+    def clean_gold(self) -> None:
+        """Archive what the warehouse has merged, from the Gold job and from other writers."""
+        ledger = self.warehouse.ledger()
+        archive_merged_batches(self.gold, self.gold_archive, ledger)
+        self.gold_files.clean(ledger)
+
     def catch_up(self, topic: Topic, unique: bool = True) -> int:
         """Take all new messages through the four jobs, and return the number of batches loaded."""
         self.start_bronze(topic).awaitTermination()

@@ -1,6 +1,7 @@
 """Loading, rebuilding and reading the warehouse."""
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from orderflow.sources.batch_table import Batch, BatchTable
 from orderflow.sources.scratch import materialize, scratch_folder
 from orderflow.sources.tables import read_table
 from orderflow.warehouse import merge
+from orderflow.warehouse.cleanup import ARCHIVED, DELETED, KEPT, GoldFiles
 from orderflow.warehouse.loader import export_totals
 from orderflow.warehouse.totals import TOTALS_VIEW
 
@@ -86,6 +88,17 @@ def staging_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def gold_file_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clear a copy of Gold of its merged files, twice, and return what became of each file."""
+    files, ledger = GoldFiles(scratch_folder(spark, "gold")), materialize(read_ledger(spark, data_dir))
+    files.add(read_gold(spark, data_dir))
+    deleted = files.clean(ledger).union(files.clean(ledger))
+    rows = {KEPT: files.gold(), ARCHIVED: files.archive(), DELETED: deleted}
+    labelled = reduce(DataFrame.union, (own.withColumn("action", F.lit(action)) for action, own in rows.items()))
+    sizes = (F.count("*").alias("row_count"), F.sum("total_items").alias("total_items"))
+    return labelled.groupBy("file_path", "action").agg(*sizes)
+
+
 def ledger_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register all finished batches twice, and return each batch's ledger entries and whether it is new."""
     warehouse, gold = empty_warehouse(spark), read_gold(spark, data_dir)

@@ -86,14 +86,18 @@ class BatchTable:
         (first, _), (_, names) = complete[0], complete[-1]
         for name in (name for name in names if name.startswith("batch_id=")):
             part = Batch(batch.run_id, int(name.removeprefix("batch_id=")))
-            marker = self.folder / _PUBLISHED / _name(part)
-            if not marker.exists():
+            if not self._marker(part).exists():
                 _move_folder(first / name, self._place(part))
-                marker.touch()
+                self._marker(part).touch()
                 log.info("stored %s", self._place(part).uri)
         for attempt in self._own_attempts.pop(batch, []):
             attempt.remove_own()
 
+    def move_batch(self, batch: Batch, target: BatchTable) -> None:
+        """Hand a complete batch over to another table. A call that was interrupted is finished by the next."""
+        _move_folder(self._place(batch), target._place(batch))
+        self._marker(batch).move_to(target._marker(batch))
+
     def batches(self) -> list[Batch]:
         """The batches whose files are all in place, oldest first, from a single listing."""
         markers = (name.rpartition("@") for name in (self.folder / _PUBLISHED).names())
@@ -131,6 +135,9 @@ class BatchTable:
     def _place(self, batch: Batch) -> Folder:
         return self.folder / f"run_id={batch.run_id}" / f"batch_id={batch.batch_id}"
 
+    def _marker(self, batch: Batch) -> Folder:
+        return self.folder / _PUBLISHED / _name(batch)
+
     def _attempts(self, batch: Batch) -> list[Folder]:
         return [self.folder / name for name in self.folder.names() if name.startswith(f"_attempt-{_name(batch)}@")]
 

@@ -3,9 +3,11 @@ from decimal import Decimal
 
 import pytest
 
+from orderflow.cli import main
 from orderflow.plans.recovery import DrillFailure, FailsAtLedger
 from orderflow.schemas import LONG, ORDER_TOTALS, TEXT, schema_of
 from orderflow.sources import bucketed
+from orderflow.sources.batch_table import Batch
 from orderflow.sources.tables import local_table
 from orderflow.sources.versioned import VersionedTables
 from orderflow.warehouse.loader import TABLES, Warehouse, export_totals, read_gold_files
@@ -122,6 +124,28 @@ def test_a_plain_gold_folder_is_loaded_without_its_unfinished_files(folder, ware
     assert path.startswith("done/part-")
 
 
+def test_cleaning_gold_loses_and_doubles_nothing_even_if_interrupted(folder, lakehouse, gold, monkeypatch):
+    def run(*command: str) -> None:
+        main([*command, "--root", folder.uri])
+
+    gold({}, {"file_path": "a.parquet.tmp"}).write.parquet((folder / "foreign").uri)
+    run("import_gold", (folder / "foreign").uri)
+    for number in range(4):
+        lakehouse.gold.append(gold({"batch_id": number}), Batch("run", number))
+        if number == 1:
+            run("load")
+    with monkeypatch.context() as patched, pytest.raises(AttributeError):
+        patched.delattr(VersionedTables, "_marker")
+        run("clean_gold")
+    for _ in range(2):
+        run("clean_gold")
+    assert [batch.batch_id for batch in lakehouse.gold.batches()] == [2, 3]
+    assert (values(lakehouse.gold_files.gold()), values(lakehouse.gold_files.archive(), "file_path")) == ([], ["a.parquet"])
+    for command in ("load", "rebuild"):
+        run(command)
+        assert values(lakehouse.read("totals"), "total_items") == [5]
+
+
 def test_totals_are_delivered_in_code_point_order(spark, as_if_large):
     ids = ["", "ORD-10", "ORD-9", "ord-1", "Ａ", "\U0001f600"]
     totals = local_table(spark, [(order, "c1", 1, None) for order in reversed(ids)], ORDER_TOTALS)
