@@ -6,11 +6,13 @@ in eighteen for windows of 50 bytes. Each comes with the bytes before it that it
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from orderflow.llm.blocks import eight_bytes_at, owners, ranges, scramble
+from orderflow.llm.blocks import concatenated, eight_bytes_at, owners, ranges, scramble
 from orderflow.llm.string_runs import MAX_WIDTH, Run, run_of, sort_order
 
 SEED_BYTES = 16
@@ -21,6 +23,13 @@ _POSITION_MASK = np.uint64((1 << 17) - 1)
 _SPREAD = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
+class Turn(NamedTuple):
+    """One of several equal shares of all seeds."""
+
+    number: int = 0
+    of: int = 1
+
+
 class SuffixLayout:
     """Suffixes as strings of one width, which sort by their text.
 
@@ -42,16 +51,18 @@ class SuffixLayout:
         return np.ascontiguousarray(strings).view(self.dtype).ravel()
 
     def sample(
-        self, data: np.ndarray, offsets: np.ndarray, doc_ids: np.ndarray, checksums: np.ndarray, hot_seeds: np.ndarray
+        self, texts: pa.Array, doc_ids: np.ndarray, checksums: np.ndarray, hot_seeds: np.ndarray, turn: Turn = Turn()
     ) -> Iterator[np.ndarray]:
-        """The suffixes of the documents that lie at ``offsets`` in ``data``, a bounded number at a time.
+        """The suffixes of ``texts`` whose seeds belong to ``turn``, a bounded number at a time.
 
         Windows that are anchored at one of ``hot_seeds`` come unanchored, so that they can be spread out.
         """
+        data, offsets = concatenated(texts)
         padded = np.pad(data, self.window)
         for start in range(0, len(data) - self.window + 1, _WINDOWS_PER_STEP):
-            anchors, firsts, lasts, seeds = self._anchors(data, offsets, start)
-            is_hot = np.isin(seeds, hot_seeds)
+            *places, seeds = self._anchors(data, offsets, start)
+            in_turn = np.flatnonzero(seeds % turn.of == turn.number)
+            (anchors, firsts, lasts), is_hot = (at[in_turn] for at in places), np.isin(seeds[in_turn], hot_seeds)
             singles = ranges(firsts[is_hot], (lasts + 1 - firsts)[is_hot])
             anchors, firsts, lasts = (np.concatenate([at[~is_hot], singles]) for at in (anchors, firsts, lasts))
             documents = np.searchsorted(offsets, anchors, side="right") - 1

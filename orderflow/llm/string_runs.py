@@ -18,6 +18,8 @@ MAX_WIDTH = 255
 _ROW_BITS = 32
 _ROW_MASK = (1 << _ROW_BITS) - 1
 _EXHAUSTED = -1
+# Comparing two equal strings looks eight bytes and one more string past their ends.
+_PADDING_ROWS = 9
 _MIN_STRINGS_PER_TREE = 128
 _SAMPLES_PER_SPLITTER = 16
 
@@ -56,13 +58,12 @@ def front_decode(parts: Sequence[bytes], text_width: int) -> Run:
     lcp, tails, numbers = (np.frombuffer(zstandard.decompress(part), np.uint8) for part in parts)
     text = np.empty((len(lcp), text_width), np.uint8)
     text[_beyond(lcp, text_width)] = tails
-    sharing = np.arange(len(lcp))
-    for column in range(min(int(lcp.max()), text_width)):
-        if column == 0 or not (still := lcp[sharing] > column).all():
-            sharing = np.flatnonzero(lcp) if column == 0 else sharing[still]
-            # Consecutive rows that share a byte all have it from the row before the first of them.
-            source = np.maximum.accumulate(np.where(lcp[sharing - 1] > column, 0, sharing - 1))
-        text[sharing, column] = text[source, column]
+    sharing, filled = np.flatnonzero(lcp), 0
+    for length in np.flatnonzero(np.bincount(np.minimum(lcp[sharing], text_width))):
+        sharing = sharing[lcp[sharing] >= length]
+        # Consecutive rows that share these bytes all have them from the row before the first of them.
+        source = np.maximum.accumulate(np.where(lcp[sharing - 1] >= length, 0, sharing - 1))
+        text[sharing, filled:length], filled = text[source, filled:length], length
     return Run(np.hstack([text, numbers.reshape(-1, len(lcp)).T]), lcp)
 
 
@@ -91,8 +92,9 @@ class _LoserTrees:
     def __init__(self, runs: Sequence[Run]):
         lengths = [len(run.lcp) for run in runs]
         self._width = runs[0].strings.shape[1]
-        padded = np.concatenate([*(run.strings for run in runs), np.zeros((1, self._width), np.uint8)])
-        self.strings, self._bytes = padded[:-1], padded.ravel()
+        padded = np.concatenate([*(run.strings for run in runs), np.zeros((_PADDING_ROWS, self._width), np.uint8)])
+        self.strings, self._bytes = padded[:-_PADDING_ROWS], padded.ravel()
+        self._word_from = np.ndarray(len(self._bytes) - 7, "<u8", self._bytes, strides=(1,))
         self._bytes_from = sliding_window_view(self._bytes, self._width)
         self._height = (len(runs) - 1).bit_length()
         self._leaf_of = owners(lengths) + (1 << self._height)
@@ -131,15 +133,24 @@ class _LoserTrees:
         """
         winners, losers = np.maximum(first, second), np.minimum(first, second)
         tied = np.flatnonzero((losers >= 0) & (winners ^ losers <= _ROW_MASK))
-        known, one, other = losers[tied] >> _ROW_BITS, winners[tied] & _ROW_MASK, losers[tied] & _ROW_MASK
+        rival = losers[tied]
+        known, one, other = rival >> _ROW_BITS, winners[tied] & _ROW_MASK, rival & _ROW_MASK
         at_one, at_other = one * self._width + known, other * self._width + known
-        further = (self._bytes_from[at_one] != self._bytes_from[at_other]).argmax(axis=1)
+        further = self._equal_bytes(at_one, at_other)
         byte_one, byte_other = self._bytes[at_one + further], self._bytes[at_other + further]
         shared = np.where(byte_one == byte_other, self._width, np.minimum(known + further, self._width))
         smaller = np.where(byte_one < byte_other, one, other)
         winners[tied], losers[tied] = known << _ROW_BITS | smaller, shared << _ROW_BITS | one + other - smaller
         return winners, losers
 
+    def _equal_bytes(self, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        """How far from each pair of places the first difference is. The first eight bytes mostly tell."""
+        difference = self._word_from[one] ^ self._word_from[other]
+        counts = np.bitwise_count(~difference & difference - 1).astype(np.int64) >> 3
+        if len(longer := np.flatnonzero(counts == 8)):
+            counts[longer] += (self._bytes_from[one[longer] + 8] != self._bytes_from[other[longer] + 8]).argmax(axis=1)
+        return counts
+
 
 def _stretch_borders(strings: np.ndarray, run_offsets: np.ndarray) -> np.ndarray:
     """For each border between stretches, the row at which it cuts each run."""

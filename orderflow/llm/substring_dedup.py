@@ -10,6 +10,7 @@ merge. Copies are settled as soon as they meet, so a passage sends one copy per
 """
 
 import math
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -21,9 +22,9 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.llm.blocks import concatenated, cut_into_blocks
+from orderflow.llm.blocks import cut_into_blocks
 from orderflow.llm.documents import KEY, attach, checksum, let, merge_spans, sortable_id, text_bytes, with_fields
-from orderflow.llm.sparse_suffixes import SPAN, SuffixLayout
+from orderflow.llm.sparse_suffixes import SPAN, SuffixLayout, Turn
 from orderflow.llm.string_runs import Run, front_code, front_decode, merge_runs, run_of, sort_order
 from orderflow.sources.scratch import materialize, release
 
@@ -99,8 +100,7 @@ class MergeSort:
         return arrived.mapInArrow(self._finish, "doc_id long, checksum long, start long, end long")
 
     def _sort_runs(self, turn: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sampled = _suffixes(batches, self.layout, self.hot_seeds)
-        in_turn = (some[self.layout.routes(some) % self.settings.passes == turn] for some in sampled)
+        in_turn = _suffixes(batches, self.layout, self.hot_seeds, Turn(turn, self.settings.passes))
         for strings in _regrouped(in_turn, self.settings.run_size):
             yield from self._send(run_of(strings[sort_order(strings)]), level=0)
 
@@ -155,11 +155,13 @@ def _message(bucket: int, coded_run: list[bytes], settled: np.ndarray) -> pa.Rec
     )
 
 
-def _suffixes(batches: Iterator[pa.RecordBatch], layout: SuffixLayout, hot_seeds: np.ndarray) -> Iterator[np.ndarray]:
+def _suffixes(
+    batches: Iterator[pa.RecordBatch], layout: SuffixLayout, hot_seeds: np.ndarray, turn: Turn = Turn()
+) -> Iterator[np.ndarray]:
     for batch in batches:
         for block in cut_into_blocks(batch["text"]):
             doc_ids, checksums = (batch[name][block].to_numpy() for name in KEY)
-            yield from layout.sample(*concatenated(batch["text"][block]), doc_ids, checksums, hot_seeds)
+            yield from layout.sample(batch["text"][block], doc_ids, checksums, hot_seeds, turn)
 
 
 def _regrouped(parts: Iterator[np.ndarray], size: int) -> Iterator[np.ndarray]:

@@ -39,7 +39,8 @@ def test_odd_documents_pass_through_all_stages(spark, odd_docs, data_dir):
     known, stripped, unique, clean, pieces = results_by_stage(spark, odd_docs, data_dir)
     assert not {row.doc_id for row in known} & {1, 2, 3, 8} and len(stripped) == len(known)
     assert sorted(row.doc_id for row in unique) == [-7, 4, 6, 9, 10, 11, 2**62]
-    assert {piece.doc_id for piece in pieces} == {row.doc_id for row in clean} == {row.doc_id for row in unique}
+    assert [row.doc_id for row in unique if QUESTION in row.text] == [11]
+    assert {piece.doc_id for piece in pieces} == {row.doc_id for row in clean} == {-7, 4, 6, 9, 10, 2**62}
 
 
 @pytest.mark.parametrize(("stage", "rows_out"), [(0, 3), (1, 3), (2, 1), (3, 3), (4, 3)])

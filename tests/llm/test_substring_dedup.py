@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -77,11 +78,10 @@ def test_spliced_and_periodic_texts_equal_brute_force_however_the_sort_is_laid_o
 
 def test_the_windows_of_a_hot_seed_are_spread_over_many_buckets():
     texts = [f"{prose(n, 9)} a line that is common to all of these {prose(-n - 999, 9)}".encode() for n in range(500)]
-    data, offsets = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)])
     layout, ids = SuffixLayout(50), np.arange(500)
 
     def texts_per_route(hot_seeds: list) -> Counter:
-        suffixes = np.concatenate(list(layout.sample(data, offsets, ids, ids, np.uint64(hot_seeds))))
+        suffixes = np.concatenate(list(layout.sample(pa.array(texts), ids, ids, np.uint64(hot_seeds))))
         return Counter(route for route, _ in set(zip(layout.routes(suffixes), layout.text_hashes(suffixes))))
 
     crowded = [route for route, count in texts_per_route([]).items() if count > 20]
