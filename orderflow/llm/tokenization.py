@@ -1,7 +1,11 @@
 """Token ids for blocks of texts, from a ``tokenizers`` file."""
 
 import os
-from itertools import chain
+import re
+import string
+from array import array
+from collections.abc import Callable
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -9,12 +13,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from orderflow.llm.blocks import offsets_of
-
 MAX_REMEMBERED_WORDS = 1_000_000
-_TEXTS_PER_CALL = 1000
+_REMEMBERED_ENDINGS = 10_000
+_LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_ENDING_MARKS = ".,;:!?)*#$%&"
+_PLAIN_WORD = re.compile(f"([{_LATIN_LETTERS}]+)([{_ENDING_MARKS}]{{0,8}})")
 # A tokenizer that sees white space, or merges across it, does not encode this as it does its words.
-_PROBE = " It is  one of the\tbest,\r\n\r\nin New York's 10 000 \x0b\x0ccafés ! ! "
+_SPACED_PROBE = " It is  one of the\tbest,\r\n\r\nin New York's 10 000 \x0b\x0ccafés ! ! "
+_PLAIN_PROBES = [_LATIN_LETTERS, "McÉtoile", "etc...", *(f"word{mark}" for mark in _ENDING_MARKS)]
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -28,23 +34,27 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated or padded.
 
-    If the tokenizer drops white space, a text's ids are those of its words in a row. Each distinct word is
-    then encoded once and remembered, which is several times as fast.
+    Two shortcuts make it several times as fast, each taken only if the tokenizer agrees with it on probes:
+
+    ``drops_white_space``  a text's ids are those of its words in a row, so each distinct word is encoded once
+    ``splits_off_marks``   a word of Latin letters goes straight to the model, apart from the marks that end it
     """
 
     def __init__(self, definition: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, by_word = self._encode_each(pa.array([_PROBE])), self._encode_each(pa.array(_PROBE.split()))
-        self.drops_white_space = whole.flatten().equals(by_word.flatten())
+        self._tokenize = self._tokenizer.model.tokenize
+        self._ending_ids = lru_cache(_REMEMBERED_ENDINGS)(self._text_ids)
+        self._spelling = {ord(letter): self._as_the_model_sees(letter) for letter in _LATIN_LETTERS}
+        self.drops_white_space = self._text_ids(_SPACED_PROBE) == sum(map(self._text_ids, _SPACED_PROBE.split()), [])
+        self.splits_off_marks = all(self._word_ids(word) == self._text_ids(word) for word in _PLAIN_PROBES)
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the never-null ``texts`` in a row, and the offsets at which each text begins and ends."""
         if not self.drops_white_space:
-            ids = self._encode_each(texts)
+            ids = _encode_each(texts, self._text_ids)
             return ids.flatten().to_numpy(), ids.offsets.to_numpy()
         split = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
         words = split.flatten().dictionary_encode()
@@ -52,24 +62,40 @@ class Encoder:
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[split.offsets.to_numpy()]
 
     def _ids_of(self, distinct_words: pa.Array) -> pa.LargeListArray:
-        if len(self._words) > MAX_REMEMBERED_WORDS or self._ids.nbytes > 64 * MAX_REMEMBERED_WORDS:
-            self._forget()
-        places = pc.index_in(distinct_words, self._words).fill_null(-1).to_numpy().copy()
+        # The few words of a block are the cheaper side to build a hash table of.
+        in_block = pc.index_in(self._words, distinct_words)
+        places = np.full(len(distinct_words), -1)
+        places[in_block.drop_null().to_numpy()] = np.flatnonzero(in_block.is_valid())
         unseen = distinct_words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(unseen))
-        self._words = pa.concat_arrays([self._words, unseen])
-        self._ids = pa.concat_arrays([self._ids, self._encode_each(unseen)])
-        return self._ids.take(places)
+        new_ids = _encode_each(unseen, self._word_ids if self.splits_off_marks else self._text_ids)
+        self._words, self._ids = pa.concat_arrays([self._words, unseen]), pa.concat_arrays([self._ids, new_ids])
+        ids = self._ids.take(places)
+        if len(self._words) > MAX_REMEMBERED_WORDS or self._ids.nbytes > 64 * MAX_REMEMBERED_WORDS:
+            self._forget()
+        return ids
 
     def _forget(self) -> None:
-        self._words = pa.array([], pa.large_string())
-        self._ids = self._encode_each(self._words)
-
-    def _encode_each(self, texts: pa.Array) -> pa.LargeListArray:
-        parts = [pa.array([], pa.large_list(pa.uint32()))]
-        for start in range(0, len(texts), _TEXTS_PER_CALL):
-            some = texts[start : start + _TEXTS_PER_CALL].to_pylist()
-            ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            values = np.fromiter(chain.from_iterable(ids), np.uint32)
-            parts.append(pa.LargeListArray.from_arrays(offsets_of(list(map(len, ids))), values))
-        return pa.concat_arrays(parts)
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.uint32()))
+
+    def _text_ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _word_ids(self, word: str) -> list[int]:
+        if plain := _PLAIN_WORD.fullmatch(word):
+            letters, ending = plain.groups()
+            return [token.id for token in self._tokenize(letters.translate(self._spelling))] + self._ending_ids(ending)
+        return self._text_ids(word)
+
+    def _as_the_model_sees(self, letter: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        letter = normalizer.normalize_str(letter) if normalizer is not None else letter
+        return "".join(piece for piece, _ in splitter.pre_tokenize_str(letter)) if splitter is not None else letter
+
+
+def _encode_each(texts: pa.Array, encode: Callable[[str], list[int]]) -> pa.LargeListArray:
+    ids, offsets = array("I"), array("q", [0])
+    for text in texts.to_numpy(zero_copy_only=False):
+        ids.fromlist(encode(text))
+        offsets.append(len(ids))
+    return pa.LargeListArray.from_arrays(np.asarray(offsets), np.asarray(ids))

@@ -44,7 +44,8 @@ def test_spread_counts_and_frequency_does_not(spark, as_if_large):
 
 
 def test_lines_near_the_threshold_are_decided_by_exact_counts(spark):
-    rows = [(site, "\n".join(f"on {n} sites" for n in range(90, 111) if site < n), None, str(site)) for site in range(110)]
+    texts = ["\n".join(f"on {n} sites" for n in range(90, 111) if site < n) for site in range(110)]
+    rows = [(site, text, None, str(site)) for site, text in enumerate(texts)]
     lines = line_occurrences(documents(spark, rows))
     coarse = merge_sketches(*(site_sketches(lines.where(f"doc_id % 2 = {crawl}"), 5) for crawl in (0, 1)))
     assert not coarse.where(F.hll_sketch_estimate("sketch") != F.col("count")).isEmpty()

@@ -12,7 +12,7 @@ from orderflow.llm.plans import benchmark_contamination
 from orderflow.llm.suffix_array import END, SuffixArray
 from tests.llm.corpus import ODD_DOCUMENTS, assert_passes_through, documents, in_any_order, prose, table
 
-ODD_ITEMS = [(1, None), (2, "?!"), (None, "ONE"), (10, prose(4, 12)), (10, prose(4, 12)), (9, "ab " * 40 + prose(4, 10))]
+ODD_ITEMS = [(1, None), (2, "?!"), (None, "ONE"), *[(10, prose(4, 12))] * 2, (9, "ab " * 40 + prose(4, 10))]
 
 
 def items(spark, rows: list[tuple]):

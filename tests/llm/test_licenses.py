@@ -9,8 +9,13 @@ from orderflow.llm.plans import license_scan
 from tests.llm.corpus import ODD_DOCUMENTS, assert_passes_through, documents, prose
 
 
+def shingles(text: str) -> list[tuple]:
+    words = text.split()
+    return [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
+
+
 def best_containment(text: str, template: str) -> float:
-    own, wanted = ([tuple(words[at : at + 5]) for at in range(len(words) - 4)] for words in map(str.split, (text, template)))
+    own, wanted = shingles(text), shingles(template)
     span = len(wanted) * 5 // 4
     return max(len(set(own[at : at + span]) & set(wanted)) for at in range(len(own))) / len(set(wanted))
 
@@ -23,7 +28,7 @@ def test_band_settings_bound_the_chance_of_a_miss():
 
 def test_every_template_is_found_reflowed_in_a_comment_and_told_from_its_relatives(spark):
     comments = [re.sub(r"(\S+\s+\S+\s+\S+)\s+", "\\1\n * ", template.text).upper() for template in TEMPLATES]
-    rows = [(at, f"{prose(at, at * 7)}\n/* {comment} */\n{prose(-at, at % 3 * 50)}") for at, comment in enumerate(comments)]
+    rows = [(at, f"{prose(at, at * 7)}\n/* {own} */\n{prose(-at, at % 3 * 50)}") for at, own in enumerate(comments)]
     for row in scan_licenses(documents(spark, rows)).collect():
         (match,) = row.license_matches
         assert (row.licenses, match.containment) == ([TEMPLATES[row.doc_id].license], 1)
@@ -69,4 +74,5 @@ def test_the_plan_finds_the_notices_that_a_plain_search_finds(spark, sample):
     for row in pq.read_table(f"{sample}/documents.parquet").to_pylist():
         words = " ".join(re.findall(r"\w+", row["text"].lower()))
         expected[row["doc_id"]] = [name for name, notice in notices.items() if f" {notice} " in f" {words} "]
-    assert any(expected.values()) and dict(license_scan(spark, sample).select("doc_id", "licenses").collect()) == expected
+    assert any(expected.values())
+    assert dict(license_scan(spark, sample).select("doc_id", "licenses").collect()) == expected

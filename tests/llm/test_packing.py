@@ -55,18 +55,25 @@ def test_the_encoder_gives_the_ids_of_the_tokenizer(monkeypatch, file, by_word):
     monkeypatch.setattr(tokenization, "MAX_REMEMBERED_WORDS", 300)
     parts = [*"aEΣİ'st1!. \n\t\x1c\x85\u00a0\u0301漢🙂\0", "<|endoftext|>"]
     encoder, dice = Encoder(read_tokenizer(file)), random.Random(5)
-    assert encoder.drops_white_space == by_word
+    assert encoder.drops_white_space == by_word and encoder.splits_off_marks
     for _ in range(5):
         texts = ["".join(dice.choices(parts, k=dice.randrange(25))) for _ in range(80)]
         ids, offsets = encoder.encode(pa.array(["skipped", *texts])[1:])
         assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == ids_of(texts, file)
 
 
+def test_latin_words_with_any_ending_get_the_ids_of_the_tokenizer():
+    dice, letters = random.Random(6), [chr(point) for point in [*range(0x41, 0x7B), *range(0xC0, 0x100)]]
+    words = ["".join(dice.choices(letters, k=n % 5) + dice.choices(".,;:!?)*#$%&'-", k=n % 11)) for n in range(3000)]
+    ids, offsets = Encoder(read_tokenizer(TOKENIZER_FILE)).encode(pa.array(words))
+    assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == ids_of(words)
+
+
 def test_documents_can_be_read_back_from_the_padded_sequences(spark):
     rows = [(doc_id, prose(doc_id, doc_id % 40)) for doc_id in range(120)]
     pieces = cut_into_pieces(documents(spark, rows), read_tokenizer(TOKENIZER_FILE), end_id=2, window=48)
-    found = {}
-    for sequence in assemble_sequences(pack_pieces(pieces, 48, pieces_per_shard=50), pad_id=70_000, window=48).collect():
+    placed, found = pack_pieces(pieces, 48, pieces_per_shard=50), {}
+    for sequence in assemble_sequences(placed, pad_id=70_000, window=48).collect():
         ids, is_power_of_two = np.frombuffer(sequence.ids, "<u4").tolist(), sequence.n_tokens.bit_count() == 1
         assert ids[sequence.n_tokens :] == ([] if is_power_of_two else [70_000] * (48 - sequence.n_tokens))
         found |= {(p.doc_id, p.start): ids[p.offset : p.offset + p.length] for p in sequence.pieces}

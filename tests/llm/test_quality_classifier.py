@@ -42,7 +42,8 @@ def test_partition_sums_give_the_ridge_solution_and_learn_what_no_line_separates
     features = model.features.of(pa.array(list(points[:600])))
     direct = np.linalg.lstsq(features.T @ features + 0.1 * np.eye(257), features.T @ inside[:600])[0]
     assert model.weights == pytest.approx(direct, abs=1e-6)
-    scores, labels = np.transpose(score_quality(examples.where("id >= 600"), model).select("score", "quality").collect())
+    unseen = score_quality(examples.where("id >= 600"), model)
+    scores, labels = np.transpose(unseen.select("score", "quality").collect())
     assert np.mean((scores >= 0.5) == labels) > 0.93 and scores.mean() == pytest.approx(labels.mean(), abs=0.04)
 
 
@@ -72,4 +73,5 @@ def test_the_plan_is_accurate_on_held_out_labels_and_does_not_learn_from_them(sp
 
     rows, misled = (sorted(quality_scores(spark, folder).collect()) for folder in (sample, str(tmp_path)))
     assert [row.score for row in rows] == pytest.approx([row.score for row in misled])
-    assert np.mean([row.held_out and row.predicted == held_out[row.doc_id] for row in rows if row.doc_id in held_out]) > 0.95
+    right = [row.held_out and row.predicted == held_out[row.doc_id] for row in rows if row.doc_id in held_out]
+    assert np.mean(right) > 0.95

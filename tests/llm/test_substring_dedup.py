@@ -89,9 +89,9 @@ def test_the_windows_of_a_hot_seed_are_spread_over_many_buckets():
 
 
 def test_no_task_gathers_the_copies_of_a_common_passage(spark):
-    passage = F.lit(prose(1, 30)[:52].encode()).alias("text")
-    texts = spark.range(0, 4000, numPartitions=4).select(F.col("id").alias("doc_id"), F.lit(0).alias("checksum"), passage)
-    sort = MergeSort(SuffixLayout(50), SortSettings(run_size=1, passes=1), levels=1, fan_out=12, hot_seeds=np.uint64([]))
+    passage, settings = F.lit(prose(1, 30)[:52].encode()), SortSettings(run_size=1, passes=1)
+    texts = spark.range(0, 4000, numPartitions=4).select("id", F.lit(0), passage).toDF("doc_id", "checksum", "text")
+    sort = MergeSort(SuffixLayout(50), settings, levels=1, fan_out=12, hot_seeds=np.uint64([]))
     with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "40"}):
         per_task = Counter(sort.repeats(texts, turn=0).select(F.spark_partition_id()).collect())
     assert max(per_task.values()) < per_task.total() / 5
