@@ -1,7 +1,8 @@
 WITH per_id AS (
     SELECT
         batch_id, event_id, count(*) AS copies,
-        count(DISTINCT (event_type, order_id, customer_id, product_id, quantity, unit_price, event_timestamp)) AS versions
+        count(DISTINCT (event_type, order_id, customer_id, product_id, quantity, unit_price, event_timestamp))
+            AS versions
     FROM checked_bronze
     WHERE NOT is_valid
     GROUP BY batch_id, event_id

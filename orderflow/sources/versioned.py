@@ -2,7 +2,7 @@
 
 Plain Parquet has no ``MERGE``, and Spark cannot overwrite a folder that it is reading. So every commit
 writes new folders, ``<table>/<version>.full`` or ``<table>/<version>.delta``, and then one marker that
-makes them all visible. An upsert writes only the changed rows; readers lay them over the last full copy.
+makes them all visible. An upsert writes only the changes; readers apply them to the last full copy.
 """
 
 from __future__ import annotations

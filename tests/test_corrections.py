@@ -76,7 +76,8 @@ def test_shuffled_copies_give_the_totals_of_the_first_ones(lakehouse):
     arrival = dice.sample(list(enumerate(sent)), len(sent))
     deliver_in_turn(lakehouse, *(dict(arrival[start : start + 80]) for start in (0, 80, 160)))
 
-    items = [first for first in {e["event_id"]: e for e in reversed(sent)}.values() if first["event_type"] == ITEM_ADDED]
+    first_copies = {copy["event_id"]: copy for copy in reversed(sent)}
+    items = [first for first in first_copies.values() if first["event_type"] == ITEM_ADDED]
     totals = values(lakehouse.read("totals"))
     assert [row[0] for row in totals] == sorted({item["order_id"] for item in items})
     for order_id, customer_id, units, amount in totals:

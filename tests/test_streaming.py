@@ -223,7 +223,8 @@ def test_the_monitor_and_the_export_follow_silver_through_a_batch_of_only_releas
     monitor = LagMonitor(lakehouse, topic)
     monitor.check()
     [silver] = monitor.history().where("stream = 'silver'").collect()
-    assert (silver.batches_done, silver.last_batch_rows, silver.backlog_rows) == (3, 3, 2) and silver.rows_per_second > 0
+    assert (silver.batches_done, silver.last_batch_rows, silver.backlog_rows) == (3, 3, 2)
+    assert silver.rows_per_second > 0
     assert values(lakehouse.tables()["bronze_events"], "batch_id") == [0, 2, 2, 2]
 
 

@@ -140,7 +140,8 @@ def test_cleaning_gold_loses_and_doubles_nothing_even_if_interrupted(folder, lak
     for _ in range(2):
         run("clean_gold")
     assert [batch.batch_id for batch in lakehouse.gold.batches()] == [2, 3]
-    assert (values(lakehouse.gold_files.gold()), values(lakehouse.gold_files.archive(), "file_path")) == ([], ["a.parquet"])
+    assert values(lakehouse.gold_files.gold()) == []
+    assert values(lakehouse.gold_files.archive(), "file_path") == ["a.parquet"]
     for command in ("load", "rebuild"):
         run(command)
         assert values(lakehouse.read("totals"), "total_items") == [5]
