@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.llm.blocks import cut_into_blocks, owners, per_block
+from orderflow.llm.blocks import cut_into_blocks, per_block
 from orderflow.llm.documents import spare_name, sum_vectors, text_bytes, with_fields
 
 UNDETERMINED = "und"
@@ -25,6 +25,7 @@ MAX_LANGUAGES = 2000
 # Unrelated vectors have a cosine of about 1 / sqrt(DIMENSIONS). This is three times as much.
 MIN_SCORE = 0.066
 _TEXTS_PER_BLOCK = 128
+_CHARACTERS_PER_STEP = 1 << 21
 _TRIGRAMS_PER_STEP = 2048
 
 
@@ -145,11 +146,18 @@ def _count_trigrams(texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray
     size = len(letters) + 1
     number_of[:] = 0
     number_of[letters] = np.arange(1, size)
-    numbers = number_of[points]
-    codes = (numbers[:-2] * size + numbers[1:-1]) * size + numbers[2:]
-    keys = codes * len(texts) + owners([len(text) + 1 for text in texts])[:-1]
+    text_of = np.repeat(np.arange(len(texts), dtype=np.uint8), [len(text) + 1 for text in texts])
     narrowest = np.uint32 if size**3 * len(texts) < 2**32 else np.int64
-    found, counts = np.unique(keys.astype(narrowest)[numbers[1:-1] > 0], return_counts=True)
+    steps = []
+    for start in range(0, len(text_of), _CHARACTERS_PER_STEP):
+        numbers = number_of[points[start : start + _CHARACTERS_PER_STEP + 2]]
+        codes = (numbers[:-2] * size + numbers[1:-1]) * size + numbers[2:]
+        keys = codes * len(texts) + text_of[start : start + len(codes)]
+        steps.append(np.unique(keys.astype(narrowest)[numbers[1:-1] > 0], return_counts=True))
+    found, counts = map(np.concatenate, zip(*steps, strict=True))
+    if len(steps) > 1:
+        found, place = np.unique(found, return_inverse=True)
+        counts = np.bincount(place, counts)
     trigrams, text_of = np.divmod(found.astype(np.int64), len(texts))
     return [" ", *map(chr, letters)], text_of, trigrams, counts
 

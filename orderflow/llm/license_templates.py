@@ -58,7 +58,7 @@ materials provided with the distribution."""
 _BSD_THIRD_CLAUSE = """3. Neither the name of the copyright holder nor the names of its contributors may be used to
 endorse or promote products derived from this software without specific prior written permission."""
 
-TEMPLATES = [
+_WORDINGS = [
     *_NOTICES,
     *(Template(f"CC-{short}-4.0", f"under CC {short} 4.0") for short in _CREATIVE_COMMONS),
     *(Template(f"CC-{short}-4.0", f"Creative Commons {name} 4.0") for short, name in _CREATIVE_COMMONS.items()),
@@ -73,3 +73,6 @@ TEMPLATES = [
     Template("BSD-2-Clause", _BSD_CLAUSES),
     Template("BSD-3-Clause", f"{_BSD_CLAUSES} {_BSD_THIRD_CLAUSE}"),
 ]
+_IDENTIFIERS = sorted({template.license for template in _WORDINGS} - {"All-Rights-Reserved"})
+
+TEMPLATES = [*_WORDINGS, *(Template(name, f"SPDX-License-Identifier: {name}") for name in _IDENTIFIERS)]

@@ -88,7 +88,9 @@ def fingerprint_of_text(shingle_words: int = SHINGLE_WORDS) -> Column:
 def close_pairs(points: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """All pairs ``a < b`` of the distinct values in ``fingerprint`` that differ in at most ``max_distance`` bits.
 
-    Both sides walk half of the distance on the grid and meet in a cell, where the bits are compared.
+    Both sides walk half of the distance on the grid and meet in a cell, where the bits are compared. Even near
+    copies share a cell only with their closest neighbours, and both sides come straight from a shuffle, so
+    adaptive execution splits a cell that is crowded all the same.
     """
     if not 0 <= max_distance <= 4:
         raise ValueError("max_distance must be between 0 and 4; the cells to visit grow with its power")

@@ -20,7 +20,9 @@ def profiles(spark):
     return learn_profiles(documents(spark, [*rows, (9, "unlabelled text", None), (9, "12345", "digits")]))
 
 
-def test_a_prototype_is_the_bundle_of_bound_and_rotated_letter_vectors(spark):
+def test_a_prototype_is_the_bundle_of_bound_and_rotated_letter_vectors(spark, monkeypatch):
+    monkeypatch.setattr("orderflow.llm.language._CHARACTERS_PER_STEP", 1000)
+
     def signs(letter: str, place: int) -> np.ndarray:
         bits = np.unpackbits(np.frombuffer(hashlib.shake_128(letter.encode()).digest(8), np.uint8))
         return np.roll(1 - 2 * bits.astype(int), 8 * place)
