@@ -11,10 +11,12 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from orderflow.session import estimated_bytes
 from orderflow.sources.folder import Folder
 
 BYTES_PER_BUCKET = 128 << 20
 MAX_BUCKETS = 1 << 16
+_BYTES_PER_ROW = 50
 _COUNT_MARKER = "_buckets-"
 
 
@@ -23,6 +25,12 @@ def buckets_for(size_in_bytes: int) -> int:
     return min(1 << (size_in_bytes // BYTES_PER_BUCKET).bit_length(), MAX_BUCKETS)
 
 
+def buckets_for_rows(rows: DataFrame) -> int:
+    """As ``buckets_for``. An estimate that calls for several buckets may be far too high, so it is checked."""
+    estimate = estimated_bytes(rows)
+    return buckets_for(estimate if estimate < BYTES_PER_BUCKET else min(estimate, rows.count() * _BYTES_PER_ROW))
+
+
 def bucket_count(folder: Folder) -> int:
     [marker] = folder.glob(f"{_COUNT_MARKER}*")
     return int(marker.rpartition("-")[2])

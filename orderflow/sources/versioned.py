@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderflow.schemas import LONG, schema_of
-from orderflow.session import estimated_bytes, run_together
-from orderflow.sources.bucketed import bucket_count, buckets_for, read_bucketed, write_bucketed
+from orderflow.session import run_together
+from orderflow.sources.bucketed import bucket_count, buckets_for, buckets_for_rows, read_bucketed, write_bucketed
 from orderflow.sources.folder import Folder
 from orderflow.sources.tables import empty_table
 
@@ -143,7 +143,7 @@ class VersionedTables:
     def _full_copy(self, name: str, rows: DataFrame) -> tuple[str, DataFrame, int]:
         """What to write: the kind of folder, its rows and its number of buckets, if any."""
         spec = self.tables[name]
-        buckets = buckets_for(estimated_bytes(rows)) if spec.bucketed else 0
+        buckets = buckets_for_rows(rows) if spec.bucketed else 0
         return "full", rows.repartition(buckets, *spec.key) if buckets else rows, buckets
 
     def _change(

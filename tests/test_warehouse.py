@@ -75,6 +75,10 @@ def test_a_load_does_not_open_the_totals_and_a_reader_does_not_shuffle_them(ware
     assert re.findall("Exchange|Bucketed: true", plan) == ["Bucketed: true", "Exchange"]
 
 
+def test_a_small_table_with_a_huge_size_estimate_gets_one_bucket(spark):
+    assert bucketed.buckets_for_rows(spark.range(10**5).join(spark.range(10**5), "id")) == 1
+
+
 def test_sql_names_show_every_finished_load_and_no_other(spark, folder, warehouse, gold):
     def by_name() -> tuple:
         session = spark.newSession()
