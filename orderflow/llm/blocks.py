@@ -56,6 +56,8 @@ def cut_into_blocks(texts: pa.Array, max_bytes: int = BLOCK_BYTES, max_rows: int
         stop = max(start + 1, min(fitting, start + max_rows))
         yield slice(start, stop)
         start = stop
+    # Workers outlive their task, and Arrow would keep what the blocks needed for as long as they do.
+    pa.default_memory_pool().release_unused()
 
 
 def concatenated(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -24,7 +24,7 @@ WINDOW = 4096
 # Each shard may leave a few sequences part empty, which is negligible among so many.
 PIECES_PER_SHARD = 25_000
 _BYTES_PER_ID = 4
-_TEXT_BYTES_PER_BLOCK = 4 << 20
+_TEXT_BYTES_PER_BLOCK = 2 << 20
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer: str, end_id: int, window: int = WINDOW) -> DataFrame:
