@@ -23,6 +23,7 @@ def parse_iso_timestamp(column: str) -> Column:
     The shape is checked first, because a bare cast also accepts ``"12:30"`` as a time of today.
     """
     text = f"trim(`{column}`)"
+    # For example, 20250309T02 becomes 2025-03-09T02::.0 and then 2025-03-09T02:00:00.0.
     with_gaps = rf"regexp_replace({text}, r'{_ANY_FORM}', r'$1-$2-$3T$4:$5:$6.$7\0$8')"
     spelled_out = f"regexp_replace({with_gaps}, ':(?=[:.])', ':00')"
     with_seconds_and_offset = rf"""

@@ -136,8 +136,6 @@ class LagMonitor:
 
 def _file_progress(folder: Folder, rows: DataFrame, checkpoint: Checkpoint, source: int) -> Progress:
     """Spark matches the listing with the source's log, and then counts rows in the recent files only."""
-    if not folder.size_in_bytes():
-        return Progress()
     ends = (checkpoint.offsets_after(checkpoint.last_batch - back, source) for back in (1, 0))
     before, reached = (json.loads(offsets)["logOffset"] if offsets else -1 for offsets in ends)
     offset, arrived_at = F.coalesce("log_offset", F.lit(reached + 1)), F.col("_metadata.file_modification_time")
