@@ -1,6 +1,6 @@
 """Turning a crawl into training data for language models: archive, filter, deduplicate and pack.
 
-Operators take documents, a table with ``doc_id`` and ``text``, and agree on these cases:
+Operators take documents, a table with an integer ``doc_id`` and a ``text``, and agree on these cases:
 
 - A null text is an empty text, and every text is processed whole. It only has to fit into one task.
 - A document is a ``doc_id`` together with its text. A null id is an id like any other that sorts last.

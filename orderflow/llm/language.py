@@ -56,7 +56,7 @@ def learn_profiles(labelled: DataFrame, dimensions: int = DIMENSIONS) -> Languag
             if total.any():
                 yield pa.record_batch({"lang": [language], "vector": [total]})
 
-    texts = labelled.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), text_bytes().alias("text"))
+    texts = labelled.select(F.make_valid_utf8(F.col("lang").cast("string")), text_bytes()).toDF("lang", "text").dropna()
     totals = sum_vectors(texts.mapInArrow(partial_sums, "lang string, vector array<double>"), ["lang"])
     cells = totals.orderBy("lang", "cell").limit(MAX_LANGUAGES * dimensions + 1).toArrow()
     if cells.num_rows > MAX_LANGUAGES * dimensions:

@@ -32,7 +32,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def boilerplate_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that ten or more sources have."""
+    """Each document without the lines that ten or more sources have, and the number of lines that it lost."""
     cleaned = remove_boilerplate(read_table(spark, data_dir, "documents"))
     return cleaned.select("doc_id", "n_lines", "n_removed_lines", "text")
 

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from orderflow.llm.plans import near_duplicates
 from orderflow.llm.simhash import close_pairs, drop_near_duplicates, near_duplicate_groups
@@ -74,3 +75,10 @@ def test_an_empty_table_stays_empty(no_docs):
 def test_the_plan_equals_brute_force(spark, sample):
     rows = [tuple(row.values()) for row in pq.read_table(f"{sample}/documents.parquet").to_pylist()]
     assert in_any_order(row[:3] for row in near_duplicates(spark, sample).collect()) == brute_force(rows)
+
+
+def test_a_third_of_all_rows_may_be_copies_of_one_text(spark, as_if_large):
+    text = "if(id % 3 = 0, 'one and the same text', concat_ws(' ', id, md5(string(id)), -id)) AS text"
+    groups = near_duplicate_groups(spark.range(0, 24_000, numPartitions=8).selectExpr("id AS doc_id", text))
+    assert in_any_order(groups.where("component_size > 1").groupBy("component_id").count()) == [(0, 8000)]
+    assert len(set(groups.where("component_id = 0").select(F.spark_partition_id()).collect())) > 2
