@@ -6,7 +6,7 @@ cannot veto a text, as it would if all had to pass. Everything that touches a ro
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -31,6 +31,7 @@ STOP_WORDS = [
     *["de", "la", "le", "et", "les", "des", "en", "un"],
     *["que", "el", "y", "los", "del", "se", "las", "por"],
 ]
+_PHRASE_WORDS = 3
 _WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -78,29 +79,32 @@ def with_measures(docs: DataFrame, stop_words: Sequence[str] = STOP_WORDS) -> Da
     ``n_repeat_words``   words in a three-word phrase that the text has twice or more, the first time included
     ``n_lines``, ``n_finished_lines``, ``n_dup_lines``  lines, those that end a sentence, those seen before
     """
-    words, lines, phrases = (spare_name(docs, name) for name in ("words", "lines", "phrases"))
-    text, letters = text_or_empty(), F.array_join(words, "")
+    working = [spare_name(docs, name) for name in ("words", "vocabulary", "lines", "marks")]
+    words, vocabulary, lines, marks = working
+    text, word_chars = text_or_empty(), F.length(F.array_join(words, ""))
     measures = {
         "n_words": F.size(words),
-        "n_distinct_words": F.size(F.array_distinct(words)),
-        "word_chars": F.length(letters),
-        "n_letters": F.length(F.regexp_replace(letters, r"[^\p{L}\p{M}]+", "")),
-        "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-        "n_exclamations": F.octet_length(text) - F.octet_length(F.replace(text, F.lit("!"))),
-        "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
-        "n_stop_words": F.size(F.array_intersect(words, F.lit(list(stop_words)).cast("array<string>"))),
-        "n_odd_words": F.regexp_count(text, F.lit(r"""(?:[^\p{L}\p{M}\d\s.,;:?'"’()-]|\p{Lu}{2})\S*""")),
-        "n_repeat_words": F.when(F.size(phrases) > 1, let(F.col(phrases), _words_in_repeats)).otherwise(0),
+        "n_distinct_words": F.size(vocabulary),
+        "word_chars": word_chars,
+        "n_letters": word_chars - F.length(F.regexp_replace(marks, r"[\p{L}\p{M}\s]+", "")),
+        "n_capitals": F.length(F.regexp_replace(marks, r"\P{Lu}+", "")),
+        "n_exclamations": F.octet_length(marks) - F.octet_length(F.replace(marks, F.lit("!"))),
+        "n_symbols": F.length(F.regexp_replace(marks, "[^#*$%&|<>]+", "")),
+        "n_stop_words": F.size(F.array_intersect(vocabulary, F.lit(list(stop_words)).cast("array<string>"))),
+        "n_odd_words": F.regexp_count(marks, F.lit(r"""(?:[^\p{L}\p{M}\d\s.,;:?'"’()-]|\p{Lu}{2})\S*""")),
+        "n_repeat_words": F.when(F.size(words) > _PHRASE_WORDS, let(F.col(words), _words_in_repeats)).otherwise(0),
         "n_lines": F.size(lines),
         "n_finished_lines": F.size(F.filter(lines, _ends_a_sentence)),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
     }
     return (
         docs.withColumn(words, F.regexp_extract_all(text, F.lit(_WORD), 0))
+        .withColumn(vocabulary, F.array_distinct(words))
+        # Most of a text is lower-case words, in which none of the searches for characters could find anything.
+        .withColumn(marks, F.regexp_replace(text, r"\s[\p{Ll}\s]+", " "))
         .withColumn(lines, F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD)))
-        .withColumn(phrases, _sorted_phrases(F.col(words)))
         .withColumns({name: count.cast("long") for name, count in measures.items()})
-        .drop(words, lines, phrases)
+        .drop(*working)
     )
 
 
@@ -171,18 +175,31 @@ def _ends_a_sentence(line: Column) -> Column:
     return trimmed.endswith(".") | trimmed.endswith("?") | trimmed.endswith('"')
 
 
-def _sorted_phrases(words: Column) -> Column:
-    """Every three-word phrase with its place, sorted so that equal phrases are neighbours."""
-    count = F.greatest(F.size(words) - 2, F.lit(0))
-    phrases = F.arrays_zip(*(F.slice(words, first, count) for first in (1, 2, 3)))
-    places = F.slice(F.sequence(F.lit(0), count), 1, count)
-    return F.sort_array(F.arrays_zip(phrases.alias("phrase"), places.alias("place")))
+def _words_in_repeats(words: Column) -> Column:
+    """Phrases are first sorted as numbers, a hash above a place. Only those that share a hash are compared."""
 
+    def phrase_at(place: Column) -> list[Column]:
+        return [words[place], *(words[place + step] for step in range(1, _PHRASE_WORDS))]
 
-def _words_in_repeats(phrases: Column) -> Column:
-    def words_of_both(rank: Column) -> Column:
-        return F.array(*(phrases[at]["place"] + step for at in (rank - 1, rank) for step in range(3)))
+    def spelled_out(number: Column) -> Column:
+        place = number.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.array(*phrase_at(place)).alias("phrase"), place.alias("place"))
 
-    ranks = F.sequence(F.lit(1), F.size(phrases) - 1)
-    repeats = F.filter(ranks, lambda rank: phrases[rank]["phrase"] == phrases[rank - 1]["phrase"])
-    return F.size(F.array_distinct(F.flatten(F.transform(repeats, words_of_both))))
+    places = F.sequence(F.lit(0), F.size(words) - _PHRASE_WORDS)
+    numbers = F.transform(places, lambda place: F.shiftleft(F.xxhash64(*phrase_at(place)), 31).bitwiseOR(place))
+    suspects = _not_unique(numbers, by=lambda number: F.shiftright(number, 31))
+    repeats = _not_unique(F.transform(suspects, spelled_out), by=lambda suspect: suspect["phrase"])
+    covered = F.transform(repeats["place"], lambda place: F.sequence(place, place + _PHRASE_WORDS - 1))
+    return F.size(F.array_distinct(F.flatten(covered)))
+
+
+def _not_unique(elements: Column, by: Callable[[Column], Column]) -> Column:
+    """The elements that agree with another in ``by``, which must be what they are sorted by first."""
+
+    def with_equal_neighbour(in_order: Column) -> Column:
+        def agrees(element: Column, at: Column) -> Column:
+            return by(element).isin(by(F.get(in_order, at - 1)), by(F.get(in_order, at + 1)))
+
+        return F.filter(in_order, agrees)
+
+    return let(F.sort_array(elements), with_equal_neighbour)
