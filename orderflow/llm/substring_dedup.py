@@ -101,14 +101,15 @@ class MergeSort:
 
     def _sort_runs(self, turn: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         in_turn = _suffixes(batches, self.layout, self.hot_seeds, Turn(turn, self.settings.passes))
-        for strings in _regrouped(in_turn, self.settings.run_size):
-            yield from self._send(run_of(strings[sort_order(strings)]), level=0)
+        for sender, strings in enumerate(_regrouped(in_turn, self.settings.run_size), TaskContext.get().partitionId()):
+            yield from self._send(run_of(strings[sort_order(strings)]), sender, level=0)
 
     def _relay(self, level: int, messages: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         run, settled = self._receive(messages)
-        yield _message(TaskContext.get().partitionId(), [], settled)
+        bucket = TaskContext.get().partitionId()
+        yield _message(bucket, [], settled)
         if run:
-            yield from self._send(run, level)
+            yield from self._send(run, bucket, level)
 
     def _finish(self, messages: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         run, spans = self._receive(messages)
@@ -118,10 +119,10 @@ class MergeSort:
             spans = np.concatenate([spans, self.layout.whole_spans(run.strings[is_copy]), in_part])
         yield pa.record_batch({name: pa.array(spans[name]) for name in SPAN.names})
 
-    def _send(self, run: Run, level: int) -> Iterator[pa.RecordBatch]:
-        """Send each bucket its part of the run, without the copies.
+    def _send(self, run: Run, sender: int, level: int) -> Iterator[pa.RecordBatch]:
+        """Send each bucket its part of the run, without the copies. Digits still undecided are the ``sender``'s.
 
-        The spans of those need not meet anything. They go to an arbitrary bucket, because that of a common
+        The spans of the copies need not meet anything. They go to an arbitrary bucket, because that of a common
         passage would otherwise get one for each time it occurs.
         """
         is_copy, all_buckets = self.layout.later_copies(run), self.fan_out**self.levels
@@ -131,7 +132,7 @@ class MergeSort:
 
         undecided, going = self.fan_out ** (self.levels - 1 - level), np.flatnonzero(~is_copy)
         targets = (self.layout.routes(run.strings)[going] >> 32).astype(np.int64) % all_buckets
-        buckets = targets - targets % undecided + TaskContext.get().partitionId() % undecided
+        buckets = targets - targets % undecided + sender % undecided
         by_bucket = np.argsort(buckets, kind="stable")
         for part in np.split(by_bucket, np.flatnonzero(np.diff(buckets[by_bucket])) + 1):
             coded = front_code(run_of(run.strings[going[part]]), self.layout.text_width)
