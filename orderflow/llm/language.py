@@ -58,9 +58,11 @@ def learn_profiles(labelled: DataFrame, dimensions: int = DIMENSIONS) -> Languag
 
     texts = labelled.select(F.make_valid_utf8(F.col("lang").cast("string")), text_bytes()).toDF("lang", "text").dropna()
     totals = sum_vectors(texts.mapInArrow(partial_sums, "lang string, vector array<double>"), ["lang"])
-    cells = totals.orderBy("lang", "cell").limit(MAX_LANGUAGES * dimensions + 1).toArrow()
+    cells = totals.limit(MAX_LANGUAGES * dimensions + 1).toArrow()
     if cells.num_rows > MAX_LANGUAGES * dimensions:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
+    # Sorted here, because under a limit Spark would reserve room for that many rows in every task.
+    cells = cells.sort_by([("lang", "ascending"), ("cell", "ascending")])
     prototypes = _unit_length(cells["total"].to_numpy().reshape(-1, dimensions))
     return LanguageProfiles(cells["lang"].unique().to_pylist(), prototypes)
 
