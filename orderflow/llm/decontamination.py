@@ -95,6 +95,7 @@ def _test_suffixes(items: list[tuple[str, bytes]], window_words: int) -> dict:
         "vocabulary": encoded.dictionary,
         "words": np.insert(encoded.indices.to_numpy(), words.offsets[1:], _NO_WORD),
         "item_of": item_of,
+        "window_words": window_words,
         "needed": needed,
         "starts": np.flatnonzero(words_left >= needed),
     }
@@ -118,7 +119,7 @@ def _search_shard(texts: pa.Array, test: dict) -> tuple:
 
     longest_from = np.zeros(len(document_of), np.int64)
     quoted = [set() for _ in range(len(texts))]
-    for length, starts, low, high in index.search(patterns, test["starts"]):
+    for length, starts, low, high in index.search(patterns, test["starts"], follow_all_to=test["window_words"]):
         is_quote, is_new = test["needed"][starts] <= length, test["needed"][starts] == length
         longest_from[index.locations(low[is_quote], high[is_quote])] = length
         items_in_range = {}

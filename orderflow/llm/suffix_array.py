@@ -1,5 +1,6 @@
 """A suffix array over the words of one shard of documents, searched for many patterns at once."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,20 +18,26 @@ class SuffixArray:
         self.symbols = symbols
         self.order = _sort_suffixes(symbols)
 
-    def search(self, patterns: np.ndarray, starts: np.ndarray) -> Iterator[tuple]:
+    def search(self, patterns: np.ndarray, starts: np.ndarray, follow_all_to: float = math.inf) -> Iterator[tuple]:
         """Binary-search the suffixes of ``patterns`` that begin at ``starts``, one more word at a time.
 
         Yields each length with the starts that still match and, for each, the range ``low, high`` of
         ``order`` that holds its occurrences. A negative symbol matches nothing, and ends every pattern.
+
+        Beyond ``follow_all_to`` words, a suffix is given up once all of its matches lie inside those of the
+        suffix before it. No maximal match is lost, and a long quote is followed once instead of once per word.
         """
         low, high = np.zeros(len(starts), np.int64), np.full(len(starts), len(self.order))
         length = 0
         while len(starts):
-            wanted = patterns[starts + length]
+            wanted, occurrences_so_far = patterns[starts + length], high - low
             low = self._first_at_least(wanted, length, low, high)
             high = self._first_at_least(wanted + 1, length, low, high)
-            found = low < high
-            starts, low, high, length = starts[found], low[found], high[found], length + 1
+            found, length = low < high, length + 1
+            if length > follow_all_to:
+                # Each occurrence of the suffix before holds one of this suffix, so equal counts leave no other.
+                found[1:] &= (np.diff(starts) != 1) | ((high - low)[:-1] != occurrences_so_far[1:])
+            starts, low, high = starts[found], low[found], high[found]
             yield length, starts, low, high
 
     def locations(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:

@@ -2,6 +2,7 @@ import hashlib
 import random
 import re
 from collections import defaultdict
+from difflib import SequenceMatcher
 
 import numpy as np
 import pyarrow as pa
@@ -59,6 +60,29 @@ def test_the_longest_match_and_its_location_are_reported(spark):
     assert (found.longest_match, list(map(tuple, found.spans)), found.n_hit) == (14, [(1, 15), (16, 26)], 24)
 
 
+def test_overlapping_quotes_of_repetitive_items_keep_their_longest_match(spark):
+    dice = random.Random(3)
+    wordings = [dice.choices("abc", weights, k=60) for weights in ([1, 1, 1], [1, 1, 0], [9, 1, 0], [1, 0, 0])]
+    texts = [
+        [word for own in dice.choices(wordings, k=3) for word in own[dice.randrange(60) :][: dice.randrange(40)]]
+        for _ in range(120)
+    ]
+    rows, benchmark = (list(enumerate(map(" ".join, side))) for side in (texts, wordings))
+    report = find_contamination(documents(spark, rows), items(spark, benchmark), 6, shard_bytes=400)
+    assert outcome(report) == brute_force(rows, benchmark, window=6)
+    for row in report.collect():
+        longest = max(SequenceMatcher(None, texts[row.doc_id], own).find_longest_match().size for own in wordings)
+        assert row.longest_match == (longest if longest >= 6 else 0)
+
+
+def test_a_long_quote_is_followed_once_and_not_from_each_of_its_words():
+    quote = np.random.default_rng(4).integers(1, 500, 3000)
+    index = SuffixArray(np.concatenate([quote, [END], quote[1000:], [END]]))
+    steps = index.search(np.append(quote, -1), np.arange(len(quote)), follow_all_to=10)
+    followed = {length: starts.tolist() for length, starts, _, _ in steps}
+    assert (len(followed[10]), followed[11], followed[2000], followed[3000]) == (2991, [0, 1000], [0, 1000], [0])
+
+
 def test_many_shards_and_benchmark_blocks_equal_brute_force(spark):
     dice = random.Random(2)
     rows = [(doc_id, " ".join(dice.choices("abcde", k=dice.randrange(40)))) for doc_id in range(80)]
