@@ -123,8 +123,8 @@ def totals(spark: SparkSession, args: Namespace) -> None:
 
 
 def copy(spark: SparkSession, args: Namespace) -> None:
-    """Copy a layer to a new folder and prove that it reads back unchanged."""
-    copy_verified(_lakehouse(spark, args).read(args.name), Folder(spark, args.target))
+    """Copy a layer to another folder and prove that it reads back unchanged."""
+    copy_verified(_lakehouse(spark, args).read(args.name), Folder(spark, args.target), args.replace)
 
 
 def compact(spark: SparkSession, args: Namespace) -> None:
@@ -226,7 +226,9 @@ def build_parser() -> ArgumentParser:
     add(sql_names, root, namespace=None)
     add(superseded, root)
     add(totals, root, output)
-    add(copy, root, name=list(STORED_TABLES), target=None)
+    add(copy, root, name=list(STORED_TABLES), target=None).add_argument(
+        "--replace", action="store_true", help="take the place of an existing target, which is kept beside it"
+    )
     add(compact, root, target=None)
     add(recompute, root, target=None)
     add(merge, root, events=None)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from orderflow.schemas import EVENT, LONG, SILVER, TEXT, schema_of
+from orderflow.sources.batch_table import new_run_id
 from orderflow.sources.folder import Folder
 from orderflow.sources.tables import local_table
 
@@ -60,12 +61,20 @@ def check_schema(layer: str, stored: DataFrame) -> DataFrame:
     return local_table(stored.sparkSession, rows, _COLUMN_CHECK)
 
 
-def copy_verified(source: DataFrame, target: Folder, mode: str = "errorifexists") -> DataFrame:
+def copy_verified(source: DataFrame, target: Folder, replace: bool = False) -> DataFrame:
     """Write ``source`` as Parquet, check that it reads back unchanged, and return the copy.
 
-    ``mode`` is Spark's save mode. Earlier content is replaced only if the caller asks for ``overwrite``.
+    An existing ``target`` is an error unless ``replace`` is set. The copy then takes its place only once it is
+    verified, and the earlier content is kept beside it as ``<target>.replaced-<id>`` for a retention policy.
     """
-    source.write.mode(mode).parquet(target.uri)
+    if replace and target.exists():
+        run_id = new_run_id()
+        incoming, replaced = (Folder(target.spark, f"{target.uri}.{use}-{run_id}") for use in ("incoming", "replaced"))
+        copy_verified(source, incoming)
+        target.move_to(replaced)
+        incoming.move_to(target)
+        return target.spark.read.parquet(target.uri)
+    source.write.parquet(target.uri)
     copy = target.spark.read.parquet(target.uri)
     verify_copy(source, copy)
     return copy

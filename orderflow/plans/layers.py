@@ -180,7 +180,7 @@ def storage_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the quarantine and then Silver to one location, each verified, and return what it holds in the end."""
     target = scratch_folder(spark, "roundtrip") / "copy"
     copy_verified(read_table(spark, data_dir, "quarantined_events"), target)
-    return copy_verified(read_table(spark, data_dir, "silver_events"), target, mode="overwrite")
+    return copy_verified(read_table(spark, data_dir, "silver_events"), target, replace=True)
 
 
 def _stored_layers(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -129,7 +129,22 @@ def test_a_copy_replaces_earlier_content_only_on_request(spark, folder):
     copy_verified(spark.range(3), folder)
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         copy_verified(rows, folder)
-    assert values(copy_verified(rows, folder, mode="overwrite")) == values(rows)
+    assert values(copy_verified(rows, folder, replace=True)) == values(rows)
+
+
+def test_replaced_content_is_kept_beside_the_copy_and_may_be_its_source(spark, folder):
+    earlier = copy_verified(spark.range(3), folder / "copy")
+    assert values(copy_verified(earlier.where("id > 0"), folder / "copy", replace=True)) == values(spark.range(1, 3))
+    _, replaced = folder.names()
+    assert values(spark.read.parquet((folder / replaced).uri)) == values(spark.range(3))
+
+
+def test_a_copy_that_fails_its_check_replaces_nothing(spark, folder):
+    copy_verified(spark.range(3), folder / "copy")
+    never_the_same = spark.range(1).select(F.current_timestamp().alias("read_at"))
+    with pytest.raises(CopyMismatchError):
+        copy_verified(never_the_same, folder / "copy", replace=True)
+    assert values(spark.read.parquet((folder / "copy").uri)) == values(spark.range(3))
 
 
 def test_a_copy_with_other_rows_or_types_is_refused(spark):
