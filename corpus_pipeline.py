@@ -3,11 +3,14 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of tables described in
 ``orderflow.llm.plans``. All but the last return the columns of ``documents``, and drop any others. Every
 stage gives an empty result for an empty table and reads texts of any length whole.
+
+Executors keep the memory of one stage during the next, so the stages that use Python ask for small batches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderflow.llm.blocks import use_small_batches
 from orderflow.llm.boilerplate import remove_boilerplate
 from orderflow.llm.decontamination import decontaminate
 from orderflow.llm.language import filter_by_language, learn_profiles
@@ -26,6 +29,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A row without a ``lang`` is judged like any other. If no row has one, nothing can be learned and all stay.
     """
+    use_small_batches(spark)
     return filter_by_language(docs.select(*DOCUMENT_COLUMNS), learn_profiles(docs))
 
 
@@ -43,11 +47,13 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that with the smallest ``doc_id``, of each group of exact copies, near copies or repeated rows."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
 def drop_benchmark_quotes(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that quote ten words of a benchmark item, or all of a shorter one. Null texts stay."""
+    use_small_batches(spark)
     return decontaminate(docs.select(*DOCUMENT_COLUMNS), read_table(spark, sf_dir, "benchmark"))
 
 
@@ -56,6 +62,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     The result has one row per piece, with its token ``ids`` and its place, as ``assemble_sequences`` takes it.
     """
+    use_small_batches(spark)
     return pack_pieces(cut_into_pieces(docs, read_tokenizer(TOKENIZER_FILE), END_OF_DOCUMENT))
 
 

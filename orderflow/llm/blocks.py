@@ -6,7 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -15,6 +15,9 @@ from orderflow.llm.documents import text_bytes
 
 BLOCK_BYTES = 1 << 20
 BLOCK_ROWS = 10_000
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# A little under two blocks, because a batch ends with the row that takes it over the limit.
+BATCH_BYTES = 2_000_000
 
 # Lower-cases A-Z, and turns every ASCII byte that is no letter or digit into zero.
 _WORD_BYTES = bytes(byte if byte > 127 or chr(byte).isalnum() else 0 for byte in range(256)).lower()
@@ -28,6 +31,16 @@ class Words(NamedTuple):
     start_bytes: np.ndarray
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send rows to Python about ``BATCH_BYTES`` at a time, unless the session has chosen a size.
+
+    Spark's own 64 MB are no faster, and each task holds several copies of them outside the executor's heap.
+    The setting stays in the session, because a plan only reads it when it runs.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def per_block(
     compute: Callable[[pa.Array], Sequence], schema: str, max_bytes: int = BLOCK_BYTES, max_rows: int = BLOCK_ROWS
 ) -> Column:

@@ -1,8 +1,12 @@
+from collections.abc import Iterator
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from orderflow.llm.blocks import BATCH_BYTES, BATCH_SETTING
+from orderflow.session import default_settings
 from orderflow.sources.scratch import materialize
 from tests.llm.corpus import documents, prose, with_clashing_columns
 
@@ -15,6 +19,13 @@ def data_dir(tmp_path) -> str:
     return str(tmp_path)
 
 
+@pytest.fixture(autouse=True)
+def own_batch_size(spark) -> Iterator[None]:
+    """Keep the size that the stages choose from reaching other tests."""
+    yield
+    spark.conf.unset(BATCH_SETTING)
+
+
 def results_by_stage(spark, docs, data_dir: str) -> list[list]:
     results = []
     for _, stage in corpus_pipeline.STAGES:
@@ -51,3 +62,15 @@ def test_each_stage_takes_repeated_rows_of_nulls(spark, data_dir, stage, rows_ou
 
 def test_an_empty_table_stays_empty(spark, no_docs, data_dir):
     assert results_by_stage(spark, no_docs, data_dir) == [[]] * 5
+
+
+def test_texts_reach_python_in_small_batches_unless_the_session_has_chosen_a_size(spark, no_docs, data_dir):
+    def largest_batch() -> int:
+        corpus_pipeline.keep_known_languages(spark, no_docs, data_dir)
+        texts = spark.range(1000, numPartitions=1).selectExpr("rpad(id, 10000, 'x') AS text")
+        sizes = texts.mapInArrow(lambda batches: (pa.record_batch({"n": [b.nbytes]}) for b in batches), "n long")
+        return max(size for (size,) in sizes.collect())
+
+    with default_settings(spark, {BATCH_SETTING: "8m"}):
+        assert largest_batch() == pytest.approx(8 << 20, rel=0.01)
+    assert largest_batch() == pytest.approx(BATCH_BYTES, rel=0.01)
