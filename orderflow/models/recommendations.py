@@ -1,8 +1,9 @@
 """Which new products each customer is likely to order next."""
 
 from datetime import timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.analytics.baskets import basket_members
@@ -11,12 +12,17 @@ from orderflow.functions.timestamps import DAY
 from orderflow.models.fitting import cutoff_before_end
 from orderflow.operators.itemsets import frequent_pairs
 from orderflow.operators.lookup import join_many_to_many, look_up
-from orderflow.operators.ordered import top_per_group, with_row_numbers
-from orderflow.sources.scratch import materialize
+from orderflow.operators.ordered import top_per_group, with_row_numbers, with_running_sums
+from orderflow.sources.scratch import materialize, release
 
 MIN_SHARED_BASKETS = 2
+# These share out the work and have no bearing on the lists. The first two count in multiples of the list size.
+_FIRST_DEPTH = 3
+_LONGEST_SHORTLIST = 32
+_DEEPENING = 4
+_PURCHASES_PER_LANE = 1000
 _RANKS_PER_ROW = 10_000
-_PURCHASE = ["customer_id", "product_id"]
+_PURCHASE = ["customer", "product_id"]
 
 
 def recommend_products(silver: DataFrame, list_size: int = 10, held_out: timedelta = 14 * DAY) -> DataFrame:
@@ -24,29 +30,31 @@ def recommend_products(silver: DataFrame, list_size: int = 10, held_out: timedel
 
     Every purchase votes for the products that association rules link it to. All other products follow in
     order of popularity, so a list is short only if the catalogue is.
+
+    A best seller gains both buyers and rules as the history grows, so casting every vote would be quadratic.
+    The same lists come from a threshold algorithm (Fagin, Lotem and Naor, 2001): rules are read strongest
+    first, and ever deeper for a customer until the unread ones cannot lift an outsider onto the list. Those
+    are then looked up for the few contenders alone.
     """
     known = silver.where(F.col("processing_timestamp") <= cutoff_before_end(silver, held_out))
-    purchases = materialize(known.where(is_item("product_id")).groupBy(*_PURCHASE).agg(F.count("*").alias("times")))
-    rules = materialize(association_rules(basket_members(known)))
-    voted = join_many_to_many(purchases, rules, ["product_id"]).select(
-        "customer_id", F.col("suggests").alias("product_id"), (F.sqrt("times") * F.col("weight")).alias("vote")
-    )
-    bought = purchases.select(*_PURCHASE, F.lit(True).alias("bought"))
-    candidates = (
-        voted.unionByName(_popular_enough(purchases, list_size), allowMissingColumns=True)
-        .unionByName(bought, allowMissingColumns=True)
-        .groupBy(*_PURCHASE)
-        # Summed as decimals, so that ties do not depend on the order of addition.
-        .agg(
-            F.sum(F.col("vote").cast("decimal(18,9)")).alias("votes"),
-            F.min("popularity").alias("popularity"),
-            F.count("bought").alias("bought"),
-        )
-        .where(F.col("bought") == 0)
-    )
-    best_first = [F.desc_nulls_last("votes"), F.asc_nulls_last("popularity"), "product_id"]
-    lists = top_per_group(candidates, ["customer_id"], best_first, list_size, "rec_rank")
-    return lists.select("customer_id", "rec_rank", "product_id")
+    purchases = _purchases(known)
+    buyers = purchases.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    ranking = materialize(with_row_numbers(buyers, [F.desc("buyers"), "product_id"], "popularity"))
+    rules = _with_depths(materialize(association_rules(basket_members(known))))
+    lists, depth = [], _FIRST_DEPTH * list_size
+    while True:
+        read, unread = rules.where(F.col("depth") <= depth), rules.where(F.col("depth") > depth)
+        unfinished = materialize(look_up(purchases, rules.where(F.col("depth") == depth + 1), ["product_id"]))
+        leaders = _leaders(_ballots(purchases, read, ranking, list_size), min(depth, _LONGEST_SHORTLIST * list_size))
+        customers = materialize(_contenders(leaders, unfinished, list_size))
+        decided, undecided = customers.where("contenders IS NOT NULL"), customers.where("contenders IS NULL")
+        lists.append(materialize(_leaders(_final_ballots(decided, unfinished, unread), list_size)))
+        remaining = materialize(look_up(purchases, undecided.select("customer"), ["customer"], "left_semi"))
+        release(purchases, unfinished, customers)
+        if remaining.isEmpty():
+            release(remaining, rules, ranking)
+            return reduce(DataFrame.unionByName, lists).select("customer.customer_id", "rec_rank", "product_id")
+        purchases, depth = remaining, depth * _DEEPENING
 
 
 def association_rules(members: DataFrame) -> DataFrame:
@@ -58,13 +66,92 @@ def association_rules(members: DataFrame) -> DataFrame:
     return weighted.select("product_id", "suggests", "weight")
 
 
-def _popular_enough(purchases: DataFrame, list_size: int) -> DataFrame:
+def _purchases(silver: DataFrame) -> DataFrame:
+    """How many ``times`` each customer bought each product, and how many products they have ``owned`` in all."""
+    # Inside a struct, a missing id joins like any other.
+    items = silver.where(is_item("product_id")).select(F.struct("customer_id").alias("customer"), "product_id")
+    counted = materialize(items.groupBy(*_PURCHASE).agg(F.count("*").alias("times")))
+    sizes = counted.groupBy("customer").agg(F.count("*").alias("owned"))
+    purchases = materialize(look_up(counted, sizes, ["customer"]))
+    release(counted)
+    return purchases
+
+
+def _with_depths(rules: DataFrame) -> DataFrame:
+    """Number each product's rules from 1, strongest first, as ``depth``."""
+    strongest_first = [F.desc("weight"), "suggests"]
+    numbered = with_running_sums(rules.withColumn("rules", F.lit(1)), ["product_id"], strongest_first, ["rules"])
+    return materialize(numbered.select(*rules.columns, F.col("running_rules").alias("depth")))
+
+
+def _vote() -> Column:
+    # A decimal, so that neither ties nor bounds depend on the order of addition.
+    return (F.sqrt("times") * F.col("weight")).cast("decimal(18,9)")
+
+
+def _as_ballots(matches: DataFrame) -> DataFrame:
+    """The vote of each purchase that has been joined to one of its rules."""
+    return matches.select("customer", "owned", F.col("suggests").alias("product_id"), _vote().alias("votes"))
+
+
+def _ballots(purchases: DataFrame, rules: DataFrame, ranking: DataFrame, list_size: int) -> DataFrame:
+    """All that speaks for or against a product: ``votes`` by ``rules``, ``popularity``, and being ``bought``."""
+    voted = _as_ballots(join_many_to_many(purchases, rules, ["product_id"]))
+    popular = _popular_enough(purchases, ranking, list_size)
+    bought = purchases.select(*_PURCHASE, "owned", F.lit(True).alias("bought"))
+    return voted.unionByName(popular, allowMissingColumns=True).unionByName(bought, allowMissingColumns=True)
+
+
+def _leaders(ballots: DataFrame, limit: int) -> DataFrame:
+    """Each customer's best new products by these ballots, numbered as ``rec_rank``."""
+    # A customer's ballots meet in one task, which passes on only the leaders. A shared account has many lanes.
+    lane = F.pmod(F.xxhash64("product_id"), F.ceil(F.col("owned") / _PURCHASES_PER_LANE))
+    candidates = (
+        ballots.withColumn("lane", lane)
+        .repartition("customer", "lane")
+        .groupBy(*_PURCHASE, "owned", "lane")
+        .agg(F.sum("votes").alias("votes"), F.min("popularity").alias("popularity"), F.count("bought").alias("bought"))
+        .where(F.col("bought") == 0)
+    )
+    best_first = [F.desc_nulls_last("votes"), F.asc_nulls_last("popularity"), "product_id"]
+    return top_per_group(candidates.drop("lane", "bought"), ["customer"], best_first, limit, "rec_rank")
+
+
+def _contenders(leaders: DataFrame, unfinished: DataFrame, list_size: int) -> DataFrame:
+    """Per customer, the leaders that may end on the list as ``contenders``, or null while an outsider may too.
+
+    ``unfinished`` holds the purchases that have unread rules, each with the strongest of them. No product can
+    gain more than the sum of these votes, and no outsider has more so far than the last of the leaders.
+    """
+    gains = unfinished.groupBy("customer").agg(F.sum(_vote()).alias("gain"))
+    shortlists = leaders.groupBy("customer", "owned").agg(
+        F.sort_array(F.collect_list(F.struct("rec_rank", "product_id", "votes", "popularity"))).alias("leaders"),
+        F.max(F.when(F.col("rec_rank") == list_size, F.col("votes"))).alias("needed"),
+        F.min(F.coalesce("votes", F.lit(0))).alias("outsider"),
+    )
+    gain, needed = F.col("gain"), F.col("needed")
+    in_reach = F.filter("leaders", lambda leader: leader["votes"] + gain >= needed)
+    is_closed = F.col("outsider") + gain < needed
+    contenders = F.when(gain.isNull(), F.slice("leaders", 1, list_size)).when(is_closed, in_reach)
+    return shortlists.join(gains, "customer", "left").select("customer", "owned", contenders.alias("contenders"))
+
+
+def _final_ballots(customers: DataFrame, unfinished: DataFrame, unread: DataFrame) -> DataFrame:
+    """The contenders' votes so far, and every vote that an ``unread`` rule has for one of them."""
+    so_far = customers.select("customer", "owned", F.inline("contenders")).drop("rec_rank")
+    names = customers.select("customer", F.col("contenders.product_id").alias("names"))
+    asked = look_up(unfinished, names, ["customer"]).select(
+        *_PURCHASE, "owned", "times", F.explode("names").alias("suggests")
+    )
+    late = _as_ballots(asked.join(unread, ["product_id", "suggests"]))
+    return so_far.unionByName(late, allowMissingColumns=True).withColumn("bought", F.lit(None).cast("boolean"))
+
+
+def _popular_enough(purchases: DataFrame, ranking: DataFrame, list_size: int) -> DataFrame:
     """For each customer, so many of the most popular products that a full list of new ones is among them."""
-    buyers = purchases.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    ranking = with_row_numbers(buyers, [F.desc("buyers"), "product_id"], "popularity")
-    depths = purchases.groupBy("customer_id").agg((F.count("*") + list_size).alias("depth"))
+    depths = purchases.select("customer", "owned").distinct().withColumn("depth", F.col("owned") + list_size)
     # Expanded in two steps, so that a shared account's long range is not produced by one task.
     stretches = depths.withColumn("start", F.explode(F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_ROW))))
     ranks = F.explode(F.sequence("start", F.least("depth", F.col("start") + _RANKS_PER_ROW - 1)))
-    wanted = stretches.repartition("customer_id", "start").select("customer_id", ranks.alias("popularity"))
-    return look_up(wanted, ranking, ["popularity"]).select(*_PURCHASE, "popularity")
+    wanted = stretches.repartition("customer", "start").select("customer", "owned", ranks.alias("popularity"))
+    return look_up(wanted, ranking, ["popularity"]).select(*_PURCHASE, "owned", "popularity")

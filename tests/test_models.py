@@ -1,18 +1,24 @@
 """Held-out accuracy on the largest sample, and sound output on awkward rows."""
 
+import math
+import random
+from collections import Counter, defaultdict
 from datetime import timedelta
+from decimal import ROUND_HALF_UP, Decimal
+from itertools import permutations
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from orderflow.models import recommendations
 from orderflow.models.anomalies import anomaly_scores
 from orderflow.models.delivery_time import delivery_predictions
 from orderflow.models.demand import demand_forecast
 from orderflow.models.fitting import fit_mean, fit_probability
 from orderflow.models.payment_risk import payment_risks
-from orderflow.models.recommendations import association_rules
+from orderflow.models.recommendations import association_rules, recommend_products
 from orderflow.models.repeat_purchase import repeat_purchase_probabilities
 from orderflow.plans import models
 from orderflow.schemas import ITEM_ADDED, ORDER_CREATED, ORDER_DELIVERED, ORDER_SHIPPED, PAYMENT_COMPLETED, SILVER
@@ -125,6 +131,75 @@ def test_a_product_with_many_equal_partners_keeps_all_its_rules(spark):
     assert values(association_rules(members).where("product_id = 'hub'"), "weight") == pytest.approx([1 / 101] * 101)
 
 
+def silver_of(spark, baskets: list[tuple]):
+    """One order for each customer and their products."""
+    items = (
+        silver_event(f"{order}-{product}", order_id=str(order), customer_id=customer, product_id=product)
+        for order, (customer, products) in enumerate(baskets)
+        for product in products
+    )
+    return table(spark, SILVER, *items)
+
+
+def lists_by_every_vote(baskets: list[tuple], list_size: int) -> list[tuple]:
+    owned, partners, lists = defaultdict(Counter), defaultdict(dict), []
+    for customer, products in baskets:
+        owned[customer].update(products)
+    supports = Counter(pair for _, products in baskets for pair in permutations(products, 2))
+    for (product, partner), support in supports.items():
+        if support >= 2:
+            partners[product][partner] = support
+    buyers = Counter(product for products in owned.values() for product in products)
+    popular = sorted(buyers, key=lambda product: (-buyers[product], product))
+    for customer, products in owned.items():
+        votes, reach = Counter(), len(products) + list_size
+        for product, times in products.items():
+            total = sum(partners[product].values())
+            for partner, support in partners[product].items():
+                vote = Decimal(str(math.sqrt(times) * (support / total)))
+                votes[partner] += vote.quantize(Decimal("1e-9"), ROUND_HALF_UP)
+        new = [(-votes[name], min(place, reach), name) for place, name in enumerate(popular) if name not in products]
+        lists += [(customer, rank, name) for rank, (*_, name) in enumerate(sorted(new)[:list_size], 1)]
+    return lists
+
+
+def test_votes_grow_with_a_best_sellers_buyers_but_not_also_with_its_partners(spark, monkeypatch):
+    def counting(*args, join=recommendations.join_many_to_many):
+        joined = join(*args)
+        votes[buyers] += joined.count()
+        return joined
+
+    votes = Counter()
+    monkeypatch.setattr(recommendations, "join_many_to_many", counting)
+    for buyers in (100, 400):
+        baskets = [(f"c{number}", ["hub", f"rare{number}"]) for number in range(buyers)] * 2
+        baskets += [(f"fan{number}", ["hub", f"usual{number}"]) for number in range(12) for _ in range(5 + number)]
+        lists = recommend_products(silver_of(spark, baskets), held_out=timedelta())
+        assert Counter(values(lists)) == Counter(lists_by_every_vote(baskets, 10))
+    assert 0 < votes[400] <= 4 * votes[100]
+
+
+def test_weak_rules_that_add_up_beat_strong_ones(spark):
+    baskets = [("buyer", [hub]) for hub in "abc"]
+    baskets += [(hub, [hub, f"{hub}{number}"]) for hub in "abc" for number in range(20)] * 3
+    baskets += [(hub, [hub, "shared"]) for hub in "abc"] * 2
+    lists = recommend_products(silver_of(spark, baskets), list_size=1, held_out=timedelta())
+    assert values(lists.where("customer_id = 'buyer'"), "product_id") == ["shared"]
+
+
+def test_lists_are_those_that_every_vote_would_give(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(recommendations, "_PURCHASES_PER_LANE", 8)
+    chance, catalogue = random.Random(7), {f"p{number}": 1 / number for number in range(1, 90)}
+    customers = [None, *["guest"] * 30, *(f"c{number}" for number in range(300))]
+    baskets = [
+        (chance.choice(customers), set(chance.choices(list(catalogue), catalogue.values(), k=chance.randint(1, 4))))
+        for _ in range(900)
+    ]
+    baskets += [("collector", [product]) for product in catalogue]
+    lists = recommend_products(silver_of(spark, baskets), list_size=3, held_out=timedelta())
+    assert Counter(values(lists)) == Counter(lists_by_every_vote(baskets, 3))
+
+
 @pytest.mark.parametrize("count", [1, 2, 29])
 def test_few_examples_are_fitted_too(spark, count):
     examples, x = spark.range(count), F.col("id")
