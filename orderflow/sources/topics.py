@@ -14,6 +14,9 @@ from orderflow.schemas import INT, LONG, MESSAGE
 from orderflow.sources.folder import Folder
 from orderflow.sources.scratch import scratch_folder
 
+# Messages repeat all their keys, so they compress well. One task reads a whole gzip file, so files are kept short.
+_PUBLISHED_FILES = {"compression": "gzip", "maxRecordsPerFile": "200000"}
+
 
 class Topic(Protocol):
     def read(self) -> DataFrame:
@@ -68,7 +71,8 @@ class KafkaTopic:
 class JsonLinesTopic:
     """A folder of UTF-8 text files with one message per line.
 
-    Lines have no partition or offset, and their time is that of their file.
+    Lines have no partition or offset, and their time is that of their file. Plain and compressed files are read
+    alike. New ones are short gzip files, unless ``options`` has another ``compression`` or ``maxRecordsPerFile``.
     """
 
     folder: Folder
@@ -81,7 +85,9 @@ class JsonLinesTopic:
         return self._messages(self.folder.spark.readStream)
 
     def publish(self, messages: DataFrame) -> None:
-        messages.select(F.col("msg_value").cast("string")).write.mode("append").text(self.folder.uri)
+        settings = {name: self.options.get(name, default) for name, default in _PUBLISHED_FILES.items()}
+        writer = messages.select(F.col("msg_value").cast("string")).write
+        writer.mode("append").options(**settings).text(self.folder.uri)
 
     def _messages(self, reader) -> DataFrame:
         lines = reader.options(**self.options).text(self.folder.uri)

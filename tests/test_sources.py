@@ -1,16 +1,19 @@
+import gzip
 from pathlib import Path
 from unittest.mock import MagicMock
 
 import pytest
 
-from orderflow.schemas import LONG, MESSAGE, TEXT, schema_of
+from orderflow.layers.bronze import parse_messages
+from orderflow.layers.events import publish_events
+from orderflow.schemas import EVENT, LONG, MESSAGE, TEXT, schema_of
 from orderflow.session import default_settings
 from orderflow.sources.batch_table import Batch, BatchTable
 from orderflow.sources.scratch import materialize, release, scratch_folder
 from orderflow.sources.tables import local_table
-from orderflow.sources.topics import KafkaTopic, open_topic
+from orderflow.sources.topics import JsonLinesTopic, KafkaTopic, open_topic
 from orderflow.sources.versioned import ConcurrentCommitError, TableSpec, VersionedTables
-from tests.rows import START, values
+from tests.rows import START, event, send, table, values
 
 PAIRS = schema_of(key=TEXT, value=LONG)
 FIRST = Batch("run", 0)
@@ -134,6 +137,31 @@ def test_messages_are_published_to_the_named_topic(spark):
     options.return_value.save.assert_called_once()
 
 
+def test_published_files_take_a_fraction_of_their_messages_size(spark, folder):
+    events = table(spark, EVENT, *(event(f"e{number}", order_id=f"o{number // 4}") for number in range(2000)))
+    topic = JsonLinesTopic(folder)
+    publish_events(events, topic)
+    messages = values(topic.read(), "msg_value")
+    files = [file.read_bytes() for file in Path(folder.uri).glob("part-*")]
+    assert 5 * sum(map(len, files)) < sum(map(len, messages))
+    assert sorted(line for file in files for line in gzip.decompress(file).splitlines()) == messages
+    assert values(parse_messages(topic.read()), *EVENT.names) == values(events)
+
+
+def test_one_large_partition_is_published_as_several_files(spark, folder):
+    topic = JsonLinesTopic(folder)
+    topic.publish(spark.range(450_000, numPartitions=1).toDF("msg_value"))
+    assert (len(topic.read().inputFiles()), topic.read().count()) == (3, 450_000)
+
+
+def test_a_topic_folder_may_mix_plain_and_compressed_files(spark, folder):
+    send(folder, event("sent"))
+    publish_events(table(spark, EVENT, event("plain")), JsonLinesTopic(folder, {"compression": "none"}))
+    publish_events(table(spark, EVENT, event("zipped")), JsonLinesTopic(folder))
+    assert {file.suffix for file in Path(folder.uri).glob("part-*")} == {".txt", ".gz"}
+    assert values(parse_messages(JsonLinesTopic(folder).read()), "event_id") == ["plain", "sent", "zipped"]
+
+
 @pytest.mark.parametrize("address", ["orders", "kafka:one:9092", "jsonl:", "ftp:somewhere"])
 def test_an_incomplete_topic_address_is_refused(spark, address):
     with pytest.raises(ValueError, match="expected kafka"):
